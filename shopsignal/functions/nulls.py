@@ -1,0 +1,17 @@
+"""Expressions that deal with missing values."""
+
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def present(*columns: str) -> Column:
+    """Whether none of ``columns`` is null. Unlike ``dropna``, this is pushed down to the scan."""
+    return reduce(and_, map(F.isnotnull, columns))
+
+
+def sum_if(condition: Column, column: str) -> Column:
+    """Aggregate: the sum of a column over the rows that meet ``condition``; 0 if none does."""
+    return F.sum(F.when(condition, F.col(column)).otherwise(0))
