@@ -1,0 +1,48 @@
+"""The latest results of the five main jobs, as the labelled text that people follow them by."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shopsignal.plans.items import hot as hot_items
+from shopsignal.plans.logins.warnings import WARNING_SCHEMA, warning_lines
+from shopsignal.plans.orders.timeouts import OUTCOME_SCHEMA, outcome_lines
+from shopsignal.plans.traffic import hot as hot_urls
+from shopsignal.sources.sinks import labelled_lines, read_table
+from shopsignal.storage import child
+
+
+@dataclass(frozen=True)
+class TextView:
+    """How to read one table below a job's output path as lines of text."""
+
+    table: str
+    schema: str
+    position: str
+    as_lines: Callable[[DataFrame], DataFrame]
+
+    def latest(self, spark: SparkSession, output_path: str, count: int) -> list[str]:
+        """The text of the last ``count`` results, oldest first."""
+        results = read_table(spark, child(output_path, self.table), self.schema)
+        newest = self.as_lines(results.orderBy(F.desc(self.position))).take(count)
+        return [row.line for row in reversed(newest)]
+
+
+TEXT_VIEWS = {
+    "hot-items": TextView(
+        "reports",
+        hot_items.REPORT_SCHEMA,
+        "window_end_ms",
+        lambda reports: labelled_lines(reports, F.col("report")),
+    ),
+    "hot-urls": TextView(
+        "reports",
+        hot_urls.REPORT_SCHEMA,
+        "window_end_ms",
+        lambda reports: reports.withColumnRenamed("report", "line"),
+    ),
+    "login-warnings": TextView("warnings", WARNING_SCHEMA, "last_seq", warning_lines),
+    "order-outcomes": TextView("outcomes", OUTCOME_SCHEMA, "create_seq", outcome_lines),
+}

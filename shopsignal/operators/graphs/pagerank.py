@@ -8,6 +8,8 @@ blended with the weights that make the residual least. See Sidi, "Vector extrapo
 applications to solution of large systems of equations and to PageRank computations", 2008.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,46 +19,49 @@ from shopsignal.storage import materialize
 
 _STEPS_PER_PASS = 12
 
-# The edges that leave a hub are spread over groups of about this size.
-_EDGES_PER_GROUP = 10_000
 
+class _Blend(NamedTuple):
+    """Weights for the iterates of a pass, and what the blended masses are like."""
+
+    total_residual: float
+    greatest_relative_residual: float
+    total_mass: float
+    weights: list[float]
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
+
+def pagerank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7, hub_edges: int = 50_000
+) -> DataFrame:
     """Each ``node`` with its ``score``, for ``edges`` with a positive ``weight``. Scores sum to 1.
 
     The walk follows an edge with probability ``damping``; otherwise, and always from a node without
     outgoing edges, it jumps to any node. Iteration ends when one more step would change no score by
-    more than the fraction ``tolerance``.
+    more than the fraction ``tolerance``. The edges that leave a hub are spread over tasks in groups
+    of about ``hub_edges``.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
     edges = materialize(edges, "pagerank-edges")
-    nodes = materialize(_numbered_nodes(edges), "pagerank-nodes")
+    nodes = materialize(_numbered_nodes(edges, hub_edges), "pagerank-nodes")
     links = materialize(_links(edges, nodes, damping), "pagerank-links")
 
-    masses = nodes.select("id", "groups", F.lit(1.0).alias(_mass(0)))
+    masses = nodes.select("id", "groups", F.lit(1.0).alias("mass"))
     while True:
-        for step in range(_STEPS_PER_PASS):
-            masses = _take_step(masses, links, step)
-        iterates = materialize(masses, "pagerank-masses")
-        weights, change, total = _best_blend(iterates)
-        blended = _blend([F.col(_mass(step + 1)) for step in range(_STEPS_PER_PASS)], weights)
-        masses = iterates.select("id", "groups", blended.alias(_mass(0)))
-        if change <= tolerance:
-            return nodes.join(masses, "id").select("node", (F.col(_mass(0)) / total).alias("score"))
-
+        iterates = materialize(_iterate(masses, links), "pagerank-masses")
+        blend = _best_blend(iterates)
+        masses = iterates.select("id", "groups", _weighted("masses", blend.weights).alias("mass"))
+        if blend.greatest_relative_residual <= tolerance:
+            score = F.col("mass") / blend.total_mass
+            return nodes.join(masses, "id").select("node", score.alias("score"))
 
-def _mass(step: int) -> str:
-    return f"mass_{step}"
 
-
-def _numbered_nodes(edges: DataFrame) -> DataFrame:
+def _numbered_nodes(edges: DataFrame, hub_edges: int) -> DataFrame:
     """Each node with a compact ``id``, its outgoing weight and its number of edge ``groups``."""
     ends = stack(
         edges.select(F.col("source").alias("node"), "weight"),
         edges.select(F.col("target").alias("node")),
     )
-    groups = F.floor(F.count("weight") / _EDGES_PER_GROUP) + 1
+    groups = F.floor(F.count("weight") / hub_edges) + 1
     nodes = ends.groupBy("node").agg(F.sum("weight").alias("out_weight"), groups.alias("groups"))
     return nodes.withColumn("id", F.monotonically_increasing_id())
 
@@ -64,10 +69,10 @@ def _numbered_nodes(edges: DataFrame) -> DataFrame:
 def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     """Edges between ids with the ``share`` of mass that they pass on.
 
-    Each node also gets a link to itself without a share. It carries the node's earlier iterates
-    through a step, which saves a second join.
+    Each node also gets two links to itself. One adds the constant 1. The other ``keeps`` the node's
+    earlier iterates through a step, which saves a second join.
     """
-    targets = nodes.select(F.col("node").alias("target"), F.col("id").alias("to"))
+    targets = nodes.select("node", "id", "groups").toDF("target", "to", "to_groups")
     outgoing = (
         edges.join(nodes.withColumnRenamed("node", "source"), "source")
         .join(targets, "target")
@@ -75,53 +80,59 @@ def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
             "id",
             F.pmod(F.xxhash64("to"), "groups").alias("group"),
             "to",
+            "to_groups",
             (damping * F.col("weight") / F.col("out_weight")).alias("share"),
         )
     )
-    return stack(outgoing, nodes.select("id", F.lit(0).alias("group"), F.col("id").alias("to")))
-
-
-def _take_step(masses: DataFrame, links: DataFrame, step: int) -> DataFrame:
-    """Add the next iterate to ``masses``."""
-    kept = [name for name in masses.columns if name != "id"]
-    per_group = masses.withColumn("group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)))
-    inflow = F.coalesce(F.sum(F.col("share") * F.col(_mass(step))), F.lit(0.0))
-    return (
-        links.join(per_group.hint("shuffle_hash"), ["id", "group"])
-        .groupBy(F.col("to").alias("id"))
-        .agg(
-            *(F.max(F.when(F.isnull("share"), F.col(name))).alias(name) for name in kept),
-            (inflow + 1).alias(_mass(step + 1)),
-        )
+    loops = nodes.select("id", F.lit(0), "id", "groups").toDF("id", "group", "to", "to_groups")
+    adding = loops.withColumn("constant", F.lit(1.0))
+    keeping = loops.withColumns({"share": F.lit(1.0), "keeps": F.lit(True)})
+    return stack(outgoing, adding, keeping).fillna({"share": 0.0, "constant": 0.0, "keeps": False})
+
+
+def _iterate(masses: DataFrame, links: DataFrame) -> DataFrame:
+    """Take a pass of steps. Gives each node's ``masses`` and their ``changes``, newest first."""
+    groups = F.explode(F.sequence(F.lit(0), F.col("groups") - 1))
+    flows = F.col("keeps") | (F.col("age") == 0)
+    arrival = [
+        F.col("to").alias("id"),
+        F.col("to_groups").alias("groups"),
+        (F.col("age") + F.col("keeps").cast("int")).alias("age"),
+    ]
+    inflow = F.sum(F.col("share") * F.col("mass") + F.col("constant")).alias("mass")
+
+    history = masses.withColumn("age", F.lit(0))
+    for _ in range(_STEPS_PER_PASS):
+        senders = history.withColumn("group", groups)
+        history = links.join(senders, ["id", "group"]).where(flows).groupBy(arrival).agg(inflow)
+
+    at_age = [F.max(F.when(F.col("age") == n, F.col("mass"))) for n in range(_STEPS_PER_PASS + 1)]
+    changes = [newer - older for newer, older in zip(at_age, at_age[1:])]
+    return history.groupBy("id", "groups").agg(
+        F.array(at_age[:-1]).alias("masses"), F.array(changes).alias("changes")
     )
 
 
-def _best_blend(iterates: DataFrame) -> tuple[np.ndarray, float, float]:
-    """Weights for a pass's iterates, with the blend's greatest relative residual and total mass.
-
-    The last iterate alone is used unless the blend beats it, so convergence is never slower than
-    that of plain iteration.
-    """
-    masses = [F.col(_mass(step)) for step in range(_STEPS_PER_PASS + 1)]
-    changes = [after - before for before, after in zip(masses, masses[1:])]
-    candidates = [np.eye(_STEPS_PER_PASS)[-1], _least_residual_weights(iterates, changes)]
+def _best_blend(iterates: DataFrame) -> _Blend:
+    """The newest iterate, unless a blend beats it, so that extrapolation never slows iteration."""
+    newest = [1.0] + [0.0] * (_STEPS_PER_PASS - 1)
+    candidates = [newest, _least_residual_weights(iterates) or newest]
 
-    def quality(weights: np.ndarray) -> Column:
-        residual = F.abs(_blend(changes, weights))
-        figures = F.sum(residual), F.max(residual / masses[-1]), F.sum(_blend(masses[1:], weights))
+    def measure(weights: list[float]) -> Column:
+        residual = F.abs(_weighted("changes", weights))
+        relative = residual / F.col("masses")[0]
+        figures = F.sum(residual), F.max(relative), F.sum(_weighted("masses", weights))
         return F.array(*(F.coalesce(figure, F.lit(0.0)) for figure in figures))
 
-    measured = iterates.agg(*map(quality, candidates)).first()
-    best = min(range(len(candidates)), key=lambda position: measured[position][0])
-    return candidates[best], *measured[best][1:]
+    measured = iterates.agg(*map(measure, candidates)).first()
+    return min(_Blend(*figures, weights) for figures, weights in zip(measured, candidates))
 
 
-def _least_residual_weights(iterates: DataFrame, changes: list[Column]) -> np.ndarray:
-    """The weights, summing to 1, that give the blend of ``changes`` the least sum of squares."""
-    size = len(changes)
+def _least_residual_weights(iterates: DataFrame) -> list[float] | None:
+    """The weights, summing to 1, that give the blended changes the least sum of squares."""
+    size = _STEPS_PER_PASS
     products = (
-        iterates.select(F.array(*changes).alias("changes"))
-        .select("changes", F.posexplode("changes").alias("row", "change"))
+        iterates.select("changes", F.posexplode("changes").alias("row", "change"))
         .groupBy("row")
         .agg(*(F.sum(F.col("change") * F.col("changes")[column]) for column in range(size)))
     )
@@ -130,11 +141,12 @@ def _least_residual_weights(iterates: DataFrame, changes: list[Column]) -> np.nd
         gram[row] = sums
     scale = np.sqrt(np.diag(gram))
     if not scale.all():
-        return np.eye(size)[-1]
+        return None
     conditioned = gram / np.outer(scale, scale) + 1e-13 * np.eye(size)
     weights = np.linalg.solve(conditioned, 1 / scale) / scale
-    return weights / weights.sum()
+    return (weights / weights.sum()).tolist()
 
 
-def _blend(columns: list[Column], weights: np.ndarray) -> Column:
-    return sum(column * float(weight) for column, weight in zip(columns, weights))
+def _weighted(values: str, weights: list[float]) -> Column:
+    terms = F.zip_with(values, F.lit(weights), lambda value, weight: value * weight)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)

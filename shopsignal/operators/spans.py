@@ -17,8 +17,8 @@ from shopsignal.operators.joins import look_up, stack
 
 FIRST_TICK = "first_tick"
 LAST_TICK = "last_tick"
-TICK = "tick"
 
+_TICK = "_tick"
 _BLOCK = "_block"
 _TICKS_PER_BLOCK = 4_096
 
@@ -28,33 +28,27 @@ def span(first_tick: Column, last_tick: Column) -> list[Column]:
     return [first_tick.alias(FIRST_TICK), last_tick.alias(LAST_TICK)]
 
 
-def span_edges(spans: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-    """Two rows per span: its ``amounts`` at its first ``tick``, their negatives after its last."""
-    opening = F.struct(F.col(FIRST_TICK).alias(TICK), *amounts)
-    closing = F.struct(
-        (F.col(LAST_TICK) + 1).alias(TICK), *((-F.col(name)).alias(name) for name in amounts)
-    )
-    return spans.select(*keys, F.inline(F.array(opening, closing)))
+def is_span() -> Column:
+    """Whether a row's bounds hold at least one tick."""
+    return F.col(FIRST_TICK) <= F.col(LAST_TICK)
 
 
-def tick_totals(spans: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-    """Per key and ``tick``, the sums of ``amounts`` over the spans that cover it, unless all are 0.
+def span_levels(spans: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """Add up each key's overlapping spans into levels: disjoint spans with summed ``amounts``.
 
-    ``spans`` should be aggregated already, to a few rows per key and first tick. Keys are then cut
-    into blocks of ticks, so a group's size is bounded however hot its key is.
+    Stretches in which all sums are 0 are left out. ``spans`` should be aggregated already, to a few
+    rows per key and first tick. Keys are cut into blocks of ticks, so that a group's size is bounded
+    however hot its key is.
     """
-    edges = span_edges(_cut_into_blocks(spans, _TICKS_PER_BLOCK), [*keys, _BLOCK], amounts)
-    in_order = Window.partitionBy(*keys, _BLOCK).orderBy(TICK)
+    edges = _edges(_cut_into_blocks(spans, _TICKS_PER_BLOCK), [*keys, _BLOCK], amounts)
+    in_order = Window.partitionBy(*keys, _BLOCK).orderBy(_TICK)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     levels = edges.select(
         *keys,
-        *span(F.col(TICK), F.lead(TICK).over(in_order) - 1),
+        *span(F.col(_TICK), F.lead(_TICK).over(in_order) - 1),
         *(F.sum(name).over(so_far).alias(name) for name in amounts),
     )
-    is_covered = reduce(or_, (F.col(name) != 0 for name in amounts))
-    return levels.where((F.col(FIRST_TICK) <= F.col(LAST_TICK)) & is_covered).select(
-        *keys, F.explode(F.sequence(FIRST_TICK, LAST_TICK)).alias(TICK), *amounts
-    )
+    return levels.where(is_span() & reduce(or_, (F.col(name) != 0 for name in amounts)))
 
 
 def totals_at(
@@ -63,20 +57,20 @@ def totals_at(
     """Add to ``rows`` the sums of ``amounts`` over their key's spans that cover their ``tick``.
 
     Also adds ``latest_start``, which is the greatest first tick of those spans if all are equally long.
-    ``spans`` should be aggregated as for :func:`tick_totals`.
+    ``spans`` should be aggregated as for :func:`span_levels`.
     """
     pieces = _cut_into_blocks(spans.withColumn("start", F.col(FIRST_TICK)), _TICKS_PER_BLOCK)
-    edges = span_edges(pieces, [*keys, _BLOCK, "start"], amounts)
+    edges = _edges(pieces, [*keys, _BLOCK, "start"], amounts)
     probes = (
-        rows.select(*keys, F.col(tick).alias(TICK))
+        rows.select(*keys, F.col(tick).alias(_TICK))
         .distinct()
-        .withColumns({_BLOCK: floor_div(TICK, _TICKS_PER_BLOCK), "is_probe": F.lit(True)})
+        .withColumns({_BLOCK: floor_div(_TICK, _TICKS_PER_BLOCK), "is_probe": F.lit(True)})
     )
     # The default frame includes all rows of the current tick, so a probe sees that tick's edges.
-    so_far = Window.partitionBy(*keys, _BLOCK).orderBy(TICK)
+    so_far = Window.partitionBy(*keys, _BLOCK).orderBy(_TICK)
     totals = stack(edges, probes).select(
         *keys,
-        F.col(TICK).alias(tick),
+        F.col(_TICK).alias(tick),
         "is_probe",
         F.max("start").over(so_far).alias("latest_start"),
         *(F.sum(name).over(so_far).alias(name) for name in amounts),
@@ -106,7 +100,16 @@ def cover_once(spans: DataFrame, keys: Sequence[str], shortest: int) -> DataFram
     head = F.struct(*span(block_start, F.col("head_end")))
     tail = F.struct(*span(tail_start, block_start + (shortest - 1)))
     pieces = reach.select(*keys, F.inline(F.array(head, tail)))
-    return pieces.where(F.col(FIRST_TICK) <= F.col(LAST_TICK))
+    return pieces.where(is_span())
+
+
+def _edges(spans: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """Two rows per span: its ``amounts`` at its first tick, and their negatives after its last."""
+    opening = F.struct(F.col(FIRST_TICK).alias(_TICK), *amounts)
+    closing = F.struct(
+        (F.col(LAST_TICK) + 1).alias(_TICK), *((-F.col(name)).alias(name) for name in amounts)
+    )
+    return spans.select(*keys, F.inline(F.array(opening, closing)))
 
 
 def _cut_into_blocks(spans: DataFrame, ticks: int) -> DataFrame:

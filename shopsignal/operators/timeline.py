@@ -88,8 +88,7 @@ class Timeline:
         key_hash = F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
         position = F.array(key_hash, *(F.col(name).cast("bigint") for name in order))
         cuts = _choose_cuts(rows, position)
-        sliced = rows.withColumn(_SLICE, _slice_number(key_hash, position, cuts))
-        return cls(sliced, tuple(keys), tuple(order), bool(cuts))
+        return cls(_with_slice_number(rows, position, cuts), tuple(keys), tuple(order), bool(cuts))
 
     @property
     def rows(self) -> DataFrame:
@@ -187,16 +186,18 @@ def _slice_rows(rows: DataFrame, total: int) -> int:
     return max(wanted, math.ceil(total / MAX_CUTS))
 
 
-def _slice_number(key_hash: Column, position: Column, cuts: list[list[int]]) -> Column:
-    """How many cuts lie at or before a row, found by bisection; null for keys without cuts."""
+def _with_slice_number(rows: DataFrame, position: Column, cuts: list[list[int]]) -> DataFrame:
+    """Add how many cuts lie at or before each row; null for the keys that have no cuts."""
     if not cuts:
-        return F.lit(None).cast("int")
+        return rows.withColumn(_SLICE, F.lit(None).cast("int"))
+    is_hot = position[0].isin(sorted({cut[0] for cut in cuts}))
     sorted_cuts = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
-    strides = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
+    search = rows.withColumns({"_cuts": sorted_cuts, "_at": position, "_n": F.when(is_hot, 0)})
 
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = F.get(sorted_cuts, passed + stride - 1) <= position
-        return F.when(reached, passed + stride).otherwise(passed)
+    # A bisection, unrolled into one projection per halving so that it runs as generated code.
+    for stride in (2**power for power in reversed(range(len(cuts).bit_length()))):
+        step = F.expr(f"_n + if(get(_cuts, _n + {stride - 1}) <= _at, {stride}, 0)")
+        search = search.withColumn("_n", step)
 
-    is_hot = key_hash.isin(sorted({cut[0] for cut in cuts}))
-    return F.when(is_hot, F.aggregate(strides, F.lit(0), advance))
+    # The generator keeps the optimizer from copying those projections into later filters.
+    return search.select(*rows.columns, F.explode(F.array("_n")).alias(_SLICE))

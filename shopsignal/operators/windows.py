@@ -1,7 +1,8 @@
 """Counting stored events in sliding windows of event time.
 
 Rows are first counted once per slide, so the shuffles carry one row per key and slide instead of
-one per key and window. The windows' totals then follow from a running sum.
+one per key and window. A running sum turns those counts into levels: runs of windows over which a
+key's count stays the same. Levels are only unrolled into windows at the very end.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.functions.epoch import HOUR, MINUTE, as_column, floor_div
-from shopsignal.operators.spans import FIRST_TICK, LAST_TICK, TICK, cover_once, span, tick_totals
+from shopsignal.operators.ranking import RANK, top_n
+from shopsignal.operators.spans import FIRST_TICK, LAST_TICK, cover_once, span, span_levels
 
 WINDOW_END = "window_end_ms"
 
@@ -48,30 +50,58 @@ HOUR_BY_FIVE_MINUTES = SlidingWindows(HOUR, 5 * MINUTE)
 MINUTE_BY_FIVE_SECONDS = SlidingWindows(MINUTE, 5)
 
 
-def window_counts(
+def count_levels(
     rows: DataFrame,
     keys: Sequence[str],
     time_ms: Column | str,
     windows: SlidingWindows,
     counts: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """One row per key and ``window_end_ms`` with ``cnt``, the number of its rows.
+    """Each key's number of rows, ``cnt``, as levels over the windows in which it has any.
 
-    ``counts`` names other additive aggregates to take instead, such as ``count_if``. A window in
-    which all counts of a key are 0 gives no row.
+    ``counts`` names other additive aggregates to take instead, such as ``count_if``.
     """
     counts = counts or {"cnt": F.count("*")}
     aggregates = [count.alias(name) for name, count in counts.items()]
     spans = rows.groupBy(*keys, *windows.holding(time_ms)).agg(*aggregates)
-    return window_totals(spans, keys, list(counts), windows)
+    return span_levels(spans, keys, list(counts))
+
 
+def each_window(levels: DataFrame, windows: SlidingWindows) -> DataFrame:
+    """Unroll levels into one row per window, with ``window_end_ms`` in place of their bounds."""
+    numbered = levels.withColumn(FIRST_TICK, F.explode(F.sequence(FIRST_TICK, LAST_TICK)))
+    ending = numbered.withColumn(FIRST_TICK, windows.end_ms(FIRST_TICK))
+    return ending.withColumnRenamed(FIRST_TICK, WINDOW_END).drop(LAST_TICK)
 
-def window_totals(
-    spans: DataFrame, keys: Sequence[str], amounts: Sequence[str], windows: SlidingWindows
+
+def window_counts(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time_ms: Column | str,
+    windows: SlidingWindows,
+    counts: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Per key and ``window_end_ms``, the sums of ``amounts`` over aggregated spans of windows."""
-    totals = tick_totals(spans, keys, amounts)
-    return totals.select(*keys, windows.end_ms(TICK).alias(WINDOW_END), *amounts)
+    """The :func:`count_levels` of ``rows``, as one row per key and ``window_end_ms``."""
+    return each_window(count_levels(rows, keys, time_ms, windows, counts), windows)
+
+
+def top_per_window(
+    levels: DataFrame,
+    windows: SlidingWindows,
+    key: str,
+    n: int,
+    by: str = "cnt",
+    within: Sequence[str] = (),
+) -> DataFrame:
+    """Each window's ``n`` keys with the greatest ``by``; of tied keys the least comes first.
+
+    A level that ``n`` others beat over the very same windows has a place in none of them, so only
+    the others are unrolled. ``within`` names columns that each get a ranking of their own.
+    """
+    order = [F.desc(by), key]
+    contenders = top_n(levels, [*within, FIRST_TICK, LAST_TICK], order, n).drop(RANK)
+    ranking = top_n(each_window(contenders, windows), [*within, WINDOW_END], order, n)
+    return ranking.select(WINDOW_END, RANK, *levels.drop(FIRST_TICK, LAST_TICK).columns)
 
 
 def distinct_member_spans(
@@ -82,7 +112,7 @@ def distinct_member_spans(
     windows: SlidingWindows,
     count_as: str,
 ) -> DataFrame:
-    """Spans whose :func:`window_totals` are each key's exact number of distinct ``member``."""
+    """Spans of windows that add up to each key's exact number of distinct ``member``."""
     seen = rows.select(*keys, member, *windows.holding(time_ms))
     once = cover_once(seen, [*keys, member], windows.size_seconds // windows.slide_seconds)
     return once.groupBy(*keys, FIRST_TICK, LAST_TICK).agg(F.count("*").alias(count_as))

@@ -94,7 +94,8 @@ def watermark_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals = (
         each.feed.load(spark, data_dir)
         .where(present(each.time_column))
-        .select(F.lit(each.feed.name).alias("feed"), "seq", each.time_ms().alias("time_ms"))
-        for each in TYPED_FEEDS
+        .select(F.lit(number).alias("feed"), "seq", each.time_ms().alias("time_ms"))
+        for number, each in enumerate(TYPED_FEEDS)
     )
-    return lateness_by_delay(stack(*arrivals))
+    names = F.lit([each.feed.name for each in TYPED_FEEDS])
+    return lateness_by_delay(stack(*arrivals)).withColumn("feed", names[F.col("feed")])

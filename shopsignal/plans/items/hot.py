@@ -14,7 +14,8 @@ from shopsignal.operators.windows import (
     HOUR_BY_FIVE_MINUTES,
     WINDOW_END,
     SlidingWindows,
-    window_counts,
+    count_levels,
+    top_per_window,
 )
 from shopsignal.plans.shoppers.actions import VIEW, is_action
 from shopsignal.sources.feeds import BEHAVIOR_LINES
@@ -47,8 +48,8 @@ def rank_items(
     views: DataFrame, windows: SlidingWindows = HOUR_BY_FIVE_MINUTES, top: int = TOP_ITEMS
 ) -> DataFrame:
     """Each window's ``top`` items, from views that have an ``item_id`` and ``event_time_ms``."""
-    counts = window_counts(views, ["item_id"], "event_time_ms", windows)
-    return top_counts(counts, [WINDOW_END], "item_id", top)
+    levels = count_levels(views, ["item_id"], "event_time_ms", windows)
+    return top_per_window(levels, windows, "item_id", top)
 
 
 def item_reports(ranking: DataFrame) -> DataFrame:

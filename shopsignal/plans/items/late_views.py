@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from shopsignal.functions.epoch import DAY, HOUR, MINUTE, floor_div, to_millis
 from shopsignal.functions.nulls import present
 from shopsignal.operators.arrival import with_arrival_clock
-from shopsignal.operators.ranking import RANK, top_counts
-from shopsignal.operators.spans import FIRST_TICK, LAST_TICK, span
+from shopsignal.operators.ranking import RANK
+from shopsignal.operators.spans import FIRST_TICK, LAST_TICK, is_span, span, span_levels
 from shopsignal.operators.windows import (
     HOUR_BY_FIVE_MINUTES,
     WINDOW_END,
     SlidingWindows,
-    window_totals,
+    each_window,
+    top_per_window,
 )
 from shopsignal.plans.items.hot import RANKING_SCHEMA, TOP_ITEMS
 from shopsignal.plans.shoppers.actions import VIEW, is_action, item_views
@@ -52,10 +53,9 @@ def live_ranking_errors(
         F.struct(F.lit("final").alias("version"), *span(F.col(FIRST_TICK), F.col(LAST_TICK))),
         F.struct(F.lit("live").alias("version"), *span(F.col("first_open"), F.col(LAST_TICK))),
     )
-    spans = counted.select("item_id", "cnt", F.inline(versions))
-    spans = spans.where(F.col(FIRST_TICK) <= F.col(LAST_TICK))
-    totals = window_totals(spans, ["version", "item_id"], ["cnt"], windows)
-    places = top_counts(totals, ["version", WINDOW_END], "item_id", top)
+    spans = counted.select("item_id", "cnt", F.inline(versions)).where(is_span())
+    levels = span_levels(spans, ["version", "item_id"], ["cnt"])
+    places = top_per_window(levels, windows, "item_id", top, within=["version"])
 
     side_by_side = places.groupBy(WINDOW_END, RANK).agg(
         *(
@@ -125,13 +125,9 @@ class StoredRanking:
 
         nearby = counts.where(F.col("epoch_day").isin(nearby_days))
         spans = nearby.groupBy("item_id", FIRST_TICK, LAST_TICK).agg(F.sum("cnt").alias("cnt"))
-        totals = window_totals(spans, ["item_id"], ["cnt"], windows)
-        touched = (
-            delivered.select(F.explode(F.sequence(FIRST_TICK, LAST_TICK)).alias("window"))
-            .select(windows.end_ms("window").alias(WINDOW_END))
-            .distinct()
-        )
-        ranking = top_counts(totals, [WINDOW_END], "item_id", self._top)
+        levels = span_levels(spans, ["item_id"], ["cnt"])
+        ranking = top_per_window(levels, windows, "item_id", self._top)
+        touched = each_window(delivered.select(FIRST_TICK, LAST_TICK).distinct(), windows)
         return ranking.join(touched, WINDOW_END, "left_semi")
 
 

@@ -6,18 +6,19 @@ from pyspark.sql import functions as F
 from shopsignal.functions.epoch import HOUR
 from shopsignal.functions.nulls import present
 from shopsignal.operators.joins import stack
-from shopsignal.operators.ranking import RANK, top_counts, top_n
-from shopsignal.operators.spans import FIRST_TICK, LAST_TICK, span
+from shopsignal.operators.ranking import RANK, top_counts
+from shopsignal.operators.spans import FIRST_TICK, LAST_TICK, span, span_levels
 from shopsignal.operators.windows import (
     HOUR_BY_FIVE_MINUTES,
     WINDOW_END,
     SlidingWindows,
+    count_levels,
     distinct_member_spans,
+    top_per_window,
     window_counts,
-    window_totals,
 )
 from shopsignal.plans.items.hot import TOP_ITEMS, rank_items
-from shopsignal.plans.shoppers.actions import ACTION_COUNTS, action_counts, item_actions, item_views
+from shopsignal.plans.shoppers.actions import action_counts, item_actions, item_views
 from shopsignal.sources.feeds import BEHAVIOR_EVENTS
 
 CLOCK_HOURS = SlidingWindows(HOUR, HOUR)
@@ -42,10 +43,8 @@ def rank_by_viewers(
     view_spans = signed_in.groupBy("item_id", *windows.holding("event_time_ms")).agg(
         F.count("*").alias("views")
     )
-    amounts = ["viewers", "views"]
-    totals = window_totals(stack(viewer_spans, view_spans), ["item_id"], amounts, windows)
-    ranking = top_n(totals, [WINDOW_END], [F.desc("viewers"), "item_id"], top)
-    return ranking.select(WINDOW_END, RANK, "item_id", *amounts)
+    levels = span_levels(stack(viewer_spans, view_spans), ["item_id"], ["viewers", "views"])
+    return top_per_window(levels, windows, "item_id", top, by="viewers")
 
 
 def rank_by_growth(
@@ -64,11 +63,9 @@ def rank_by_growth(
 
     count, zero = F.col("count"), F.lit(0).cast("bigint")
     both = F.inline(F.array(as_span(0, count, zero), as_span(slides, zero, count)))
-    amounts = ["cnt", "previous_cnt"]
-    totals = window_totals(counted.select("item_id", both), ["item_id"], amounts, windows)
-    growing = totals.withColumn("gain", F.col("cnt") - F.col("previous_cnt")).where("gain > 0")
-    ranking = top_n(growing, [WINDOW_END], [F.desc("gain"), "item_id"], top)
-    return ranking.select(WINDOW_END, RANK, "item_id", *amounts, "gain")
+    levels = span_levels(counted.select("item_id", both), ["item_id"], ["cnt", "previous_cnt"])
+    growing = levels.withColumn("gain", F.col("cnt") - F.col("previous_cnt")).where("gain > 0")
+    return top_per_window(growing, windows, "item_id", top, by="gain")
 
 
 def ranking_streaks(ranking: DataFrame, windows: SlidingWindows = HOUR_BY_FIVE_MINUTES) -> DataFrame:
@@ -95,14 +92,11 @@ def rank_with_sales(
 ) -> DataFrame:
     """Each window's most viewed items, with their carts, favourites, buys and share of views."""
     counts = action_counts()
-    per_item = window_counts(actions, ["item_id"], "event_time_ms", windows, counts)
-    ranking = top_n(per_item.where("views > 0"), [WINDOW_END], [F.desc("views"), "item_id"], top)
+    levels = count_levels(actions, ["item_id"], "event_time_ms", windows, counts)
+    ranking = top_per_window(levels.where("views > 0"), windows, "item_id", top, by="views")
     all_views = window_counts(actions, [], "event_time_ms", windows, {"all_views": counts["views"]})
     return ranking.join(all_views, WINDOW_END).select(
-        WINDOW_END,
-        RANK,
-        "item_id",
-        *ACTION_COUNTS,
+        *ranking.columns,
         (F.col("views") / F.col("all_views")).alias("view_share"),
         (F.col("buys") / F.col("views")).alias("buys_per_view"),
     )

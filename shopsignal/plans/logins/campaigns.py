@@ -6,9 +6,15 @@ from pyspark.sql import functions as F
 from shopsignal.functions.epoch import MINUTE, to_millis
 from shopsignal.functions.nulls import present
 from shopsignal.operators.graphs.components import connected_components
-from shopsignal.operators.joins import look_up
-from shopsignal.operators.windows import WINDOW_END, SlidingWindows
-from shopsignal.plans.logins.attempts import is_failure, is_success
+from shopsignal.operators.joins import look_up, stack
+from shopsignal.operators.spans import span_levels
+from shopsignal.operators.windows import (
+    WINDOW_END,
+    SlidingWindows,
+    distinct_member_spans,
+    each_window,
+)
+from shopsignal.plans.logins.attempts import is_failure, is_success, user_attempts
 from shopsignal.sources.feeds import LOGIN_EVENTS
 from shopsignal.sources.sinks import append_batch, read_table
 from shopsignal.storage import materialize
@@ -16,6 +22,8 @@ from shopsignal.streaming.event_time import closed_windows, in_event_time
 from shopsignal.streaming.job import LiveJob
 from shopsignal.streaming.replay import Recording, replay
 
+MIN_SPRAYED_ACCOUNTS = 10
+TEN_MINUTES_BY_ONE = SlidingWindows(10 * MINUTE, MINUTE)
 SPRAYING_SCHEMA = (
     "ip string, window_end_ms bigint, failed_users bigint, fail_count bigint, success_count bigint"
 )
@@ -51,13 +59,33 @@ def account_rings(logins: DataFrame) -> DataFrame:
     )
 
 
+def spraying_addresses(
+    logins: DataFrame,
+    windows: SlidingWindows = TEN_MINUTES_BY_ONE,
+    min_accounts: int = MIN_SPRAYED_ACCOUNTS,
+) -> DataFrame:
+    """The addresses and windows of stored logins with failures on ``min_accounts`` accounts."""
+    attempts = user_attempts(logins).where(present("ip"))
+    time_ms = to_millis("event_time")
+    account_spans = distinct_member_spans(
+        attempts.where(is_failure()), ["ip"], "user_id", time_ms, windows, count_as="failed_users"
+    )
+    attempt_spans = attempts.groupBy("ip", *windows.holding(time_ms)).agg(
+        F.count_if(is_failure()).alias("fail_count"),
+        F.count_if(is_success()).alias("success_count"),
+    )
+    amounts = ["failed_users", "fail_count", "success_count"]
+    levels = span_levels(stack(account_spans, attempt_spans), ["ip"], amounts)
+    return each_window(levels.where(F.col("failed_users") >= min_accounts), windows)
+
+
 def live_password_spraying(
     spark: SparkSession,
     input_path: str,
     output_path: str,
     checkpoint_path: str,
     *,
-    min_accounts: int = 10,
+    min_accounts: int = MIN_SPRAYED_ACCOUNTS,
     window_seconds: int = 10 * MINUTE,
     slide_seconds: int = MINUTE,
     delay_seconds: int = 0,
@@ -86,6 +114,11 @@ def attack_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     return account_rings(LOGIN_EVENTS.load(spark, data_dir))
 
 
+def password_spraying(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses that failed on ten accounts within ten minutes, in stored logins."""
+    return spraying_addresses(LOGIN_EVENTS.load(spark, data_dir))
+
+
 def stream_password_spraying(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses that the live job flags for failing on ten accounts within ten minutes."""
     recording = Recording(LOGIN_EVENTS.load(spark, data_dir), "event_time")

@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from shopsignal.functions.epoch import MINUTE, to_millis, utc_date
 from shopsignal.functions.nulls import present
 from shopsignal.operators.joins import look_up, stack
-from shopsignal.operators.ranking import top_counts
 from shopsignal.operators.sequences import EVENT_ORDER
 from shopsignal.operators.timeline import Timeline, following, previous
 from shopsignal.operators.windows import (
     HOUR_BY_FIVE_MINUTES,
-    WINDOW_END,
     SlidingWindows,
-    window_counts,
+    count_levels,
+    top_per_window,
 )
 from shopsignal.plans.logins.adjacent_failures import pattern_warnings
 from shopsignal.plans.logins.attempts import QUICK_SECONDS, is_failure, is_success, user_attempts
@@ -92,8 +91,8 @@ def rank_attacked_accounts(
     """Each window's accounts with the most pairs of quick failures."""
     warnings = pattern_warnings(logins, per_user=True)
     count = {"warning_count": F.count("*")}
-    counts = window_counts(warnings, ["user_id"], to_millis("last_fail_time"), windows, count)
-    return top_counts(counts, [WINDOW_END], "user_id", top, count="warning_count")
+    levels = count_levels(warnings, ["user_id"], to_millis("last_fail_time"), windows, count)
+    return top_per_window(levels, windows, "user_id", top, by="warning_count")
 
 
 def compare_detectors(logins: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from shopsignal.functions.epoch import (
     utc_date,
 )
 from shopsignal.functions.nulls import present
+from shopsignal.operators.timeline import Timeline, sum_before
 from shopsignal.operators.windows import (
     HOUR_BY_FIVE_MINUTES,
     WINDOW_END,
@@ -25,6 +26,7 @@ from shopsignal.operators.windows import (
 from shopsignal.plans.orders.payments import CREATE, DEADLINE_SECONDS, PAY, is_step, match_payments
 from shopsignal.sources.feeds import ORDER_EVENTS
 from shopsignal.sources.sinks import read_table
+from shopsignal.storage import materialize
 from shopsignal.streaming.job import LiveJob
 from shopsignal.streaming.patterns import Pattern, follow_pattern
 from shopsignal.streaming.replay import Recording, replay
@@ -109,6 +111,36 @@ def timeout_rates(
     return totals.withColumn("timeout_rate", F.col("timeouts") / F.col("creates"))
 
 
+def find_outages(
+    events: DataFrame, period_seconds: int = 30 * MINUTE, min_rate: float = 0.6, min_orders: int = 5
+) -> DataFrame:
+    """Runs of periods in which at least ``min_rate`` of the orders timed out, merged into outages.
+
+    An order counts once per period, so a monitor that reuses one order cannot raise an alarm.
+    Periods with under ``min_orders`` orders say too little, and end a run.
+    """
+    periods = (
+        match_payments(events)
+        .groupBy(floor_div("create_time", period_seconds).alias("period"), "order_id")
+        .agg(F.bool_and(F.isnull("pay_time")).alias("timed_out"))
+        .groupBy("period")
+        .agg(F.count("*").alias("orders"), F.count_if("timed_out").alias("timeouts"))
+    )
+    is_bad = (F.col("orders") >= min_orders) & (F.col("timeouts") / F.col("orders") >= min_rate)
+    bad_periods = materialize(periods.where(is_bad), "bad-periods")
+    numbered = Timeline.of(bad_periods, [], ["period"]).scan(number=sum_before(F.lit(1))).rows
+    return (
+        numbered.groupBy((F.col("period") - F.col("number")).alias("run"))
+        .agg(
+            (F.min("period") * period_seconds).alias("start_time"),
+            ((F.max("period") + 1) * period_seconds).alias("end_time"),
+            F.sum("orders").alias("orders"),
+            F.sum("timeouts").alias("timeouts"),
+        )
+        .drop("run")
+    )
+
+
 def live_timeout_rate(
     spark: SparkSession,
     input_path: str,
@@ -150,6 +182,11 @@ def payment_deadline_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes_by_deadline(ORDER_EVENTS.load(spark, data_dir))
 
 
+def payment_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of time in which most orders timed out, with the orders that they cost."""
+    return find_outages(ORDER_EVENTS.load(spark, data_dir))
+
+
 def stream_order_timeout_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of orders that time out per sliding hour, as the live job stores it."""
     recording = Recording(ORDER_EVENTS.load(spark, data_dir), "event_time")

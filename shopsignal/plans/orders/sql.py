@@ -84,6 +84,20 @@ FROM (
 GROUP BY window_end_ms
 """
 
+PAYMENT_OUTAGES = f"""
+WITH bad AS (
+    SELECT create_time // 1800 * 1800 AS period_start, count(DISTINCT order_id) AS orders,
+           orders - count(DISTINCT order_id) FILTER (label = 'payed') AS timeouts
+    FROM ({ORDER_OUTCOMES}) GROUP BY 1 HAVING orders >= 5 AND timeouts * 10 >= orders * 6
+), first_periods AS (
+    SELECT period_start AS start_time FROM bad
+    WHERE period_start - 1800 NOT IN (SELECT period_start FROM bad)
+)
+SELECT start_time, max(period_start) + 1800 AS end_time, sum(orders)::BIGINT AS orders,
+       sum(timeouts)::BIGINT AS timeouts
+FROM bad ASOF JOIN first_periods ON period_start >= start_time GROUP BY start_time
+"""
+
 OPEN_ORDER_BACKLOG = f"""
 SELECT mark_time, count(*) AS open_creates, count(DISTINCT order_id) AS open_orders,
        mark_time - min(create_time) AS oldest_wait_seconds

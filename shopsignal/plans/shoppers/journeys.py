@@ -13,7 +13,7 @@ from shopsignal.functions.nulls import present
 from shopsignal.operators.ranking import top_counts
 from shopsignal.operators.sequences import EVENT_ORDER, followed_by
 from shopsignal.operators.timeline import Timeline, following, previous
-from shopsignal.plans.shoppers.actions import BUY, CART, VIEW, is_action
+from shopsignal.plans.shoppers.actions import BUY, CART, FAVOURITE, VIEW, is_action
 from shopsignal.sources.feeds import BEHAVIOR_EVENTS
 from shopsignal.sources.sinks import read_table
 from shopsignal.streaming.job import LiveJob
@@ -102,11 +102,28 @@ def cart_outcomes(
     )
 
 
-def abandoned_carts(events: DataFrame, deadline_seconds: int = CART_DEADLINE_SECONDS) -> DataFrame:
+def unbought_carts(events: DataFrame, deadline_seconds: int = CART_DEADLINE_SECONDS) -> DataFrame:
     """The carts that their user did not follow with a buy of the item before the deadline."""
     return cart_outcomes(events, deadline_seconds).where(F.isnull("buy_time")).drop("buy_time")
 
 
+def buys_of_favourites(events: DataFrame) -> DataFrame:
+    """The favourites that their user went on to buy, however much later, with the wait."""
+    favourites = followed_by(
+        _steps(events, FAVOURITE, BUY),
+        _SHOPPER_AND_ITEM,
+        is_action(FAVOURITE),
+        is_action(BUY),
+        has_copies=True,
+    )
+    return favourites.where(present("follow_time")).select(
+        F.col("seq").alias("fav_seq"),
+        *_SHOPPER_AND_ITEM,
+        F.col("event_time").alias("fav_time"),
+        (F.col("follow_time") - F.col("event_time")).alias("wait_seconds"),
+    )
+
+
 def live_abandoned_carts(
     spark: SparkSession,
     input_path: str,
@@ -119,7 +136,7 @@ def live_abandoned_carts(
     """Report each cart on the shopper stream once its deadline has passed without a buy."""
     job = LiveJob(spark, checkpoint_path)
     pattern = Pattern(
-        find=lambda events: abandoned_carts(events, deadline_seconds),
+        find=lambda events: unbought_carts(events, deadline_seconds),
         settled_at=F.col("cart_time") + (deadline_seconds - 1),
         look_back_seconds=deadline_seconds,
         relevant=is_action(CART, BUY),
@@ -139,6 +156,16 @@ def next_viewed_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_next_items(BEHAVIOR_EVENTS.load(spark, data_dir))
 
 
+def favourite_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each favourite that led to a buy of the item, with the time that it took."""
+    return buys_of_favourites(BEHAVIOR_EVENTS.load(spark, data_dir))
+
+
+def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored carts that were not bought within an hour."""
+    return unbought_carts(BEHAVIOR_EVENTS.load(spark, data_dir))
+
+
 def stream_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The carts that the live job reports as not bought within an hour."""
     recording = Recording(BEHAVIOR_EVENTS.load(spark, data_dir), "event_time")

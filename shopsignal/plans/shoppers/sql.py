@@ -84,6 +84,15 @@ FROM steps c WHERE behavior = 'cart'
 
 ABANDONED_CARTS = f"SELECT * EXCLUDE (bought) FROM ({CART_OUTCOMES}) WHERE NOT bought"
 
+FAVOURITE_PURCHASES = f"""
+WITH steps AS ({_STEPS})
+SELECT f.seq AS fav_seq, f.user_id, f.item_id, f.event_time AS fav_time,
+       min(b.event_time - f.event_time) AS wait_seconds
+FROM steps f JOIN steps b ON b.user_id = f.user_id AND b.item_id = f.item_id
+WHERE f.behavior = 'fav' AND b.behavior = 'buy' AND (b.event_time, b.seq) > (f.event_time, f.seq)
+GROUP BY ALL
+"""
+
 USER_SESSIONS = """
 WITH gaps AS (
     SELECT *, event_time - lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) AS gap

@@ -14,7 +14,8 @@ from shopsignal.operators.windows import (
     MINUTE_BY_FIVE_SECONDS,
     WINDOW_END,
     SlidingWindows,
-    window_counts,
+    count_levels,
+    top_per_window,
 )
 from shopsignal.plans.traffic.requests import DISORDER_SECONDS
 from shopsignal.sources.feeds import ACCESS_LINES
@@ -46,8 +47,8 @@ def rank_urls(
     hits: DataFrame, windows: SlidingWindows = MINUTE_BY_FIVE_SECONDS, top: int = TOP_URLS
 ) -> DataFrame:
     """Each window's ``top`` URLs, from hits that have a ``url`` and ``event_time_ms``."""
-    counts = window_counts(hits, ["url"], "event_time_ms", windows)
-    return top_counts(counts, [WINDOW_END], "url", top)
+    levels = count_levels(hits, ["url"], "event_time_ms", windows)
+    return top_per_window(levels, windows, "url", top)
 
 
 def url_reports(ranking: DataFrame, time_zone: str = "UTC") -> DataFrame:

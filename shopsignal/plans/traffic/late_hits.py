@@ -12,14 +12,8 @@ from shopsignal.functions.epoch import MINUTE
 from shopsignal.functions.nulls import present
 from shopsignal.operators.arrival import with_arrival_clock
 from shopsignal.operators.joins import stack
-from shopsignal.operators.ranking import top_counts
-from shopsignal.operators.spans import FIRST_TICK, LAST_TICK, span
-from shopsignal.operators.windows import (
-    MINUTE_BY_FIVE_SECONDS,
-    WINDOW_END,
-    SlidingWindows,
-    window_totals,
-)
+from shopsignal.operators.spans import FIRST_TICK, LAST_TICK, is_span, span, span_levels
+from shopsignal.operators.windows import MINUTE_BY_FIVE_SECONDS, SlidingWindows, top_per_window
 from shopsignal.plans.traffic.hot import TOP_URLS
 from shopsignal.plans.traffic.requests import DISORDER_SECONDS, url_hits
 from shopsignal.sources.feeds import ACCESS_EVENTS
@@ -46,11 +40,11 @@ def rank_as_arrived(
     reached = span(_first_open_window(windows), windows.last_starting_by("event_time_ms"))
     spans = (
         clocked.select("url", "copies", *reached)
-        .where(F.col(FIRST_TICK) <= F.col(LAST_TICK))
+        .where(is_span())
         .groupBy("url", FIRST_TICK, LAST_TICK)
         .agg(F.sum("copies").alias("cnt"))
     )
-    return top_counts(window_totals(spans, ["url"], ["cnt"], windows), [WINDOW_END], "url", top)
+    return top_per_window(span_levels(spans, ["url"], ["cnt"]), windows, "url", top)
 
 
 def route_by_lateness(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopsignal.functions.epoch import HOUR, MINUTE, floor_div, floor_to, to_seconds, utc_date
 from shopsignal.functions.nulls import sum_if
 from shopsignal.operators.ranking import RANK
-from shopsignal.operators.spans import TICK, span, tick_totals
+from shopsignal.operators.spans import FIRST_TICK, span, span_levels
 from shopsignal.operators.windows import (
     MINUTE_BY_FIVE_SECONDS,
     WINDOW_END,
@@ -73,11 +73,11 @@ def traffic_spikes(
         F.col("cnt") * baseline_minutes >= F.col("before") * factor
     )
     return (
-        tick_totals(spans, ["url"], ["cnt", "before"])
+        span_levels(spans, ["url"], ["cnt", "before"])
         .where(is_spike)
         .select(
             "url",
-            (F.col(TICK) * (MINUTE * 1000)).alias("minute_start_ms"),
+            (F.col(FIRST_TICK) * (MINUTE * 1000)).alias("minute_start_ms"),
             "cnt",
             (F.col("before") / baseline_minutes).alias("baseline"),
         )

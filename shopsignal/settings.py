@@ -1,5 +1,9 @@
 """The library's tuning settings. They are read from the Spark session and never change a result."""
 
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # Rows of one key that an ordered scan gives to one task. By default it follows the input's size.
@@ -8,6 +12,8 @@ SLICE_ROWS = "spark.shopsignal.sliceRows"
 # Input files that a live job takes into one micro-batch. By default it takes all that have arrived.
 FILES_PER_BATCH = "spark.shopsignal.filesPerBatch"
 
+_changing_settings = threading.RLock()
+
 
 def positive_setting(spark: SparkSession, name: str) -> int | None:
     """The value of a whole-number setting, or None where it is unset."""
@@ -17,3 +23,22 @@ def positive_setting(spark: SparkSession, name: str) -> int | None:
     if int(text) < 1:
         raise ValueError(f"{name} must be at least 1, not {text}")
     return int(text)
+
+
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session is in local mode."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of ``defaults`` that the session leaves unset, and unset them again afterwards."""
+    with _changing_settings:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

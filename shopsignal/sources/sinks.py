@@ -47,4 +47,6 @@ def replace_labelled_text(lines: DataFrame, path: str) -> None:
 
 def read_labelled_text(spark: SparkSession, path: str) -> DataFrame:
     """The ``label`` and ``line`` of everything that :func:`replace_labelled_text` wrote."""
-    return spark.read.schema("line string, label string").text(path).select("label", "line")
+    lines = spark.read.schema("line string").text(path)
+    label = F.col("label") if "label" in lines.columns else F.lit(None)
+    return lines.select(label.cast("string").alias("label"), "line")

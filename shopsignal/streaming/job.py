@@ -7,14 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shopsignal.settings import FILES_PER_BATCH, positive_setting
+from shopsignal.settings import (
+    FILES_PER_BATCH,
+    positive_setting,
+    runs_on_one_machine,
+    session_defaults,
+)
 from shopsignal.storage import child, make_folder
 
 # The first second of the year 3000: later than any window or deadline of a real event.
 END_OF_TIME = 32_503_680_000
 
-# Applied to a job's queries where the session does not say otherwise.
+# Lets a query run one more micro-batch, to write the windows that the last one has closed.
+FLUSH_WITHOUT_NEW_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
+
 _STREAM_DEFAULTS = {
+    # Keeps state off the heap, and checkpoints only what a micro-batch has changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Merges a hot user's rows into sessions before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -24,12 +37,18 @@ class LiveJob:
     """The streaming queries of one job, which keep their progress under one checkpoint folder.
 
     A job can be stopped at any moment. Built again with the same paths, it goes on where it
-    stopped, without losing or repeating results.
+    stopped, without losing or repeating results. ``defaults`` holds the Spark settings that its
+    queries get where the session does not say otherwise.
     """
 
     def __init__(self, spark: SparkSession, checkpoint_path: str):
         self.spark = spark
         self.checkpoint_path = checkpoint_path
+        self.defaults = dict(_STREAM_DEFAULTS)
+        if runs_on_one_machine(spark):
+            # Every state partition costs a commit per micro-batch, even if it is empty.
+            cores = spark.sparkContext.defaultParallelism
+            self.defaults["spark.sql.shuffle.partitions"] = str(cores)
         self._end_of_input_path = child(checkpoint_path, "end_of_input")
         self._writers: dict[str, DataStreamWriter] = {}
 
@@ -78,12 +97,14 @@ class LiveJob:
             self.catch_up()
         marker = self.spark.range(1, numPartitions=1).select(F.lit(str(END_OF_TIME)))
         marker.write.mode("append").text(self._end_of_input_path)
+        self.defaults[FLUSH_WITHOUT_NEW_DATA] = "true"
         self.catch_up()
 
     def _start(self, **trigger) -> list[StreamingQuery]:
         queries = []
         try:
-            with _stream_defaults(self.spark):
+            # A query copies the session's settings as it starts.
+            with session_defaults(self.spark, self.defaults):
                 for name, writer in self._writers.items():
                     writer = writer.option("checkpointLocation", child(self.checkpoint_path, name))
                     queries.append(writer.trigger(**trigger).start())
@@ -103,19 +124,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so the session is left as it was."""
-    unset = [name for name in _STREAM_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STREAM_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def _await_all(queries: list[StreamingQuery]) -> None:
     """Wait until all queries end. If one fails, stop the others and raise its error."""
     running = queries

@@ -7,12 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.storage import child, make_folder, scratch_folder
-from shopsignal.streaming.job import LiveJob
+from shopsignal.streaming.job import FLUSH_WITHOUT_NEW_DATA, LiveJob
 
 MIN_DELIVERIES = 2
 MAX_DELIVERIES = 1_000
 ROWS_PER_DELIVERY = 1_000_000_000
 
+_CHECKPOINT_CHECKSUMS = "spark.sql.streaming.checkpoint.fileChecksum.enabled"
+
 
 @dataclass(frozen=True)
 class Recording:
@@ -71,11 +73,16 @@ def replay(
     output_path = child(folder, "output")
     job = build_job(spark, *inputs, output_path, child(folder, "checkpoint"))
 
-    parts = split_into_deliveries(leader.rows, leader.position, deliveries)
-    for number, part in enumerate(parts, start=1):
+    def deliver(part: Column) -> None:
         for recording, path in zip(recordings, inputs):
             recording.deliver(part, path)
-        if number < len(parts):
-            job.catch_up()
+
+    # Nobody waits for results in between, so the next delivery may as well flush closed windows.
+    job.defaults |= {FLUSH_WITHOUT_NEW_DATA: "false", _CHECKPOINT_CHECKSUMS: "false"}
+    *earlier_parts, last_part = split_into_deliveries(leader.rows, leader.position, deliveries)
+    for part in earlier_parts:
+        deliver(part)
+        job.catch_up()
+    deliver(last_part)
     job.finish()
     return output_path
