@@ -11,7 +11,7 @@ from shopsignal.operators.timeline import Timeline, max_before
 def with_arrival_clock(
     records: DataFrame, time: str, *, feeds: Sequence[str] = (), count_copies_as: str | None = None
 ) -> DataFrame:
-    """Add ``clock``, the greatest ``time`` among records with a smaller ``seq``; null for the first.
+    """Add ``clock``, the greatest ``time`` among the records with a smaller ``seq``, if any.
 
     A record whose own time is below its clock arrived out of order. ``feeds`` are columns that tell
     separate feeds apart. Where records can share a ``seq``, pass ``count_copies_as``: equal rows

@@ -32,16 +32,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    ends = F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
-    return edges.where(F.col("source") != F.col("target")).select(*ends).distinct()
+    ends = edges.select(F.least("source", "target"), F.greatest("source", "target"))
+    return ends.toDF("source", "target").where("source <> target").distinct()
 
 
 def _draw_leaders(edges: DataFrame, draw: int) -> DataFrame:
     """For each node, whichever of itself and its neighbours has the least ticket."""
     source_ticket, target_ticket = (F.xxhash64(F.lit(draw), end) for end in ("source", "target"))
+    winner = F.when(source_ticket < target_ticket, F.col("source")).otherwise(F.col("target"))
     offers = edges.select(
         F.explode(F.array("source", "target")).alias("node"),
-        F.when(source_ticket < target_ticket, F.col("source")).otherwise(F.col("target")).alias("by"),
+        winner.alias("by"),
         F.least(source_ticket, target_ticket).alias("ticket"),
     )
     return offers.groupBy("node").agg(F.min_by("by", "ticket").alias("leader"))

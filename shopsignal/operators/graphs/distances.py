@@ -18,7 +18,7 @@ def distances_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
     edges = edges.join(starts.toDF("target"), "target", "left_anti").select("source", "target")
     chained = _chain_anchors(edges)
 
-    into_junctions = edges.join(chained.select(F.col("node").alias("target")), "target", "left_anti")
+    into_junctions = edges.join(chained.select("node").toDF("target"), "target", "left_anti")
     shortcuts = (
         into_junctions.join(chained.withColumnRenamed("node", "source"), "source", "left")
         .groupBy(F.coalesce("anchor", "source").alias("anchor"), F.col("target").alias("node"))
@@ -29,7 +29,7 @@ def distances_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _chain_anchors(edges: DataFrame) -> DataFrame:
-    """Each node with one predecessor, with the ``anchor`` that its chain hangs from and the hops."""
+    """Each node with one predecessor, with the ``hops`` from the ``anchor`` of its chain."""
     chained = (
         edges.groupBy(F.col("target").alias("node"))
         .agg(F.min("source").alias("anchor"), F.count("*").alias("hops"))

@@ -1,4 +1,4 @@
-"""Patterns in stored events: neighbours, follow-ups with a deadline, and bursts.
+"""Patterns in stored events: neighbours, follow-ups with a deadline, bursts and runs.
 
 Events have an ``event_time`` in epoch seconds and a ``seq`` that breaks ties. A condition that is
 null counts as false.
@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsignal.functions.epoch import DAY, floor_div
-from shopsignal.operators.timeline import Timeline, following, previous
+from shopsignal.operators.timeline import Timeline, following, previous, sum_before
+from shopsignal.storage import materialize
 
 EVENT_ORDER = ("event_time", "seq")
 ARRIVAL_ORDER = ("seq",)
@@ -73,7 +74,7 @@ def bursts(events: DataFrame, keys: Sequence[str], wait_seconds: int) -> DataFra
     """
     per_second = events.groupBy(*keys, "event_time").count()
 
-    # A deadline depends on the two waits before it, so each day also gets the end of the day before.
+    # A deadline depends on the two waits before it, so a day also gets the end of the day before.
     last_deadline_affected = F.col("event_time") + 2 * wait_seconds
     days = F.sequence(floor_div("event_time", DAY), floor_div(last_deadline_affected, DAY))
     recent = Window.partitionBy(*keys, "day").orderBy("event_time").rangeBetween(-wait_seconds, 0)
@@ -89,3 +90,13 @@ def bursts(events: DataFrame, keys: Sequence[str], wait_seconds: int) -> DataFra
         )
         .drop("day")
     )
+
+
+def with_run(rows: DataFrame, keys: Sequence[str], position: str, step: int = 1) -> DataFrame:
+    """Add ``run``, which is equal for a key's rows as long as their positions are ``step`` apart.
+
+    A key's positions must be distinct, and differ by multiples of ``step``.
+    """
+    timeline = Timeline.of(materialize(rows, "runs"), keys, [position])
+    counted = timeline.scan(run=sum_before(F.lit(step))).rows
+    return counted.withColumn("run", F.col(position) - F.col("run"))

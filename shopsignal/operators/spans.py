@@ -37,7 +37,7 @@ def span_levels(spans: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -
     """Add up each key's overlapping spans into levels: disjoint spans with summed ``amounts``.
 
     Stretches in which all sums are 0 are left out. ``spans`` should be aggregated already, to a few
-    rows per key and first tick. Keys are cut into blocks of ticks, so that a group's size is bounded
+    rows per key and first tick. Keys are cut into blocks of ticks, so a group's size is bounded
     however hot its key is.
     """
     edges = _edges(_cut_into_blocks(spans, _TICKS_PER_BLOCK), [*keys, _BLOCK], amounts)
@@ -56,8 +56,8 @@ def totals_at(
 ) -> DataFrame:
     """Add to ``rows`` the sums of ``amounts`` over their key's spans that cover their ``tick``.
 
-    Also adds ``latest_start``, which is the greatest first tick of those spans if all are equally long.
-    ``spans`` should be aggregated as for :func:`span_levels`.
+    If all spans are equally long, the added ``latest_start`` is the greatest first tick among
+    those that cover a row. ``spans`` should be aggregated as for :func:`span_levels`.
     """
     pieces = _cut_into_blocks(spans.withColumn("start", F.col(FIRST_TICK)), _TICKS_PER_BLOCK)
     edges = _edges(pieces, [*keys, _BLOCK, "start"], amounts)

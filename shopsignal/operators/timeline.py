@@ -28,7 +28,7 @@ from shopsignal.settings import SLICE_ROWS, positive_setting
 # MAX_CUTS bounds the sample, the list of cuts and the broadcast table, whatever the input's size.
 MAX_CUTS = 32_768
 SAMPLES_PER_SLICE = 16
-MIN_SLICE_ROWS = 1_000
+MIN_SLICE_ROWS = 500
 
 _SLICE = "_slice"
 
@@ -160,7 +160,7 @@ def _nearest(
 
 
 def _rows_seen(groups: Sequence[str], order: Sequence[str], scan: Scan) -> WindowSpec:
-    # Spark evaluates a frame that is open to the end in quadratic time, so reverse the sort instead.
+    # Spark takes quadratic time over a frame that is open to the end, so reverse the sort instead.
     ordering = [F.desc(name) if scan.backward else F.asc(name) for name in order]
     return Window.partitionBy(*groups).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
 
@@ -182,7 +182,7 @@ def _choose_cuts(rows: DataFrame, position: Column) -> list[list[int]]:
 def _slice_rows(rows: DataFrame, total: int) -> int:
     # Growing with the square root balances the size of a slice against the number of slices.
     wanted = positive_setting(rows.sparkSession, SLICE_ROWS)
-    wanted = wanted or max(MIN_SLICE_ROWS, 8 * math.isqrt(total))
+    wanted = wanted or max(MIN_SLICE_ROWS, 4 * math.isqrt(total))
     return max(wanted, math.ceil(total / MAX_CUTS))
 
 

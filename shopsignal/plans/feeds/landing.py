@@ -27,12 +27,16 @@ CLEAN_ACTION_SCHEMA = (
 
 
 def live_line_landing(
-    spark: SparkSession, behavior_path: str, access_path: str, output_path: str, checkpoint_path: str
+    spark: SparkSession,
+    behavior_path: str,
+    access_path: str,
+    output_path: str,
+    checkpoint_path: str,
 ) -> LiveJob:
     """Land both text feeds in typed tables, and every rejected line in a quarantine.
 
-    The tables are ``behavior``, ``access`` and ``quarantine`` below the output path. Each line lands
-    in one of them exactly once, however late it is.
+    The tables are ``behavior``, ``access`` and ``quarantine`` below the output path. Each line
+    lands in one of them exactly once, however late it is.
     """
     job = LiveJob(spark, checkpoint_path)
     feeds = {
@@ -62,8 +66,20 @@ def live_behavior_dedup(
     """
     job = LiveJob(spark, checkpoint_path)
     actions = BEHAVIOR_EVENTS.read_stream(spark, input_path).drop("seq")
-    distinct = with_watermark(actions, to_millis("event_time"), delay_seconds).dropDuplicates()
-    job.append("actions", distinct.drop(EVENT_TIMESTAMP), output_path)
+    actions = with_watermark(actions, to_millis("event_time"), delay_seconds)
+
+    # Unlike dropDuplicates, an aggregation merges a flood of copies before the shuffle. All rows of
+    # a micro-batch have the same current timestamp, also when the batch is repeated.
+    seen = (
+        actions.withColumn("batch_time", F.current_timestamp())
+        .groupBy(actions.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    )
+
+    def first_sightings(updated: DataFrame) -> DataFrame:
+        return updated.where("is_new").drop("is_new", EVENT_TIMESTAMP)
+
+    job.append_batches("actions", seen, first_sightings, output_path, output_mode="update")
     return job
 
 

@@ -13,7 +13,13 @@ from shopsignal.operators.joins import stack
 from shopsignal.plans.logins.attempts import FAIL, SUCCESS
 from shopsignal.plans.orders.payments import CREATE, OTHER, PAY
 from shopsignal.plans.shoppers.actions import ACTIONS
-from shopsignal.sources.feeds import ACCESS_EVENTS, BEHAVIOR_EVENTS, LOGIN_EVENTS, ORDER_EVENTS, Feed
+from shopsignal.sources.feeds import (
+    ACCESS_EVENTS,
+    BEHAVIOR_EVENTS,
+    LOGIN_EVENTS,
+    ORDER_EVENTS,
+    Feed,
+)
 
 CANDIDATE_DELAYS = (0, 5, 60, 300, 3600)
 HTTP_METHODS = ("GET", "POST", "HEAD", "PUT", "DELETE", "PATCH", "OPTIONS")

@@ -2,8 +2,8 @@
 
 PARSED_BEHAVIOR_LINES = r"""
 WITH trimmed AS (
-    SELECT line,
-           [regexp_replace(f, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') FOR f IN split(line, ',')] AS f
+    SELECT line, split(line, ',') AS fields,
+           [regexp_replace(x, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') FOR x IN fields] AS f
     FROM behavior_lines
 ), numbers AS (
     SELECT *, [if(regexp_full_match(x, '[+-]?[0-9]+'), TRY_CAST(x AS BIGINT), NULL) FOR x IN f] AS n

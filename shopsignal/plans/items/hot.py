@@ -27,7 +27,7 @@ from shopsignal.sources.lines import (
     stream_lines,
     valid_rows,
 )
-from shopsignal.sources.sinks import append_batch, read_table, replace_table
+from shopsignal.sources.sinks import read_table, replace_table
 from shopsignal.storage import child, scratch_folder
 from shopsignal.streaming.event_time import closed_windows, in_event_time
 from shopsignal.streaming.job import LiveJob
@@ -106,11 +106,10 @@ def live_hot_items(
     views = in_event_time(job, valid_rows(parsed), "event_time_ms", delay_seconds, is_action(VIEW))
     counts = closed_windows(views, ["item_id"], SlidingWindows(window_seconds, slide_seconds))
 
-    def report(closed: DataFrame, batch_id: int) -> None:
-        ranking = top_counts(closed, [WINDOW_END], "item_id", top)
-        append_batch(item_reports(ranking), child(output_path, "reports"), batch_id)
+    def report(closed: DataFrame) -> DataFrame:
+        return item_reports(top_counts(closed, [WINDOW_END], "item_id", top))
 
-    job.for_each_batch("reports", counts, report)
+    job.append_batches("reports", counts, report, child(output_path, "reports"))
     return job
 
 

@@ -71,9 +71,10 @@ def live_ranking_errors(
 class StoredRanking:
     """A hot-item ranking in a folder, kept current as deliveries of shopper records arrive.
 
-    Each delivery's view counts are stored under its name and summed when read, so loading one twice,
-    or again after a failure half-way, changes nothing. Only the windows that a delivery touches are
-    ranked again, from the stored counts of the days around them. Load one delivery at a time.
+    Each delivery's view counts are stored under its name and summed when read, so loading one
+    twice, or again after a failure half-way, changes nothing. Only the places of the windows that
+    a delivery touches are replaced, from the stored counts of the days around them. Load one
+    delivery at a time.
     """
 
     def __init__(
@@ -162,5 +163,5 @@ def hot_items_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def hot_items_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The places in the live hot-item rankings that late views made wrong, with the right values."""
+    """The places in the live hot-item rankings that late views made wrong, with corrections."""
     return live_ranking_errors(BEHAVIOR_EVENTS.load(spark, data_dir))

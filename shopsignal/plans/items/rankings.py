@@ -1,12 +1,13 @@
 """Other views of item popularity, from the typed shopper feed. Repeated records count."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignal.functions.epoch import HOUR
 from shopsignal.functions.nulls import present
 from shopsignal.operators.joins import stack
 from shopsignal.operators.ranking import RANK, top_counts
+from shopsignal.operators.sequences import with_run
 from shopsignal.operators.spans import FIRST_TICK, LAST_TICK, span, span_levels
 from shopsignal.operators.windows import (
     HOUR_BY_FIVE_MINUTES,
@@ -68,14 +69,13 @@ def rank_by_growth(
     return top_per_window(growing, windows, "item_id", top, by="gain")
 
 
-def ranking_streaks(ranking: DataFrame, windows: SlidingWindows = HOUR_BY_FIVE_MINUTES) -> DataFrame:
+def ranking_streaks(
+    ranking: DataFrame, windows: SlidingWindows = HOUR_BY_FIVE_MINUTES
+) -> DataFrame:
     """One row per unbroken run of windows in which an item has a place in ``ranking``."""
-    # An item has one row per window at most, so traffic does not make its group larger.
-    stay = F.row_number().over(Window.partitionBy("item_id").orderBy(WINDOW_END)).cast("bigint")
-    streak = F.col(WINDOW_END) - stay * windows.slide_seconds * 1000
     return (
-        ranking.withColumn("streak", streak)
-        .groupBy("item_id", "streak")
+        with_run(ranking, ["item_id"], WINDOW_END, step=windows.slide_seconds * 1000)
+        .groupBy("item_id", "run")
         .agg(
             F.min(WINDOW_END).alias("first_window_end_ms"),
             F.max(WINDOW_END).alias("last_window_end_ms"),
@@ -83,7 +83,7 @@ def ranking_streaks(ranking: DataFrame, windows: SlidingWindows = HOUR_BY_FIVE_M
             F.min(RANK).alias("best_rnk"),
             F.max("cnt").alias("peak_cnt"),
         )
-        .drop("streak")
+        .drop("run")
     )
 
 

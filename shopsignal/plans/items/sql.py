@@ -45,13 +45,13 @@ FROM (SELECT item_id, {_HOUR_WINDOWS} FROM ({_VIEWS})) GROUP BY ALL
 """
 
 HOT_ITEMS_PER_CATEGORY = f"""
-SELECT window_end_ms, category_id,
-       row_number() OVER (PARTITION BY window_end_ms, category_id ORDER BY cnt DESC, item_id) AS rnk,
-       item_id, cnt
+SELECT window_end_ms, category_id, row_number() OVER by_views AS rnk, item_id, cnt
 FROM (
-    SELECT (event_time // 3600 + 1) * 3600000 AS window_end_ms, category_id, item_id, count(*) AS cnt
+    SELECT (event_time // 3600 + 1) * 3600000 AS window_end_ms, category_id, item_id,
+           count(*) AS cnt
     FROM ({_VIEWS}) WHERE category_id IS NOT NULL GROUP BY ALL
 )
+WINDOW by_views AS (PARTITION BY window_end_ms, category_id ORDER BY cnt DESC, item_id)
 QUALIFY rnk <= 3
 """
 

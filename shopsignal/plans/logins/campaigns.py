@@ -1,5 +1,7 @@
 """Attacks that span many accounts, which a per-user detector cannot see."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from shopsignal.operators.windows import (
 )
 from shopsignal.plans.logins.attempts import is_failure, is_success, user_attempts
 from shopsignal.sources.feeds import LOGIN_EVENTS
-from shopsignal.sources.sinks import append_batch, read_table
+from shopsignal.sources.sinks import read_table
 from shopsignal.storage import materialize
 from shopsignal.streaming.event_time import closed_windows, in_event_time
 from shopsignal.streaming.job import LiveJob
@@ -101,11 +103,8 @@ def live_password_spraying(
     attempts = in_event_time(job, logins, to_millis("event_time"), delay_seconds, counted)
     attempts = attempts.withColumn("failed_user", F.when(is_failure(), F.col("user_id")))
     windows = SlidingWindows(window_seconds, slide_seconds)
-
-    def alert(closed: DataFrame, batch_id: int) -> None:
-        append_batch(_addresses_failing_on(min_accounts, closed), output_path, batch_id)
-
-    job.for_each_batch("alerts", closed_windows(attempts, ["ip", "failed_user"], windows), alert)
+    counts = closed_windows(attempts, ["ip", "failed_user"], windows)
+    job.append_batches("alerts", counts, partial(_addresses_failing_on, min_accounts), output_path)
     return job
 
 

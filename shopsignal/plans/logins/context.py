@@ -43,7 +43,8 @@ def requests_around_warnings(
     )
     timed = requests.where(present("ip", "event_time_ms"))
     suspect = look_up(timed, warnings.select("ip").distinct(), ["ip"], "left_semi")
-    spans = suspect.select("seq", "ip", "url", *in_range).distinct()
+    # Without the rebalance, the next steps would keep the join's partitioning by address.
+    spans = suspect.select("seq", "ip", "url", *in_range).hint("rebalance").distinct()
     url_spans = cover_once(spans.where(present("url")), ["ip", "url"], 2 * margin_seconds)
     counted = (
         stack(spans.drop("url"), url_spans)
@@ -58,9 +59,10 @@ def requests_around_warnings(
 def buys_after_failures(
     actions: DataFrame, logins: DataFrame, within_seconds: int = HOLD_SECONDS, min_failures: int = 2
 ) -> DataFrame:
-    """The buys whose account had ``min_failures`` in that second or under ``within_seconds`` before.
+    """The buys whose account had at least ``min_failures`` recent login failures.
 
-    Successes in between make no difference. Copies of a buy count once.
+    A failure is recent in the buy's own second and under ``within_seconds`` before it. Successes in
+    between make no difference. Copies of a buy count once.
     """
     buys = (
         actions.where(is_action(BUY) & present("user_id", "event_time"))

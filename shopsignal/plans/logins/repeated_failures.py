@@ -14,7 +14,7 @@ from shopsignal.plans.logins.attempts import QUICK_SECONDS, is_failure, user_att
 from shopsignal.plans.logins.warnings import WARNING_SCHEMA, as_warnings
 from shopsignal.sources.feeds import DETECTOR_SNAPSHOT, LOGIN_EVENTS
 from shopsignal.sources.sinks import append_batch, read_table, replace_table
-from shopsignal.storage import child, scratch_folder
+from shopsignal.storage import child, make_folder, scratch_folder
 from shopsignal.streaming.job import LiveJob, cached
 from shopsignal.streaming.replay import Recording, replay
 from shopsignal.streaming.tables import UpsertTable
@@ -70,6 +70,8 @@ def live_login_fail(
     """
     job = LiveJob(spark, checkpoint_path)
     memory = UpsertTable(child(checkpoint_path, "last_attempts"), _ATTEMPT_SCHEMA, _last_attempts)
+    warnings_path = child(output_path, "warnings")
+    make_folder(spark, warnings_path)
 
     def warn(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -80,7 +82,7 @@ def live_login_fail(
             failed_last = memory.read(session, before_batch=batch_id).where("failed")
             known = stack(failed_last.join(users, "user_id", "left_semi"), attempts)
             with cached(known):
-                append_batch(_warn(known, within_seconds), child(output_path, "warnings"), batch_id)
+                append_batch(_warn(known, within_seconds), warnings_path, batch_id)
             memory.upsert(attempts, batch_id)
 
     job.for_each_batch("warnings", _attempts(LOGIN_EVENTS.read_stream(spark, input_path)), warn)

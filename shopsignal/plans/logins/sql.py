@@ -128,7 +128,8 @@ REQUESTS_AROUND_WARNINGS = f"""
 SELECT last_seq, user_id, last_ip AS ip, last_fail_time, count(DISTINCT r.seq) AS request_count,
        count(DISTINCT r.url) AS url_count
 FROM ({QUICK_FAILURE_PAIRS})
-LEFT JOIN access_events r ON r.ip = last_ip AND abs(r.event_time_ms - last_fail_time * 1000) <= 60000
+LEFT JOIN access_events r
+    ON r.ip = last_ip AND abs(r.event_time_ms - last_fail_time * 1000) <= 60000
 GROUP BY last_seq, user_id, last_ip, last_fail_time
 """
 
@@ -140,7 +141,9 @@ WITH RECURSIVE tried AS (
     SELECT DISTINCT user_id, user_id FROM tried
     UNION ALL
     SELECT t.user_id, min(offer.ring_id)
-    FROM (SELECT ip, min(ring_id) AS ring_id FROM members JOIN tried USING (user_id) GROUP BY ip) offer
+    FROM (
+        SELECT ip, min(ring_id) AS ring_id FROM members JOIN tried USING (user_id) GROUP BY ip
+    ) offer
     JOIN tried t USING (ip) JOIN recurring.members known ON known.user_id = t.user_id
     WHERE offer.ring_id < known.ring_id GROUP BY t.user_id
 ), rings AS (

@@ -21,7 +21,7 @@ from shopsignal.sources.feeds import LOGIN_EVENTS
 
 
 def failure_incidents(logins: DataFrame, within_seconds: int = QUICK_SECONDS) -> DataFrame:
-    """One row per unbroken run of a user's quick failures, with the type of the attempt after it."""
+    """One row per unbroken run of a user's quick failures, with the type of their next attempt."""
     failed = is_failure().alias("failed")
     time = F.col("event_time")
     joins_before = F.col("before.failed") & (time < F.col("before.event_time") + within_seconds)

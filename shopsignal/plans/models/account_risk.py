@@ -25,7 +25,9 @@ def account_verdicts(reviews: DataFrame) -> DataFrame:
     held_out_from = last_date_start(complete, "review_time") - (_HELD_OUT_DAYS - 1) * DAY
     group = F.when(F.max("review_time") >= held_out_from, "held_out").otherwise("train")
     verdict = F.max_by("compromised", F.struct("review_time", "review_id"))
-    return complete.groupBy("user_id").agg(group.alias("review_group"), verdict.alias("compromised"))
+    return complete.groupBy("user_id").agg(
+        group.alias("review_group"), verdict.alias("compromised")
+    )
 
 
 def login_histories(logins: DataFrame) -> DataFrame:

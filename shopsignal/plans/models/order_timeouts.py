@@ -67,14 +67,15 @@ def predict_timeouts(events: DataFrame, model_path: str, train: bool = True) ->
 def score_waiting_orders(
     spark: SparkSession, input_path: str, model_path: str, output_path: str, *, train: bool = True
 ) -> None:
-    """Write each waiting order of the last date, with its chance to time out, to ``predictions``."""
+    """Write the last date's waiting orders, with their chance to time out, to ``predictions``."""
     predictions = predict_timeouts(ORDER_EVENTS.read(spark, input_path), model_path, train)
     replace_table(predictions, child(output_path, "predictions"))
 
 
 def order_timeout_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each order of the last date still unpaid after a minute, the learnt chance of a timeout."""
-    return predict_timeouts(ORDER_EVENTS.load(spark, data_dir), scratch_folder(spark, "order-model"))
+    """The learnt chance of a timeout for each order of the last date unpaid after a minute."""
+    model_path = scratch_folder(spark, "order-model")
+    return predict_timeouts(ORDER_EVENTS.load(spark, data_dir), model_path)
 
 
 def _with_recent_steps(

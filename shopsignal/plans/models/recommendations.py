@@ -12,7 +12,7 @@ cost that is linear in the history, with no pairing of all users with all items.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignal.functions.nulls import present
@@ -32,13 +32,15 @@ _PRIOR_ITEMS = 5.0
 _NO_CATEGORY = 2**32
 _WHOLE_SHOP = 2**32 + 1
 
+_PLACES_PER_PAGE = 64
+
 
 @dataclass(frozen=True)
 class TasteModel:
     """A trained model, as three tables.
 
     Attributes:
-        lists: each item's ``place`` in its category's list and in the shop's, and its share of both.
+        lists: each item's ``place`` and share in its category's list and in the shop's.
         tastes: how many items each user has seen of each list, and in all.
         seen: the items that each user has seen.
     """
@@ -49,7 +51,7 @@ class TasteModel:
 
     @classmethod
     def train(cls, actions: DataFrame, path: str) -> "TasteModel":
-        """Learn from actions that have a user, an item and a time, and save the model at ``path``."""
+        """Learn from :func:`interactions`, and save the model at ``path``."""
         spark = actions.sparkSession
         replace_table(actions.select("user_id", "item_id").distinct(), child(path, "seen"))
         seen = spark.read.parquet(child(path, "seen"))
@@ -65,13 +67,13 @@ class TasteModel:
 
     def recommend(self, top: int = 10) -> DataFrame:
         """Each user's ``top`` unseen items by ``score``, the chance that it is their next item."""
-        places = F.explode(F.sequence(F.lit(0), F.col("seen_in_list") + (top - 1)))
         own_items = F.when(F.col("list") != _WHOLE_SHOP, F.col("seen_in_list")).otherwise(0)
         appeal = own_items * F.col("category_share") + _PRIOR_ITEMS * F.col("shop_share")
+        score = appeal / (F.col("seen_in_all") + _PRIOR_ITEMS)
         candidates = (
-            self.tastes.withColumn("place", places)
+            _with_places(self.tastes, last_place=F.col("seen_in_list") + (top - 1))
             .join(self.lists, ["list", "place"])
-            .select("user_id", "item_id", (appeal / (F.col("seen_in_all") + _PRIOR_ITEMS)).alias("score"))
+            .select("user_id", "item_id", score.alias("score"))
         )
         unseen = (
             stack(candidates, self.seen)
@@ -97,7 +99,7 @@ def recommend_items(
     top: int = 10,
     train: bool = True,
 ) -> None:
-    """Write each shopper's best unseen items, learnt from all their history, to ``recommendations``."""
+    """Write each shopper's best unseen items, learnt from all dates, to ``recommendations``."""
     if train:
         TasteModel.train(interactions(BEHAVIOR_EVENTS.read(spark, input_path)), model_path)
     recommendations = TasteModel.load(spark, model_path).recommend(top)
@@ -111,6 +113,15 @@ def item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return TasteModel.train(history, scratch_folder(spark, "taste-model")).recommend()
 
 
+def _with_places(tastes: DataFrame, last_place: Column) -> DataFrame:
+    """One row per ``place`` from 0. A crawler's long range is shared out page by page."""
+    page_start = F.col("page_start")
+    page_end = F.least(last_place, page_start + (_PLACES_PER_PAGE - 1))
+    page_starts = F.sequence(F.lit(0), last_place, F.lit(_PLACES_PER_PAGE))
+    pages = tastes.withColumn("page_start", F.explode(page_starts)).hint("rebalance")
+    return pages.withColumn("place", F.explode(F.sequence(page_start, page_end)))
+
+
 def _items(actions: DataFrame, seen: DataFrame) -> DataFrame:
     """Each item with its number of ``users`` and the last ``category`` that it was known in."""
     known_at = F.when(present("category_id"), F.struct("last_time", "category_id"))

@@ -18,7 +18,7 @@ from shopsignal.plans.traffic.requests import is_asset, url_hits
 from shopsignal.sources.feeds import ACCESS_EVENTS
 from shopsignal.storage import materialize
 
-ROBOT_SCORE = 5.0
+ROBOT_SCORE = 6.0
 
 _ANONYMOUS = "-"
 _UPPER_QUANTILE = 0.9

@@ -30,7 +30,8 @@ def segment_shoppers(events: DataFrame, segments: int = 4, attempts: int = 2) ->
     point = array_to_vector(F.array(*_SHARES)).alias("features")
 
     # Many users have the same mix, so each distinct one is clustered once, weighted by its users.
-    points = materialize(shoppers.groupBy(*_SHARES).count(), "distinct-mixes").select(point, "count")
+    mixes = materialize(shoppers.groupBy(*_SHARES).count(), "distinct-mixes")
+    points = mixes.select(point, "count")
     k_means = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=100)
     models = (k_means.setSeed(attempt).fit(points) for attempt in range(attempts))
     tightest = min(models, key=lambda model: model.summary.trainingCost)

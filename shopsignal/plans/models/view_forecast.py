@@ -38,9 +38,8 @@ def forecast_day(hourly: DataFrame, day_start: int) -> DataFrame:
     weighted_days = history.agg(F.sum_distinct("weight")).first()[0] or 1.0
 
     weighted_views = F.col("views") * F.col("weight")
-    by_hour = F.array(
-        *(F.sum(F.when(hour_of_day("hour_start") == h, weighted_views).otherwise(0)) for h in _HOURS)
-    )
+    hour = hour_of_day("hour_start")
+    by_hour = F.array(*(F.sum(F.when(hour == h, weighted_views).otherwise(0)) for h in _HOURS))
     shop = [views or 0.0 for views in history.agg(by_hour).first()[0]]
     prior = F.lit([_PRIOR_VIEWS * views / (sum(shop) or 1.0) for views in shop])
 
@@ -58,7 +57,7 @@ def forecast_day(hourly: DataFrame, day_start: int) -> DataFrame:
 
 
 def backtest_last_date(events: DataFrame) -> DataFrame:
-    """The forecast for the last date with views, from the dates before it, next to what happened."""
+    """The forecast for the last date with views, from earlier dates, next to what happened."""
     hourly = materialize(hourly_category_views(events), "hourly-views")
     forecast = forecast_day(hourly, last_date_start(hourly, "hour_start"))
     actual_views = F.coalesce("views", F.lit(0)).alias("actual_views")

@@ -13,7 +13,7 @@ from shopsignal.storage import materialize
 
 
 def order_issues(events: DataFrame, deadline_seconds: int = DEADLINE_SECONDS) -> DataFrame:
-    """One row per order and ``issue``. A resent record is no issue, and neither is staying unpaid."""
+    """One row per order and ``issue``. Neither a resent record nor staying unpaid is an issue."""
 
     def earliest(kind: str) -> Column:
         return F.min(F.when(is_step(kind), F.col("event_time")))
@@ -37,7 +37,8 @@ def order_issues(events: DataFrame, deadline_seconds: int = DEADLINE_SECONDS) ->
         "repeated_pay": F.col("pays") > 1,
     }
     found = F.explode(F.array(*(F.when(applies, name) for name, applies in issues.items())))
-    return orders.select("order_id", found.alias("issue"), "creates", "pays").where(present("issue"))
+    listed = orders.select("order_id", found.alias("issue"), "creates", "pays")
+    return listed.where(present("issue"))
 
 
 def timeouts_from_late_payments(

@@ -16,7 +16,7 @@ from shopsignal.functions.epoch import (
     utc_date,
 )
 from shopsignal.functions.nulls import present
-from shopsignal.operators.timeline import Timeline, sum_before
+from shopsignal.operators.sequences import with_run
 from shopsignal.operators.windows import (
     HOUR_BY_FIVE_MINUTES,
     WINDOW_END,
@@ -112,12 +112,13 @@ def timeout_rates(
 
 
 def find_outages(
-    events: DataFrame, period_seconds: int = 30 * MINUTE, min_rate: float = 0.6, min_orders: int = 5
+    events: DataFrame, period_seconds: int = 30 * MINUTE, min_rate: float = 0.6
 ) -> DataFrame:
-    """Runs of periods in which at least ``min_rate`` of the orders timed out, merged into outages.
+    """Runs of periods in which at least ``min_rate`` of the orders timed out, as outages.
 
     An order counts once per period, so a monitor that reuses one order cannot raise an alarm.
-    Periods with under ``min_orders`` orders say too little, and end a run.
+    Neither can chance in a quiet period: timeouts must also be three standard deviations above
+    what the overall rate would give.
     """
     periods = (
         match_payments(events)
@@ -126,11 +127,14 @@ def find_outages(
         .groupBy("period")
         .agg(F.count("*").alias("orders"), F.count_if("timed_out").alias("timeouts"))
     )
-    is_bad = (F.col("orders") >= min_orders) & (F.col("timeouts") / F.col("orders") >= min_rate)
-    bad_periods = materialize(periods.where(is_bad), "bad-periods")
-    numbered = Timeline.of(bad_periods, [], ["period"]).scan(number=sum_before(F.lit(1))).rows
+    periods = materialize(periods, "order-periods")
+    usual_rate = periods.agg(F.sum("timeouts") / F.sum("orders")).first()[0] or 0.0
+    expected = F.col("orders") * usual_rate
+    is_unusual = F.col("timeouts") > expected + 3 * F.sqrt(expected * (1 - usual_rate))
+    is_bad = is_unusual & (F.col("timeouts") / F.col("orders") >= min_rate)
     return (
-        numbered.groupBy((F.col("period") - F.col("number")).alias("run"))
+        with_run(periods.where(is_bad), [], "period")
+        .groupBy("run")
         .agg(
             (F.min("period") * period_seconds).alias("start_time"),
             ((F.max("period") + 1) * period_seconds).alias("end_time"),

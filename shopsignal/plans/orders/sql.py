@@ -55,7 +55,8 @@ WITH totals AS (
 SELECT order_id, 'pay_without_create' AS issue, creates, pays FROM totals
 WHERE pays > 0 AND creates = 0
 UNION ALL SELECT order_id, 'pay_before_create', creates, pays FROM totals WHERE paid < created
-UNION ALL SELECT order_id, 'pay_after_timeout', creates, pays FROM totals WHERE paid >= created + 900
+UNION ALL SELECT order_id, 'pay_after_timeout', creates, pays FROM totals
+WHERE paid >= created + 900
 UNION ALL SELECT order_id, 'repeated_create', creates, pays FROM totals WHERE creates > 1
 UNION ALL SELECT order_id, 'repeated_pay', creates, pays FROM totals WHERE pays > 1
 """
@@ -85,10 +86,13 @@ GROUP BY window_end_ms
 """
 
 PAYMENT_OUTAGES = f"""
-WITH bad AS (
+WITH periods AS (
     SELECT create_time // 1800 * 1800 AS period_start, count(DISTINCT order_id) AS orders,
            orders - count(DISTINCT order_id) FILTER (label = 'payed') AS timeouts
-    FROM ({ORDER_OUTCOMES}) GROUP BY 1 HAVING orders >= 5 AND timeouts * 10 >= orders * 6
+    FROM ({ORDER_OUTCOMES}) GROUP BY 1
+), bad AS (
+    SELECT * FROM (SELECT *, sum(timeouts) OVER () / sum(orders) OVER () AS p FROM periods)
+    WHERE timeouts / orders >= 0.6 AND timeouts > orders * p + 3 * sqrt(orders * p * (1 - p))
 ), first_periods AS (
     SELECT period_start AS start_time FROM bad
     WHERE period_start - 1800 NOT IN (SELECT period_start FROM bad)

@@ -56,7 +56,9 @@ def funnel_by_item(events: DataFrame, within_seconds: int = DAY) -> DataFrame:
     )
 
 
-def rank_next_items(events: DataFrame, max_gap_seconds: int = 30 * MINUTE, top: int = 3) -> DataFrame:
+def rank_next_items(
+    events: DataFrame, max_gap_seconds: int = 30 * MINUTE, top: int = 3
+) -> DataFrame:
     """For each item, the other items that a user most often views directly after it."""
     views = (
         Timeline.of(_steps(events, VIEW).drop("behavior"), ["user_id"], EVENT_ORDER)

@@ -11,7 +11,9 @@ WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND event_time IS NOT NULL
 """
 
 ACTION_ROLLUP = f"""
-SELECT ['date_category', 'date', 'category', 'total'][grouping(event_date, category_id) + 1] AS grain,
+SELECT CASE grouping(event_date, category_id)
+           WHEN 0 THEN 'date_category' WHEN 1 THEN 'date' WHEN 2 THEN 'category' ELSE 'total'
+       END AS grain,
        event_date, category_id,
        count(*) FILTER (behavior = 'pv') AS views, count(*) FILTER (behavior = 'cart') AS carts,
        count(*) FILTER (behavior = 'fav') AS favs, count(*) FILTER (behavior = 'buy') AS buys,

@@ -5,7 +5,6 @@ Requests of every method count, and URLs are compared exactly. Both jobs write `
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopsignal.functions.epoch import MINUTE, wall_clock_text
 from shopsignal.functions.text import fill_in
@@ -27,7 +26,7 @@ from shopsignal.sources.lines import (
     stream_lines,
     valid_rows,
 )
-from shopsignal.sources.sinks import append_batch, read_table, replace_table
+from shopsignal.sources.sinks import read_table, replace_table
 from shopsignal.storage import child, scratch_folder
 from shopsignal.streaming.event_time import closed_windows, in_event_time
 from shopsignal.streaming.job import LiveJob
@@ -106,11 +105,10 @@ def live_hot_urls(
     hits = in_event_time(job, valid_rows(parsed), "event_time_ms", delay_seconds)
     counts = closed_windows(hits, ["url"], SlidingWindows(window_seconds, slide_seconds))
 
-    def report(closed: DataFrame, batch_id: int) -> None:
-        ranking = top_counts(closed, [WINDOW_END], "url", top)
-        append_batch(url_reports(ranking, time_zone), child(output_path, "reports"), batch_id)
+    def report(closed: DataFrame) -> DataFrame:
+        return url_reports(top_counts(closed, [WINDOW_END], "url", top), time_zone)
 
-    job.for_each_batch("reports", counts, report)
+    job.append_batches("reports", counts, report, child(output_path, "reports"))
     return job
 
 
@@ -123,7 +121,8 @@ def hot_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_urls_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text report of the five most requested URLs for every sliding minute of stored lines."""
-    return url_reports(rank_urls(valid_rows(parse_access_lines(ACCESS_LINES.load(spark, data_dir)))))
+    hits = valid_rows(parse_access_lines(ACCESS_LINES.load(spark, data_dir)))
+    return url_reports(rank_urls(hits))
 
 
 def stream_hot_urls(spark: SparkSession, data_dir: str) -> DataFrame:

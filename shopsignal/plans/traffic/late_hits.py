@@ -18,7 +18,7 @@ from shopsignal.plans.traffic.hot import TOP_URLS
 from shopsignal.plans.traffic.requests import DISORDER_SECONDS, url_hits
 from shopsignal.sources.feeds import ACCESS_EVENTS
 from shopsignal.sources.sinks import append_batch, read_table
-from shopsignal.storage import child
+from shopsignal.storage import child, make_folder
 from shopsignal.streaming.job import LiveJob, cached
 from shopsignal.streaming.replay import Recording, replay
 from shopsignal.streaming.tables import CarriedRows
@@ -100,6 +100,7 @@ def live_late_hits(
             greatest = stack(before, hits).agg(*(F.max(name).alias(name) for name in marks))
             progress.save(greatest, batch_id)
 
+    make_folder(spark, output_path)
     job.for_each_batch("routes", stream.select("seq", "url", "event_time_ms"), route)
     return job
 

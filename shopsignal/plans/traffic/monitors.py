@@ -4,6 +4,8 @@ Each waits ``delay_seconds`` of event time for disorder and appends a window's r
 window closes.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from shopsignal.functions.sketches import distinct_estimate
 from shopsignal.operators.windows import WINDOW_END, SlidingWindows
 from shopsignal.plans.traffic.requests import DISORDER_SECONDS, url_hits
 from shopsignal.sources.feeds import ACCESS_EVENTS
-from shopsignal.sources.sinks import append_batch, read_table
+from shopsignal.sources.sinks import read_table
 from shopsignal.streaming.event_time import closed_windows, in_event_time
 from shopsignal.streaming.job import LiveJob
 from shopsignal.streaming.replay import Recording, replay
@@ -63,11 +65,7 @@ def live_rate_alerts(
     hits = url_hits(ACCESS_EVENTS.read_stream(spark, input_path)).where(present("ip"))
     hits = in_event_time(job, hits, "event_time_ms", delay_seconds)
     counts = closed_windows(hits, ["ip", "url"], SlidingWindows(window_seconds, slide_seconds))
-
-    def alert(closed: DataFrame, batch_id: int) -> None:
-        append_batch(_clients_over(max_requests, closed), output_path, batch_id)
-
-    job.for_each_batch("alerts", counts, alert)
+    job.append_batches("alerts", counts, partial(_clients_over, max_requests), output_path)
     return job
 
 

@@ -1,5 +1,7 @@
 """Visits: where clients land, which routes they take and how long they stay on a page."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,8 @@ def visits_by_landing_page(requests: DataFrame) -> DataFrame:
     )
     landing_url = F.when(starts_visit, F.col("url")).otherwise(F.col("landing.url"))
     is_second_page = ~starts_visit & (F.col("before.seq") == F.col("landing.seq"))
-    gap_ms = F.when(starts_visit, 0).otherwise(F.col("event_time_ms") - F.col("before.event_time_ms"))
+    since_before_ms = F.col("event_time_ms") - F.col("before.event_time_ms")
+    gap_ms = F.when(starts_visit, 0).otherwise(since_before_ms)
     visits = F.count_if(starts_visit)
     return pages.groupBy(landing_url.alias("landing_url")).agg(
         visits.alias("visits"),
@@ -73,7 +76,7 @@ def page_steps(requests: DataFrame) -> DataFrame:
 
 def dwell_quantiles(requests: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Each page's median and tail dwell times, from mergeable summaries of bounded size."""
-    accuracy = round(1 / rank_error)
+    accuracy = math.ceil(1 / rank_error)
     estimates = F.percentile_approx("dwell_ms", list(_DWELL_QUANTILES.values()), accuracy)
     return (
         page_steps(requests)

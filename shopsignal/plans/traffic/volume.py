@@ -62,7 +62,8 @@ def traffic_spikes(
     hits: DataFrame, baseline_minutes: int = 60, min_hits: int = 10, factor: int = 5
 ) -> DataFrame:
     """The clock minutes in which a URL has ``factor`` times its mean hits of the minutes before."""
-    per_minute = hits.groupBy("url", floor_div("event_time_ms", MINUTE * 1000).alias("minute")).count()
+    clock_minute = floor_div("event_time_ms", MINUTE * 1000)
+    per_minute = hits.groupBy("url", clock_minute.alias("minute")).count()
     minute, count, zero = F.col("minute"), F.col("count"), F.lit(0).cast("bigint")
     own = F.struct(*span(minute, minute), count.alias("cnt"), zero.alias("before"))
     later = F.struct(

@@ -32,7 +32,7 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
 
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply those of ``defaults`` that the session leaves unset, and unset them again afterwards."""
+    """Apply those of ``defaults`` that the session leaves unset, and unset them afterwards."""
     with _changing_settings:
         unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:

@@ -24,6 +24,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a folder to a path that does not exist yet, on the same file system."""
+    file_system, location = _resolve(spark, path)
+    _, new_location = _resolve(spark, new_path)
+    file_system.mkdirs(new_location.getParent())
+    if not file_system.rename(location, new_location):
+        raise OSError(f"could not move {path} to {new_path}")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, location = _resolve(spark, path)

@@ -31,7 +31,7 @@ def in_event_time(
     delay_seconds: int,
     keep: Column | None = None,
 ) -> DataFrame:
-    """The rows that meet ``keep``, under a watermark that every row and the end of input advance."""
+    """The rows that meet ``keep``, under a watermark that all rows and the end of input advance."""
     events = rows.withColumns(
         {"_time_ms": as_column(time_ms), "_keep": F.lit(True) if keep is None else keep}
     )

@@ -13,6 +13,7 @@ from shopsignal.settings import (
     runs_on_one_machine,
     session_defaults,
 )
+from shopsignal.sources.sinks import append_batch
 from shopsignal.storage import child, make_folder
 
 # The first second of the year 3000: later than any window or deadline of a real event.
@@ -66,6 +67,20 @@ class LiveJob:
         writer = rows.writeStream.format("parquet").option("path", path)
         self._writers[name] = writer.partitionBy(*split_by) if split_by else writer
 
+    def append_batches(
+        self,
+        name: str,
+        rows: DataFrame,
+        finish: Callable[[DataFrame], DataFrame],
+        path: str,
+        output_mode: str = "append",
+    ) -> None:
+        """Like :meth:`append`, with a last step that streams lack, applied to each micro-batch."""
+        make_folder(self.spark, path)
+        self._writers[name] = rows.writeStream.outputMode(output_mode).foreachBatch(
+            lambda batch, batch_id: append_batch(finish(batch), path, batch_id)
+        )
+
     def for_each_batch(
         self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]
     ) -> None:

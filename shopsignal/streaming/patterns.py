@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopsignal.functions.nulls import present
 from shopsignal.operators.joins import stack
 from shopsignal.sources.sinks import append_batch
 from shopsignal.storage import child
@@ -56,12 +57,8 @@ def follow_pattern(
     ``delay_seconds`` behind the greatest time of the slowest feed, and rows that arrive behind it
     are dropped. ``pending`` holds events of the first feed that a backfill left unsettled.
     """
-    events = stack(
-        *(
-            stack(feed.dropna(subset=["event_time"]), job.end_of_input()).withColumn(_FEED, F.lit(n))
-            for n, feed in enumerate(feeds)
-        )
-    )
+    bounded = (stack(feed.where(present("event_time")), job.end_of_input()) for feed in feeds)
+    events = stack(*(feed.withColumn(_FEED, F.lit(number)) for number, feed in enumerate(bounded)))
     recent = CarriedRows(
         child(job.checkpoint_path, "recent_events"),
         events.schema,

@@ -2,15 +2,15 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsignal.storage import child, make_folder, scratch_folder
+from shopsignal.storage import child, make_folder, move, scratch_folder
 from shopsignal.streaming.job import FLUSH_WITHOUT_NEW_DATA, LiveJob
 
-MIN_DELIVERIES = 2
-MAX_DELIVERIES = 1_000
+MAX_DELIVERIES = 100
 ROWS_PER_DELIVERY = 1_000_000_000
 
 _CHECKPOINT_CHECKSUMS = "spark.sql.streaming.checkpoint.fileChecksum.enabled"
@@ -27,37 +27,41 @@ class Recording:
     position: str
     as_text: bool = False
 
-    def deliver(self, which: Column, folder: str) -> None:
-        """Add the rows that meet ``which`` to an input folder, as new files."""
-        rows = self.rows.where(which)
+    def pack(self, deliveries: list[Column], folder: str) -> list[str]:
+        """Write the files of all deliveries in one pass, and return the folder of each."""
+        number = F.coalesce(*(F.when(holds, n) for n, holds in enumerate(deliveries)))
+        numbered = self.rows.withColumn("delivery", number)
         if self.as_text:
-            rows.select("line").write.mode("append").text(folder)
+            # Readers drop a byte order mark at the start of a file, so such lines go last.
+            lines = numbered.select("line", "delivery")
+            lines = lines.sortWithinPartitions("delivery", F.col("line").startswith("\ufeff"))
+            lines.write.partitionBy("delivery").text(folder)
         else:
-            rows.write.mode("append").parquet(folder)
+            numbered.write.partitionBy("delivery").parquet(folder)
+        parcels = [child(folder, f"delivery={n}") for n in range(len(deliveries))]
+        for parcel in parcels:
+            make_folder(self.rows.sparkSession, parcel)
+        return parcels
 
 
 def split_into_deliveries(rows: DataFrame, position: str, at_least: int) -> list[Column]:
     """Conditions that cut ``rows`` into successive ranges of ``position``, of about equal size.
 
     Every row meets exactly one of them; rows without a position meet the first. Large inputs get
-    more than ``at_least`` ranges, which bounds what a job has to hold at a time.
+    more than ``at_least`` ranges, which limits what a job has to hold at a time.
     """
-    marks = F.from_json(
-        F.lit(str([n / MAX_DELIVERIES for n in range(MAX_DELIVERIES)])), "array<double>"
-    )
-    total, quantiles = rows.agg(F.count("*"), F.percentile_approx(position, marks)).first()
+    fractions = [n / MAX_DELIVERIES for n in range(MAX_DELIVERIES)]
+    total, marks = rows.agg(F.count("*"), F.percentile_approx(position, fractions, 1_000)).first()
     count = min(max(at_least, total // ROWS_PER_DELIVERY), MAX_DELIVERIES)
-    starts = [quantiles[n * MAX_DELIVERIES // count] if quantiles else 0 for n in range(1, count)]
+    starts = [marks[n * MAX_DELIVERIES // count] if marks else 0 for n in range(1, count)]
     if not starts:
         return [F.lit(True)]
     value = F.col(position)
-    middle = [(value >= start) & (value < end) for start, end in zip(starts, starts[1:])]
+    middle = [(value >= start) & (value < end) for start, end in pairwise(starts)]
     return [value.isNull() | (value < starts[0]), *middle, value >= starts[-1]]
 
 
-def replay(
-    build_job: Callable[..., LiveJob], *recordings: Recording, deliveries: int = MIN_DELIVERIES
-) -> str:
+def replay(build_job: Callable[..., LiveJob], *recordings: Recording, deliveries: int = 2) -> str:
     """Feed recordings to a live job in order, finish the job and return its output path.
 
     ``build_job`` takes a session, one input path per recording, an output path and a checkpoint
@@ -67,22 +71,22 @@ def replay(
     leader = recordings[0]
     spark = leader.rows.sparkSession
     folder = scratch_folder(spark, "replay")
-    inputs = [child(folder, f"input_{n}") for n in range(len(recordings))]
-    for path in inputs:
-        make_folder(spark, path)
-    output_path = child(folder, "output")
-    job = build_job(spark, *inputs, output_path, child(folder, "checkpoint"))
-
-    def deliver(part: Column) -> None:
-        for recording, path in zip(recordings, inputs):
-            recording.deliver(part, path)
+    parts = split_into_deliveries(leader.rows, leader.position, deliveries)
+    parcels = {
+        child(folder, f"input_{n}"): recording.pack(parts, child(folder, f"waiting_{n}"))
+        for n, recording in enumerate(recordings)
+    }
 
-    # Nobody waits for results in between, so the next delivery may as well flush closed windows.
+    output_path = child(folder, "output")
+    input_paths = [child(inbox, "*") for inbox in parcels]
+    job = build_job(spark, *input_paths, output_path, child(folder, "checkpoint"))
+    # Nobody waits for results in between, and nobody keeps the checkpoint.
     job.defaults |= {FLUSH_WITHOUT_NEW_DATA: "false", _CHECKPOINT_CHECKSUMS: "false"}
-    *earlier_parts, last_part = split_into_deliveries(leader.rows, leader.position, deliveries)
-    for part in earlier_parts:
-        deliver(part)
-        job.catch_up()
-    deliver(last_part)
+
+    for number in range(len(parts)):
+        if number > 0:
+            job.catch_up()
+        for inbox, waiting in parcels.items():
+            move(spark, waiting[number], child(inbox, str(number)))
     job.finish()
     return output_path

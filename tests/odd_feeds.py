@@ -26,7 +26,7 @@ _GAPS = (0, 0, 0, 58, 298, 898, 1_798, 3_598)
 _USERS = (None, -5, 0, 2**63 - 1, *range(1, 14))
 _ADDRESSES = (None, "", "2001:db8::1", *(f"192.0.2.{host}" for host in range(1, 6)))
 _URLS = (None, "", "//a//b/", "/a", "/A", "/a?x=/1", "/a#b/c", "/?", "a/b", "/static/x.js", "/é")
-_URLS += ("/é", "/￮", "/\U0001f600", "/a/b/c", "/a b", "/50%s{}", "http://shop.example/")
+_URLS += ("/e\u0301", "/\uffee", "/\U0001f600", "/a/b/c", "/a b", "/50%s{}", "http://shop.example/")
 
 CORRUPT_BEHAVIOR_LINES = {
     "": "short",
@@ -40,10 +40,11 @@ CORRUPT_BEHAVIOR_LINES = {
     "1,2,3000000000,pv,5": "bad_number",
     "9223372036854775808,2,3,pv,5": "bad_number",
     '"1","2","3","pv","5"': "bad_number",
-    "1, 2,3,pv,5": "bad_number",
+    "1,\xa02,3,pv,5": "bad_number",
     "1,2\x7f,3,pv,5": "bad_number",
     "1,2,3,pv,5\u0085": "bad_number",
     "1,２,3,pv,5": "bad_number",
+    "\ufeff1,2,3,pv,5": "bad_number",
     "1,+-2,3,pv,5": "bad_number",
     "1,2 2,3,pv,5": "bad_number",
     "1,2,NULL,pv,-5": "bad_number",
@@ -104,7 +105,8 @@ def odd_feeds(seed: int = 0, size: int = 500) -> dict[Feed, list[tuple]]:
 
     def behavior_line():
         fields = (draw.randrange(5), mostly(7, range(-2, 5)), 1, mostly("buy", ["pv"]), second())
-        return (",".join(draw.choice(("{}", "{}", " {}\t", "\x01{}\x1f")).format(f) for f in fields),)
+        paddings = ("{}", "{}", " {}\t", "\x01{}\x1f")
+        return (",".join(draw.choice(paddings).format(field) for field in fields),)
 
     def access_line():
         time = datetime.fromtimestamp(second(), UTC).strftime("%d/%m/%Y:%H:%M:%S")

@@ -134,10 +134,11 @@ def every_last_waiting_order_is_predicted(result, data_dir):
 def every_account_has_a_risk(result, data_dir):
     expected = """
     WITH verdicts AS (
-        SELECT user_id, compromised, if(
-            review_time // 86400 >= max(review_time) OVER () // 86400 - 1, 'held_out', 'train') AS use
+        SELECT user_id, compromised, max(review_time) OVER () // 86400 AS last_day,
+               if(review_time // 86400 >= last_day - 1, 'held_out', 'train') AS use
         FROM account_reviews WHERE COLUMNS(*) IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY review_time DESC, review_id DESC) = 1
+        WINDOW newest_first AS (PARTITION BY user_id ORDER BY review_time DESC, review_id DESC)
+        QUALIFY row_number() OVER newest_first = 1
     )
     SELECT DISTINCT user_id, coalesce(use, 'unreviewed'), compromised
     FROM login_events LEFT JOIN verdicts USING (user_id) WHERE user_id IS NOT NULL
@@ -156,7 +157,8 @@ def forecast_beats_the_day_before(result, data_dir):
     categories = {category for category, hour in views if hour < last_day}
     hours = range(last_day, last_day + 86_400, 3_600)
     rows = rows_of(result)
-    assert bag(row[:3] for row in rows) == bag((c, h, views[c, h]) for c in categories for h in hours)
+    actual_views = ((c, hour, views[c, hour]) for c in categories for hour in hours)
+    assert bag(row[:3] for row in rows) == bag(actual_views)
     assert all(0 <= forecast < float("inf") for *_, forecast in rows)
     if sum(row[2] for row in rows) >= 1_000:
         error = sum(abs(actual - forecast) for *_, actual, forecast in rows)

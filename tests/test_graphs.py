@@ -54,7 +54,8 @@ def test_distances_along_a_long_chain_take_few_passes(spark, tables_written):
             expected[target] = expected[node] + 1
             reached.append(target)
 
-    found = distances.distances_from(frame(spark, "node bigint", [(0,)]), frame(spark, EDGES, edges))
+    starts = frame(spark, "node bigint", [(0,)])
+    found = distances.distances_from(starts, frame(spark, EDGES, edges))
     assert sorted(rows_of(found)) == sorted(expected.items())
     assert len(tables_written) < 40
 

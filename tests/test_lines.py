@@ -22,7 +22,7 @@ def test_behavior_lines_are_trimmed_and_typed(spark):
         "1,10,100,pv,1511658000": (1, 10, 100, "pv", 1511658000000),
         "+007, -20 ,\t0, PV ,0,extra,fields": (7, -20, 0, "PV", 0),
         "1,2,3,,4102444799": (1, 2, 3, "", 4102444799000),
-        "1,2,3,pv ,5,": (1, 2, 3, "pv ", 5000),
+        "1,2,3,pv\xa0,5,": (1, 2, 3, "pv\xa0", 5000),
         f"{-(2**63)},{'0' * 40}2,{2**31 - 1},\"pv\",-0": (-(2**63), 2, 2**31 - 1, '"pv"', 0),
         ",".join(f"{padding}{field}{padding}" for field in "123x5"): (1, 2, 3, "x", 5000),
     }

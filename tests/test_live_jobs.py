@@ -91,7 +91,7 @@ def test_url_counts_wait_a_minute_for_disorder(inbox, restart, written):
     assert counts_after(hits("/a", 3_000)) == [("/a", 10_000, 2)]
 
 
-def test_the_end_of_input_waits_for_files_that_are_held_back(spark, inbox, output, checkpoint, written):
+def test_the_end_of_input_waits_for_held_back_files(spark, inbox, output, checkpoint, written):
     for attempts in ("1f5", "1f5"):
         inbox.add(LOGIN_EVENTS, logins(attempts))
     with configured(spark, {FILES_PER_BATCH: "1"}):
@@ -99,7 +99,7 @@ def test_the_end_of_input_waits_for_files_that_are_held_back(spark, inbox, outpu
     assert written(WARNING, "warnings") == [(1, 5, 5)]
 
 
-def test_a_running_job_warns_in_the_batch_of_the_second_failure(inbox, restart, written, checkpoint):
+def test_a_warning_comes_in_the_batch_of_the_second_failure(inbox, restart, written, checkpoint):
     inbox.add(LOGIN_EVENTS, logins("1f100 2f100 3f100 3s100"))
     restart(live_login_fail).catch_up()
 
@@ -150,8 +150,11 @@ def test_silent_orders_time_out_exactly_at_their_deadline(inbox, restart, writte
     assert written(OUTCOME, "outcomes") == [*decided, (4, "timeout")]
 
 
-def test_live_detectors_go_on_from_a_snapshot(spark, tmp_path, inbox, second_inbox, output, written):
-    history = {LOGIN_EVENTS: logins("1f10 2f10 2s10"), ORDER_EVENTS: orders("1c0 2c500 3c500 9o900")}
+def test_detectors_go_on_from_a_snapshot(spark, tmp_path, inbox, second_inbox, output, written):
+    history = {
+        LOGIN_EVENTS: logins("1f10 2f10 2s10"),
+        ORDER_EVENTS: orders("1c0 2c500 3c500 9o900"),
+    }
     folder = write_feeds(tmp_path / "history", history)
     store_detector_snapshot(spark, LOGIN_EVENTS.path(folder), ORDER_EVENTS.path(folder), folder)
 

@@ -60,7 +60,7 @@ def test_recommendations_beat_the_most_popular_items(spark, sample_dir):
 
 
 def test_recommendations_equal_scoring_every_item(spark, tmp_path, tiny_slices):
-    pairs = {(user, (user * step * step + step) % 40) for user in range(12) for step in range(user * 3)}
+    pairs = {(user, (user * n * n + n) % 40) for user in range(12) for n in range(user * 3)}
     rows = [(0, user, item, item % 3 or None, "pv", 0) for user, item in pairs]
     TasteModel.train(frame(spark, BEHAVIOR_EVENTS.schema, rows), str(tmp_path))
 
@@ -92,11 +92,13 @@ def test_predictions_ignore_later_rows_and_come_from_the_saved_model(
     spark, sample_dir, tmp_path, predict, feed, key, wait_seconds
 ):
     def chances(events, model, train):
-        return dict(rows_of(predict(events, str(tmp_path / model), train).select(key, "probability")))
+        predictions = predict(events, str(tmp_path / model), train)
+        return dict(rows_of(predictions.select(key, "probability")))
 
     events = feed.load(spark, sample_dir)
     noon = last_date_start(events, "event_time") + 43_200
-    decided = {row.seq for row in events.where(F.col("event_time") <= noon - wait_seconds).collect()}
+    early = events.where(F.col("event_time") <= noon - wait_seconds)
+    decided = {row.seq for row in early.collect()}
     knowing_all = {seq: p for seq, p in chances(events, "all", True).items() if seq in decided}
     assert knowing_all
 
@@ -108,7 +110,7 @@ def test_predictions_ignore_later_rows_and_come_from_the_saved_model(
 def test_held_out_verdicts_do_not_move_any_risk(spark, sample_dir, tmp_path):
     logins, reviews = LOGIN_EVENTS.load(spark, sample_dir), ACCOUNT_REVIEWS.load(spark, sample_dir)
     before = predict_account_risk(logins, reviews, str(tmp_path / "before")).collect()
-    held_out = F.col("user_id").isin([row.user_id for row in before if row.review_group == "held_out"])
+    held_out = F.col("user_id").isin([r.user_id for r in before if r.review_group == "held_out"])
     flipped = reviews.withColumn("compromised", F.col("compromised") != held_out)
     after = predict_account_risk(logins, flipped, str(tmp_path / "after"))
     risks = {row.user_id: row.risk for row in before}
@@ -122,7 +124,8 @@ def test_robots_stand_out_from_people_and_a_shared_gateway(spark):
         return hits("/page", *times, ip=ip) + hits("/static/a.css", *times[::2], ip=ip)
 
     people = [row for n in range(150) for row in visit(f"person-{n}", n * 9, 1 + n % 12)]
-    gateway = [(*row[:2], f"u{n}", *row[3:]) for n in range(60) for row in visit("gateway", n * 20, 8)]
+    visits = {f"user-{n}": visit("gateway", n * 20, 8) for n in range(60)}
+    gateway = [(*row[:2], name, *row[3:]) for name, rows in visits.items() for row in rows]
     crawler = hits("/item", *range(0, 20_000_000, 20_000), ip="crawler")
     flooder = hits("/offer", *range(0, 60_000, 300), ip="flooder")
     requests = frame(spark, ACCESS_EVENTS.schema, people + gateway + crawler + flooder)

@@ -38,6 +38,7 @@ def test_a_hot_key_is_split_when_it_is_looked_up_in_an_aggregate(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
     }
-    rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "hash(id)")
+    numbers = spark.range(60_000, numPartitions=8)
+    rows = numbers.selectExpr("if(id % 3 = 0, 0, id) AS key", "hash(id)")
     with configured(spark, small_thresholds):
         assert "skew=true" in executed_plan(look_up(rows, rows.groupBy("key").count(), ["key"]))

@@ -41,7 +41,8 @@ def test_hot_items_backfill_and_its_rerun(spark, inbox, output, capsys):
 
     ranking = sorted(rows_of(spark.read.parquet(f"{output}/ranking")))
     assert len(ranking) == 37
-    assert [row[2:] for row in ranking[:6]] == [(10, 2), (20, 1), (30, 1), (10, 2), (40, 2), (20, 1)]
+    assert [row[2:] for row in ranking[:3]] == [(10, 2), (20, 1), (30, 1)]
+    assert [row[2:] for row in ranking[3:6]] == [(10, 2), (40, 2), (20, 1)]
     assert min(rows_of(spark.read.parquet(f"{output}/reports"))) == (
         1511658300000,
         "transStream",

@@ -16,7 +16,10 @@ SCHEMA = "key bigint, total bigint"
 
 @pytest.fixture
 def totals(output):
-    return UpsertTable(output, SCHEMA, lambda rows: rows.groupBy("key").agg(F.sum("total").alias("total")))
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("total").alias("total"))
+
+    return UpsertTable(output, SCHEMA, add_up)
 
 
 def test_upserts_accumulate_in_few_folders(spark, totals):

@@ -75,10 +75,12 @@ def test_totals_at_ticks(spark):
 
     def expected(key, tick):
         covering = [row for row in spans if row[0] == key and row[1] <= tick <= row[2]]
-        return key, tick, sum(row[3] for row in covering), max((r[1] for r in covering), default=None)
+        latest_start = max((row[1] for row in covering), default=None)
+        return key, tick, sum(row[3] for row in covering), latest_start
 
     span_rows = frame(spark, "key int, first_tick bigint, last_tick bigint, amount bigint", spans)
-    found = totals_at(frame(spark, "key int, at bigint", probes), "at", span_rows, ["key"], ["amount"])
+    probe_rows = frame(spark, "key int, at bigint", probes)
+    found = totals_at(probe_rows, "at", span_rows, ["key"], ["amount"])
     found = found.selectExpr("key", "at", "amount", "if(amount > 0, latest_start, NULL)")
     assert bag(found) == bag(expected(*probe) for probe in probes)
 
