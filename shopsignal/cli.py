@@ -60,6 +60,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("results", choices=TEXT_VIEWS)
     command.add_argument("output_path", help="the output path of a backfill or a live job")
     command.add_argument("--last", type=int, default=20, help="default: %(default)s")
+    command.add_argument("--follow", action="store_true", help="keep printing new results")
     return parser
 
 
@@ -103,7 +104,9 @@ def _run_report(spark: SparkSession, name: str, data_dir: str, output_path: str
         replace_table(result, child(output_path, name))
 
 
-def _show(spark: SparkSession, results: str, output_path: str, last: int) -> None:
+def _show(spark: SparkSession, results: str, output_path: str, last: int, follow: bool) -> None:
     """Print the latest reports, warnings or outcomes of a job, after their labels."""
-    for text in TEXT_VIEWS[results].latest(spark, output_path, last):
-        print(text)
+    if follow:
+        TEXT_VIEWS[results].follow(spark, output_path, last).run(trigger_seconds=1)
+    else:
+        TEXT_VIEWS[results].show(spark, output_path, last)

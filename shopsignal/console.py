@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from shopsignal.plans.items import hot as hot_items
 from shopsignal.plans.logins.warnings import WARNING_SCHEMA, warning_lines
-from shopsignal.plans.orders.timeouts import OUTCOME_SCHEMA, outcome_lines
+from shopsignal.plans.orders.timeouts import OUTCOME_SCHEMA, label_outcomes, outcome_lines
 from shopsignal.plans.traffic import hot as hot_urls
 from shopsignal.sources.sinks import labelled_lines, read_table
-from shopsignal.storage import child
+from shopsignal.storage import child, scratch_folder
+from shopsignal.streaming.job import LiveJob
 
 
 @dataclass(frozen=True)
@@ -23,11 +24,25 @@ class TextView:
     position: str
     as_lines: Callable[[DataFrame], DataFrame]
 
-    def latest(self, spark: SparkSession, output_path: str, count: int) -> list[str]:
-        """The text of the last ``count`` results, oldest first."""
-        results = read_table(spark, child(output_path, self.table), self.schema)
-        newest = self.as_lines(results.orderBy(F.desc(self.position))).take(count)
-        return [row.line for row in reversed(newest)]
+    def show(self, spark: SparkSession, output_path: str, count: int) -> None:
+        """Print the last ``count`` results, oldest first."""
+        self._print_last(read_table(spark, child(output_path, self.table), self.schema), count)
+
+    def follow(self, spark: SparkSession, output_path: str, count: int) -> LiveJob:
+        """A job that prints the last ``count`` results of each batch of new ones."""
+
+        def print_latest(results: DataFrame, _batch_id: int) -> None:
+            self._print_last(results, count)
+
+        job = LiveJob(spark, scratch_folder(spark, "console"))
+        reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        results = reader.parquet(child(output_path, self.table))
+        job.for_each_batch("console", results, print_latest)
+        return job
+
+    def _print_last(self, results: DataFrame, count: int) -> None:
+        for row in reversed(self.as_lines(results.orderBy(F.desc(self.position))).take(count)):
+            print(row.line)
 
 
 TEXT_VIEWS = {
@@ -44,5 +59,10 @@ TEXT_VIEWS = {
         lambda reports: reports.withColumnRenamed("report", "line"),
     ),
     "login-warnings": TextView("warnings", WARNING_SCHEMA, "last_seq", warning_lines),
-    "order-outcomes": TextView("outcomes", OUTCOME_SCHEMA, "create_seq", outcome_lines),
+    "order-outcomes": TextView(
+        "outcomes",
+        OUTCOME_SCHEMA,
+        "create_seq",
+        lambda creates: outcome_lines(label_outcomes(creates)),
+    ),
 }

@@ -1,5 +1,6 @@
-"""Expressions that deal with missing values."""
+"""Conditions, and aggregates under a condition."""
 
+from collections.abc import Collection
 from functools import reduce
 from operator import and_
 
@@ -12,6 +13,12 @@ def present(*columns: str) -> Column:
     return reduce(and_, map(F.isnotnull, columns))
 
 
+def is_one_of(column: str, numbers: Collection[int]) -> Column:
+    """Like ``isin``, but thousands of whole numbers reach Spark in one call, not one call each."""
+    listed = ", ".join(f"{number:d}L" for number in sorted(numbers))
+    return F.expr(f"`{column}` IN ({listed})") if numbers else F.lit(False)
+
+
 def sum_if(condition: Column, column: str) -> Column:
     """Aggregate: the sum of a column over the rows that meet ``condition``; 0 if none does."""
     return F.sum(F.when(condition, F.col(column)).otherwise(0))

@@ -1,43 +1,36 @@
-"""Weighted PageRank, accelerated by extrapolation.
+"""Weighted PageRank, with Anderson acceleration.
 
 The scores are proportional to the solution of ``mass = 1 + damping * inflow(mass)``. Nodes without
 outgoing edges need no special care in that form, because what they lose would be spread evenly.
 
-Plain iteration creeps on graphs with small closed loops. So after every few steps the iterates are
-blended with the weights that make the residual least. See Sidi, "Vector extrapolation methods with
-applications to solution of large systems of equations and to PageRank computations", 2008.
+Plain iteration creeps on graphs with small closed loops. So each pass of a few steps starts from a
+blend of the last passes' results, with the weights that best cancel their changes. See Walker and
+Ni, "Anderson acceleration for fixed-point iterations", SIAM J. Numer. Anal., 2011.
 """
 
-from typing import NamedTuple
+import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shopsignal.operators.joins import stack
 from shopsignal.storage import materialize
 
-_STEPS_PER_PASS = 12
-
-
-class _Blend(NamedTuple):
-    """Weights for the iterates of a pass, and what the blended masses are like."""
-
-    total_residual: float
-    greatest_relative_residual: float
-    total_mass: float
-    weights: list[float]
+# Over six steps, closed loops of two and of three nodes fade alike, so one blend cancels both.
+_STEPS_PER_PASS = 6
+_PASSES_BLENDED = 4
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7, hub_edges: int = 50_000
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, hub_edges: int = 20_000
 ) -> DataFrame:
     """Each ``node`` with its ``score``, for ``edges`` with a positive ``weight``. Scores sum to 1.
 
     The walk follows an edge with probability ``damping``; otherwise, and always from a node without
-    outgoing edges, it jumps to any node. Iteration ends when one more step would change no score by
-    more than the fraction ``tolerance``. The edges that leave a hub are spread over tasks in groups
-    of about ``hub_edges``.
+    outgoing edges, it jumps to any node. Iteration ends when a whole pass changes no score by more
+    than the fraction ``tolerance``. The edges that leave a hub are spread over tasks in groups of
+    about ``hub_edges``.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
@@ -45,14 +38,20 @@ def pagerank(
     nodes = materialize(_numbered_nodes(edges, hub_edges), "pagerank-nodes")
     links = materialize(_links(edges, nodes, damping), "pagerank-links")
 
-    masses = nodes.select("id", "groups", F.lit(1.0).alias("mass"))
+    nothing = F.array().cast("array<double>")
+    history = nodes.select("id", "groups", nothing.alias("masses"), nothing.alias("changes"))
+    start, least_change = F.lit(1.0), math.inf
     while True:
-        iterates = materialize(_iterate(masses, links), "pagerank-masses")
-        blend = _best_blend(iterates)
-        masses = iterates.select("id", "groups", _weighted("masses", blend.weights).alias("mass"))
-        if blend.greatest_relative_residual <= tolerance:
-            score = F.col("mass") / blend.total_mass
-            return nodes.join(masses, "id").select("node", score.alias("score"))
+        history = materialize(_take_pass(history, start, links), "pagerank-masses")
+        progress, latest = _measure(history), F.col("masses")[0]
+        if progress.total_mass is None or progress.greatest_relative_change <= tolerance:
+            score = latest / F.lit(progress.total_mass)
+            return nodes.join(history, "id").select("node", score.alias("score"))
+
+        # Plain passes always converge, so fall back on them whenever a blend has not helped.
+        is_on_course = progress.total_change < damping * least_change
+        start = _blend(progress.products) if is_on_course else latest
+        least_change = min(least_change, progress.total_change)
 
 
 def _numbered_nodes(edges: DataFrame, hub_edges: int) -> DataFrame:
@@ -69,8 +68,7 @@ def _numbered_nodes(edges: DataFrame, hub_edges: int) -> DataFrame:
 def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     """Edges between ids with the ``share`` of mass that they pass on.
 
-    Each node also gets two links to itself. One adds the constant 1. The other ``keeps`` the node's
-    earlier iterates through a step, which saves a second join.
+    Each node also links to itself with no share, so that a step keeps nodes that nothing leads to.
     """
     targets = nodes.select("node", "id", "groups").toDF("target", "to", "to_groups")
     outgoing = (
@@ -84,69 +82,49 @@ def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
             (damping * F.col("weight") / F.col("out_weight")).alias("share"),
         )
     )
-    loops = nodes.select("id", F.lit(0), "id", "groups").toDF("id", "group", "to", "to_groups")
-    adding = loops.withColumn("constant", F.lit(1.0))
-    keeping = loops.withColumns({"share": F.lit(1.0), "keeps": F.lit(True)})
-    return stack(outgoing, adding, keeping).fillna({"share": 0.0, "constant": 0.0, "keeps": False})
-
-
-def _iterate(masses: DataFrame, links: DataFrame) -> DataFrame:
-    """Take a pass of steps. Gives each node's ``masses`` and their ``changes``, newest first."""
-    groups = F.explode(F.sequence(F.lit(0), F.col("groups") - 1))
-    flows = F.col("keeps") | (F.col("age") == 0)
-    arrival = [
-        F.col("to").alias("id"),
-        F.col("to_groups").alias("groups"),
-        (F.col("age") + F.col("keeps").cast("int")).alias("age"),
-    ]
-    inflow = F.sum(F.col("share") * F.col("mass") + F.col("constant")).alias("mass")
-
-    history = masses.withColumn("age", F.lit(0))
-    for _ in range(_STEPS_PER_PASS):
-        senders = history.withColumn("group", groups)
-        history = links.join(senders, ["id", "group"]).where(flows).groupBy(arrival).agg(inflow)
+    return outgoing.union(nodes.select("id", F.lit(0), "id", "groups", F.lit(0.0)))
 
-    at_age = [F.max(F.when(F.col("age") == n, F.col("mass"))) for n in range(_STEPS_PER_PASS + 1)]
-    changes = [newer - older for newer, older in zip(at_age, at_age[1:])]
-    return history.groupBy("id", "groups").agg(
-        F.array(at_age[:-1]).alias("masses"), F.array(changes).alias("changes")
-    )
 
+def _take_pass(history: DataFrame, start: Column, links: DataFrame) -> DataFrame:
+    """Iterate from ``start``, and put the result first in ``masses`` and ``changes``."""
+    group = F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group")
+    receiver = F.col("to").alias("id"), F.col("to_groups").alias("groups")
+    mass = (F.sum(F.col("share") * F.col("mass")) + 1).alias("mass")
 
-def _best_blend(iterates: DataFrame) -> _Blend:
-    """The newest iterate, unless a blend beats it, so that extrapolation never slows iteration."""
-    newest = [1.0] + [0.0] * (_STEPS_PER_PASS - 1)
-    candidates = [newest, _least_residual_weights(iterates) or newest]
+    masses = history.select("id", "groups", start.alias("mass"))
+    for _ in range(_STEPS_PER_PASS):
+        senders = masses.select("id", group, "mass")
+        masses = links.join(senders, ["id", "group"]).groupBy(*receiver).agg(mass)
 
-    def measure(weights: list[float]) -> Column:
-        residual = F.abs(_weighted("changes", weights))
-        relative = residual / F.col("masses")[0]
-        figures = F.sum(residual), F.max(relative), F.sum(_weighted("masses", weights))
-        return F.array(*(F.coalesce(figure, F.lit(0.0)) for figure in figures))
+    def remember(value: Column, name: str) -> Column:
+        return F.slice(F.array_prepend(name, value), 1, _PASSES_BLENDED).alias(name)
 
-    measured = iterates.agg(*map(measure, candidates)).first()
-    return min(_Blend(*figures, weights) for figures, weights in zip(measured, candidates))
+    return history.join(masses, ["id", "groups"]).select(
+        "id",
+        "groups",
+        remember(F.col("mass"), "masses"),
+        remember(F.col("mass") - start, "changes"),
+    )
 
 
-def _least_residual_weights(iterates: DataFrame) -> list[float] | None:
-    """The weights, summing to 1, that give the blended changes the least sum of squares."""
-    size = _STEPS_PER_PASS
-    products = (
-        iterates.select("changes", F.posexplode("changes").alias("row", "change"))
-        .groupBy("row")
-        .agg(*(F.sum(F.col("change") * F.col("changes")[column]) for column in range(size)))
-    )
-    gram = np.zeros((size, size))
-    for row, *sums in products.collect():
-        gram[row] = sums
-    scale = np.sqrt(np.diag(gram))
-    if not scale.all():
-        return None
-    conditioned = gram / np.outer(scale, scale) + 1e-13 * np.eye(size)
-    weights = np.linalg.solve(conditioned, 1 / scale) / scale
-    return (weights / weights.sum()).tolist()
+def _measure(history: DataFrame) -> Row:
+    """The size of the last pass's changes, and the inner ``products`` of those remembered."""
+    changes = [F.get("changes", age) for age in range(_PASSES_BLENDED)]
+    products = F.array(*(F.sum(one * other) for one in changes for other in changes))
+    return history.agg(
+        F.sum(F.col("masses")[0]).alias("total_mass"),
+        F.sum(F.abs(changes[0])).alias("total_change"),
+        F.max(F.abs(changes[0] / F.col("masses")[0])).alias("greatest_relative_change"),
+        F.array_compact(products).alias("products"),
+    ).first()
 
 
-def _weighted(values: str, weights: list[float]) -> Column:
-    terms = F.zip_with(values, F.lit(weights), lambda value, weight: value * weight)
-    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+def _blend(products: list[float]) -> Column:
+    """The weighted mean of the remembered masses whose changes have the least sum of squares."""
+    passes = math.isqrt(len(products))
+    gram = np.reshape(products, (passes, passes))
+    scale = np.sqrt(np.diag(gram))
+    conditioned = gram / np.outer(scale, scale) + 1e-12 * np.eye(passes)
+    weights = np.linalg.solve(conditioned, 1 / scale) / scale
+    weights = (weights / weights.sum()).tolist()
+    return sum(F.col("masses")[age] * weight for age, weight in enumerate(weights))

@@ -22,6 +22,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shopsignal.functions.conditions import is_one_of
 from shopsignal.functions.epoch import as_column
 from shopsignal.settings import SLICE_ROWS, positive_setting
 
@@ -190,9 +191,9 @@ def _with_slice_number(rows: DataFrame, position: Column, cuts: list[list[int]])
     """Add how many cuts lie at or before each row; null for the keys that have no cuts."""
     if not cuts:
         return rows.withColumn(_SLICE, F.lit(None).cast("int"))
-    is_hot = position[0].isin(sorted({cut[0] for cut in cuts}))
     sorted_cuts = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
-    search = rows.withColumns({"_cuts": sorted_cuts, "_at": position, "_n": F.when(is_hot, 0)})
+    search = rows.withColumns({"_cuts": sorted_cuts, "_at": position, "_key": position[0]})
+    search = search.withColumn("_n", F.when(is_one_of("_key", {cut[0] for cut in cuts}), 0))
 
     # A bisection, unrolled into one projection per halving so that it runs as generated code.
     for stride in (2**power for power in reversed(range(len(cuts).bit_length()))):

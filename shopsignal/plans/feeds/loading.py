@@ -7,8 +7,8 @@ The two add up to the input. Nothing is shuffled.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsignal.functions.conditions import present
 from shopsignal.functions.epoch import to_millis, to_seconds, utc_date
-from shopsignal.functions.nulls import present
 from shopsignal.operators.joins import stack
 from shopsignal.sources.feeds import ACCESS_LINES, BEHAVIOR_LINES, LOGIN_EVENTS, ORDER_EVENTS
 from shopsignal.sources.lines import (

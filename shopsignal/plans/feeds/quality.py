@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsignal.functions.conditions import present, sum_if
 from shopsignal.functions.epoch import to_seconds, utc_date
-from shopsignal.functions.nulls import present, sum_if
 from shopsignal.operators.arrival import with_arrival_clock
 from shopsignal.operators.joins import stack
 from shopsignal.plans.logins.attempts import FAIL, SUCCESS

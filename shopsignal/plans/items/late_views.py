@@ -1,10 +1,12 @@
 """Hot items when views arrive late: finding the places they spoil, and revising stored rankings."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.functions.epoch import DAY, HOUR, MINUTE, floor_div, to_millis
-from shopsignal.functions.nulls import present
+from shopsignal.functions.conditions import is_one_of, present
+from shopsignal.functions.epoch import HOUR, MINUTE, floor_div, to_millis
 from shopsignal.operators.arrival import with_arrival_clock
 from shopsignal.operators.ranking import RANK
 from shopsignal.operators.spans import FIRST_TICK, LAST_TICK, is_span, span, span_levels
@@ -24,8 +26,8 @@ from shopsignal.streaming.replay import split_into_deliveries
 from shopsignal.streaming.tables import UpsertTable
 
 _COUNTS_SCHEMA = (
-    "item_id bigint, first_tick bigint, last_tick bigint, cnt bigint, epoch_day bigint, "
-    "delivery string"
+    "item_id bigint, first_tick bigint, last_tick bigint, cnt bigint, epoch_hour bigint, "
+    "epoch_day bigint, delivery string"
 )
 
 
@@ -73,7 +75,7 @@ class StoredRanking:
 
     Each delivery's view counts are stored under its name and summed when read, so loading one
     twice, or again after a failure half-way, changes nothing. Only the places of the windows that
-    a delivery touches are replaced, from the stored counts of the days around them. Load one
+    a delivery touches are replaced, from the stored counts of the hours around them. Load one
     delivery at a time.
     """
 
@@ -105,11 +107,11 @@ class StoredRanking:
 
     def _store_counts(self, delivery: str, events: DataFrame) -> None:
         views = item_views(events).select("seq", "item_id", "event_time_ms").distinct()
-        epoch_day = floor_div("event_time_ms", DAY * 1000).alias("epoch_day")
+        epoch_hour = floor_div("event_time_ms", HOUR * 1000).alias("epoch_hour")
         counts = (
-            views.groupBy(epoch_day, "item_id", *self._windows.holding("event_time_ms"))
+            views.groupBy(epoch_hour, "item_id", *self._windows.holding("event_time_ms"))
             .agg(F.count("*").alias("cnt"))
-            .withColumn("delivery", F.lit(delivery))
+            .withColumns({"epoch_day": floor_div("epoch_hour", 24), "delivery": F.lit(delivery)})
         )
         by_day = counts.hint("rebalance", "epoch_day")
         replace_partitions(by_day, self._counts_path, ["epoch_day", "delivery"])
@@ -119,12 +121,15 @@ class StoredRanking:
         counts = read_table(self._spark, self._counts_path, _COUNTS_SCHEMA)
         delivered = counts.where(F.col("delivery") == delivery)
 
-        # One row per calendar day at most. As plain values the days prune the folders to read.
-        reach = -(-windows.size_seconds // DAY)
-        days = [row.epoch_day for row in delivered.select("epoch_day").distinct().collect()]
-        nearby_days = sorted({day + step for day in days for step in range(-reach, reach + 1)})
+        # One row per clock hour at most. As plain values, they prune what is read of the counts.
+        hours = [row.epoch_hour for row in delivered.select("epoch_hour").distinct().collect()]
+        reach = math.ceil(windows.size_seconds / HOUR)
+        nearby_hours = {hour + step for hour in hours for step in range(-reach, reach + 1)}
+        nearby = counts.where(
+            is_one_of("epoch_day", {hour // 24 for hour in nearby_hours})
+            & is_one_of("epoch_hour", nearby_hours)
+        )
 
-        nearby = counts.where(F.col("epoch_day").isin(nearby_days))
         spans = nearby.groupBy("item_id", FIRST_TICK, LAST_TICK).agg(F.sum("cnt").alias("cnt"))
         levels = span_levels(spans, ["item_id"], ["cnt"])
         ranking = top_per_window(levels, windows, "item_id", self._top)

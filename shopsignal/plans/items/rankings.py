@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsignal.functions.conditions import present
 from shopsignal.functions.epoch import HOUR
-from shopsignal.functions.nulls import present
 from shopsignal.operators.joins import stack
 from shopsignal.operators.ranking import RANK, top_counts
 from shopsignal.operators.sequences import with_run

@@ -8,7 +8,7 @@ accounts. With ``per_user``, each user's attempts form a sequence of their own.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.functions.nulls import present
+from shopsignal.functions.conditions import present
 from shopsignal.operators.sequences import strict_sequence
 from shopsignal.plans.logins.attempts import QUICK_SECONDS, is_failure, is_success, user_attempts
 from shopsignal.plans.logins.warnings import WARNING_SCHEMA, as_warnings

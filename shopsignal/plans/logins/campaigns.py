@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsignal.functions.conditions import present
 from shopsignal.functions.epoch import MINUTE, to_millis
-from shopsignal.functions.nulls import present
 from shopsignal.operators.graphs.components import connected_components
 from shopsignal.operators.joins import look_up, stack
 from shopsignal.operators.spans import span_levels

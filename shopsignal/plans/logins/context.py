@@ -7,8 +7,8 @@ Instead, each event adds to a running total while it is in range, and the totals
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsignal.functions.conditions import present
 from shopsignal.functions.epoch import MINUTE, ceil_div, floor_div
-from shopsignal.functions.nulls import present
 from shopsignal.operators.joins import look_up, stack
 from shopsignal.operators.spans import FIRST_TICK, LAST_TICK, cover_once, span, totals_at
 from shopsignal.plans.logins.adjacent_failures import quick_failure_pairs

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsignal.functions.conditions import present
 from shopsignal.functions.epoch import MINUTE, to_millis, utc_date
-from shopsignal.functions.nulls import present
 from shopsignal.operators.joins import look_up, stack
 from shopsignal.operators.sequences import EVENT_ORDER
 from shopsignal.operators.timeline import Timeline, following, previous

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsignal.functions.conditions import present
 from shopsignal.functions.epoch import DAY
-from shopsignal.functions.nulls import present
 from shopsignal.operators.joins import look_up
 from shopsignal.plans.logins.attempts import is_failure, is_success
 from shopsignal.plans.logins.triage import suspected_takeovers

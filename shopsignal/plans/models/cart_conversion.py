@@ -7,9 +7,8 @@ so it cannot depend on anything that happens later.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopsignal.functions.conditions import present
 from shopsignal.functions.epoch import DAY, floor_div
-from shopsignal.functions.nulls import present
-from shopsignal.operators.joins import look_up
 from shopsignal.plans.models.training import (
     last_date_start,
     log_ratio,
@@ -34,9 +33,12 @@ def cart_examples(events: DataFrame) -> DataFrame:
     carts = cart_outcomes(actions, carry=["category_id"]).withColumns(
         {"bought": present("buy_time"), "day": floor_div("cart_time", DAY)}
     )
-    distinct_actions = materialize(actions.distinct(), "distinct-actions")
-    for subject in _SUBJECTS:
-        carts = look_up(carts, _counts_before_each_day(distinct_actions, subject), [subject, "day"])
+    histories = materialize(_counts_before_each_day(actions.distinct()), "cart-histories")
+    for number, subject in enumerate(_SUBJECTS):
+        counts = (F.col(name).alias(f"{subject}_{name}") for name in ACTION_COUNTS)
+        history = histories.where(F.col("subject") == number)
+        history = history.select(F.col("id").alias(subject), "day", *counts)
+        carts = carts.join(history, [subject, "day"], "left")
     return carts
 
 
@@ -70,13 +72,18 @@ def cart_conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_conversions(BEHAVIOR_EVENTS.load(spark, data_dir), model_path)
 
 
-def _counts_before_each_day(actions: DataFrame, subject: str) -> DataFrame:
-    daily = actions.groupBy(subject, floor_div("event_time", DAY).alias("day")).agg(
-        *(count.alias(name) for name, count in action_counts().items())
+def _counts_before_each_day(actions: DataFrame) -> DataFrame:
+    """For each subject and each day on which it has a cart, its actions on all earlier days."""
+    subjects = F.posexplode(F.array(*_SUBJECTS)).alias("subject", "id")
+    daily = (
+        actions.select(subjects, floor_div("event_time", DAY).alias("day"), "behavior")
+        .groupBy("subject", "id", "day")
+        .agg(*(count.alias(name) for name, count in action_counts().items()))
     )
-    earlier = Window.partitionBy(subject).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    totals = (F.sum(name).over(earlier).alias(f"{subject}_{name}") for name in ACTION_COUNTS)
-    return daily.select(subject, "day", "carts", *totals).where("carts > 0").drop("carts")
+    by_day = Window.partitionBy("subject", "id").orderBy("day")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    totals = {name: F.sum(name).over(earlier) for name in ACTION_COUNTS}
+    return daily.withColumns({"has_cart": F.col("carts") > 0, **totals}).where("has_cart")
 
 
 def _features() -> list[Column]:

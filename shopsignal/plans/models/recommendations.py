@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.functions.nulls import present
+from shopsignal.functions.conditions import present
 from shopsignal.operators.joins import look_up, stack
 from shopsignal.operators.ranking import RANK, top_n
 from shopsignal.operators.timeline import Timeline, sum_before

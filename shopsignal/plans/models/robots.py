@@ -11,8 +11,8 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsignal.functions.conditions import present
 from shopsignal.functions.epoch import MINUTE, floor_div
-from shopsignal.functions.nulls import present
 from shopsignal.plans.traffic.hot import rank_urls
 from shopsignal.plans.traffic.requests import is_asset, url_hits
 from shopsignal.sources.feeds import ACCESS_EVENTS

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.functions.nulls import present
+from shopsignal.functions.conditions import present
 from shopsignal.plans.shoppers.actions import ACTIONS, BUY, CART, FAVOURITE, VIEW, is_action
 from shopsignal.sources.feeds import BEHAVIOR_EVENTS
 from shopsignal.storage import materialize

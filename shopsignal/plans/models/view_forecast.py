@@ -7,8 +7,8 @@ more in both. A small category's own rhythm is mostly noise, so it is pulled tow
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsignal.functions.conditions import present
 from shopsignal.functions.epoch import DAY, HOUR, floor_div, floor_to, hour_of_day
-from shopsignal.functions.nulls import present
 from shopsignal.plans.models.training import last_date_start
 from shopsignal.plans.shoppers.actions import VIEW, is_action
 from shopsignal.sources.feeds import BEHAVIOR_EVENTS

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.functions.nulls import present
+from shopsignal.functions.conditions import present
 from shopsignal.operators.arrival import with_arrival_clock
 from shopsignal.operators.sequences import EVENT_ORDER
 from shopsignal.operators.timeline import Timeline, following

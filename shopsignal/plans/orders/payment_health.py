@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopsignal.functions.conditions import present
 from shopsignal.functions.epoch import (
     HOUR,
     MINUTE,
@@ -15,7 +16,6 @@ from shopsignal.functions.epoch import (
     to_seconds,
     utc_date,
 )
-from shopsignal.functions.nulls import present
 from shopsignal.operators.sequences import with_run
 from shopsignal.operators.windows import (
     HOUR_BY_FIVE_MINUTES,

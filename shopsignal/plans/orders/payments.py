@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopsignal.functions.conditions import present
 from shopsignal.functions.epoch import MINUTE
-from shopsignal.functions.nulls import present
 from shopsignal.operators.sequences import followed_by
 
 # The values of the feed's event_type column. They match exactly.

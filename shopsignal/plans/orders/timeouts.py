@@ -7,7 +7,7 @@ others to ``label=timeout``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.functions.nulls import present
+from shopsignal.functions.conditions import present
 from shopsignal.functions.text import fill_in
 from shopsignal.plans.orders.payments import (
     CREATE,
@@ -42,8 +42,13 @@ OUTCOME_SCHEMA = (
 
 def order_outcomes(events: DataFrame, deadline_seconds: int = DEADLINE_SECONDS) -> DataFrame:
     """Every create, labelled as paid or timed out. Creates still open at the end time out."""
+    return label_outcomes(match_payments(events, deadline_seconds))
+
+
+def label_outcomes(creates: DataFrame) -> DataFrame:
+    """Give each create its message and label, by whether it has a ``pay_time``."""
     paid = present("pay_time")
-    return match_payments(events, deadline_seconds).withColumns(
+    return creates.withColumns(
         {
             "result_msg": F.when(paid, PAID_MESSAGE).otherwise(TIMEOUT_MESSAGE),
             "label": F.when(paid, PAID_LABEL).otherwise(TIMEOUT_LABEL),

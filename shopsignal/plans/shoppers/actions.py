@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopsignal.functions.conditions import present
 from shopsignal.functions.epoch import to_millis
-from shopsignal.functions.nulls import present
 
 # The values of the feed's behavior column.
 VIEW = "pv"

@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopsignal.functions.conditions import present
 from shopsignal.functions.epoch import utc_date
-from shopsignal.functions.nulls import present
 from shopsignal.functions.sketches import distinct_sketch, merged_estimate
 from shopsignal.plans.shoppers.actions import ACTION_COUNTS, VIEW, action_counts, is_action
 from shopsignal.sources.feeds import BEHAVIOR_EVENTS

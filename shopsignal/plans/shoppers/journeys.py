@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsignal.functions.conditions import present
 from shopsignal.functions.epoch import DAY, HOUR, MINUTE
-from shopsignal.functions.nulls import present
 from shopsignal.operators.ranking import top_counts
 from shopsignal.operators.sequences import EVENT_ORDER, followed_by
 from shopsignal.operators.timeline import Timeline, following, previous

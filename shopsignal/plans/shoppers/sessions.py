@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsignal.functions.conditions import present
 from shopsignal.functions.epoch import MINUTE, to_millis
-from shopsignal.functions.nulls import present
 from shopsignal.plans.shoppers.actions import BUY, VIEW, is_action
 from shopsignal.sources.feeds import BEHAVIOR_EVENTS
 from shopsignal.sources.sinks import read_table

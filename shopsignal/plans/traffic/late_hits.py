@@ -8,8 +8,8 @@ it, less the delay. The hit misses each window whose last millisecond is at or b
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsignal.functions.conditions import present
 from shopsignal.functions.epoch import MINUTE
-from shopsignal.functions.nulls import present
 from shopsignal.operators.arrival import with_arrival_clock
 from shopsignal.operators.joins import stack
 from shopsignal.operators.spans import FIRST_TICK, LAST_TICK, is_span, span, span_levels

@@ -9,8 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsignal.functions.conditions import present
 from shopsignal.functions.epoch import HOUR, MINUTE
-from shopsignal.functions.nulls import present
 from shopsignal.functions.sketches import distinct_estimate
 from shopsignal.operators.windows import WINDOW_END, SlidingWindows
 from shopsignal.plans.traffic.requests import DISORDER_SECONDS, url_hits

@@ -5,8 +5,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsignal.functions.conditions import sum_if
 from shopsignal.functions.epoch import HOUR, MINUTE, floor_div, floor_to, to_seconds, utc_date
-from shopsignal.functions.nulls import sum_if
 from shopsignal.operators.ranking import RANK
 from shopsignal.operators.spans import FIRST_TICK, span, span_levels
 from shopsignal.operators.windows import (

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shopsignal.cli import main
+from shopsignal.console import TEXT_VIEWS
 from shopsignal.plans.alerts.detectors import store_detector_snapshot
 from shopsignal.plans.feeds.landing import live_behavior_dedup, live_line_landing
 from shopsignal.plans.items.hot import live_hot_items
@@ -167,6 +168,22 @@ def test_detectors_go_on_from_a_snapshot(spark, tmp_path, inbox, second_inbox, o
     assert written(OUTCOME, "outcomes") == [(2, "payed"), (3, "timeout")]
 
 
+def test_the_console_follows_a_job_from_before_its_first_result(
+    spark, inbox, restart, output, capsys
+):
+    inbox.add(ORDER_EVENTS, orders("1c0 2c0"))
+    restart(live_order_timeout).catch_up()
+    console = TEXT_VIEWS["order-outcomes"].follow(spark, output, count=10)
+    for steps, expected in (
+        ("1p5 9o6", "payed> OrderResult(1,order payed successfully)\n"),
+        ("9o900", "timeout> OrderResult(2,order time out)\n"),
+    ):
+        inbox.add(ORDER_EVENTS, orders(steps))
+        restart(live_order_timeout).catch_up()
+        console.catch_up()
+        assert capsys.readouterr().out == expected
+
+
 def test_a_burst_is_written_once_time_passes_its_deadline(inbox, restart, written):
     for attempts, expected in (("1f0 1f1 9s2", []), ("1f2 9s3", [(1, 0, 2)])):
         inbox.add(LOGIN_EVENTS, logins(attempts))
