@@ -6,6 +6,7 @@ before it, and goes through the batch operators, which split hot keys. Results a
 event time has passed them, so each comes out exactly once and in its final form.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -19,6 +20,8 @@ from shopsignal.storage import child
 from shopsignal.streaming.job import END_OF_TIME, LiveJob, cached
 from shopsignal.streaming.tables import CarriedRows
 
+_log = logging.getLogger(__name__)
+
 _FEED = "_feed"
 _CARRIED = "_carried"
 _BEGINNING_OF_TIME = -END_OF_TIME
@@ -55,7 +58,8 @@ def follow_pattern(
 
     ``feeds`` are streams with an ``event_time`` in epoch seconds. The watermark stands
     ``delay_seconds`` behind the greatest time of the slowest feed, and rows that arrive behind it
-    are dropped. ``pending`` holds events of the first feed that a backfill left unsettled.
+    are dropped and counted in the log. ``pending`` holds events of the first feed that a backfill
+    left unsettled.
     """
     bounded = (stack(feed.where(present("event_time")), job.end_of_input()) for feed in feeds)
     events = stack(*(feed.withColumn(_FEED, F.lit(number)) for number, feed in enumerate(bounded)))
@@ -72,10 +76,13 @@ def follow_pattern(
     def handle(batch: DataFrame, batch_id: int) -> None:
         carried = recent.before(batch.sparkSession, batch_id).withColumn(_CARRIED, F.lit(True))
         with cached(stack(batch.withColumn(_CARRIED, F.lit(False)), carried)) as known:
-            clocks_before, clocks = _feed_clocks(known, len(feeds))
+            clocks_before, clocks, oldest_arrival = _read_clocks(known, len(feeds))
             watermark_before = min(clocks_before) - delay_seconds
             watermark = min(clocks) - delay_seconds
-            timely = known.where(F.col(_CARRIED) | (time >= watermark_before)).drop(_CARRIED)
+            is_late = ~F.col(_CARRIED) & (time < watermark_before)
+            if oldest_arrival < watermark_before:
+                _log.warning("batch %d drops %d late rows", batch_id, known.where(is_late).count())
+            timely = known.where(~is_late).drop(_CARRIED)
 
             results = pattern.find(timely.where(relevant).drop(_FEED))
             settled = results.where(pattern.settled_at.between(watermark_before, watermark - 1))
@@ -89,8 +96,8 @@ def follow_pattern(
     job.for_each_batch("pattern", events, handle)
 
 
-def _feed_clocks(known: DataFrame, feed_count: int) -> tuple[list[int], list[int]]:
-    """Each feed's greatest event time before a micro-batch, and with it."""
+def _read_clocks(known: DataFrame, feed_count: int) -> tuple[list[int], list[int], int]:
+    """Each feed's greatest event time before a micro-batch and with it, and the batch's least."""
 
     def clocks(among: Column) -> Column:
         greatest = (
@@ -99,4 +106,5 @@ def _feed_clocks(known: DataFrame, feed_count: int) -> tuple[list[int], list[int
         )
         return F.array(*(F.coalesce(time, F.lit(_BEGINNING_OF_TIME)) for time in greatest))
 
-    return tuple(known.agg(clocks(F.col(_CARRIED)), clocks(F.lit(True))).first())
+    oldest = F.coalesce(F.min(F.when(~F.col(_CARRIED), F.col("event_time"))), F.lit(END_OF_TIME))
+    return tuple(known.agg(clocks(F.col(_CARRIED)), clocks(F.lit(True)), oldest).first())

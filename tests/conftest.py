@@ -1,40 +1,47 @@
 """The Spark session and the folders of feeds that the tests share."""
 
 import os
+import sys
 from pathlib import Path
 
 import pytest
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from shopsignal.settings import SLICE_ROWS
 from tests.helpers import Inbox, configured, write_feeds
 from tests.odd_feeds import odd_feeds
 
+# The tests run many short queries, so the session is tuned for latency rather than throughput.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms1g -Xmn400m "
+    "-Djdk.lang.Process.launchMechanism=vfork"
+)
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": JVM_OPTIONS if sys.platform == "linux" else "",
+    "spark.buffer.pageSize": "1m",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.sql.shuffle.partitions": "2",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    # No result may depend on the session's time zone.
+    "spark.sql.session.timeZone": "America/St_Johns",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    # The tests run many short queries, so the session is tuned for planning rather than throughput.
-    settings = {
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn400m"
-        ),
-        "spark.buffer.pageSize": "1m",
-        "spark.sql.ui.retainedExecutions": "10",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "3000",
-        "spark.sql.shuffle.partitions": "2",
-        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-        "spark.sql.ui.explainMode": "simple",
-        # No result may depend on the session's time zone.
-        "spark.sql.session.timeZone": "America/St_Johns",
-    }
-    conf = SparkConf().setMaster("local[*]").setAll(list(settings.items()))
-    session = SparkSession.builder.config(conf=conf).getOrCreate()
+    session = SparkSession.builder.master("local[*]").config(map=SETTINGS).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -116,7 +116,7 @@ def test_a_warning_comes_in_the_batch_of_the_second_failure(inbox, restart, writ
     assert written(WARNING, "warnings") == [(1, 100, 101), (2, 100, 7)]
 
 
-def test_the_pattern_waits_for_event_time_and_drops_late_rows(inbox, restart, written):
+def test_the_pattern_waits_for_event_time_and_drops_late_rows(inbox, restart, written, caplog):
     inbox.add(LOGIN_EVENTS, logins("1f10 2f11"))
     restart(live_login_fail_pattern).catch_up()
     assert written(WARNING, "warnings") == []
@@ -124,6 +124,7 @@ def test_the_pattern_waits_for_event_time_and_drops_late_rows(inbox, restart, wr
     inbox.add(LOGIN_EVENTS, logins("9s10 3f11 4f12"))
     restart(live_login_fail_pattern).catch_up()
     assert written(WARNING, "warnings") == [(1, 10, 11), (2, 11, 11)]
+    assert "batch 1 drops 1 late rows" in caplog.messages
 
     restart(live_login_fail_pattern).finish()
     assert written(WARNING, "warnings") == [(1, 10, 11), (2, 11, 11), (3, 11, 12)]
