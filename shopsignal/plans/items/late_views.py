@@ -20,7 +20,7 @@ from shopsignal.operators.windows import (
 from shopsignal.plans.items.hot import RANKING_SCHEMA, TOP_ITEMS
 from shopsignal.plans.shoppers.actions import VIEW, is_action, item_views
 from shopsignal.sources.feeds import BEHAVIOR_EVENTS
-from shopsignal.sources.sinks import read_table, replace_partitions
+from shopsignal.sources.sinks import read_table, replace_partitions, replace_table
 from shopsignal.storage import child, scratch_folder
 from shopsignal.streaming.replay import split_into_deliveries
 from shopsignal.streaming.tables import UpsertTable
@@ -158,6 +158,11 @@ def merge_hot_items_delivery(
     ranking.merge(delivery, BEHAVIOR_EVENTS.read(spark, input_path))
 
 
+def export_stored_ranking(spark: SparkSession, table_path: str, output_path: str) -> None:
+    """Copy the merged hot-item ranking to ``hot_items``, a plain table that any tool can read."""
+    replace_table(StoredRanking(spark, table_path).read(), child(output_path, "hot_items"))
+
+
 def hot_items_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored hot-item ranking after the shopper feed was merged in delivery by delivery."""
     events = BEHAVIOR_EVENTS.load(spark, data_dir)

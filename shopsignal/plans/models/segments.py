@@ -32,7 +32,10 @@ def segment_shoppers(events: DataFrame, segments: int = 4, attempts: int = 2) ->
     # Many users have the same mix, so each distinct one is clustered once, weighted by its users.
     mixes = materialize(shoppers.groupBy(*_SHARES).count(), "distinct-mixes")
     points = mixes.select(point, "count")
-    k_means = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=100)
+    # Unlike the block solver, the row solver copes with fewer distinct points than segments.
+    k_means = KMeans(
+        k=segments, weightCol="count", predictionCol="segment", maxIter=100, solver="row"
+    )
     models = (k_means.setSeed(attempt).fit(points) for attempt in range(attempts))
     tightest = min(models, key=lambda model: model.summary.trainingCost)
     return tightest.transform(shoppers.select("*", point)).drop("features")

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from shopsignal.plans.orders.payments import CREATE, PAY, is_step, order_steps
 from shopsignal.sources.feeds import ORDER_EVENTS
+from shopsignal.sources.sinks import replace_table
+from shopsignal.storage import child
 from shopsignal.streaming.job import LiveJob
 from shopsignal.streaming.replay import Recording, replay
 from shopsignal.streaming.tables import UpsertTable
@@ -48,6 +50,11 @@ def read_order_states(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def export_order_states(spark: SparkSession, table_path: str, output_path: str) -> None:
+    """Copy the current order states to ``order_states``, a plain table that any tool can read."""
+    replace_table(read_order_states(spark, table_path), child(output_path, "order_states"))
+
+
 def stream_order_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of every order after the live job has followed the feed in arrival order."""
     recording = Recording(ORDER_EVENTS.load(spark, data_dir), "seq")

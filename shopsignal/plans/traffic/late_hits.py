@@ -81,7 +81,7 @@ def live_late_hits(
     """Send the request stream's hits to ``route=timely`` or, if they miss a window, ``route=late``.
 
     Files must arrive in ``seq`` order. A ``seq`` that an earlier batch has passed is taken as a
-    record that was delivered again.
+    record that was delivered again, and goes to ``route=repeated``.
     """
     job = LiveJob(spark, checkpoint_path)
     windows = SlidingWindows(window_seconds, slide_seconds)
@@ -92,11 +92,11 @@ def live_late_hits(
     def route(batch: DataFrame, batch_id: int) -> None:
         before = progress.before(batch.sparkSession, batch_id).where(present("seq"))
         last_seq, clock_ms = before.first() or (None, None)
-        if last_seq is not None:
-            batch = batch.where(F.col("seq") > last_seq)
+        is_new = F.lit(True) if last_seq is None else F.col("seq") > last_seq
         with cached(batch) as hits:
-            routed = route_by_lateness(hits, windows, delay_seconds, clock_ms)
-            append_batch(routed, output_path, batch_id, split_by=["route"])
+            routed = route_by_lateness(hits.where(is_new), windows, delay_seconds, clock_ms)
+            repeated = hits.where(~is_new).withColumn("route", F.lit("repeated"))
+            append_batch(stack(routed, repeated), output_path, batch_id, split_by=["route"])
             greatest = stack(before, hits).agg(*(F.max(name).alias(name) for name in marks))
             progress.save(greatest, batch_id)
 

@@ -31,14 +31,21 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
 
 
 @contextmanager
-def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply those of ``defaults`` that the session leaves unset, and unset them afterwards."""
+def temporary_settings(
+    spark: SparkSession, defaults: Mapping[str, str], required: Mapping[str, str]
+) -> Iterator[None]:
+    """Apply ``required`` and those of ``defaults`` that the session leaves unset, then undo it."""
     with _changing_settings:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, defaults[name])
+        before = {name: spark.conf.get(name, None) for name in (*defaults, *required)}
+        changes = {name: value for name, value in defaults.items() if before[name] is None}
+        changes.update(required)
         try:
+            for name, value in changes.items():
+                spark.conf.set(name, value)
             yield
         finally:
-            for name in unset:
-                spark.conf.unset(name)
+            for name in changes:
+                if before[name] is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, before[name])

@@ -11,7 +11,7 @@ from shopsignal.settings import (
     FILES_PER_BATCH,
     positive_setting,
     runs_on_one_machine,
-    session_defaults,
+    temporary_settings,
 )
 from shopsignal.sources.sinks import append_batch
 from shopsignal.storage import child, make_folder
@@ -112,14 +112,13 @@ class LiveJob:
             self.catch_up()
         marker = self.spark.range(1, numPartitions=1).select(F.lit(str(END_OF_TIME)))
         marker.write.mode("append").text(self._end_of_input_path)
-        self.defaults[FLUSH_WITHOUT_NEW_DATA] = "true"
-        self.catch_up()
+        _await_all(self._start({FLUSH_WITHOUT_NEW_DATA: "true"}, availableNow=True))
 
-    def _start(self, **trigger) -> list[StreamingQuery]:
+    def _start(self, required: dict[str, str] | None = None, **trigger) -> list[StreamingQuery]:
         queries = []
         try:
             # A query copies the session's settings as it starts.
-            with session_defaults(self.spark, self.defaults):
+            with temporary_settings(self.spark, self.defaults, required or {}):
                 for name, writer in self._writers.items():
                     writer = writer.option("checkpointLocation", child(self.checkpoint_path, name))
                     queries.append(writer.trigger(**trigger).start())

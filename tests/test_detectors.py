@@ -5,6 +5,7 @@ import pytest
 from shopsignal.plans.logins.adjacent_failures import pattern_warnings
 from shopsignal.plans.logins.bursts import burst_warnings
 from shopsignal.plans.logins.repeated_failures import user_warnings
+from shopsignal.plans.orders.payment_health import find_outages
 from shopsignal.plans.orders.timeouts import order_outcomes
 from shopsignal.sources.feeds import LOGIN_EVENTS, ORDER_EVENTS
 from tests.helpers import frame, rows_of
@@ -76,3 +77,14 @@ def test_order_outcomes(spark, case):
     timed_out, paid = ("order time out", "timeout"), ("order payed successfully", "payed")
     expected = [(time, *(timed_out if time is None else paid)) for time in pay_times]
     assert [row[3:] for row in sorted(rows_of(outcomes))] == expected
+
+
+def test_outages_merge_bad_periods_and_ignore_quiet_ones_and_a_monitor(spark):
+    def period(number, unpaid, paid):
+        start, ids = number * 1_800, range(number * 100, number * 100 + unpaid + paid)
+        return [f"{n}c{start}" for n in ids] + [f"{n}p{start + 9}" for n in ids[unpaid:]]
+
+    shape = [(1, 60), (1, 60), (20, 2), (18, 3), (1, 60), (1, 0), (0, 1), (20, 0)]
+    steps = [step for number, counts in enumerate(shape) for step in period(number, *counts)]
+    events = frame(spark, ORDER_EVENTS.schema, orders(" ".join(steps + ["9999c10800"] * 50)))
+    assert sorted(rows_of(find_outages(events))) == [(3600, 7200, 43, 38), (12600, 14400, 20, 20)]

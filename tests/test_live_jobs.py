@@ -14,7 +14,7 @@ from shopsignal.plans.logins.adjacent_failures import live_login_fail_pattern
 from shopsignal.plans.logins.bursts import live_failure_bursts
 from shopsignal.plans.logins.context import live_held_buys
 from shopsignal.plans.logins.repeated_failures import live_login_fail
-from shopsignal.plans.orders.state import live_order_states, read_order_states
+from shopsignal.plans.orders.state import live_order_states
 from shopsignal.plans.orders.timeouts import live_order_timeout
 from shopsignal.plans.shoppers.journeys import live_abandoned_carts
 from shopsignal.plans.shoppers.sessions import live_user_sessions
@@ -232,11 +232,12 @@ def test_the_watermark_for_late_hits_outlasts_a_restart(inbox, restart, written,
     lose_last_commits(checkpoint)
     inbox.add(ACCESS_EVENTS, newest + hits("/old", 0, 124_999, 125_000))
     restart(live_late_hits).catch_up()
-    assert written("event_time_ms bigint, windows_missed bigint, route string") == [
-        (0, 12, "late"),
-        (124_999, 1, "late"),
-        (125_000, 0, "timely"),
-        (184_999, 0, "timely"),
+    assert written("route string, event_time_ms bigint, windows_missed bigint") == [
+        ("late", 0, 12),
+        ("late", 124_999, 1),
+        ("repeated", 184_999, None),
+        ("timely", 125_000, 0),
+        ("timely", 184_999, 0),
     ]
 
 
@@ -245,7 +246,8 @@ def test_a_repeated_batch_leaves_order_states_alone(spark, inbox, restart, outpu
         inbox.add(ORDER_EVENTS, orders(steps))
         restart(live_order_states).catch_up()
         lose_last_commits(checkpoint)
-    states = sorted(rows_of(read_order_states(spark, output)))
+    main(["export-order-states", output, f"{output}_copy"])
+    states = sorted(rows_of(spark.read.parquet(f"{output}_copy/order_states")))
     assert states == [(1, 5, 20, "pay", 20, 4), (2, 30, None, "other", 30, 2)]
 
 

@@ -10,6 +10,7 @@ from shopsignal.plans.models.cart_conversion import cart_conversion_model, predi
 from shopsignal.plans.models.order_timeouts import order_timeout_model, predict_timeouts
 from shopsignal.plans.models.recommendations import TasteModel, item_recommendations
 from shopsignal.plans.models.robots import score_clients, without_robots
+from shopsignal.plans.models.segments import segment_shoppers
 from shopsignal.plans.models.training import last_date_start
 from shopsignal.sources.feeds import (
     ACCESS_EVENTS,
@@ -20,7 +21,7 @@ from shopsignal.sources.feeds import (
 )
 from tests.helpers import bag, frame, rows_of, run_sql
 from tests.promises import INTERACTIONS, area_under_roc
-from tests.shorthand import hits
+from tests.shorthand import actions, hits
 
 
 @pytest.fixture
@@ -117,6 +118,12 @@ def test_held_out_verdicts_do_not_move_any_risk(spark, sample_dir, tmp_path):
     assert dict(rows_of(after.select("user_id", "risk"))) == pytest.approx(risks)
 
 
+@pytest.mark.parametrize("history", ["1v0 2v0", "1v0 2v0 3v0 3b0"])
+def test_fewer_mixes_than_segments_get_one_each(spark, history):
+    rows = rows_of(segment_shoppers(frame(spark, BEHAVIOR_EVENTS.schema, actions(history))))
+    assert len({row[5] for row in rows}) == len({row[1:5] for row in rows})
+
+
 def test_robots_stand_out_from_people_and_a_shared_gateway(spark):
     # Made-up clients: people fetch pages with their assets, and so do the many behind the gateway.
     def visit(ip, start_minute, pages):

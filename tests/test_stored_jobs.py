@@ -136,7 +136,7 @@ def test_viewer_summaries_of_separate_runs_answer_any_range(spark, inbox, second
     assert rows_of(viewers_between(summaries, date(1970, 1, 2), date(1970, 1, 3))) == [(1, 4, 3)]
 
 
-def test_stored_ranking_survives_repeats_and_a_stop_half_way(spark, output, monkeypatch):
+def test_stored_ranking_survives_repeats_and_a_stop_half_way(spark, inbox, output, monkeypatch):
     def delivery(rows):
         return frame(spark, BEHAVIOR_EVENTS.schema, rows)
 
@@ -155,9 +155,10 @@ def test_stored_ranking_survives_repeats_and_a_stop_half_way(spark, output, monk
     for name, rows in (("2", last), ("01", late), ("1", first)):
         ranking.merge(name, delivery(rows))
 
-    at_once = StoredRanking(spark, f"{output}/at_once", top=1)
-    at_once.merge("all", delivery(first + late + last))
-    assert bag(ranking.read()) == bag(at_once.read())
+    inbox.add(BEHAVIOR_EVENTS, first + late + last)
+    main(["merge-hot-items-delivery", inbox.path, f"{output}/at_once", "all", "--top", "1"])
+    main(["export-stored-ranking", f"{output}/at_once", output])
+    assert bag(ranking.read()) == bag(spark.read.parquet(f"{output}/hot_items"))
     assert (86_700_000, 1, 2, 2) in bag(ranking.read())
 
 
