@@ -3,21 +3,18 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shopsignal.operators.sequences import ARRIVAL_ORDER
 from shopsignal.operators.timeline import Timeline, max_before
 
 
-def with_arrival_clock(
-    records: DataFrame, time: str, *, feeds: Sequence[str] = (), count_copies_as: str | None = None
-) -> DataFrame:
-    """Add ``clock``, the greatest ``time`` among the records with a smaller ``seq``, if any.
+def with_arrival_clock(records: DataFrame, time: str, feeds: Sequence[str] = ()) -> DataFrame:
+    """Add ``clock``, the greatest ``time`` of a record and all that have a smaller ``seq``.
 
     A record whose own time is below its clock arrived out of order. ``feeds`` are columns that tell
-    separate feeds apart. Where records can share a ``seq``, pass ``count_copies_as``: equal rows
-    then become one, with their number in that column.
+    separate feeds apart. Equal records may come out as one row, so count rows by adding up the
+    added column ``copies``.
     """
-    timeline = Timeline.of(records, feeds, ARRIVAL_ORDER)
-    if count_copies_as is not None:
-        timeline = timeline.without_copies(count_copies_as)
-    return timeline.scan(clock=max_before(time)).rows
+    timeline = Timeline.of(records, feeds, ARRIVAL_ORDER).with_weight("copies")
+    return timeline.scan(clock=max_before(time)).rows.withColumn("clock", F.greatest("clock", time))

@@ -56,9 +56,8 @@ def followed_by(
     ``within_seconds``. With ``has_copies``, equal rows count once.
     """
     timeline = Timeline.of(events.where(first | second), keys, EVENT_ORDER)
-    if has_copies:
-        timeline = timeline.without_copies()
-    starts = timeline.scan(follower=following("event_time", where=second)).rows.where(first)
+    scan = timeline.scan_distinct if has_copies else timeline.scan
+    starts = scan(follower=following("event_time", where=second)).rows.where(first)
     follow_time = F.col("follower.event_time")
     if within_seconds is not None:
         follow_time = F.when(follow_time < F.col("event_time") + within_seconds, follow_time)

@@ -12,7 +12,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopsignal.functions.epoch import floor_div
+from shopsignal.functions.epoch import as_column, floor_div
 from shopsignal.operators.joins import look_up, stack
 
 FIRST_TICK = "first_tick"
@@ -23,9 +23,9 @@ _BLOCK = "_block"
 _TICKS_PER_BLOCK = 4_096
 
 
-def span(first_tick: Column, last_tick: Column) -> list[Column]:
+def span(first_tick: Column | str, last_tick: Column | str) -> list[Column]:
     """The two columns that make a row a span."""
-    return [first_tick.alias(FIRST_TICK), last_tick.alias(LAST_TICK)]
+    return [as_column(first_tick).alias(FIRST_TICK), as_column(last_tick).alias(LAST_TICK)]
 
 
 def is_span() -> Column:
@@ -45,7 +45,7 @@ def span_levels(spans: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     levels = edges.select(
         *keys,
-        *span(F.col(_TICK), F.lead(_TICK).over(in_order) - 1),
+        *span(_TICK, F.lead(_TICK).over(in_order) - 1),
         *(F.sum(name).over(so_far).alias(name) for name in amounts),
     )
     return levels.where(is_span() & reduce(or_, (F.col(name) != 0 for name in amounts)))

@@ -2,57 +2,63 @@
 
 ``lag(...).over(Window.partitionBy(key).orderBy(...))`` sorts all rows of a key in one task, which
 stalls on a crawler or a service account, and on any scan that has no key at all. A
-:class:`Timeline` gives the same answers with bounded tasks:
+:class:`Timeline` gives exactly the same answers with bounded tasks:
 
-1. A sample of bounded size shows which keys are hot, and where to cut them into consecutive
-   slices. Cuts are full sort positions, so they also split a crowd of rows with the same time.
+1. Hot keys are cut into consecutive slices; see :mod:`shopsignal.operators.slicing`.
 2. The window function runs per key and slice. This is the only shuffle of the rows.
-3. What a slice needs to know of its neighbours is one pre-aggregated row per slice, which is
-   broadcast and merged in.
-
-The sample only decides where the work is cut. Every row is scanned and results are exact.
+3. What a slice needs to know of the others is one pre-aggregated row per slice, which is broadcast
+   and merged in.
 """
 
-import json
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shopsignal.functions.conditions import is_one_of
 from shopsignal.functions.epoch import as_column
-from shopsignal.settings import SLICE_ROWS, positive_setting
-
-# MAX_CUTS bounds the sample, the list of cuts and the broadcast table, whatever the input's size.
-MAX_CUTS = 32_768
-SAMPLES_PER_SLICE = 16
-MIN_SLICE_ROWS = 500
-
-_SLICE = "_slice"
+from shopsignal.operators.slicing import SLICE, Slicing, slice_hot_keys
 
 
 @dataclass(frozen=True)
 class Scan:
-    """Something that each row learns from the rows before it, or after it if ``backward``."""
+    """Something that each row learns from the rows before it, or after it if ``backward``.
+
+    Attributes:
+        value: what a row contributes.
+        fold: the window function over the contributions that a row has passed.
+        summarize: the aggregate over a slice's contributions, given their positions.
+        merge: combines the fold within a row's slice with the fold over the other slices.
+        ignores_copies: whether repeating a row leaves the summary as it is.
+    """
 
     value: Column
     fold: Callable[[Column], Column]
     summarize: Callable[[Column, Column], Column]
     merge: Callable[[Column, Column], Column]
     backward: bool = False
+    ignores_copies: bool = True
+
+    def in_order(self, groups: Sequence[str], order: Sequence[str]) -> WindowSpec:
+        """Each group's rows in the order in which this scan passes them."""
+        # Spark takes quadratic time over a frame that is open to the end, so reverse the sort.
+        direction = F.desc if self.backward else F.asc
+        return Window.partitionBy(*groups).orderBy(*map(direction, order))
+
+    def over_passed(self, values: Column, groups: Sequence[str], order: Sequence[str]) -> Column:
+        """The fold of ``values`` over the rows of its group that come before a row in this scan."""
+        passed = self.in_order(groups, order).rowsBetween(Window.unboundedPreceding, -1)
+        return self.fold(values).over(passed)
 
 
 def previous(*columns: Column | str, where: Column | None = None) -> Scan:
     """A struct of ``columns`` from the nearest earlier row that meets ``where``, or null."""
-    return _nearest(columns, where, F.max_by, backward=False)
+    return _nearest(columns, where, backward=False)
 
 
 def following(*columns: Column | str, where: Column | None = None) -> Scan:
     """A struct of ``columns`` from the nearest later row that meets ``where``, or null."""
-    return _nearest(columns, where, F.min_by, backward=True)
+    return _nearest(columns, where, backward=True)
 
 
 def max_before(value: Column | str) -> Scan:
@@ -63,10 +69,11 @@ def max_before(value: Column | str) -> Scan:
 def sum_before(value: Column | str) -> Scan:
     """The sum of ``value`` over all earlier rows, or 0 if there is none."""
     return Scan(
-        as_column(value),
-        F.sum,
-        lambda values, _: F.sum(values),
-        lambda near, far: F.coalesce(near, F.lit(0)) + F.coalesce(far, F.lit(0)),
+        value=as_column(value),
+        fold=F.sum,
+        summarize=lambda values, _: F.sum(values),
+        merge=lambda near, far: F.coalesce(near, F.lit(0)) + F.coalesce(far, F.lit(0)),
+        ignores_copies=False,
     )
 
 
@@ -74,83 +81,88 @@ def sum_before(value: Column | str) -> Scan:
 class Timeline:
     """Rows in order within each key. Build one with :meth:`of`, and read it with :attr:`rows`."""
 
-    sliced: DataFrame
+    slicing: Slicing
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    has_hot_keys: bool
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
         """Order ``rows`` by the non-null integer columns ``order``, within ``keys`` if any.
 
-        This counts and samples ``rows`` at once, so materialize an expensive input first. Rows of a
-        key that tie in ``order`` come in no particular order; see :meth:`without_copies`.
+        Rows of a key that tie in ``order`` must be copies of each other. ``rows`` is read more than
+        once, so materialize it first if it is expensive.
         """
-        key_hash = F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
-        position = F.array(key_hash, *(F.col(name).cast("bigint") for name in order))
-        cuts = _choose_cuts(rows, position)
-        return cls(_with_slice_number(rows, position, cuts), tuple(keys), tuple(order), bool(cuts))
+        return cls(slice_hot_keys(rows, keys, order), tuple(keys), tuple(order))
 
     @property
     def rows(self) -> DataFrame:
         """The input rows with all columns added so far."""
-        return self.sliced.drop(_SLICE)
-
-    def without_copies(self, count_as: str | None = None) -> "Timeline":
-        """Merge equal rows before they are shuffled, optionally keeping their number."""
-        if count_as is None:
-            return replace(self, sliced=self.sliced.distinct())
-        counted = self.sliced.groupBy(self.sliced.columns).agg(F.count("*").alias(count_as))
-        return replace(self, sliced=counted)
+        return self.slicing.rows.drop(SLICE)
 
     def with_columns(self, **columns: Column) -> "Timeline":
         """Add row-by-row columns, for a later scan to use."""
-        return replace(self, sliced=self.sliced.withColumns(columns))
+        return self._holding(self.slicing.rows.withColumns(columns))
+
+    def with_weight(self, name: str) -> "Timeline":
+        """Add how many input rows each row stands for. A flood of copies becomes one row."""
+        rows = self.slicing.rows
+        if self.slicing.has_hot_ties:
+            return self._holding(rows.groupBy(rows.columns).agg(F.count("*").alias(name)))
+        return self._holding(rows.withColumn(name, F.lit(1).cast("bigint")))
 
     def scan(self, **scans: Scan) -> "Timeline":
         """Add one column per scan. Successive calls share one shuffle."""
-        near = {
-            name: scan.fold(scan.value).over(_rows_seen([*self.keys, _SLICE], self.order, scan))
-            for name, scan in scans.items()
-        }
-        scanned = self.sliced.withColumns(near)
-        far = dict.fromkeys(scans, F.lit(None))
-        if self.has_hot_keys:
-            same_slice = [
-                F.col(name).eqNullSafe(F.col("_of")[name]) for name in (*self.keys, _SLICE)
-            ]
+        return self._scan(self.slicing.rows, scans)
+
+    def scan_distinct(self, **scans: Scan) -> "Timeline":
+        """Like :meth:`scan`, but copies of a row become one first.
+
+        Copies are neighbours once sorted, so they are dropped in passing. Only a flood of them is
+        worth another shuffle, which merges them before they meet in one task.
+        """
+        rows = self.slicing.rows
+        if self.slicing.has_hot_ties or not all(scan.ignores_copies for scan in scans.values()):
+            return self._holding(rows.distinct()).scan(**scans)
+        position = F.struct(*self.order)
+        in_order = next(iter(scans.values())).in_order([*self.keys, SLICE], self.order)
+        marked = rows.withColumn("_is_copy", F.lag(position).over(in_order).eqNullSafe(position))
+        return self._scan(marked.where("NOT _is_copy").drop("_is_copy"), scans)
+
+    def _scan(self, rows: DataFrame, scans: dict[str, Scan]) -> "Timeline":
+        groups = [*self.keys, SLICE]
+        near = {name: s.over_passed(s.value, groups, self.order) for name, s in scans.items()}
+        scanned, far = rows.withColumns(near), dict.fromkeys(scans, F.lit(None))
+        if self.slicing.has_hot_keys:
+            same_slice = [F.col(name).eqNullSafe(F.col("_of")[name]) for name in groups]
             scanned = scanned.join(F.broadcast(self._other_slices(scans)), same_slice, "left")
             far = {name: F.col("_far")[name] for name in scans}
         merged = {name: scan.merge(F.col(name), far[name]) for name, scan in scans.items()}
-        return replace(self, sliced=scanned.withColumns(merged).drop("_of", "_far"))
+        return self._holding(scanned.withColumns(merged).drop("_of", "_far"))
 
     def _other_slices(self, scans: dict[str, Scan]) -> DataFrame:
         """What each slice of a hot key learns from the key's other slices.
 
-        A key with n cuts has n + 1 slices, so this has at most ``2 * MAX_CUTS`` rows.
+        A key with n cuts has n + 1 slices, so this has at most ``2 * slicing.MAX_CUTS`` rows.
         """
         position = F.struct(*self.order)
         summaries = (
-            self.sliced.where(F.isnotnull(_SLICE))
-            .groupBy(*self.keys, _SLICE)
-            .agg(*(scan.summarize(scan.value, position).alias(n) for n, scan in scans.items()))
+            self.slicing.rows.where(F.isnotnull(SLICE))
+            .groupBy(*self.keys, SLICE)
+            .agg(*(s.summarize(s.value, position).alias(name) for name, s in scans.items()))
         )
         far = [
-            scan.fold(F.col(name)).over(_rows_seen(self.keys, [_SLICE], scan)).alias(name)
+            scan.over_passed(F.col(name), self.keys, [SLICE]).alias(name)
             for name, scan in scans.items()
         ]
-        return summaries.select(
-            F.struct(*self.keys, _SLICE).alias("_of"), F.struct(*far).alias("_far")
-        )
+        return summaries.select(F.struct(*self.keys, SLICE), F.struct(*far)).toDF("_of", "_far")
+
+    def _holding(self, rows: DataFrame) -> "Timeline":
+        return replace(self, slicing=replace(self.slicing, rows=rows))
 
 
-def _nearest(
-    columns: Sequence[Column | str],
-    where: Column | None,
-    pick: Callable[[Column, Column], Column],
-    backward: bool,
-) -> Scan:
+def _nearest(columns: Sequence[Column | str], where: Column | None, backward: bool) -> Scan:
     row = F.struct(*columns)
+    pick = F.min_by if backward else F.max_by
     return Scan(
         value=row if where is None else F.when(where, row),
         fold=lambda values: F.last(values, ignorenulls=True),
@@ -158,47 +170,3 @@ def _nearest(
         merge=F.coalesce,
         backward=backward,
     )
-
-
-def _rows_seen(groups: Sequence[str], order: Sequence[str], scan: Scan) -> WindowSpec:
-    # Spark takes quadratic time over a frame that is open to the end, so reverse the sort instead.
-    ordering = [F.desc(name) if scan.backward else F.asc(name) for name in order]
-    return Window.partitionBy(*groups).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _choose_cuts(rows: DataFrame, position: Column) -> list[list[int]]:
-    """Sorted positions at which hot keys are cut. A key that fits one slice gets none."""
-    total = rows.count()
-    slice_rows = _slice_rows(rows, total)
-    if total <= slice_rows:
-        return []
-    per_slice = min(SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.sample(per_slice / slice_rows, seed=0).select(position).collect()
-    cuts = []
-    for _, positions in groupby(sorted(row[0] for row in sample), key=lambda found: found[0]):
-        cuts += list(positions)[per_slice::per_slice]
-    return cuts[:: max(1, math.ceil(len(cuts) / MAX_CUTS))]
-
-
-def _slice_rows(rows: DataFrame, total: int) -> int:
-    # Growing with the square root balances the size of a slice against the number of slices.
-    wanted = positive_setting(rows.sparkSession, SLICE_ROWS)
-    wanted = wanted or max(MIN_SLICE_ROWS, 4 * math.isqrt(total))
-    return max(wanted, math.ceil(total / MAX_CUTS))
-
-
-def _with_slice_number(rows: DataFrame, position: Column, cuts: list[list[int]]) -> DataFrame:
-    """Add how many cuts lie at or before each row; null for the keys that have no cuts."""
-    if not cuts:
-        return rows.withColumn(_SLICE, F.lit(None).cast("int"))
-    sorted_cuts = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
-    search = rows.withColumns({"_cuts": sorted_cuts, "_at": position, "_key": position[0]})
-    search = search.withColumn("_n", F.when(is_one_of("_key", {cut[0] for cut in cuts}), 0))
-
-    # A bisection, unrolled into one projection per halving so that it runs as generated code.
-    for stride in (2**power for power in reversed(range(len(cuts).bit_length()))):
-        step = F.expr(f"_n + if(get(_cuts, _n + {stride - 1}) <= _at, {stride}, 0)")
-        search = search.withColumn("_n", step)
-
-    # The generator keeps the optimizer from copying those projections into later filters.
-    return search.select(*rows.columns, F.explode(F.array("_n")).alias(_SLICE))

@@ -72,7 +72,7 @@ def lateness_by_delay(arrivals: DataFrame, delays: Sequence[int] = CANDIDATE_DEL
 
     ``arrivals`` has a ``feed``, ``seq`` and ``time_ms`` for every record.
     """
-    clocked = with_arrival_clock(arrivals, "time_ms", feeds=["feed"], count_copies_as="copies")
+    clocked = with_arrival_clock(arrivals, "time_ms", feeds=["feed"])
     lag_ms = F.col("clock") - F.col("time_ms")
     per_delay = (
         F.struct(

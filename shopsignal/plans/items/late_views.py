@@ -25,6 +25,7 @@ from shopsignal.storage import child, scratch_folder
 from shopsignal.streaming.replay import split_into_deliveries
 from shopsignal.streaming.tables import UpsertTable
 
+_VERSIONS = ("live", "final")
 _COUNTS_SCHEMA = (
     "item_id bigint, first_tick bigint, last_tick bigint, cnt bigint, epoch_hour bigint, "
     "epoch_day bigint, delivery string"
@@ -44,25 +45,28 @@ def live_ranking_errors(
         F.when(is_action(VIEW), F.col("item_id")).alias("item_id"),
         to_millis("event_time").alias("time_ms"),
     )
-    clocked = with_arrival_clock(records, "time_ms", count_copies_as="copies")
-    views = clocked.where(present("item_id"))
-    first_open = windows.first_ending_after(F.greatest("time_ms", "clock")).alias("first_open")
+    views = with_arrival_clock(records, "time_ms").where(present("item_id"))
+    first_open = windows.first_ending_after("clock").alias("first_open")
     counted = views.groupBy("item_id", *windows.holding("time_ms"), first_open).agg(
-        F.sum("copies").alias("cnt")
+        F.sum("copies").alias("final")
     )
 
-    versions = F.array(
-        F.struct(F.lit("final").alias("version"), *span(F.col(FIRST_TICK), F.col(LAST_TICK))),
-        F.struct(F.lit("live").alias("version"), *span(F.col("first_open"), F.col(LAST_TICK))),
+    # A view counts in the final ranking of all its windows, and in the live one of the open ones.
+    last_closed = F.least(F.col("first_open") - 1, LAST_TICK)
+    closed = F.struct(*span(FIRST_TICK, last_closed), F.lit(0).cast("bigint").alias("live"))
+    still_open = F.struct(*span("first_open", LAST_TICK), F.col("final").alias("live"))
+    spans = counted.select("item_id", "final", F.inline(F.array(closed, still_open)))
+    levels = (
+        span_levels(spans.where(is_span()), ["item_id"], _VERSIONS)
+        .unpivot(["item_id", FIRST_TICK, LAST_TICK], _VERSIONS, "version", "cnt")
+        .where("cnt > 0")
     )
-    spans = counted.select("item_id", "cnt", F.inline(versions)).where(is_span())
-    levels = span_levels(spans, ["version", "item_id"], ["cnt"])
     places = top_per_window(levels, windows, "item_id", top, within=["version"])
 
     side_by_side = places.groupBy(WINDOW_END, RANK).agg(
         *(
             F.max(F.when(F.col("version") == version, F.col(name))).alias(f"{version}_{name}")
-            for version in ("live", "final")
+            for version in _VERSIONS
             for name in ("item_id", "cnt")
         )
     )

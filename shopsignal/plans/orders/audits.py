@@ -50,8 +50,8 @@ def timeouts_from_late_payments(
     that exceeds ``delay_seconds``.
     """
     clocked = with_arrival_clock(order_steps(events), "event_time")
-    lag = F.coalesce(F.col("clock") - F.col("event_time"), F.lit(0))
-    steps = _creates_and_payments(clocked).withColumn("lag", lag).drop("clock")
+    lag = F.col("clock") - F.col("event_time")
+    steps = _creates_and_payments(clocked).withColumn("lag", lag).drop("clock", "copies")
     is_timely = F.col("lag") <= delay_seconds
     creates = (
         Timeline.of(materialize(steps, "order-lags"), ["order_id"], EVENT_ORDER)

@@ -34,8 +34,7 @@ def funnel_by_item(events: DataFrame, within_seconds: int = DAY) -> DataFrame:
     """
     steps = (
         Timeline.of(_steps(events, VIEW, CART, BUY), _SHOPPER_AND_ITEM, EVENT_ORDER)
-        .without_copies()
-        .scan(
+        .scan_distinct(
             view=previous("event_time", where=is_action(VIEW)),
             buy=following("event_time", where=is_action(BUY)),
         )
@@ -62,8 +61,7 @@ def rank_next_items(
     """For each item, the other items that a user most often views directly after it."""
     views = (
         Timeline.of(_steps(events, VIEW).drop("behavior"), ["user_id"], EVENT_ORDER)
-        .without_copies()
-        .scan(next=following("item_id", "event_time"))
+        .scan_distinct(next=following("item_id", "event_time"))
         .rows
     )
     is_move = (F.col("next.item_id") != F.col("item_id")) & (

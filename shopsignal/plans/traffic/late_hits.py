@@ -12,7 +12,9 @@ from shopsignal.functions.conditions import present
 from shopsignal.functions.epoch import MINUTE
 from shopsignal.operators.arrival import with_arrival_clock
 from shopsignal.operators.joins import stack
+from shopsignal.operators.sequences import ARRIVAL_ORDER
 from shopsignal.operators.spans import FIRST_TICK, LAST_TICK, is_span, span, span_levels
+from shopsignal.operators.timeline import Timeline, max_before
 from shopsignal.operators.windows import MINUTE_BY_FIVE_SECONDS, SlidingWindows, top_per_window
 from shopsignal.plans.traffic.hot import TOP_URLS
 from shopsignal.plans.traffic.requests import DISORDER_SECONDS, url_hits
@@ -28,6 +30,8 @@ ROUTED_HIT_SCHEMA = (
     "route string"
 )
 
+_HIT_COLUMNS = ["seq", "url", "event_time_ms"]
+
 
 def rank_as_arrived(
     hits: DataFrame,
@@ -36,10 +40,14 @@ def rank_as_arrived(
     top: int = TOP_URLS,
 ) -> DataFrame:
     """The URL ranking in which each hit counts only in the windows that it does not miss."""
-    clocked = _with_clock(hits).withColumn("watermark_ms", F.col("clock") - delay_seconds * 1000)
+    # The arrival clock includes a hit's own time, which must not close one of its windows.
+    if delay_seconds < 1:
+        raise ValueError("the wait for disorder must be at least a second")
+    clocked = with_arrival_clock(hits.select(_HIT_COLUMNS), "event_time_ms")
     reached = span(_first_open_window(windows), windows.last_starting_by("event_time_ms"))
     spans = (
-        clocked.select("url", "copies", *reached)
+        clocked.withColumn("watermark_ms", F.col("clock") - delay_seconds * 1000)
+        .select("url", "copies", *reached)
         .where(is_span())
         .groupBy("url", FIRST_TICK, LAST_TICK)
         .agg(F.sum("copies").alias("cnt"))
@@ -61,8 +69,9 @@ def route_by_lateness(
     past_last = windows.last_starting_by("event_time_ms") + 1
     first = windows.first_ending_after("event_time_ms")
     return (
-        _with_clock(hits)
-        .select("seq", "url", "event_time_ms", (clock - delay_seconds * 1000).alias("watermark_ms"))
+        Timeline.of(hits.select(_HIT_COLUMNS), [], ARRIVAL_ORDER)
+        .scan_distinct(clock=max_before("event_time_ms"))
+        .rows.select(*_HIT_COLUMNS, (clock - delay_seconds * 1000).alias("watermark_ms"))
         .withColumn("windows_missed", F.least(_first_open_window(windows), past_last) - first)
         .withColumn("route", F.when(F.col("windows_missed") > 0, "late").otherwise("timely"))
     )
@@ -101,7 +110,7 @@ def live_late_hits(
             progress.save(greatest, batch_id)
 
     make_folder(spark, output_path)
-    job.for_each_batch("routes", stream.select("seq", "url", "event_time_ms"), route)
+    job.for_each_batch("routes", stream.select(_HIT_COLUMNS), route)
     return job
 
 
@@ -117,10 +126,5 @@ def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return routed.where(F.col("route") == "late").drop("route")
 
 
-def _with_clock(hits: DataFrame) -> DataFrame:
-    records = hits.select("seq", "url", "event_time_ms")
-    return with_arrival_clock(records, "event_time_ms", count_copies_as="copies")
-
-
 def _first_open_window(windows: SlidingWindows) -> Column:
     return windows.first_ending_after(F.greatest("event_time_ms", F.col("watermark_ms") + 1))

@@ -27,10 +27,10 @@ def is_asset() -> Column:
 
 
 def page_timeline(requests: DataFrame) -> Timeline:
-    """Each client's page requests in time order. Records that share a ``seq`` count once."""
+    """Each client's page requests in time order, with any copies still among them."""
     pages = url_hits(requests).where(present("ip") & ~is_asset())
     pages = pages.select("ip", "event_time_ms", "seq", "url")
-    return Timeline.of(pages, ["ip"], ["event_time_ms", "seq"]).without_copies()
+    return Timeline.of(pages, ["ip"], ["event_time_ms", "seq"])
 
 
 def in_same_visit(earlier_time_ms: str, later_time_ms: str) -> Column:

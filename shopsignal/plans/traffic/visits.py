@@ -1,4 +1,7 @@
-"""Visits: where clients land, which routes they take and how long they stay on a page."""
+"""Visits: where clients land, which routes they take and how long they stay on a page.
+
+Records that share a ``seq`` are copies and count once.
+"""
 
 import math
 
@@ -23,7 +26,7 @@ def visits_by_landing_page(requests: DataFrame) -> DataFrame:
     starts_visit = F.col("starts_visit")
     pages = (
         page_timeline(requests)
-        .scan(before=previous("event_time_ms", "seq"))
+        .scan_distinct(before=previous("event_time_ms", "seq"))
         .with_columns(starts_visit=~in_same_visit("before.event_time_ms", "event_time_ms"))
         .scan(landing=previous("url", "seq", where=starts_visit))
         .rows
@@ -43,9 +46,10 @@ def visits_by_landing_page(requests: DataFrame) -> DataFrame:
 
 def rank_routes(requests: DataFrame, top: int = 20) -> DataFrame:
     """Each date's most common routes of three consecutive pages within a visit."""
+    page = ("url", "event_time_ms")
     middles = (
         page_timeline(requests)
-        .scan(first=previous("url", "event_time_ms"), third=following("url", "event_time_ms"))
+        .scan_distinct(first=previous(*page), third=following(*page))
         .rows.where(in_same_visit("first.event_time_ms", "event_time_ms"))
         .where(in_same_visit("event_time_ms", "third.event_time_ms"))
     )
@@ -65,7 +69,7 @@ def page_steps(requests: DataFrame) -> DataFrame:
 
     Both are null on the last page of a visit.
     """
-    pages = page_timeline(requests).scan(next=following("url", "event_time_ms")).rows
+    pages = page_timeline(requests).scan_distinct(next=following("url", "event_time_ms")).rows
     goes_on = in_same_visit("event_time_ms", "next.event_time_ms")
     return pages.select(
         "url",

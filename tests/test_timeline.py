@@ -5,7 +5,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shopsignal.operators import timeline
+from shopsignal.operators import slicing
 from shopsignal.operators.timeline import Timeline, following, max_before, previous, sum_before
 from tests.helpers import bag, frame
 
@@ -52,7 +52,8 @@ def test_scans_are_exact_across_slices(spark, tiny_slices, keys, events):
 
 
 def largest_group(line: Timeline) -> int:
-    return line.sliced.groupBy(*line.keys, "_slice").count().agg(F.max("count")).first()[0]
+    groups = line.slicing.rows.groupBy(*line.keys, slicing.SLICE).count()
+    return groups.agg(F.max("count")).first()[0]
 
 
 def test_a_third_of_all_rows_on_one_key_and_instant_is_split(spark):
@@ -62,13 +63,25 @@ def test_a_third_of_all_rows_on_one_key_and_instant_is_split(spark):
 
 def test_a_third_of_all_rows_as_copies_of_one_is_merged(spark):
     rows = spark.range(300_000).selectExpr("if(id % 3 = 0, 0, id) AS seq")
-    line = Timeline.of(rows, [], ["seq"]).without_copies("copies")
+    line = Timeline.of(rows, [], ["seq"]).with_weight("copies")
     assert largest_group(line) < 15_000
     assert line.rows.agg(F.sum("copies")).first()[0] == 300_000
 
 
+@pytest.mark.parametrize(("seq", "is_flood"), [("id % 2000", False), ("least(id, 1999)", True)])
+def test_copies_count_once_whether_few_or_a_flood(spark, seq, is_flood):
+    line = Timeline.of(spark.range(4_000).selectExpr(f"{seq} AS seq"), [], ["seq"])
+    assert line.slicing.has_hot_ties == is_flood
+    neighbours = line.scan_distinct(before=previous("seq"), after=following("seq")).rows
+    padded = [None, *range(2_000), None]
+    found = neighbours.selectExpr("before.seq AS before", "seq", "after.seq AS after")
+    assert bag(found) == bag(zip(padded, padded[1:], padded[2:]))
+    numbered = line.scan_distinct(number=sum_before(F.lit(1))).rows
+    assert bag(numbered) == bag(enumerate(range(2_000)))
+
+
 def test_the_number_of_slices_is_bounded(spark, tiny_slices, monkeypatch):
-    monkeypatch.setattr(timeline, "MAX_CUTS", 5)
+    monkeypatch.setattr(slicing, "MAX_CUTS", 5)
     line = Timeline.of(spark.range(10_000), [], ["id"])
-    assert line.sliced.select("_slice").distinct().count() <= 6
+    assert line.slicing.rows.select(slicing.SLICE).distinct().count() <= 6
     assert line.scan(number=sum_before(F.lit(1))).rows.where("number <> id").isEmpty()
