@@ -1,21 +1,21 @@
-"""Connected components by randomised contraction.
+"""Connected components by local contraction.
 
-See Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020.
+See Łącki, Mirrokni and Włodarczyk, "Connected components at scale via local contractions", 2018.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopsignal.operators.joins import look_up
+from shopsignal.operators.joins import look_up, stack
 from shopsignal.storage import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that is linked to another, with its ``component``, named after some member.
 
-    In each pass every node merges into the neighbour that wins a lottery. That removes a constant
-    share of the nodes whatever the graph's shape, so even a long chain takes logarithmically many
-    passes. The direction of edges does not matter.
+    In each pass every node merges into the winner of a lottery among the nodes up to two edges
+    away. A star collapses at once, and any graph loses a constant share of its nodes, so even a
+    long chain takes logarithmically many passes. The direction of edges does not matter.
     """
     edges = materialize(_simplified(edges), "component-edges")
     passes = []
@@ -37,15 +37,13 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _draw_leaders(edges: DataFrame, draw: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours has the least ticket."""
-    source_ticket, target_ticket = (F.xxhash64(F.lit(draw), end) for end in ("source", "target"))
-    winner = F.when(source_ticket < target_ticket, F.col("source")).otherwise(F.col("target"))
-    offers = edges.select(
-        F.explode(F.array("source", "target")).alias("node"),
-        winner.alias("by"),
-        F.least(source_ticket, target_ticket).alias("ticket"),
-    )
-    return offers.groupBy("node").agg(F.min_by("by", "ticket").alias("leader"))
+    """For each node, the ``leader`` with the least ticket within two edges of it."""
+    ticket = F.xxhash64(F.lit(draw), "leader")
+    winner = F.min_by("leader", ticket).alias("leader")
+    links = stack(edges.toDF("node", "neighbour"), edges.toDF("neighbour", "node"))
+    entries = links.select("neighbour", F.explode(F.array("node", "neighbour")).alias("leader"))
+    near_winners = entries.groupBy("neighbour").agg(winner)
+    return look_up(links, near_winners, ["neighbour"], "inner").groupBy("node").agg(winner)
 
 
 def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:

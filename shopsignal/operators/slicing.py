@@ -75,8 +75,11 @@ def _sample_positions(rows: DataFrame, position: Column) -> tuple[list[Position]
 
 def _with_slice_number(rows: DataFrame, position: Column, cuts: list[Position]) -> DataFrame:
     """Add how many of the sorted ``cuts`` lie at or before each row of a hot key."""
-    search = rows.withColumns({"_at": position, "_key": position[0]})
-    search = search.withColumn("_n", F.when(is_one_of("_key", {cut[0] for cut in cuts}), 0))
+    search = (
+        rows.withColumn("_key", position[0])
+        .withColumn("_at", F.when(is_one_of("_key", {cut[0] for cut in cuts}), position))
+        .withColumn("_n", F.when(F.isnotnull("_at"), 0))
+    )
 
     # A bisection that finds one binary digit per projection, so that it runs as generated code.
     for stride in (2**digit for digit in reversed(range(len(cuts).bit_length()))):
