@@ -52,7 +52,7 @@ def load_behavior_lines(
     input_format: str = "text",
     fail_on_invalid: bool = False,
 ) -> None:
-    """Load raw shopper CSV lines into a typed table, setting invalid lines aside."""
+    """Parse shopper CSV files once, so that later jobs can read typed columns by date."""
     parsed = parse_behavior_lines(read_lines(spark, input_path, input_format))
     _load(parsed, output_path, fail_on_invalid)
 
@@ -66,7 +66,7 @@ def load_access_lines(
     input_format: str = "text",
     fail_on_invalid: bool = False,
 ) -> None:
-    """Load raw access log lines into a typed table, setting invalid lines aside."""
+    """Parse web server logs once, so that later jobs can read typed columns by date."""
     parsed = parse_access_lines(read_lines(spark, input_path, input_format), time_zone=time_zone)
     _load(parsed.drop("utc_offset"), output_path, fail_on_invalid)
 

@@ -91,7 +91,7 @@ def lateness_by_delay(arrivals: DataFrame, delays: Sequence[int] = CANDIDATE_DEL
 
 
 def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed feeds day by day: missing keys and times, unknown types and repeated records."""
+    """A daily health check of each typed feed, to spot a producer that sends broken records."""
     return stack(*(daily_quality(each.feed.load(spark, data_dir), each) for each in TYPED_FEEDS))
 
 

@@ -1,4 +1,4 @@
-"""Hot items: the most viewed items of the last hour, every five minutes, from raw shopper lines.
+"""Hot items: a rolling one-hour leaderboard of item views, built from raw shopper lines.
 
 Both jobs write ``reports`` and ``quarantine`` below their output path. The backfill also writes the
 ``ranking`` table that the reports are made from.
@@ -114,7 +114,7 @@ def live_hot_items(
 
 
 def hot_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three most viewed items per sliding hour, as the backfill stores them."""
+    """The item leaderboard that the backfill stores: three places per hour-long window."""
     output_path = scratch_folder(spark, "hot-items")
     backfill_hot_items(spark, BEHAVIOR_LINES.path(data_dir), output_path, input_format="parquet")
     return read_table(spark, child(output_path, "ranking"), RANKING_SCHEMA)

@@ -177,5 +177,5 @@ def hot_items_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def hot_items_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The places in the live hot-item rankings that late views made wrong, with corrections."""
+    """Errata for the published item leaderboard: what it said, and what it should have said."""
     return live_ranking_errors(BEHAVIOR_EVENTS.load(spark, data_dir))

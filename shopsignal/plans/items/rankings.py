@@ -109,7 +109,7 @@ def page_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every item's views in every sliding hour, as a base table for dashboards."""
+    """Views per item and hour-long window, unranked, for dashboards to slice as they like."""
     views = page_views(spark, data_dir)
     return window_counts(views, ["item_id"], "event_time_ms", HOUR_BY_FIVE_MINUTES)
 
@@ -125,12 +125,12 @@ def hot_items_by_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trending_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three items whose views grew most against the hour before, every five minutes."""
+    """The three fastest risers of each hour-long window, which shows fads before they peak."""
     return rank_by_growth(page_views(spark, data_dir))
 
 
 def hot_item_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each unbroken stay of an item in the top three: its start, length and best place."""
+    """How long items hold a leaderboard place, which tells steady favourites from brief fads."""
     return ranking_streaks(rank_items(page_views(spark, data_dir)))
 
 

@@ -116,14 +116,14 @@ def live_login_fail_pattern(
 
 
 def login_fail_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every two failures that are adjacent in the whole login feed and under two seconds apart."""
+    """The warnings that the pattern detector's backfill stores, with all users in one sequence."""
     output_path = scratch_folder(spark, "login-fail-pattern")
     backfill_login_fail_pattern(spark, LOGIN_EVENTS.path(data_dir), output_path)
     return read_table(spark, child(output_path, "warnings"), WARNING_SCHEMA)
 
 
 def login_fail_pattern_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's adjacent quick failures, unaffected by other users and by late arrival."""
+    """The pattern detector's pairs within each account, with both addresses for investigators."""
     return quick_failure_pairs(LOGIN_EVENTS.load(spark, data_dir))
 
 

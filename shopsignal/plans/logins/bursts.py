@@ -1,4 +1,4 @@
-"""Bursts of a user's failures, counted whether or not a success lies between them.
+"""Bursts: many failures of one user in a moment. A success among them does not hide the burst.
 
 Every failure sets a deadline two seconds on, and a deadline collects the user's failures that no
 earlier one has. It is a burst if it collects at least two.
@@ -65,7 +65,7 @@ def live_failure_bursts(
 
 
 def failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bursts of a user's login failures within two seconds, in stored logins."""
+    """Past bursts with their size, which shows scripts that guess faster than anyone types."""
     return burst_warnings(LOGIN_EVENTS.load(spark, data_dir)).drop("deadline")
 
 

@@ -109,7 +109,7 @@ def live_password_spraying(
 
 
 def attack_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts grouped into campaigns: linked when logins to them fail from the same address."""
+    """Accounts that share attacking addresses, so that one campaign can be handled as one case."""
     return account_rings(LOGIN_EVENTS.load(spark, data_dir))
 
 

@@ -1,4 +1,4 @@
-"""The per-user detector: a user fails twice in a row, in under two seconds.
+"""The per-user detector: back-to-back failures of one account, less than two seconds apart.
 
 Attempts are taken in the order in which they arrived, so nothing is late and a warning needs no
 wait. Any other attempt of the user resets them. Pairs overlap: three quick failures give two
@@ -90,7 +90,7 @@ def live_login_fail(
 
 
 def login_fail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every warning for a user who fails twice in a row in under two seconds."""
+    """The warnings that the per-user detector's backfill stores."""
     output_path = scratch_folder(spark, "login-fail")
     backfill_login_fail(spark, LOGIN_EVENTS.path(data_dir), output_path)
     return read_table(spark, child(output_path, "warnings"), WARNING_SCHEMA)

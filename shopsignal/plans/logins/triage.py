@@ -133,15 +133,15 @@ def login_alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_takeovers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Successful logins that end a run of three or more failures within five minutes."""
+    """Logins that look like a guessed password: a success straight after three recent failures."""
     return suspected_takeovers(LOGIN_EVENTS.load(spark, data_dir))
 
 
 def top_attacked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five accounts with the most login warnings per sliding hour."""
+    """A rolling one-hour list of the five accounts under the heaviest attack, to protect first."""
     return rank_attacked_accounts(LOGIN_EVENTS.load(spark, data_dir))
 
 
 def login_detector_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, where the per-user detector and the whole-feed pattern detector agree and differ."""
+    """How much the two login detectors overlap on each date, to judge whether both are needed."""
     return compare_detectors(LOGIN_EVENTS.load(spark, data_dir))

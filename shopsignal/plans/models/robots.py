@@ -73,7 +73,7 @@ def robot_client_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hot_urls_without_robots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most requested URLs per sliding minute, leaving out crawlers and flooders."""
+    """The URL leaderboard by the requests of people alone, without crawlers and flooders."""
     requests = ACCESS_EVENTS.load(spark, data_dir)
     return rank_urls(url_hits(without_robots(requests, score_clients(requests))))
 

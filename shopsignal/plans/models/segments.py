@@ -42,5 +42,5 @@ def segment_shoppers(events: DataFrame, segments: int = 4, attempts: int = 2) ->
 
 
 def shopper_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shoppers in four groups, by their mix of views, carts, favourites and buys."""
+    """Four kinds of shopper, such as browsers and buyers, learnt from what each user does."""
     return segment_shoppers(BEHAVIOR_EVENTS.load(spark, data_dir))

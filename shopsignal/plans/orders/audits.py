@@ -76,12 +76,12 @@ def timeouts_from_late_payments(
 
 
 def order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders paid without, before or long after a create, and doubled creates or payments."""
+    """A worklist for accounting: orders with missing, doubled or badly timed records."""
     return order_issues(ORDER_EVENTS.load(spark, data_dir))
 
 
 def false_order_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders that a live job reports as timed out only because their payment arrived late."""
+    """Customers who paid in time, but whose payment record reached the live job too late."""
     return timeouts_from_late_payments(ORDER_EVENTS.load(spark, data_dir))
 
 

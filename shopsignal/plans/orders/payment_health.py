@@ -172,7 +172,7 @@ def live_timeout_rate(
 
 
 def payment_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact percentiles of the time from create to payment, for each hour's paid orders."""
+    """How long customers take to pay, hour by hour: the mean, the median and the slow tail."""
     return latency_percentiles(ORDER_EVENTS.load(spark, data_dir))
 
 
@@ -182,7 +182,7 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_deadline_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, how many orders would time out under deadlines from one minute to one hour."""
+    """What each deadline from one minute to one hour would have cost in timeouts, by date."""
     return outcomes_by_deadline(ORDER_EVENTS.load(spark, data_dir))
 
 
@@ -192,6 +192,6 @@ def payment_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_order_timeout_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of orders that time out per sliding hour, as the live job stores it."""
+    """The rolling one-hour timeout rate that the live job stores; it jumps when payments fail."""
     recording = Recording(ORDER_EVENTS.load(spark, data_dir), "event_time")
     return read_table(spark, replay(live_timeout_rate, recording), TIMEOUT_RATE_SCHEMA)

@@ -1,4 +1,4 @@
-"""A stored table with the current state of every order, kept up from the order stream."""
+"""Where each order stands now, as a lookup table that follows the order stream."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

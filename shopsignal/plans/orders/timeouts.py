@@ -126,7 +126,7 @@ def live_order_timeout(
 
 
 def order_timeout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every stored create, whether it was paid within 15 minutes or timed out."""
+    """The verdict that the backfill stores for each create: paid in time, or timed out."""
     output_path = scratch_folder(spark, "order-timeout")
     backfill_order_timeout(spark, ORDER_EVENTS.path(data_dir), output_path)
     return read_table(spark, child(output_path, "outcomes"), OUTCOME_SCHEMA)

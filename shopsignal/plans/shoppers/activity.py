@@ -108,12 +108,12 @@ def store_viewer_summaries(spark: SparkSession, input_path: str, output_path: st
 
 
 def behavior_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Views, carts, favourites, buys and distinct users by day and category, with subtotals."""
+    """The shop's activity summary: actions, users and buyers at each level of date and category."""
     return roll_up_actions(BEHAVIOR_EVENTS.load(spark, data_dir))
 
 
 def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many shoppers come back on each day after their first."""
+    """Loyalty curves: the share of each date's new shoppers who are still active on later days."""
     return cohort_retention(BEHAVIOR_EVENTS.load(spark, data_dir))
 
 

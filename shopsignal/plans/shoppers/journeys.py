@@ -147,12 +147,12 @@ def live_abandoned_carts(
 
 
 def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per item, the users who go from view to cart to buy, in that order, within a day."""
+    """Where each item loses its customers: between viewing and carting, or carting and buying."""
     return funnel_by_item(BEHAVIOR_EVENTS.load(spark, data_dir))
 
 
 def next_viewed_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each item, the three items that shoppers most often view right after it."""
+    """Each item's three most likely successors in a browsing session, for "see also" links."""
     return rank_next_items(BEHAVIOR_EVENTS.load(spark, data_dir))
 
 

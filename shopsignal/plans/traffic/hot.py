@@ -1,4 +1,4 @@
-"""Hot URLs: the most requested URLs of the last minute, every five seconds, from raw log lines.
+"""Hot URLs: a rolling one-minute leaderboard of requests, built from raw web server logs.
 
 Requests of every method count, and URLs are compared exactly. Both jobs write ``reports`` and
 ``quarantine`` below their output path. The backfill also writes the ``ranking`` table.
@@ -113,7 +113,7 @@ def live_hot_urls(
 
 
 def hot_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most requested URLs per sliding minute, as the backfill stores them."""
+    """The URL leaderboard that the backfill stores: five places per minute-long window."""
     output_path = scratch_folder(spark, "hot-urls")
     backfill_hot_urls(spark, ACCESS_LINES.path(data_dir), output_path, input_format="parquet")
     return read_table(spark, child(output_path, "ranking"), RANKING_SCHEMA)

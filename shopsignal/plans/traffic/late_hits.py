@@ -115,7 +115,7 @@ def live_late_hits(
 
 
 def hot_urls_as_arrived(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The URL rankings of a job that waits 60 seconds for disorder and drops later hits."""
+    """The URL leaderboard as viewers saw it live, rebuilt from the order in which hits arrived."""
     return rank_as_arrived(url_hits(ACCESS_EVENTS.load(spark, data_dir)))
 
 

@@ -98,7 +98,7 @@ def stream_url_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ip_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clients that the live job flags for more than 30 requests in a sliding minute."""
+    """The live job's candidates for throttling: addresses that exceed 30 hits a minute."""
     output_path = replay(live_rate_alerts, _requests(spark, data_dir))
     return read_table(spark, output_path, RATE_ALERT_SCHEMA)
 

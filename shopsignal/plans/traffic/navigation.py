@@ -33,7 +33,7 @@ def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many observed clicks each page is from the home page, if visitors reach it at all."""
+    """How deeply each page is buried, in clicks that visitors really made from the home page."""
     return click_depths(ACCESS_EVENTS.load(spark, data_dir))
 
 

@@ -94,15 +94,15 @@ def dwell_quantiles(requests: DataFrame, rank_error: float = 0.001) -> DataFrame
 
 
 def landing_page_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Visits, bounces, depth and duration by landing page."""
+    """How well each entry page keeps visitors: how many leave at once, and how long they stay."""
     return visits_by_landing_page(ACCESS_EVENTS.load(spark, data_dir))
 
 
 def top_page_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's twenty most common routes of three consecutive pages."""
+    """The site's beaten paths: for each date, the twenty three-page trails walked most often."""
     return rank_routes(ACCESS_EVENTS.load(spark, data_dir))
 
 
 def approx_dwell_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and tail of the time that visitors spend on each page."""
+    """How long each page holds attention before the next click, as three estimated percentiles."""
     return dwell_quantiles(ACCESS_EVENTS.load(spark, data_dir))

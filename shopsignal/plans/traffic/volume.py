@@ -125,17 +125,17 @@ def url_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hot_url_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five-second URL rankings as a change feed: what entered, left or moved."""
+    """The differences between successive URL leaderboards, for displays that update in place."""
     return rank_changes(rank_urls(url_hits(ACCESS_EVENTS.load(spark, data_dir))))
 
 
 def path_traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily hits and clients up the site's folder tree, from single pages to the root."""
+    """Each date's traffic per section of the site, where a folder includes everything below it."""
     return roll_up_paths(url_hits(ACCESS_EVENTS.load(spark, data_dir)))
 
 
 def url_traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The minutes in which a URL gets far more hits than in the hour before."""
+    """Sudden crowds: a URL's minutes with at least ten hits and five times its recent average."""
     return traffic_spikes(url_hits(ACCESS_EVENTS.load(spark, data_dir)))
 
 
@@ -145,6 +145,6 @@ def approx_hot_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hour by hour, how much traffic the log jobs misplace by ignoring each line's UTC offset."""
+    """Hourly hits with and without each line's zone offset, to see whether the offsets matter."""
     log = valid_rows(parse_access_lines(ACCESS_LINES.load(spark, data_dir)))
     return hits_by_written_and_true_hour(log)
