@@ -32,11 +32,11 @@ def account_verdicts(reviews: DataFrame) -> DataFrame:
 
 def login_histories(logins: DataFrame) -> DataFrame:
     """One row per account: how it was tried, from where it was entered, and after what failures."""
-    by_address = logins.where(present("user_id")).groupBy("user_id", "ip")
     by_address = materialize(
-        by_address.agg(
-            F.count_if(is_failure()).alias("failures"), F.count_if(is_success()).alias("successes")
-        ),
+        logins.where(present("user_id"))
+        .groupBy("user_id", "ip")
+        .agg(F.count_if(is_failure()), F.count_if(is_success()))
+        .toDF("user_id", "ip", "failures", "successes"),
         "logins-by-address",
     )
     entered = present("ip") & (F.col("successes") > 0)
@@ -55,10 +55,11 @@ def login_histories(logins: DataFrame) -> DataFrame:
             F.max(F.when(entered, F.col("failure_share"))).alias("worst_entry_failure_share"),
         )
     )
-    break_ins = suspected_takeovers(logins).groupBy("user_id")
-    break_ins = break_ins.agg(
-        F.count("*").alias("forced_entries"),
-        F.max(F.when(F.col("new_ip"), F.col("fail_count"))).alias("guesses_from_new_address"),
+    guesses = F.max(F.when(F.col("new_ip"), F.col("fail_count")))
+    break_ins = (
+        suspected_takeovers(logins)
+        .groupBy("user_id")
+        .agg(F.count("*").alias("forced_entries"), guesses.alias("guesses_from_new_address"))
     )
     return accounts.join(break_ins, "user_id", "left")
 

@@ -29,15 +29,13 @@ _MIN_SPREAD = 0.4
 
 def client_profiles(requests: DataFrame) -> DataFrame:
     """One row per client address with what it fetched, how fast, and how many people signed in."""
-    distinct = url_hits(requests).where(present("ip"))
-    distinct = distinct.select(
-        "seq",
-        "ip",
-        floor_div("event_time_ms", MINUTE * 1000).alias("minute"),
-        is_asset().alias("is_asset"),
-    ).distinct()
+    minute = floor_div("event_time_ms", MINUTE * 1000).alias("minute")
     activity = (
-        distinct.groupBy("ip", "minute")
+        url_hits(requests)
+        .where(present("ip"))
+        .select("seq", "ip", minute, is_asset().alias("is_asset"))
+        .distinct()
+        .groupBy("ip", "minute")
         .agg(F.count("*").alias("hits"), F.count_if("is_asset").alias("asset_hits"))
         .groupBy("ip")
         .agg(
@@ -56,7 +54,8 @@ def score_clients(requests: DataFrame, threshold: float = ROBOT_SCORE) -> DataFr
     """Each client's profile with its ``robot_score``, and ``is_robot`` from ``threshold`` up."""
     profiles = materialize(client_profiles(requests), "client-profiles")
     signals = _signals()
-    norms = profiles.agg(*(F.percentile_approx(s, [0.5, _UPPER_QUANTILE]) for s in signals)).first()
+    quantiles = (F.percentile_approx(s, [0.5, _UPPER_QUANTILE], accuracy=1_000) for s in signals)
+    norms = profiles.agg(*quantiles).first()
     excesses = (_excess(signal, *(norm or (0.0, 0.0))) for signal, norm in zip(signals, norms))
     scored = profiles.withColumn("robot_score", reduce(F.hypot, excesses))
     return scored.withColumn("is_robot", F.col("robot_score") >= threshold)

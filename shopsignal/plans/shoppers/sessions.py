@@ -1,30 +1,63 @@
 """Shopper sessions: runs of a user's actions without a long pause."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignal.functions.conditions import present
-from shopsignal.functions.epoch import MINUTE, to_millis
+from shopsignal.functions.epoch import MINUTE, floor_div, to_millis
+from shopsignal.operators.timeline import Timeline, previous, sum_before
 from shopsignal.plans.shoppers.actions import BUY, VIEW, is_action
 from shopsignal.sources.feeds import BEHAVIOR_EVENTS
 from shopsignal.sources.sinks import read_table
+from shopsignal.storage import materialize
 from shopsignal.streaming.event_time import EVENT_TIMESTAMP, in_event_time
 from shopsignal.streaming.job import LiveJob
 from shopsignal.streaming.replay import Recording, replay
 
+MAX_GAP_SECONDS = 30 * MINUTE
 SESSION_SCHEMA = (
     "user_id bigint, start_time bigint, end_time bigint, event_count bigint, views bigint, "
     "buys bigint"
 )
 
 
+def cut_into_sessions(events: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS) -> DataFrame:
+    """One summary per session of stored records. A pause of exactly the gap does not end one.
+
+    No session ends inside a period as long as the gap, so each user's periods are summarised first
+    and only those are put in order.
+    """
+    periods = (
+        events.where(present("user_id", "event_time"))
+        .groupBy("user_id", floor_div("event_time", max_gap_seconds).alias("period"))
+        .agg(*_summary())
+    )
+    pause = F.col("start_time") - F.col("before.end_time")
+    numbered = (
+        Timeline.of(materialize(periods, "active-periods"), ["user_id"], ["period"])
+        .scan(before=previous("end_time"))
+        .with_columns(pauses=F.when(pause > max_gap_seconds, 1).otherwise(0))
+        .scan(earlier_pauses=sum_before("pauses"))
+        .rows
+    )
+    return (
+        numbered.groupBy("user_id", (F.col("earlier_pauses") + F.col("pauses")).alias("session"))
+        .agg(
+            F.min("start_time").alias("start_time"),
+            F.max("end_time").alias("end_time"),
+            *(F.sum(name).alias(name) for name in ("event_count", "views", "buys")),
+        )
+        .drop("session")
+    )
+
+
 def live_user_sessions(
     spark: SparkSession,
     input_path: str,
     output_path: str,
     checkpoint_path: str,
     *,
-    max_gap_seconds: int = 30 * MINUTE,
+    max_gap_seconds: int = MAX_GAP_SECONDS,
     delay_seconds: int = 0,
 ) -> LiveJob:
     """Summarise each shopper session once its user has paused for more than ``max_gap_seconds``.
@@ -37,19 +70,28 @@ def live_user_sessions(
     sessions = (
         in_event_time(job, events, to_millis("event_time"), delay_seconds, present("user_id"))
         .groupBy("user_id", F.session_window(EVENT_TIMESTAMP, f"{max_gap_seconds} seconds"))
-        .agg(
-            F.min("event_time").alias("start_time"),
-            F.max("event_time").alias("end_time"),
-            F.count("*").alias("event_count"),
-            F.count_if(is_action(VIEW)).alias("views"),
-            F.count_if(is_action(BUY)).alias("buys"),
-        )
+        .agg(*_summary())
     )
     job.append("sessions", sessions.drop("session_window"), output_path)
     return job
 
 
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions in the stored shopper feed, to fill in the time before the live job ran."""
+    return cut_into_sessions(BEHAVIOR_EVENTS.load(spark, data_dir))
+
+
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions into which the live job cuts the shopper feed."""
     recording = Recording(BEHAVIOR_EVENTS.load(spark, data_dir), "event_time")
     return read_table(spark, replay(live_user_sessions, recording), SESSION_SCHEMA)
+
+
+def _summary() -> list[Column]:
+    return [
+        F.min("event_time").alias("start_time"),
+        F.max("event_time").alias("end_time"),
+        F.count("*").alias("event_count"),
+        F.count_if(is_action(VIEW)).alias("views"),
+        F.count_if(is_action(BUY)).alias("buys"),
+    ]

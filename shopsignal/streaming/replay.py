@@ -51,7 +51,8 @@ def split_into_deliveries(rows: DataFrame, position: str, at_least: int) -> list
     more than ``at_least`` ranges, which limits what a job has to hold at a time.
     """
     fractions = [n / MAX_DELIVERIES for n in range(MAX_DELIVERIES)]
-    total, marks = rows.agg(F.count("*"), F.percentile_approx(position, fractions, 1_000)).first()
+    rough_quantiles = F.percentile_approx(position, fractions, accuracy=2 * MAX_DELIVERIES)
+    total, marks = rows.agg(F.count("*"), rough_quantiles).first()
     count = min(max(at_least, total // ROWS_PER_DELIVERY), MAX_DELIVERIES)
     starts = [marks[n * MAX_DELIVERIES // count] if marks else 0 for n in range(1, count)]
     if not starts:

@@ -3,7 +3,9 @@
 Exact reports must equal their SQL. Estimates and models must keep the promises in ``promises.py``.
 """
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -92,6 +94,7 @@ STATEMENTS = {
     "favourite_purchases": shoppers.FAVOURITE_PURCHASES,
     "abandoned_carts": shoppers.ABANDONED_CARTS,
     "stream_abandoned_carts": shoppers.ABANDONED_CARTS,
+    "user_sessions": shoppers.USER_SESSIONS,
     "stream_user_sessions": shoppers.USER_SESSIONS,
 }
 
@@ -120,6 +123,12 @@ def test_every_report_is_checked():
     assert sorted([*STATEMENTS, *PROMISES]) == sorted(REPORTS)
 
 
+def test_every_report_and_command_is_documented():
+    page = (Path(__file__).parents[1] / "docs" / "reports.md").read_text(encoding="utf-8")
+    commands = [name.replace("_", "-") for name in catalog.stored_jobs() | catalog.live_jobs()]
+    assert sorted(re.findall(r"^\| `(.+?)`", page, re.MULTILINE)) == sorted([*REPORTS, *commands])
+
+
 @pytest.mark.parametrize("name", PROMISES)
 def test_report_keeps_its_promises(results, data_dir, name):
     PROMISES[name](results[name].result(), data_dir)
