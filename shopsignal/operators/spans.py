@@ -40,7 +40,9 @@ def span_levels(spans: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -
     rows per key and first tick. Keys are cut into blocks of ticks, so a group's size is bounded
     however hot its key is.
     """
-    edges = _edges(_cut_into_blocks(spans, _TICKS_PER_BLOCK), [*keys, _BLOCK], amounts)
+    # Shuffling the spans, rather than their edges, moves half as many rows.
+    pieces = _cut_into_blocks(spans, _TICKS_PER_BLOCK).repartition(*keys, _BLOCK)
+    edges = _edges(pieces, [*keys, _BLOCK], amounts)
     in_order = Window.partitionBy(*keys, _BLOCK).orderBy(_TICK)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     levels = edges.select(
