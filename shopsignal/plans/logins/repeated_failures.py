@@ -25,6 +25,7 @@ LABEL = "loginFail"
 DETECTOR = "login"
 
 _ATTEMPT_SCHEMA = "user_id bigint, seq bigint, event_time bigint, failed boolean"
+_LEAST_SEQ = -(2**63)
 
 
 def user_warnings(logins: DataFrame, within_seconds: int = QUICK_SECONDS) -> DataFrame:
@@ -80,8 +81,9 @@ def live_login_fail(
         with cached(batch) as attempts:
             users = attempts.select("user_id").distinct()
             failed_last = memory.read(session, before_batch=batch_id).where("failed")
-            known = stack(failed_last.join(users, "user_id", "left_semi"), attempts)
-            with cached(known):
+            remembered = failed_last.join(users, "user_id", "left_semi")
+            # Put first, a remembered failure cannot warn again, even if a file comes out of turn.
+            with cached(stack(remembered.withColumn("seq", F.lit(_LEAST_SEQ)), attempts)) as known:
                 append_batch(_warn(known, within_seconds), warnings_path, batch_id)
             memory.upsert(attempts, batch_id)
 

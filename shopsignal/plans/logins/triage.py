@@ -21,7 +21,11 @@ from shopsignal.sources.feeds import LOGIN_EVENTS
 
 
 def failure_incidents(logins: DataFrame, within_seconds: int = QUICK_SECONDS) -> DataFrame:
-    """One row per unbroken run of a user's quick failures, with the type of their next attempt."""
+    """One row per unbroken run of a user's quick failures, with the type of their next attempt.
+
+    Each failure first learns whether it joins its neighbours, and then where its run starts. Runs
+    are summarised from those rows, so even an endless one is never gathered in one task.
+    """
     failed = is_failure().alias("failed")
     time = F.col("event_time")
     joins_before = F.col("before.failed") & (time < F.col("before.event_time") + within_seconds)

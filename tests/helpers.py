@@ -80,10 +80,14 @@ def bag(result: DataFrame | pa.Table | Iterable[tuple]) -> Counter:
     return Counter(tuple(f"{v:.9g}" if isinstance(v, float) else v for v in row) for row in rows)
 
 
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def executed_plan(result: DataFrame) -> str:
     """The physical plan that a result ends up with, once adaptive execution has run it."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return physical_plan(result).split("== Initial Plan ==")[0]
 
 
 @contextmanager

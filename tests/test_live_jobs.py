@@ -116,6 +116,14 @@ def test_a_warning_comes_in_the_batch_of_the_second_failure(inbox, restart, writ
     assert written(WARNING, "warnings") == [(1, 100, 101), (2, 100, 7)]
 
 
+def test_a_file_out_of_turn_does_not_make_a_failure_warn_twice(inbox, restart, written):
+    overtaken, *others = logins("1f100 1f100 1f101")
+    for rows in (others, [overtaken]):
+        inbox.add(LOGIN_EVENTS, rows)
+        restart(live_login_fail).catch_up()
+    assert written("last_seq bigint", "warnings") == [overtaken[:1], others[1][:1]]
+
+
 def test_the_pattern_waits_for_event_time_and_drops_late_rows(inbox, restart, written, caplog):
     inbox.add(LOGIN_EVENTS, logins("1f10 2f11"))
     restart(live_login_fail_pattern).catch_up()

@@ -18,10 +18,11 @@ from shopsignal.plans.orders import sql as orders
 from shopsignal.plans.shoppers import sql as shoppers
 from shopsignal.plans.traffic import sql as traffic
 from shopsignal.settings import SLICE_ROWS
-from tests.helpers import bag, configured, run_sql
+from tests.helpers import bag, configured, physical_plan, run_sql
 from tests.promises import PROMISES
 
 REPORTS = catalog.reports()
+UNSCALABLE_STEPS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython")
 
 STATEMENTS = {
     "hot_items": items.HOT_ITEMS,
@@ -110,7 +111,9 @@ def results(request, spark, data_dir):
     """The selected reports, computed side by side, since each leaves most cores idle."""
 
     def compute(name):
-        return REPORTS[name](spark, data_dir).toArrow()
+        result = REPORTS[name](spark, data_dir)
+        assert not UNSCALABLE_STEPS.search(physical_plan(result))
+        return result.toArrow()
 
     cases = (item for item in request.session.items if "results" in item.fixturenames)
     names = dict.fromkeys(case.callspec.params["name"] for case in cases)
