@@ -17,6 +17,25 @@ from shopsignal.sources.sinks import replace_table
 from shopsignal.storage import child
 from shopsignal.streaming.job import LiveJob
 
+# Help for the parameters that many jobs share. A job's own description explains its others.
+_PARAMETER_HELP = {
+    "input_path": "the folder of input files",
+    "output_path": "the folder to write to",
+    "checkpoint_path": "where the job keeps its progress; use the same folder to resume",
+    "model_path": "where the trained model is saved and loaded",
+    "top": "places per ranking",
+    "window_seconds": "the length of a window",
+    "slide_seconds": "the time between two windows",
+    "within_seconds": "events match if they are less than this apart",
+    "deadline_seconds": "the follow-up must come in less than this time",
+    "delay_seconds": "how much event time to wait for records that are out of order",
+    "time_zone": "the zone in which log times are written",
+    "input_format": "text, or the format of a table with a line column",
+    "fail_on_invalid": "stop at an invalid line instead of setting it aside",
+    "snapshot_path": "start from this table, written by store-detector-snapshot",
+    "train": "train and save the model, rather than use the saved one",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. The master and other Spark settings come from ``spark-submit``."""
@@ -67,14 +86,15 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
     _, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
+        meaning = _PARAMETER_HELP.get(parameter.name, "")
         if parameter.kind is not parameter.KEYWORD_ONLY:
-            command.add_argument(parameter.name)
+            command.add_argument(parameter.name, help=meaning)
             continue
         parsing = {bool: {"action": argparse.BooleanOptionalAction}, int: {"type": int}}
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
             default=parameter.default,
-            help="default: %(default)s",
+            help=f"{meaning} (default: %(default)s)",
             **parsing.get(parameter.annotation, {}),
         )
 
