@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.operators.joins import look_up, stack
-from shopsignal.storage import materialize
+from shopsignal.storage import Workspace, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,18 +17,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     away. A star collapses at once, and any graph loses a constant share of its nodes, so even a
     long chain takes logarithmically many passes. The direction of edges does not matter.
     """
-    edges = materialize(_simplified(edges), "component-edges")
-    passes = []
-    while not edges.isEmpty():
-        leaders = materialize(_draw_leaders(edges, draw=len(passes)), "component-leaders")
-        passes.append(leaders)
-        edges = materialize(_simplified(_between_leaders(edges, leaders)), "component-edges")
-
-    members = edges.toDF("node", "component")
-    for leaders in reversed(passes):
-        merged = look_up(leaders, members.withColumnRenamed("node", "leader"), ["leader"])
-        members = merged.select("node", F.coalesce("component", "leader").alias("component"))
-    return materialize(members, "components")
+    with Workspace(edges.sparkSession, "component-passes") as work:
+        edges = work.table(_simplified(edges))
+        passes = []
+        while not edges.isEmpty():
+            leaders = work.table(_draw_leaders(edges, draw=len(passes)))
+            passes.append(leaders)
+            contracted = work.table(_simplified(_between_leaders(edges, leaders)))
+            work.release(edges)
+            edges = contracted
+
+        members = (passes.pop() if passes else edges).toDF("node", "component")
+        for leaders in reversed(passes):
+            merged = look_up(leaders, members.withColumnRenamed("node", "leader"), ["leader"])
+            members = merged.select("node", F.coalesce("component", "leader").alias("component"))
+        return materialize(members, "components")
+
+
+def components_by_least_node(edges: DataFrame) -> DataFrame:
+    """Like :func:`connected_components`, but each component is named after its least member."""
+    members = connected_components(edges)
+    names = members.groupBy("component").agg(F.min("node").alias("least"))
+    named = look_up(members, names, ["component"], "inner")
+    return named.select("node", F.col("least").alias("component"))
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

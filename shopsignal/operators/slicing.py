@@ -5,7 +5,6 @@ Cuts are full sort positions, so they also split a crowd of rows with the same t
 a sample, which only decides where the work is cut. Every row gets a slice.
 """
 
-import json
 import math
 from collections import Counter
 from collections.abc import Sequence
@@ -16,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.functions.conditions import is_one_of
+from shopsignal.operators.ranges import Position, with_range_number
 from shopsignal.settings import SLICE_ROWS, positive_setting
 
 SLICE = "_slice"
@@ -25,9 +25,6 @@ MAX_CUTS = 32_768
 SAMPLES_PER_SLICE = 16
 MIN_SLICE_ROWS = 500
 
-# The hash of a row's key, followed by its sort columns.
-Position = tuple[int, ...]
-
 
 @dataclass(frozen=True)
 class Slicing:
@@ -56,7 +53,9 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
         return Slicing(rows.withColumn(SLICE, F.lit(None).cast("int")), False, False)
     cuts = cuts[:: math.ceil(len(cuts) / MAX_CUTS)]
     has_hot_ties = max(Counter(sample).values()) > per_slice
-    return Slicing(_with_slice_number(rows, position, cuts), True, has_hot_ties)
+    if_hot = F.when(is_one_of("_key", {cut[0] for cut in cuts}), position)
+    sliced = with_range_number(rows.withColumn("_key", key_hash), SLICE, if_hot, cuts)
+    return Slicing(sliced.drop("_key"), True, has_hot_ties)
 
 
 def _sample_positions(rows: DataFrame, position: Column) -> tuple[list[Position], int]:
@@ -71,21 +70,3 @@ def _sample_positions(rows: DataFrame, position: Column) -> tuple[list[Position]
         return [], per_slice
     sample = rows.sample(per_slice / slice_rows, seed=0).select(position)
     return [tuple(row[0]) for row in sample.collect()], per_slice
-
-
-def _with_slice_number(rows: DataFrame, position: Column, cuts: list[Position]) -> DataFrame:
-    """Add how many of the sorted ``cuts`` lie at or before each row of a hot key."""
-    search = (
-        rows.withColumn("_key", position[0])
-        .withColumn("_at", F.when(is_one_of("_key", {cut[0] for cut in cuts}), position))
-        .withColumn("_n", F.when(F.isnotnull("_at"), 0))
-    )
-
-    # A bisection that finds one binary digit per projection, so that it runs as generated code.
-    for stride in (2**digit for digit in reversed(range(len(cuts).bit_length()))):
-        pivots = json.dumps(cuts[stride - 1 :: 2 * stride])
-        pivot = f"get(from_json('{pivots}', 'array<array<bigint>>'), _n)"
-        search = search.withColumn("_n", F.expr(f"2 * _n + if({pivot} <= _at, 1, 0)"))
-
-    # The generator keeps the optimizer from copying those projections into later filters.
-    return search.select(*rows.columns, F.explode(F.array("_n")).alias(SLICE))

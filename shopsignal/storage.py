@@ -5,13 +5,17 @@ Intermediate tables live under ``spark.checkpoint.dir``, so they outlast any exe
 
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopsignal.settings import runs_on_one_machine
+from shopsignal.settings import runs_on_one_machine, temporary_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a table is written, nothing reads the shuffle files that led to it.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def child(folder: str, *names: str) -> str:
     """The path of ``names`` below ``folder``, which may be a local path or a URI."""
@@ -60,9 +64,46 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and tells the optimizer the true
     size of the rows when it chooses how to join them.
     """
+    return _write_table(rows, child(scratch_folder(rows.sparkSession, purpose), "rows"))
+
+
+class Workspace:
+    """The intermediate tables of one computation, which are removed when its ``with`` block ends.
+
+    A result that is read after the block must be stored with :func:`materialize` inside it.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._folder = scratch_folder(spark, purpose)
+        self._paths: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        file_system, location = _resolve(self._spark, self._folder)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, for a table that is needed only within the block."""
+        path = child(self._folder, uuid.uuid4().hex)
+        table = _write_table(rows, path)
+        self._paths[table] = path
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables of this workspace early, once nothing will read them again."""
+        for table in tables:
+            file_system, location = _resolve(self._spark, self._paths.pop(table))
+            file_system.delete(location, True)
+
+
+def _write_table(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
-    path = child(scratch_folder(spark, purpose), "rows")
-    rows.write.parquet(path)
+    with temporary_settings(spark, _DROP_SHUFFLE_FILES, {}):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
