@@ -14,6 +14,9 @@ DOCUMENTS = Feed(
 EMBEDDINGS = Feed("embeddings", "vec_id bigint, embedding array<double>, label bigint")
 LABELS = Feed("labels", "doc_id bigint, quality bigint, toxic bigint")
 
+BYTE_BPE_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
+
 
 def in_fold(fold: int, folds: int) -> Column:
     """Whether ``doc_id`` falls in one of ``folds`` fixed parts, such as a held-out test set."""
