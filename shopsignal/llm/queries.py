@@ -3,12 +3,45 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.llm.corpus import DOCUMENTS
+from shopsignal.llm.byte_bpe import read_byte_bpe
+from shopsignal.llm.corpus import BYTE_BPE_FILE, DOCUMENTS, PIECE_MODEL_FILE, tokenizer_file
+from shopsignal.llm.packing import pack_pieces, token_pieces
+from shopsignal.llm.piece_codec import decode_pieces, encode_pieces
+from shopsignal.llm.piece_lattice import read_piece_model
 from shopsignal.llm.sharding import assign_shards, text_size
+from shopsignal.llm.token_counts import count_tokens
 
 SHARDS = 8
 
 
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ``ids``, and whether decoding them gives its text back."""
+    model = read_piece_model(tokenizer_file(PIECE_MODEL_FILE))
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    documents = DOCUMENTS.load(spark, data_dir).select("doc_id", "text", digest.alias("before"))
+    return decode_pieces(encode_pieces(documents, model), model).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        "ids",
+        digest.alias("decoded_sha256"),
+        (digest == F.col("before")).alias("round_trips"),
+    )
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of pre-tokens and of SentencePiece tokens."""
+    model = read_piece_model(tokenizer_file(PIECE_MODEL_FILE))
+    counted = count_tokens(DOCUMENTS.load(spark, data_dir), model)
+    return counted.select("doc_id", "lang", "source", "n_pre_tokens", "n_tokens")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum."""
+    tokenizer = read_byte_bpe(tokenizer_file(BYTE_BPE_FILE))
+    pieces = token_pieces(DOCUMENTS.load(spark, data_dir), tokenizer)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in eight shards of nearly equal bytes, with a checksum of its text."""
     digests = DOCUMENTS.load(spark, data_dir).select(
