@@ -4,16 +4,66 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignal.llm.byte_bpe import read_byte_bpe
-from shopsignal.llm.corpus import BYTE_BPE_FILE, DOCUMENTS, PIECE_MODEL_FILE, tokenizer_file
+from shopsignal.llm.corpus import (
+    BYTE_BPE_FILE,
+    DOCUMENTS,
+    EMBEDDINGS,
+    LABELS,
+    PIECE_MODEL_FILE,
+    in_fold,
+    tokenizer_file,
+)
+from shopsignal.llm.embedding_dedup import dedup_embeddings
+from shopsignal.llm.jaccard_join import jaccard_components
+from shopsignal.llm.language_id import identify_languages, train_language_id
+from shopsignal.llm.line_dedup import dedup_lines
 from shopsignal.llm.packing import pack_pieces, token_pieces
 from shopsignal.llm.piece_codec import decode_pieces, encode_pieces
 from shopsignal.llm.piece_lattice import read_piece_model
 from shopsignal.llm.sharding import assign_shards, text_size
 from shopsignal.llm.token_counts import count_tokens
+from shopsignal.llm.toxicity import score_toxicity, train_toxicity
 
 SHARDS = 8
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and toxic passages. A fifth is ``held_out`` of the training."""
+    documents, held_out = DOCUMENTS.load(spark, data_dir), in_fold(0, folds=5)
+    model = train_toxicity(documents, LABELS.load(spark, data_dir).where(~held_out))
+    return score_toxicity(documents.select("doc_id", "text"), model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "passages",
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A quarter is ``held_out`` of the training."""
+    documents, held_out = DOCUMENTS.load(spark, data_dir), in_fold(2, folds=4)
+    model = train_language_id(documents.where(~held_out))
+    return identify_languages(documents.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected"
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that repeat an earlier one, within one word edit."""
+    return dedup_lines(DOCUMENTS.load(spark, data_dir).select("doc_id", "text"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, by five-word shingles and a similarity of 0.75."""
+    return jaccard_components(DOCUMENTS.load(spark, data_dir))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group among those of its label, by a cosine of 0.98."""
+    return dedup_embeddings(EMBEDDINGS.load(spark, data_dir))
+
+
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ``ids``, and whether decoding them gives its text back."""
     model = read_piece_model(tokenizer_file(PIECE_MODEL_FILE))
