@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.llm.batches import lists_of, slices, unnested
+from shopsignal.llm.words import mixed
 
 KEYS_PER_BUCKET = 500_000
 
@@ -50,7 +51,9 @@ def count_shared_keys(rows: DataFrame, make_keys: KeyMaker, total_keys: int) ->
 def _blocks(keys: np.ndarray, owners: np.ndarray, buckets: int) -> pa.RecordBatch:
     """One block per bucket. Further copies of a key only need counting, so they go by owner."""
     is_known, is_first = _repeats(keys)
-    route = np.where(is_first, keys >> 32, owners.view(np.uint64)) % np.uint64(buckets)
+    routing_keys = keys.copy()
+    routing_keys[~is_first] = mixed(owners[~is_first].view(np.uint64))
+    route = (routing_keys >> 32) % np.uint64(buckets)
     order = np.argsort(route.astype(np.min_scalar_type(buckets)), kind="stable")
     numbers, starts = np.unique(route[order].astype(np.int64), return_index=True)
     columns = keys.astype(np.int32), owners, is_known
