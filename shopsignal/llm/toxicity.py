@@ -105,9 +105,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     texts = documents.select(carried(documents, "score", "passages"), "text")
     logit = model.intercept + model.slope * _evidence(model)
-    return _with_segments(texts, model).select(
-        "carried.*", (1 / (1 + F.exp(-logit))).alias("score"), _passages(model).alias("passages")
-    )
+    results = {"score": 1 / (1 + F.exp(-logit)), "passages": _passages(model)}
+    return _with_segments(texts, model).withColumns(results).select("carried.*", *results)
 
 
 def maximal_segments(rises: Iterable[tuple[int, float, float]]) -> list[tuple[int, int, float]]:
