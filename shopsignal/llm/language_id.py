@@ -50,6 +50,9 @@ LONGEST_WORD = 40
 # One document in this many is held back for calibration.
 CALIBRATION_FOLDS = 5
 
+# Calibration allows for this share of windows that are not in their document's language.
+STRAY_SHARE = 0.005
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -84,8 +87,8 @@ def train_language_id(
 
     Spark draws ``max_documents`` documents by hash, cuts their whole texts into windows, and draws
     ``max_windows`` distinct ones of those; only they are gathered. The rejection threshold is the
-    lowest, from one half up, at which no more than ``tolerated_error`` of the accepted held-back
-    windows are wrong. Without usable rows, the model calls every text undetermined.
+    lowest, from one half up, at which the calibrated chance of error of the accepted held-back
+    windows averages ``tolerated_error``. Without usable rows, every text is called undetermined.
     """
     windows = _draw_windows(documents, max_documents, max_windows, seed).toArrow()
     names, labels = np.unique(windows["lang"].to_numpy(), return_inverse=True)
@@ -174,18 +177,15 @@ def _calibrate(
 
     def log_loss(candidate: LanguageModel) -> float:
         right = candidate.chances(logits, subwords)[np.arange(len(labels)), labels]
-        return -np.log(right + 1e-9).sum() + np.log(candidate.sharpness) ** 2
+        return -np.log(right + STRAY_SHARE).sum() + np.log(candidate.sharpness) ** 2
 
     grid = product(np.geomspace(1 / 64, 4, 17).tolist(), (0.0, 0.25, 0.5, 0.75, 1.0))
     model = min((replace(model, sharpness=s, length_power=p) for s, p in grid), key=log_loss)
 
-    chances = model.chances(logits, subwords)
-    confidence, is_wrong = chances.max(axis=1), chances.argmax(axis=1) != labels
-    surest_first = np.argsort(-confidence, kind="stable")
-    error_rates = np.cumsum(is_wrong[surest_first]) / np.arange(1, len(labels) + 1)
-    least = confidence[surest_first][error_rates <= tolerated_error].min(initial=1.0)
-    must_reject = error_rates[-1] > tolerated_error and least > model.least_confidence
-    return replace(model, least_confidence=float(least)) if must_reject else model
+    surest_first = np.sort(model.chances(logits, subwords).max(axis=1))[::-1]
+    expected_errors = np.cumsum(1 - surest_first) / np.arange(1, len(labels) + 1)
+    too_doubtful = surest_first[expected_errors > tolerated_error]
+    return replace(model, least_confidence=float(too_doubtful.max(initial=model.least_confidence)))
 
 
 def _classifier(model: LanguageModel) -> Kernel:
