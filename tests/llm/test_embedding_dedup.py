@@ -34,7 +34,7 @@ def planted_vectors() -> list[tuple]:
 def test_equal_to_brute_force_whatever_the_window_and_blocks(spark, tmp_path):
     pq.write_table(vector_table(planted_vectors(), pa.float32()), tmp_path / "embeddings.parquet")
     expected = run_sql(str(tmp_path), sql.COSINE_COMPONENTS)
-    assert max(expected["n_links"].to_pylist()) > 500
+    assert max(expected["n_links"].to_pylist()) > 3 * PassSettings().window
 
     found = near_duplicate_embeddings(spark, str(tmp_path)).toArrow()
     assert (found.column_names, found.schema.types) == (expected.column_names, expected.schema.types)

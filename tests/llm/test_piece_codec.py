@@ -101,11 +101,11 @@ def test_odd_rows_make_the_round_trip(spark, piece_model, library):
 
 
 def test_any_ids_can_be_decoded(spark, piece_model, library):
-    hello, half_a_character = library.piece_to_id("▁hello"), library.piece_to_id("<0xC3>")
-    lists = [None, [], [1, hello, 2], [hello, None, -1, 10**6], [half_a_character]]
+    word, half_a_character = library.piece_to_id("▁word"), library.piece_to_id("<0xC3>")
+    lists = [None, [], [1, word, 2], [word, None, -1, 10**6], [half_a_character]]
     encoded = spark.createDataFrame(pa.table({"ids": lists}))
     texts = [row.text for row in decode_pieces(encoded, piece_model).collect()]
-    assert texts == ["", "", "hello", "hello ⁇  ⁇  ⁇ ", "�"]
+    assert texts == ["", "", "word", "word ⁇  ⁇  ⁇ ", "�"]
 
 
 def test_no_documents(spark, piece_model):
