@@ -80,15 +80,18 @@ def train_language_id(
     documents: DataFrame,
     max_documents: int = 20_000,
     max_windows: int = 60_000,
-    tolerated_error: float = 0.01,
+    tolerated_error: float = 0.02,
+    tolerated_rejections: float = 0.02,
     seed: int = 0,
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``, ignoring rows that lack a language or a letter.
 
     Spark draws ``max_documents`` documents by hash, cuts their whole texts into windows, and draws
-    ``max_windows`` distinct ones of those; only they are gathered. The rejection threshold is the
-    lowest, from one half up, at which the calibrated chance of error of the accepted held-back
-    windows averages ``tolerated_error``. Without usable rows, every text is called undetermined.
+    ``max_windows`` distinct ones of those, so boilerplate counts once. Only they are gathered.
+
+    The rejection threshold starts at one half. It rises until the calibrated chance of error of the
+    accepted held-back windows averages ``tolerated_error``, or until it rejects the share
+    ``tolerated_rejections`` of them. Without usable rows, every text is called undetermined.
     """
     windows = _draw_windows(documents, max_documents, max_windows, seed).toArrow()
     names, labels = np.unique(windows["lang"].to_numpy(), return_inverse=True)
@@ -101,7 +104,10 @@ def train_language_id(
     _descend(model, texts.filter(~held_back), labels[~held_back], seed)
     if not held_back.any():
         return model
-    return _calibrate(model, texts.filter(held_back), labels[held_back], tolerated_error)
+    logits, subwords = _logits(model, texts.filter(held_back))
+    model = _with_temperature(model, logits, subwords, labels[held_back])
+    confidences = model.chances(logits, subwords).max(axis=1)
+    return _with_threshold(model, confidences, tolerated_error, tolerated_rejections)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -125,15 +131,16 @@ def _draw_windows(documents: DataFrame, max_documents: int, count: int, seed: in
 
     words = F.expr(f"shiftleft(1, int(pmod(xxhash64(ticket), {WINDOW_SIZES})))")
     pattern = F.format_string(rf"(?:\p{{L}}{{1,{LONGEST_WORD}}}\P{{L}}{{0,4}}){{1,%d}}", words)
-    windows = labelled.where(F.col("ticket") <= F.lit(last_ticket)).select(
-        "lang",
-        "ticket",
-        F.posexplode(F.regexp_extract_all("text", pattern, 0)).alias("place", "window"),
+    windows = (
+        labelled.where(F.col("ticket") <= F.lit(last_ticket))
+        .withColumn("window", F.explode(F.regexp_extract_all("text", pattern, 0)))
+        .groupBy("lang", "window")
+        .agg(F.min("ticket").alias("ticket"))
     )
 
     # Short windows are more numerous, so each is less likely to be drawn.
-    chance = F.shiftrightunsigned(F.xxhash64("ticket", "place"), 11) / words
-    drawn = windows.distinct().orderBy(chance, "ticket", "place").limit(count)
+    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "lang", "window"), 11) / words
+    drawn = windows.orderBy(chance, "lang", "window").limit(count)
     held_back = F.pmod("ticket", F.lit(CALIBRATION_FOLDS)) == 0
     return drawn.select("lang", "window", held_back.alias("held_back"))
 
@@ -147,7 +154,7 @@ def _untrained(languages: tuple[str, ...], seed: int) -> LanguageModel:
 def _descend(model: LanguageModel, texts: pa.Array, labels: np.ndarray, seed: int) -> None:
     """Minimise the cross-entropy in place, in random batches, with a linearly falling rate."""
     random = np.random.default_rng(seed)
-    embeddings, output = np.ascontiguousarray(model.embeddings.T), model.output
+    embeddings, output = model.embeddings, model.output
     steps = max(MIN_STEPS, EPOCHS * len(texts) // BATCH_SIZE)
     for step in range(steps):
         batch = random.integers(len(texts), size=BATCH_SIZE)
@@ -160,19 +167,18 @@ def _descend(model: LanguageModel, texts: pa.Array, labels: np.ndarray, seed: in
         shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
 
         # These products are too small for the threads that the @ operator would start.
-        means = np.einsum("ts,sd->td", shares, embeddings[used])
+        means = np.einsum("ts,ds->td", shares, embeddings.take(used, axis=1))
         error = _softmax(means @ output)
         error[np.arange(BATCH_SIZE), labels[batch]] -= 1
         left = 1 - step / steps
-        embeddings[used] -= EMBEDDING_RATE * left * np.einsum("ts,td->sd", shares, error @ output.T)
+        gradient = np.einsum("dt,ts->ds", output @ error.T, shares)
+        embeddings[:, used] -= EMBEDDING_RATE * left * gradient
         output -= OUTPUT_RATE * left * means.T @ error
-    model.embeddings[:] = embeddings.T
 
 
-def _calibrate(
-    model: LanguageModel, texts: pa.Array, labels: np.ndarray, tolerated_error: float
+def _with_temperature(
+    model: LanguageModel, logits: np.ndarray, subwords: np.ndarray, labels: np.ndarray
 ) -> LanguageModel:
-    logits, subwords = _logits(model, texts)
     model = replace(model, calibrated_length=max(1, int(subwords.max())))
 
     def log_loss(candidate: LanguageModel) -> float:
@@ -180,12 +186,16 @@ def _calibrate(
         return -np.log(right + STRAY_SHARE).sum() + np.log(candidate.sharpness) ** 2
 
     grid = product(np.geomspace(1 / 64, 4, 17).tolist(), (0.0, 0.25, 0.5, 0.75, 1.0))
-    model = min((replace(model, sharpness=s, length_power=p) for s, p in grid), key=log_loss)
+    return min((replace(model, sharpness=s, length_power=p) for s, p in grid), key=log_loss)
+
 
-    surest_first = np.sort(model.chances(logits, subwords).max(axis=1))[::-1]
-    expected_errors = np.cumsum(1 - surest_first) / np.arange(1, len(labels) + 1)
-    too_doubtful = surest_first[expected_errors > tolerated_error]
-    return replace(model, least_confidence=float(too_doubtful.max(initial=model.least_confidence)))
+def _with_threshold(
+    model: LanguageModel, confidences: np.ndarray, error: float, rejections: float
+) -> LanguageModel:
+    surest_first, accepted = np.sort(confidences)[::-1], np.arange(1, len(confidences) + 1)
+    errs_too_often = np.cumsum(1 - surest_first) > error * accepted
+    rejected = surest_first[errs_too_often & (accepted - 1 >= (1 - rejections) * len(accepted))]
+    return replace(model, least_confidence=float(rejected.max(initial=model.least_confidence)))
 
 
 def _classifier(model: LanguageModel) -> Kernel:

@@ -24,7 +24,8 @@ def labelled_texts(seed: int, count: int, words: int) -> list[tuple[str, str]]:
 @pytest.fixture(scope="module")
 def model(spark):
     unusable = [(None, "west"), ("123", "west"), ("abc", None)]
-    return train_language_id(frame(spark, LABELLED, labelled_texts(1, 200, 40) + unusable))
+    labelled = frame(spark, LABELLED, labelled_texts(1, 200, 40) + unusable)
+    return train_language_id(labelled, tolerated_error=0.01, tolerated_rejections=0.3)
 
 
 def test_scores_of_single_words_are_calibrated_and_doubtful_ones_rejected(spark, model):
@@ -53,6 +54,14 @@ def test_odd_rows(spark, model):
     assert [predicted[number] for number in (None, 20, 21)] == ["north", "south", "east"]
 
 
+def test_boilerplate_under_every_label_does_not_get_clean_texts_rejected(spark):
+    boilerplate = prose(random.Random(5), 60, LETTERS["east"])
+    rows = [(f"{text}\n{boilerplate}", name) for text, name in labelled_texts(6, 200, 40)]
+    model = train_language_id(frame(spark, LABELLED, rows))
+    clean = identify_languages(frame(spark, LABELLED, labelled_texts(7, 100, 40)), model)
+    assert clean.where("rejected OR lang <> lang_pred").isEmpty()
+
+
 def test_an_unknown_script_is_rejected(spark, model):
     unknown = prose(random.Random(4), 500, "абвгдежзик")
     assert identify_languages(documents(spark, [(1, unknown)]), model).first().rejected
