@@ -1,72 +1,80 @@
 """Shortest distances in a directed graph.
 
-Spreading outwards takes a pass per step, and a crawler can leave a chain of millions of pages that
-nobody else visits. Nodes with a single predecessor are therefore first skipped by pointer jumping,
-which takes logarithmically many passes, and only the junctions between them are searched.
+Spreading outwards takes a pass per step, and paging or a crawler can leave a chain of millions of
+pages. A shortest path never turns straight back, so an edge of such a chain, whether it runs one
+way or both, can be entered through only one other edge. Those edges are first skipped by pointer
+jumping, which takes logarithmically many passes, and only the junctions between them are searched.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopsignal.operators.joins import stack
-from shopsignal.storage import materialize
+from shopsignal.operators.joins import look_up, stack
+from shopsignal.storage import Workspace, materialize
+
+# The search merges its tables once it has this many, which keeps its plans small.
+_MAX_TABLES = 16
 
 
 def distances_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` that can be reached from ``starts``, with its least ``distance`` in edges."""
-    starts = materialize(starts.select("node"), "distance-starts")
-    edges = edges.join(starts.toDF("target"), "target", "left_anti").select("source", "target")
-    chained = _chain_anchors(edges)
-
-    into_junctions = edges.join(chained.select("node").toDF("target"), "target", "left_anti")
-    shortcuts = (
-        into_junctions.join(chained.withColumnRenamed("node", "source"), "source", "left")
-        .groupBy(F.coalesce("anchor", "source").alias("anchor"), F.col("target").alias("node"))
-        .agg(F.min(F.coalesce("hops", F.lit(0)) + 1).alias("hops"))
-    )
-    junctions = _spread(starts, materialize(shortcuts, "distance-shortcuts"))
-    return stack(junctions, _follow(chained, junctions))
+    with Workspace(edges.sparkSession, "distance-passes") as work:
+        starts = work.table(starts.select("node", F.lit(0).cast("bigint").alias("distance")))
+        edges = edges.join(starts.withColumnRenamed("node", "target"), "target", "left_anti")
+        shortcuts = _skip_chains(edges.select("source", "target"), work)
+        return materialize(_least(*_spread(starts, shortcuts, work)), "distances")
 
 
-def _chain_anchors(edges: DataFrame) -> DataFrame:
-    """Each node with one predecessor, with the ``hops`` from the ``anchor`` of its chain."""
-    chained = (
-        edges.groupBy(F.col("target").alias("node"))
-        .agg(F.min("source").alias("anchor"), F.count("*").alias("hops"))
-        .where("hops = 1")
+def _skip_chains(edges: DataFrame, work: Workspace) -> DataFrame:
+    """For each edge, the ``anchor`` at which a path to its target last had a choice, and the hops.
+
+    Until that is known, ``before`` is the only node from which the path can reach the anchor.
+    """
+    entrances = edges.groupBy(F.col("target").alias("anchor")).agg(
+        F.count("*").alias("ways"), F.array(F.min("source"), F.max("source")).alias("sources")
+    )
+    others = F.array_except("sources", F.array("target"))
+    paths = look_up(edges.withColumn("anchor", F.col("source")), entrances, ["anchor"]).select(
+        "source",
+        "target",
+        "anchor",
+        F.when((F.col("ways") <= 2) & (F.size(others) == 1), others[0]).alias("before"),
+        F.lit(1).cast("bigint").alias("hops"),
     )
-    chained = materialize(chained, "distance-chains")
-    jumped_before = None
-    while True:
-        further = chained.toDF("anchor", "next_anchor", "more_hops")
-        jumps = chained.join(further, "anchor", "left").select(
-            "node",
-            F.coalesce("next_anchor", "anchor").alias("anchor"),
-            (F.col("hops") + F.coalesce("more_hops", F.lit(0))).alias("hops"),
-            F.isnotnull("next_anchor").alias("jumped"),
+    paths, open_before = work.table(paths), None
+
+    # Every pass settles some paths, except on a closed loop, which nothing leads into.
+    while (still_open := paths.where(F.isnotnull("before")).count()) not in (0, open_before):
+        earlier = paths.toDF("before", "anchor", "next_anchor", "next_before", "more_hops")
+        longer = paths.join(earlier, ["before", "anchor"]).select(
+            "source", "target", "next_anchor", "next_before", F.col("hops") + F.col("more_hops")
         )
-        jumps = materialize(jumps, "distance-chains")
-        chained, jumped = jumps.drop("jumped"), jumps.where("jumped").count()
-        # Every pass settles some nodes, except on a closed loop, which nothing leads into.
-        if jumped in (0, jumped_before):
-            return chained
-        jumped_before = jumped
+        jumped = work.table(paths.where(F.isnull("before")).union(longer))
+        work.release(paths)
+        paths, open_before = jumped, still_open
+    return paths
+
 
+def _spread(starts: DataFrame, shortcuts: DataFrame, work: Workspace) -> list[DataFrame]:
+    """Follow shortcuts from the nodes whose distance has just improved, until none does.
 
-def _spread(starts: DataFrame, shortcuts: DataFrame) -> DataFrame:
-    """Follow shortcuts from the nodes whose distance has just improved, until none does."""
-    known = improved = starts.withColumn("distance", F.lit(0).cast("bigint"))
+    Each pass writes only its improvements. The result is the tables that hold them all.
+    """
+    tables, improved = [], starts
     while not improved.isEmpty():
-        offers = stack(known.withColumn("before", F.col("distance")), _follow(shortcuts, improved))
-        best = offers.groupBy("node").agg(
-            F.min("distance").alias("distance"), F.min("before").alias("before")
-        )
-        best = materialize(best, "distances")
-        known = best.drop("before")
-        improved = best.where(~F.equal_null("distance", "before")).drop("before")
-    return known
+        if len(tables) >= _MAX_TABLES:
+            merged = work.table(_least(*tables))
+            work.release(*tables)
+            tables = [merged]
+        tables.append(improved)
+
+        reached = shortcuts.join(improved.withColumnRenamed("node", "anchor"), "anchor")
+        offers = _least(reached.selectExpr("target AS node", "distance + hops AS distance"))
+        known = stack(*tables).toDF("known_node", "known_distance")
+        is_no_better = F.expr("node = known_node AND distance >= known_distance")
+        improved = work.table(offers.join(known, is_no_better, "left_anti"))
+    return [*tables, improved]
 
 
-def _follow(links: DataFrame, distances: DataFrame) -> DataFrame:
-    reached = links.join(distances.withColumnRenamed("node", "anchor"), "anchor")
-    return reached.select("node", (F.col("distance") + F.col("hops")).alias("distance"))
+def _least(*distances: DataFrame) -> DataFrame:
+    return stack(*distances).groupBy("node").agg(F.min("distance").alias("distance"))

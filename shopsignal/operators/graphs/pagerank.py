@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shopsignal.operators.joins import stack
-from shopsignal.storage import materialize
+from shopsignal.storage import Workspace, materialize
 
 # Over six steps, closed loops of two and of three nodes fade alike, so one blend cancels both.
 _STEPS_PER_PASS = 6
@@ -34,19 +34,27 @@ def pagerank(
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
-    edges = materialize(edges, "pagerank-edges")
-    nodes = materialize(_numbered_nodes(edges, hub_edges), "pagerank-nodes")
-    links = materialize(_links(edges, nodes, damping), "pagerank-links")
+    with Workspace(edges.sparkSession, "pagerank-passes") as work:
+        edges = work.table(edges)
+        nodes = work.table(_numbered_nodes(edges, hub_edges))
+        links = work.table(_links(edges, nodes, damping))
+        scores = _iterate(nodes, links, damping, tolerance, work)
+        return materialize(nodes.join(scores, "id").select("node", "score"), "pagerank")
 
+
+def _iterate(
+    nodes: DataFrame, links: DataFrame, damping: float, tolerance: float, work: Workspace
+) -> DataFrame:
     nothing = F.array().cast("array<double>")
     history = nodes.select("id", "groups", nothing.alias("masses"), nothing.alias("changes"))
-    start, least_change = F.lit(1.0), math.inf
+    start, least_change, written = F.lit(1.0), math.inf, []
     while True:
-        history = materialize(_take_pass(history, start, links), "pagerank-masses")
+        history = work.table(_take_pass(history, start, links))
+        work.release(*written)
+        written = [history]
         progress, latest = _measure(history), F.col("masses")[0]
         if progress.total_mass is None or progress.greatest_relative_change <= tolerance:
-            score = latest / F.lit(progress.total_mass)
-            return nodes.join(history, "id").select("node", score.alias("score"))
+            return history.select("id", (latest / F.lit(progress.total_mass)).alias("score"))
 
         # Plain passes always converge, so fall back on them whenever a blend has not helped.
         is_on_course = progress.total_change < damping * least_change

@@ -2,12 +2,14 @@
 
 import random
 from collections import defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
+from shopsignal import storage
 from shopsignal.operators.graphs import components, distances
 from shopsignal.operators.graphs.pagerank import pagerank
-from shopsignal.storage import materialize
 from tests.helpers import frame, rows_of
 from tests.promises import exact_pagerank
 
@@ -20,15 +22,29 @@ def chain(nodes):
 
 @pytest.fixture
 def tables_written(monkeypatch):
-    purposes = []
+    """For each table that is written, how many of those before it are still stored."""
+    paths, still_stored, write_table = [], [], storage._write_table
 
-    def counting(rows, purpose):
-        purposes.append(purpose)
-        return materialize(rows, purpose)
+    def counting(rows, path):
+        still_stored.append(sum(Path(urlparse(other).path).exists() for other in paths))
+        paths.append(path)
+        return write_table(rows, path)
 
-    for module in (components, distances):
-        monkeypatch.setattr(module, "materialize", counting)
-    return purposes
+    monkeypatch.setattr(storage, "_write_table", counting)
+    yield still_stored
+    assert [path for path in paths if Path(urlparse(path).path).exists()] == paths[-1:]
+
+
+def assert_exact_distances(spark, edges):
+    expected, reached = {0: 0}, [0]
+    for node in reached:
+        for target in (t for source, t in edges if source == node and t not in expected):
+            expected[target] = expected[node] + 1
+            reached.append(target)
+
+    starts = frame(spark, "node bigint", [(0,)])
+    found = distances.distances_from(starts, frame(spark, EDGES, edges))
+    assert sorted(rows_of(found)) == sorted(expected.items())
 
 
 def test_components_of_a_long_chain_take_few_passes(spark, tables_written):
@@ -47,20 +63,24 @@ def test_distances_along_a_long_chain_take_few_passes(spark, tables_written):
     tangle = [(draw.randrange(1_000, 1_030), draw.randrange(1_000, 1_030)) for _ in range(70)]
     unreachable = chain([-1, -2, -3, -1]) + chain([-3, -4, 20]) + [(-9, 30)]
     edges = {*chain(range(1_001)), (10, 500), (700, 0), *tangle, *unreachable}
+    assert_exact_distances(spark, edges)
+    assert len(tables_written) < 40
 
-    expected, reached = {0: 0}, [0]
-    for node in reached:
-        for target in (t for source, t in edges if source == node and t not in expected):
-            expected[target] = expected[node] + 1
-            reached.append(target)
 
-    starts = frame(spark, "node bigint", [(0,)])
-    found = distances.distances_from(starts, frame(spark, EDGES, edges))
-    assert sorted(rows_of(found)) == sorted(expected.items())
-    assert len(tables_written) < 40
+def test_distances_along_a_two_way_chain_take_few_passes(spark, tables_written):
+    one_way = [*chain(range(-300, 700)), (699, 650), *chain([2_000, 2_001, 2_002, 2_003, 2_000])]
+    assert_exact_distances(spark, [*one_way, *(edge[::-1] for edge in one_way), (2_001, 5)])
+    assert len(tables_written) < 25
+    assert max(tables_written) < 10
+
+
+def test_distances_in_a_ladder_where_every_node_is_a_junction(spark, tables_written, monkeypatch):
+    monkeypatch.setattr(distances, "_MAX_TABLES", 3)
+    assert_exact_distances(spark, [(n, n + step) for n in range(16) for step in (-2, -1, 1, 2)])
+    assert max(tables_written) < 8
 
 
-def test_pagerank_with_a_split_hub_closed_loops_and_dead_ends(spark):
+def test_pagerank_with_a_split_hub_closed_loops_and_dead_ends(spark, tables_written):
     links = [(0, leaf) for leaf in range(1, 30)] + [(1, 0), (2, 3), (3, 2), *chain([4, 5, 6, 4])]
     edges = [(source, target, 1 + target % 3) for source, target in links]
     scores = pagerank(frame(spark, f"{EDGES}, weight bigint", edges), damping=0.9, hub_edges=4)
