@@ -6,8 +6,7 @@ stalls on a crawler or a service account, and on any scan that has no key at all
 
 1. Hot keys are cut into consecutive slices; see :mod:`shopsignal.operators.slicing`.
 2. The window function runs per key and slice. This is the only shuffle of the rows.
-3. What a slice needs to know of the others is one pre-aggregated row per slice, which is broadcast
-   and merged in.
+3. What a slice needs to know of the others is one pre-aggregated row per slice, which is merged in.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,9 +14,11 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType, NumericType, StructType
 
 from shopsignal.functions.epoch import as_column
 from shopsignal.operators.slicing import SLICE, Slicing, slice_hot_keys
+from shopsignal.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -84,6 +85,7 @@ class Timeline:
     slicing: Slicing
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    stored_hot_rows: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
@@ -99,20 +101,26 @@ class Timeline:
         """The input rows with all columns added so far."""
         return self.slicing.rows.drop(SLICE)
 
+    def for_chained_scans(self) -> "Timeline":
+        """Store the rows of hot keys once, so that no scan reads the input for its summaries."""
+        if not self.slicing.has_hot_keys:
+            return self
+        return replace(self, stored_hot_rows=materialize(self._hot_rows(), "hot-rows"))
+
     def with_columns(self, **columns: Column) -> "Timeline":
         """Add row-by-row columns, for a later scan to use."""
-        return self._holding(self.slicing.rows.withColumns(columns))
+        return self._changed(lambda rows: rows.withColumns(columns))
 
     def with_weight(self, name: str) -> "Timeline":
         """Add how many input rows each row stands for. A flood of copies becomes one row."""
-        rows = self.slicing.rows
         if self.slicing.has_hot_ties:
-            return self._holding(rows.groupBy(rows.columns).agg(F.count("*").alias(name)))
-        return self._holding(rows.withColumn(name, F.lit(1).cast("bigint")))
+            copies = F.count("*").alias(name)
+            return self._changed(lambda rows: rows.groupBy(rows.columns).agg(copies))
+        return self.with_columns(**{name: F.lit(1).cast("bigint")})
 
     def scan(self, **scans: Scan) -> "Timeline":
         """Add one column per scan. Successive calls share one shuffle."""
-        return self._scan(self.slicing.rows, scans)
+        return self._scan(scans, self._other_slices(scans))
 
     def scan_distinct(self, **scans: Scan) -> "Timeline":
         """Like :meth:`scan`, but copies of a row become one first.
@@ -120,33 +128,37 @@ class Timeline:
         Copies are neighbours once sorted, so they are dropped in passing. Only a flood of them is
         worth another shuffle, which merges them before they meet in one task.
         """
-        rows = self.slicing.rows
         if self.slicing.has_hot_ties or not all(scan.ignores_copies for scan in scans.values()):
-            return self._holding(rows.distinct()).scan(**scans)
+            return self._changed(lambda rows: rows.distinct()).scan(**scans)
         position = F.struct(*self.order)
         in_order = next(iter(scans.values())).in_order([*self.keys, SLICE], self.order)
-        marked = rows.withColumn("_is_copy", F.lag(position).over(in_order).eqNullSafe(position))
-        return self._scan(marked.where("NOT _is_copy").drop("_is_copy"), scans)
+        marked = self.with_columns(_is_copy=F.lag(position).over(in_order).eqNullSafe(position))
+        distinct = marked._changed(lambda rows: rows.where("NOT _is_copy").drop("_is_copy"))
+        return distinct._scan(scans, self._other_slices(scans))
 
-    def _scan(self, rows: DataFrame, scans: dict[str, Scan]) -> "Timeline":
+    def _scan(self, scans: dict[str, Scan], other_slices: DataFrame | None) -> "Timeline":
         groups = [*self.keys, SLICE]
         near = {name: s.over_passed(s.value, groups, self.order) for name, s in scans.items()}
-        scanned, far = rows.withColumns(near), dict.fromkeys(scans, F.lit(None))
-        if self.slicing.has_hot_keys:
+        scanned, far = self.with_columns(**near), dict.fromkeys(scans, F.lit(None))
+        if other_slices is not None:
             same_slice = [F.col(name).eqNullSafe(F.col("_of")[name]) for name in groups]
-            scanned = scanned.join(F.broadcast(self._other_slices(scans)), same_slice, "left")
+            scanned = scanned._changed(lambda rows: rows.join(other_slices, same_slice, "left"))
             far = {name: F.col("_far")[name] for name in scans}
         merged = {name: scan.merge(F.col(name), far[name]) for name, scan in scans.items()}
-        return self._holding(scanned.withColumns(merged).drop("_of", "_far"))
+        return scanned._changed(lambda rows: rows.withColumns(merged).drop("_of", "_far"))
 
-    def _other_slices(self, scans: dict[str, Scan]) -> DataFrame:
+    def _other_slices(self, scans: dict[str, Scan]) -> DataFrame | None:
         """What each slice of a hot key learns from the key's other slices.
 
-        A key with n cuts has n + 1 slices, so this has at most ``2 * slicing.MAX_CUTS`` rows.
+        A key with n cuts has n + 1 slices, so this has at most ``2 * slicing.MAX_CUTS`` rows. That
+        bounds its bytes if all its values have a fixed width. Otherwise it is stored, and Spark
+        broadcasts it only if its measured size allows.
         """
+        if not self.slicing.has_hot_keys:
+            return None
         position = F.struct(*self.order)
         summaries = (
-            self.slicing.rows.where(F.isnotnull(SLICE))
+            self._hot_rows()
             .groupBy(*self.keys, SLICE)
             .agg(*(s.summarize(s.value, position).alias(name) for name, s in scans.items()))
         )
@@ -154,10 +166,26 @@ class Timeline:
             scan.over_passed(F.col(name), self.keys, [SLICE]).alias(name)
             for name, scan in scans.items()
         ]
-        return summaries.select(F.struct(*self.keys, SLICE), F.struct(*far)).toDF("_of", "_far")
-
-    def _holding(self, rows: DataFrame) -> "Timeline":
-        return replace(self, slicing=replace(self.slicing, rows=rows))
+        learnt = summaries.select(F.struct(*self.keys, SLICE), F.struct(*far)).toDF("_of", "_far")
+        if _has_fixed_width(learnt.schema):
+            return F.broadcast(learnt)
+        return materialize(learnt, "slice-summaries")
+
+    def _hot_rows(self) -> DataFrame:
+        if self.stored_hot_rows is None:
+            return self.slicing.rows.where(F.isnotnull(SLICE))
+        return self.stored_hot_rows
+
+    def _changed(self, change: Callable[[DataFrame], DataFrame]) -> "Timeline":
+        slicing = replace(self.slicing, rows=change(self.slicing.rows))
+        stored = None if self.stored_hot_rows is None else change(self.stored_hot_rows)
+        return replace(self, slicing=slicing, stored_hot_rows=stored)
+
+
+def _has_fixed_width(data_type: DataType) -> bool:
+    if isinstance(data_type, StructType):
+        return all(_has_fixed_width(field.dataType) for field in data_type)
+    return isinstance(data_type, NumericType | BooleanType)
 
 
 def _nearest(columns: Sequence[Column | str], where: Column | None, backward: bool) -> Scan:

@@ -33,6 +33,7 @@ def failure_incidents(logins: DataFrame, within_seconds: int = QUICK_SECONDS) ->
     starts_run = F.col("starts_run")
     attempts = (
         Timeline.of(user_attempts(logins), ["user_id"], EVENT_ORDER)
+        .for_chained_scans()
         .scan(after=following(failed, "event_time", "event_type"))
         .scan(before=previous(failed, "event_time"))
         .with_columns(starts_run=~joins_before.eqNullSafe(True))

@@ -26,6 +26,7 @@ def visits_by_landing_page(requests: DataFrame) -> DataFrame:
     starts_visit = F.col("starts_visit")
     pages = (
         page_timeline(requests)
+        .for_chained_scans()
         .scan_distinct(before=previous("event_time_ms", "seq"))
         .with_columns(starts_visit=~in_same_visit("before.event_time_ms", "event_time_ms"))
         .scan(landing=previous("url", "seq", where=starts_visit))

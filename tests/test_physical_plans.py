@@ -2,14 +2,17 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopsignal.operators.joins import look_up
 from shopsignal.plans.items.hot import rank_items
 from shopsignal.plans.items.rankings import item_window_counts, page_views
 from shopsignal.plans.logins.adjacent_failures import pattern_warnings
+from shopsignal.plans.logins.triage import login_alert_incidents
+from shopsignal.plans.traffic.visits import landing_page_visits
 from shopsignal.sources.feeds import LOGIN_EVENTS
-from tests.helpers import configured, executed_plan
+from tests.helpers import configured, executed_plan, physical_plan
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, odd_dir):
@@ -31,6 +34,21 @@ def test_a_pattern_without_a_key_is_spread_over_tasks(spark, sample_dir):
         assert warnings.select(F.spark_partition_id()).distinct().count() > 1
 
 
+@pytest.mark.parametrize("report", [login_alert_incidents, landing_page_visits])
+def test_chained_scans_read_the_feed_once(spark, odd_dir, tiny_slices, report):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert physical_plan(report(spark, odd_dir)).count("_events.parquet") == 1
+
+
+def test_slice_summaries_that_hold_urls_are_broadcast_only_if_small(spark, odd_dir, tiny_slices):
+    usual = landing_page_visits(spark, odd_dir)
+    assert "SortMergeJoin" not in physical_plan(usual)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
+        without_broadcast = landing_page_visits(spark, odd_dir)
+        assert "SortMergeJoin" in physical_plan(without_broadcast)
+        assert sorted(without_broadcast.collect()) == sorted(usual.collect())
+
+
 def test_a_hot_key_is_split_when_it_is_looked_up_in_an_aggregate(spark):
     small_thresholds = {
         "spark.sql.shuffle.partitions": "32",
