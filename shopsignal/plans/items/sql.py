@@ -123,3 +123,39 @@ LEFT JOIN ({_top_three("FROM windowed WHERE clock IS NULL OR clock * 1000 < wind
     USING (window_end_ms, rnk)
 WHERE live.item_id IS DISTINCT FROM whole.item_id OR live.cnt IS DISTINCT FROM whole.cnt
 """
+
+CATEGORY_VERSIONS = """
+WITH marked AS (
+    SELECT *, category_id IS DISTINCT FROM
+        lag(category_id) OVER (PARTITION BY item_id ORDER BY event_time, seq) AS starts
+    FROM (SELECT DISTINCT * FROM behavior_events)
+    WHERE item_id IS NOT NULL AND category_id IS NOT NULL AND event_time IS NOT NULL),
+numbered AS (
+    SELECT *, count_if(starts) OVER (PARTITION BY item_id ORDER BY event_time, seq)::BIGINT AS number
+    FROM marked)
+SELECT item_id, number AS version, category_id, min(event_time) AS valid_from,
+       lead(min(event_time)) OVER (PARTITION BY item_id ORDER BY number) AS valid_to,
+       count(*) AS event_count
+FROM numbered GROUP BY item_id, number, category_id
+"""
+
+BASKET_RULES = """
+WITH RECURSIVE bought AS (
+    SELECT DISTINCT [user_id, event_time // 86400] AS basket, item_id FROM behavior_events
+    WHERE behavior = 'buy' AND user_id IS NOT NULL AND item_id IS NOT NULL
+        AND event_time IS NOT NULL),
+everything AS (SELECT count(DISTINCT basket) AS total FROM bought),
+contained AS (
+    SELECT DISTINCT basket, []::BIGINT[] AS items FROM bought
+    UNION ALL
+    SELECT basket, items || [item_id] FROM contained JOIN bought USING (basket), everything
+    WHERE len(items) = 0 OR item_id > items[-1]
+    QUALIFY count(*) OVER (PARTITION BY items, item_id) >= greatest(2, total / 10000)),
+frequent AS (SELECT items, count(*) AS baskets FROM contained GROUP BY items),
+members AS (SELECT *, unnest(items) AS item_id FROM frequent WHERE len(items) > 1)
+SELECT array_to_string(given.items, ',') AS given_items, item_id, members.baskets,
+       members.baskets / given.baskets AS confidence, confidence / (single.baskets / total) AS lift
+FROM members
+JOIN frequent given ON given.items = [other FOR other IN members.items IF other <> item_id]
+JOIN frequent single ON single.items = [item_id], everything
+"""
