@@ -12,16 +12,18 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from shopsignal import catalog
-from shopsignal.console import TEXT_VIEWS
+from shopsignal.plans.alerts.printing import TEXT_VIEWS
 from shopsignal.sources.sinks import replace_table
 from shopsignal.storage import child
-from shopsignal.streaming.job import LiveJob
+from shopsignal.streaming.job import BatchHandler, LiveJob
 
 # Help for the parameters that many jobs share. A job's own description explains its others.
 _PARAMETER_HELP = {
     "input_path": "the folder of input files",
     "output_path": "the folder to write to",
     "checkpoint_path": "where the job keeps its progress; use the same folder to resume",
+    "job_name": ", ".join(TEXT_VIEWS),
+    "delivery": "a name for this input; loading the same name again replaces it",
     "model_path": "where the trained model is saved and loaded",
     "top": "places per ranking",
     "window_seconds": "the length of a window",
@@ -69,6 +71,9 @@ def build_parser() -> argparse.ArgumentParser:
             help="keep running; stop after the files at hand; or also close all that is open",
         )
         command.add_argument("--trigger-seconds", type=int, default=0, help="time between batches")
+        if view := TEXT_VIEWS.get(name.removeprefix("live_").replace("_", "-")):
+            printing = {"action": "append_const", "const": view.print_all, "dest": "listeners"}
+            command.add_argument("--print", **printing, default=[], help="also print every result")
 
     command = add_command("report", _run_report, _run_report)
     command.add_argument("name", choices=catalog.reports(), metavar="name", help="%(choices)s")
@@ -78,8 +83,9 @@ def build_parser() -> argparse.ArgumentParser:
     command = add_command("show", _show, _show)
     command.add_argument("results", choices=TEXT_VIEWS)
     command.add_argument("output_path", help="the output path of a backfill or a live job")
-    command.add_argument("--last", type=int, default=20, help="default: %(default)s")
-    command.add_argument("--follow", action="store_true", help="keep printing new results")
+    amount = command.add_mutually_exclusive_group()
+    amount.add_argument("--last", type=int, default=20, help="default: %(default)s")
+    amount.add_argument("--follow", action="store_true", help="print all results, old and new")
     return parser
 
 
@@ -104,9 +110,11 @@ def _run_live(
     spark: SparkSession,
     until: str,
     trigger_seconds: int,
+    listeners: Sequence[BatchHandler] = (),
     **options,
 ) -> None:
     job = build_job(spark, **options)
+    job.listeners += listeners
     if until == "end-of-input":
         job.finish()
     elif until == "caught-up":
@@ -127,6 +135,6 @@ def _run_report(spark: SparkSession, name: str, data_dir: str, output_path: str
 def _show(spark: SparkSession, results: str, output_path: str, last: int, follow: bool) -> None:
     """Print the latest reports, warnings or outcomes of a job, after their labels."""
     if follow:
-        TEXT_VIEWS[results].follow(spark, output_path, last).run(trigger_seconds=1)
+        TEXT_VIEWS[results].follow(spark, output_path).run(trigger_seconds=1)
     else:
         TEXT_VIEWS[results].show(spark, output_path, last)

@@ -1,7 +1,9 @@
 """What the combined detector jobs return, in DuckDB SQL over views named after the feeds."""
 
+from shopsignal.plans.items.sql import HOT_ITEM_REPORTS
 from shopsignal.plans.logins.sql import PATTERN_WARNINGS, USER_WARNINGS
 from shopsignal.plans.orders.sql import FIRST_PAYMENTS, ORDER_OUTCOMES
+from shopsignal.plans.traffic.sql import HOT_URL_REPORTS
 
 ALERT_LINES = f"""
 SELECT label, label || '> Warning(' || coalesce(user_id::VARCHAR, 'null') || ','
@@ -12,6 +14,17 @@ SELECT label, label || '> OrderResult(' || order_id || ',' || result_msg || ')'
 FROM ({ORDER_OUTCOMES})
 """
 
+PRINTED_RESULTS = f"""
+SELECT 'stream_hot_items' AS job, label || '> ' || report AS printed FROM ({HOT_ITEM_REPORTS})
+UNION ALL
+SELECT 'stream_hot_urls', report FROM ({HOT_URL_REPORTS})
+UNION ALL
+SELECT CASE label WHEN 'loginFail' THEN 'stream_login_fail'
+                  WHEN 'Login Fail WithCep' THEN 'stream_login_fail_pattern'
+                  ELSE 'stream_order_timeout' END, line
+FROM ({ALERT_LINES})
+"""
+
 PENDING_EVENTS = f"""
 SELECT 'login' AS detector, seq, user_id AS entity_id, event_time
 FROM login_events WHERE user_id IS NOT NULL AND event_time IS NOT NULL

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsignal.functions.conditions import present
 from shopsignal.functions.epoch import DAY, to_millis
 from shopsignal.operators.joins import stack
 from shopsignal.plans.feeds.loading import with_event_date
@@ -14,11 +15,12 @@ from shopsignal.sources.lines import (
     stream_lines,
     valid_rows,
 )
-from shopsignal.sources.sinks import read_table
+from shopsignal.sources.sinks import append_batch, read_table
 from shopsignal.storage import child
 from shopsignal.streaming.event_time import EVENT_TIMESTAMP, with_watermark
 from shopsignal.streaming.job import LiveJob
 from shopsignal.streaming.replay import Recording, replay
+from shopsignal.streaming.tables import CarriedRows
 
 QUARANTINE_SCHEMA = "feed string, line string, reason string"
 CLEAN_ACTION_SCHEMA = (
@@ -59,27 +61,32 @@ def live_behavior_dedup(
     *,
     delay_seconds: int = 2 * DAY,
 ) -> LiveJob:
-    """Append each distinct shopper action to a clean table as soon as it first arrives.
+    """Append each distinct shopper action to the table ``actions`` as soon as it first arrives.
 
     Resent and redelivered copies are dropped, whatever their ``seq``. An action is remembered for
-    ``delay_seconds`` of event time. A record older than that is dropped, as it could be a copy.
+    ``delay_seconds`` of event time. Whether an older record is a copy cannot be told, so it goes to
+    the table ``overdue``.
     """
     job = LiveJob(spark, checkpoint_path)
-    actions = BEHAVIOR_EVENTS.read_stream(spark, input_path).drop("seq")
-    actions = with_watermark(actions, to_millis("event_time"), delay_seconds)
-
-    # Unlike dropDuplicates, an aggregation merges a flood of copies before the shuffle. All rows of
-    # a micro-batch have the same current timestamp, also when the batch is repeated.
-    seen = (
-        actions.withColumn("batch_time", F.current_timestamp())
-        .groupBy(actions.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
-
-    def first_sightings(updated: DataFrame) -> DataFrame:
-        return updated.where("is_new").drop("is_new", EVENT_TIMESTAMP)
-
-    job.append_batches("actions", seen, first_sightings, output_path, output_mode="update")
+    actions = BEHAVIOR_EVENTS.read_stream(spark, input_path).where(present("event_time"))
+    clock = CarriedRows(child(checkpoint_path, "clock"), actions.select("event_time").schema)
+
+    def merge_copies(batch: DataFrame, batch_id: int) -> DataFrame:
+        (newest,) = clock.before(batch.sparkSession, batch_id).first() or (None,)
+        is_overdue = F.col("event_time") + delay_seconds < F.lit(newest)
+        return batch.distinct().withColumn("is_overdue", is_overdue.eqNullSafe(True))
+
+    def set_aside(merged: DataFrame, batch_id: int) -> None:
+        overdue = merged.where("is_overdue").drop("is_overdue")
+        append_batch(overdue, child(output_path, "overdue"), batch_id)
+        times = stack(clock.before(merged.sparkSession, batch_id), merged)
+        clock.save(times.agg(F.max("event_time").alias("event_time")), batch_id)
+
+    schema = f"{CLEAN_ACTION_SCHEMA}, is_overdue boolean"
+    merged = job.relay("merged", actions.drop("seq"), merge_copies, schema, set_aside)
+    timely = merged.where("NOT is_overdue").drop("is_overdue")
+    distinct = with_watermark(timely, to_millis("event_time"), delay_seconds).dropDuplicates()
+    job.append("actions", distinct.drop(EVENT_TIMESTAMP), child(output_path, "actions"))
     return job
 
 
@@ -96,4 +103,5 @@ def stream_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_behaviors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shopper actions that the live job keeps after removing resent and redelivered ones."""
     recording = Recording(BEHAVIOR_EVENTS.load(spark, data_dir), "event_time")
-    return read_table(spark, replay(live_behavior_dedup, recording), CLEAN_ACTION_SCHEMA)
+    output_path = replay(live_behavior_dedup, recording)
+    return read_table(spark, child(output_path, "actions"), CLEAN_ACTION_SCHEMA)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shopsignal.functions.epoch import HOUR, MINUTE
 from shopsignal.functions.text import fill_in
-from shopsignal.operators.ranking import RANK, ranking_reports, top_counts
+from shopsignal.operators.ranking import RANK, ranking_reports
 from shopsignal.operators.windows import (
     HOUR_BY_FIVE_MINUTES,
     WINDOW_END,
@@ -17,19 +17,12 @@ from shopsignal.operators.windows import (
     count_levels,
     top_per_window,
 )
+from shopsignal.plans.leaderboards import Leaderboard
 from shopsignal.plans.shoppers.actions import VIEW, is_action
 from shopsignal.sources.feeds import BEHAVIOR_LINES
-from shopsignal.sources.lines import (
-    parse_behavior_lines,
-    read_lines,
-    rejected_lines,
-    set_aside_invalid,
-    stream_lines,
-    valid_rows,
-)
-from shopsignal.sources.sinks import read_table, replace_table
+from shopsignal.sources.lines import parse_behavior_lines, read_lines, stream_lines, valid_rows
+from shopsignal.sources.sinks import read_table
 from shopsignal.storage import child, scratch_folder
-from shopsignal.streaming.event_time import closed_windows, in_event_time
 from shopsignal.streaming.job import LiveJob
 from shopsignal.streaming.replay import Recording, replay
 
@@ -60,6 +53,11 @@ def item_reports(ranking: DataFrame) -> DataFrame:
     return reports.select(WINDOW_END, F.lit(REPORT_LABEL).alias("label"), "report")
 
 
+def in_time_order(lines: DataFrame) -> Recording:
+    """Stored shopper lines, to be replayed so that none is late."""
+    return Recording(parse_behavior_lines(lines), "event_time_ms", as_text=True)
+
+
 def backfill_hot_items(
     spark: SparkSession,
     input_path: str,
@@ -72,13 +70,8 @@ def backfill_hot_items(
     fail_on_invalid: bool = False,
 ) -> None:
     """Rank the most viewed items per window of stored shopper lines, replacing earlier output."""
-    windows = SlidingWindows(window_seconds, slide_seconds)
     parsed = parse_behavior_lines(read_lines(spark, input_path, input_format))
-    actions = set_aside_invalid(parsed, child(output_path, "quarantine"), fail_on_invalid)
-    ranking_path = child(output_path, "ranking")
-    replace_table(rank_items(actions.where(is_action(VIEW)), windows, top), ranking_path)
-    ranking = read_table(spark, ranking_path, RANKING_SCHEMA)
-    replace_table(item_reports(ranking), child(output_path, "reports"))
+    _leaderboard(top, window_seconds, slide_seconds).backfill(parsed, output_path, fail_on_invalid)
 
 
 def live_hot_items(
@@ -100,16 +93,7 @@ def live_hot_items(
     """
     job = LiveJob(spark, checkpoint_path)
     parsed = parse_behavior_lines(stream_lines(spark, input_path), strict=fail_on_invalid)
-    if not fail_on_invalid:
-        job.append("quarantine", rejected_lines(parsed), child(output_path, "quarantine"))
-
-    views = in_event_time(job, valid_rows(parsed), "event_time_ms", delay_seconds, is_action(VIEW))
-    counts = closed_windows(views, ["item_id"], SlidingWindows(window_seconds, slide_seconds))
-
-    def report(closed: DataFrame) -> DataFrame:
-        return item_reports(top_counts(closed, [WINDOW_END], "item_id", top))
-
-    job.append_batches("reports", counts, report, child(output_path, "reports"))
+    _leaderboard(top, window_seconds, slide_seconds).follow(job, parsed, output_path, delay_seconds)
     return job
 
 
@@ -128,6 +112,10 @@ def hot_items_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hot_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports that the live hot-items job writes when stored lines reach it in time order."""
-    parsed = parse_behavior_lines(BEHAVIOR_LINES.load(spark, data_dir))
-    output_path = replay(live_hot_items, Recording(parsed, "event_time_ms", as_text=True))
+    output_path = replay(live_hot_items, in_time_order(BEHAVIOR_LINES.load(spark, data_dir)))
     return read_table(spark, child(output_path, "reports"), REPORT_SCHEMA)
+
+
+def _leaderboard(top: int, window_seconds: int, slide_seconds: int) -> Leaderboard:
+    windows = SlidingWindows(window_seconds, slide_seconds)
+    return Leaderboard("item_id", is_action(VIEW), windows, top, item_reports)

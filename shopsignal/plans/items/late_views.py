@@ -171,7 +171,7 @@ def hot_items_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame
     """The stored hot-item ranking after the shopper feed was merged in delivery by delivery."""
     events = BEHAVIOR_EVENTS.load(spark, data_dir)
     ranking = StoredRanking(spark, scratch_folder(spark, "stored-ranking"))
-    for number, part in enumerate(split_into_deliveries(events, "seq", at_least=3)):
+    for number, part in enumerate(split_into_deliveries(events, "seq", count=3)):
         ranking.merge(f"part-{number}", events.where(part))
     return ranking.read()
 

@@ -16,7 +16,7 @@ from shopsignal.sources.feeds import LOGIN_EVENTS
 from shopsignal.sources.sinks import read_table, replace_table
 from shopsignal.storage import child, scratch_folder
 from shopsignal.streaming.job import LiveJob
-from shopsignal.streaming.patterns import Pattern, follow_pattern
+from shopsignal.streaming.patterns import follow_pattern, looking_back
 from shopsignal.streaming.replay import Recording, replay
 
 # The published message and output label of this detector.
@@ -105,10 +105,10 @@ def live_login_fail_pattern(
     ``delay_seconds`` behind event time are dropped.
     """
     job = LiveJob(spark, checkpoint_path)
-    pattern = Pattern(
+    pattern = looking_back(
         find=lambda logins: pattern_warnings(logins, within_seconds, per_user),
-        settled_at=F.col("last_fail_time"),
-        look_back_seconds=within_seconds,
+        settled_at="last_fail_time",
+        seconds=within_seconds,
     )
     feeds = [LOGIN_EVENTS.read_stream(spark, input_path).drop("ip")]
     follow_pattern(job, feeds, pattern, child(output_path, "warnings"), delay_seconds=delay_seconds)

@@ -13,7 +13,7 @@ from shopsignal.plans.logins.attempts import QUICK_SECONDS, is_failure, user_att
 from shopsignal.sources.feeds import LOGIN_EVENTS
 from shopsignal.sources.sinks import read_table
 from shopsignal.streaming.job import LiveJob
-from shopsignal.streaming.patterns import Pattern, follow_pattern
+from shopsignal.streaming.patterns import follow_pattern, looking_back
 from shopsignal.streaming.replay import Recording, replay
 
 # The published message: the wait in seconds, then the number of failures, without a space.
@@ -53,10 +53,10 @@ def live_failure_bursts(
 ) -> LiveJob:
     """Warn of each burst on the login stream once anyone's attempts move time past its deadline."""
     job = LiveJob(spark, checkpoint_path)
-    pattern = Pattern(
+    pattern = looking_back(
         find=lambda logins: burst_warnings(logins, wait_seconds),
-        settled_at=F.col("deadline"),
-        look_back_seconds=2 * wait_seconds,
+        settled_at="deadline",
+        seconds=2 * wait_seconds,
         relevant=is_failure(),
     )
     logins = LOGIN_EVENTS.read_stream(spark, input_path).drop("seq", "ip")

@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignal.functions.conditions import present
-from shopsignal.functions.epoch import MINUTE, ceil_div, floor_div
+from shopsignal.functions.epoch import HOUR, MINUTE, ceil_div, floor_div
 from shopsignal.operators.joins import look_up, stack
 from shopsignal.operators.spans import FIRST_TICK, LAST_TICK, cover_once, span, totals_at
 from shopsignal.plans.logins.adjacent_failures import quick_failure_pairs
 from shopsignal.plans.logins.attempts import is_failure, user_attempts
 from shopsignal.plans.shoppers.actions import BUY, is_action
 from shopsignal.sources.feeds import ACCESS_EVENTS, BEHAVIOR_EVENTS, LOGIN_EVENTS
-from shopsignal.sources.sinks import read_table
-from shopsignal.storage import materialize
+from shopsignal.sources.sinks import append_batch, read_table
+from shopsignal.storage import child, matching_paths, materialize
 from shopsignal.streaming.job import LiveJob
-from shopsignal.streaming.patterns import Pattern, follow_pattern
+from shopsignal.streaming.patterns import Pattern, Step, follow_pattern
 from shopsignal.streaming.replay import Recording, replay
 
 HOLD_SECONDS = 15 * MINUTE
@@ -57,28 +57,19 @@ def requests_around_warnings(
 
 
 def buys_after_failures(
-    actions: DataFrame, logins: DataFrame, within_seconds: int = HOLD_SECONDS, min_failures: int = 2
+    buys: DataFrame, failures: DataFrame, within_seconds: int = HOLD_SECONDS, min_failures: int = 2
 ) -> DataFrame:
     """The buys whose account had at least ``min_failures`` recent login failures.
 
-    A failure is recent in the buy's own second and under ``within_seconds`` before it. Successes in
-    between make no difference. Copies of a buy count once.
+    ``failures`` has a ``fail_count`` per ``user_id`` and ``event_time``. A failure is recent in the
+    buy's own second and under ``within_seconds`` before it. Copies of a buy count once.
     """
-    buys = (
-        actions.where(is_action(BUY) & present("user_id", "event_time"))
-        .select(
-            F.col("seq").alias("buy_seq"),
-            "user_id",
-            "item_id",
-            F.col("event_time").alias("buy_time"),
-        )
-        .distinct()
-    )
+    buys = buys.select("seq", "user_id", "item_id", "event_time").distinct()
+    buys = buys.withColumnsRenamed({"seq": "buy_seq", "event_time": "buy_time"})
     is_recent = span(F.col("event_time"), F.col("event_time") + (within_seconds - 1))
-    failures = user_attempts(logins).where(is_failure())
-    counted = failures.groupBy("user_id", *is_recent).agg(F.count("*").alias("fail_count"))
+    spans = failures.select("user_id", "fail_count", *is_recent)
     return (
-        totals_at(buys, "buy_time", counted, ["user_id"], ["fail_count"])
+        totals_at(buys, "buy_time", spans, ["user_id"], ["fail_count"])
         .where(F.col("fail_count") >= min_failures)
         .select(*buys.columns, "fail_count", F.col("latest_start").alias("last_fail_time"))
     )
@@ -97,15 +88,24 @@ def live_held_buys(
 ) -> LiveJob:
     """Hold the buys on the shopper stream that soon follow repeated failures on the login stream.
 
-    A buy is decided when both streams have passed its second, so either may run ahead.
+    A buy is decided when both streams have passed its second, so either may run ahead. What it
+    brings meanwhile is written once and waits. Only counts of recent failures are carried along.
     """
     job = LiveJob(spark, checkpoint_path)
-    pattern = Pattern(
-        find=lambda events: buys_after_failures(events, events, within_seconds, min_failures),
-        settled_at=F.col("buy_time"),
-        look_back_seconds=within_seconds,
-        relevant=is_action(BUY) | is_failure(),
-    )
+
+    def advance(step: Step) -> tuple[DataFrame, DataFrame]:
+        due = _due_events(step, child(checkpoint_path, "waiting"))
+        failures = step.cached(
+            stack(due.where(is_failure()).withColumn("fail_count", F.lit(1)), step.carried)
+            .groupBy("user_id", "event_time")
+            .agg(F.sum("fail_count").alias("fail_count"))
+        )
+        buys = due.where(is_action(BUY))
+        recent = failures.where(~step.has_passed(F.col("event_time") + (within_seconds - 1)))
+        return buys_after_failures(buys, failures, within_seconds, min_failures), recent
+
+    relevant = present("user_id") & (is_action(BUY) | is_failure())
+    pattern = Pattern(advance, relevant, state_columns="fail_count bigint")
     feeds = [
         BEHAVIOR_EVENTS.read_stream(spark, behavior_path).drop("category_id"),
         LOGIN_EVENTS.read_stream(spark, login_path).drop("ip"),
@@ -127,3 +127,18 @@ def stream_buys_after_failures(spark: SparkSession, data_dir: str) -> DataFrame:
         for feed in (BEHAVIOR_EVENTS, LOGIN_EVENTS)
     )
     return read_table(spark, replay(live_held_buys, *recordings), HELD_BUY_SCHEMA)
+
+
+def _due_events(step: Step, waiting_path: str) -> DataFrame:
+    """The events that a step passes. Later ones are put aside, in one folder per hour."""
+    early = step.arrived.where(~step.has_passed("event_time"))
+    by_hour = early.withColumn("hour", floor_div("event_time", HOUR))
+    append_batch(by_hour, waiting_path, step.batch_id, split_by=["hour"])
+
+    session, events = early.sparkSession, step.arrived
+    hours = range(step.start // HOUR, (step.end - 1) // HOUR + 1) if step.start < step.end else ()
+    folders = matching_paths(session, child(waiting_path, "hour=*"))
+    if reached := [folder for folder in folders if int(folder.rpartition("=")[2]) in hours]:
+        reader = session.read.schema(early.schema).option("recursiveFileLookup", True)
+        events = stack(events, reader.parquet(*reached))
+    return events.where(step.passes("event_time"))

@@ -5,32 +5,43 @@ wait. Any other attempt of the user resets them. Pairs overlap: three quick fail
 warnings. An older failure that arrives next always warns, with its times reversed.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from shopsignal.functions.conditions import present
 from shopsignal.operators.joins import stack
 from shopsignal.operators.sequences import ARRIVAL_ORDER, strict_sequence
+from shopsignal.operators.timeline import Timeline, following, previous
 from shopsignal.plans.logins.attempts import QUICK_SECONDS, is_failure, user_attempts
 from shopsignal.plans.logins.warnings import WARNING_SCHEMA, as_warnings
 from shopsignal.sources.feeds import DETECTOR_SNAPSHOT, LOGIN_EVENTS
-from shopsignal.sources.sinks import append_batch, read_table, replace_table
-from shopsignal.storage import child, make_folder, scratch_folder
-from shopsignal.streaming.job import LiveJob, cached
+from shopsignal.sources.sinks import read_table, replace_table
+from shopsignal.storage import child, scratch_folder
+from shopsignal.streaming.job import LiveJob
 from shopsignal.streaming.replay import Recording, replay
-from shopsignal.streaming.tables import UpsertTable
 
 # The published message and output label of this detector, and its name in a snapshot.
 MESSAGE = "login fail"
 LABEL = "loginFail"
 DETECTOR = "login"
 
-_ATTEMPT_SCHEMA = "user_id bigint, seq bigint, event_time bigint, failed boolean"
-_LEAST_SEQ = -(2**63)
+_CONDENSED_SCHEMA = (
+    "user_id bigint, batch bigint, seq bigint, event_time bigint, failed boolean, "
+    "first_fail_time bigint, is_first boolean, is_last boolean"
+)
 
 
 def user_warnings(logins: DataFrame, within_seconds: int = QUICK_SECONDS) -> DataFrame:
     """One warning per failure that arrives directly after a recent failure of the same user."""
-    return _warn(_attempts(logins), within_seconds)
+    failed = F.col("failed")
+    pairs = strict_sequence(
+        _attempts(logins), ["user_id"], failed, failed, within_seconds, order=ARRIVAL_ORDER
+    )
+    return as_warnings(pairs, "user_id", MESSAGE, LABEL)
 
 
 def pending_failures(logins: DataFrame) -> DataFrame:
@@ -64,30 +75,33 @@ def live_login_fail(
     within_seconds: int = QUICK_SECONDS,
     snapshot_path: str | None = None,
 ) -> LiveJob:
-    """Warn on the login stream in the very micro-batch that brings a user's second failure.
+    """Warn on the login stream as soon as a user's second failure arrives.
+
+    Files must arrive in ``seq`` order. With ``snapshot_path``, the job starts from a backfill's
+    pending failures.
 
-    Files must arrive in ``seq`` order. Each user's last attempt is remembered in a table next to
-    the checkpoint. With ``snapshot_path``, the job starts from a backfill's pending failures.
+    Each micro-batch is first matched by itself, with hot users split, and reduced to its pairs and
+    each user's first and last attempt. Only those two go to Spark's state store, which holds a user
+    just while their last attempt is a failure. So a batch's cost does not depend on the history.
     """
     job = LiveJob(spark, checkpoint_path)
-    memory = UpsertTable(child(checkpoint_path, "last_attempts"), _ATTEMPT_SCHEMA, _last_attempts)
-    warnings_path = child(output_path, "warnings")
-    make_folder(spark, warnings_path)
 
-    def warn(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
+    def condense(batch: DataFrame, batch_id: int) -> DataFrame:
         if batch_id == 0 and snapshot_path is not None:
-            batch = stack(batch, _handed_over(DETECTOR_SNAPSHOT.read(session, snapshot_path)))
-        with cached(batch) as attempts:
-            users = attempts.select("user_id").distinct()
-            failed_last = memory.read(session, before_batch=batch_id).where("failed")
-            remembered = failed_last.join(users, "user_id", "left_semi")
-            # Put first, a remembered failure cannot warn again, even if a file comes out of turn.
-            with cached(stack(remembered.withColumn("seq", F.lit(_LEAST_SEQ)), attempts)) as known:
-                append_batch(_warn(known, within_seconds), warnings_path, batch_id)
-            memory.upsert(attempts, batch_id)
-
-    job.for_each_batch("warnings", _attempts(LOGIN_EVENTS.read_stream(spark, input_path)), warn)
+            snapshot = DETECTOR_SNAPSHOT.read(batch.sparkSession, snapshot_path)
+            batch = stack(batch, _handed_over(snapshot))
+        return _pairs_and_ends(batch, within_seconds).withColumn("batch", F.expr(f"{batch_id}L"))
+
+    attempts = _attempts(LOGIN_EVENTS.read_stream(spark, input_path))
+    condensed = job.relay("attempts", attempts, condense, _CONDENSED_SCHEMA)
+    pairs = stack(condensed.where(present("first_fail_time")), _pairs_across_batches(condensed))
+
+    def warnings(found: DataFrame) -> DataFrame:
+        first = F.struct(F.col("first_fail_time").alias("event_time"))
+        quick = found.where(_is_quick(within_seconds)).withColumn("first", first)
+        return as_warnings(quick, "user_id", MESSAGE, LABEL)
+
+    job.append_batches("warnings", pairs, warnings, child(output_path, "warnings"))
     return job
 
 
@@ -120,9 +134,45 @@ def _handed_over(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def _warn(attempts: DataFrame, within_seconds: int) -> DataFrame:
-    failed = F.col("failed")
-    pairs = strict_sequence(
-        attempts, ["user_id"], failed, failed, within_seconds, order=ARRIVAL_ORDER
+def _is_quick(within_seconds: int) -> Column:
+    return F.col("event_time") < F.col("first_fail_time") + within_seconds
+
+
+def _pairs_and_ends(attempts: DataFrame, within_seconds: int) -> DataFrame:
+    """The second failures of a batch's quick pairs, and each user's first and last attempt."""
+    in_order = Timeline.of(attempts, ["user_id"], ARRIVAL_ORDER)
+    scanned = in_order.scan(before=previous("failed", "event_time"), after=following("seq")).rows
+    marked = scanned.selectExpr(
+        *attempts.columns,
+        "if(failed AND before.failed, before.event_time, NULL) AS first_fail_time",
+        "before IS NULL AS is_first",
+        "after IS NULL AS is_last",
+    )
+    return marked.where(F.expr("is_first OR is_last") | _is_quick(within_seconds))
+
+
+def _pairs_across_batches(condensed: DataFrame) -> DataFrame:
+    """The failures that open a user's batch after another closed their previous one."""
+    pair = condensed.select("user_id", "seq", "event_time", "first_fail_time").schema
+
+    def remember(user: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+        last_failure = state.getOption
+        ends = sorted(end.tolist() for chunk in chunks for end in chunk["end"])
+        for _, seq, event_time, failed, is_first in ends:
+            if is_first and failed and last_failure:
+                yield pd.DataFrame([(*user, seq, event_time, *last_failure)], columns=pair.names)
+            last_failure = (event_time,) if failed else None
+        if last_failure:
+            state.update(last_failure)
+        elif state.exists:
+            state.remove()
+
+    end = F.expr("array(batch, seq, event_time, bigint(failed), bigint(is_first)) AS end")
+    by_user = condensed.where("is_first OR is_last").select("user_id", end).groupBy("user_id")
+    return by_user.applyInPandasWithState(
+        remember,
+        outputStructType=pair,
+        stateStructType="fail_time bigint",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
     )
-    return as_warnings(pairs, "user_id", MESSAGE, LABEL)

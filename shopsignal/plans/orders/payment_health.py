@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopsignal.functions.conditions import present
@@ -16,19 +16,23 @@ from shopsignal.functions.epoch import (
     to_seconds,
     utc_date,
 )
+from shopsignal.operators.joins import stack
 from shopsignal.operators.sequences import with_run
-from shopsignal.operators.windows import (
-    HOUR_BY_FIVE_MINUTES,
-    WINDOW_END,
-    SlidingWindows,
-    window_counts,
+from shopsignal.operators.spans import LAST_TICK
+from shopsignal.operators.windows import WINDOW_END, SlidingWindows, window_counts
+from shopsignal.plans.orders.payments import (
+    CREATE,
+    DEADLINE_SECONDS,
+    PAY,
+    is_step,
+    match_payments,
+    settle_creates,
 )
-from shopsignal.plans.orders.payments import CREATE, DEADLINE_SECONDS, PAY, is_step, match_payments
 from shopsignal.sources.feeds import ORDER_EVENTS
 from shopsignal.sources.sinks import read_table
 from shopsignal.storage import materialize
 from shopsignal.streaming.job import LiveJob
-from shopsignal.streaming.patterns import Pattern, follow_pattern
+from shopsignal.streaming.patterns import Pattern, Step, follow_pattern
 from shopsignal.streaming.replay import Recording, replay
 
 CANDIDATE_DEADLINES = (60, 300, 600, 900, 1800, 3600)
@@ -99,18 +103,6 @@ def outcomes_by_deadline(
     )
 
 
-def timeout_rates(
-    events: DataFrame,
-    windows: SlidingWindows = HOUR_BY_FIVE_MINUTES,
-    deadline_seconds: int = DEADLINE_SECONDS,
-) -> DataFrame:
-    """The share of each window's creates that time out, wherever their payment falls."""
-    counts = {"creates": F.count("*"), "timeouts": F.count_if(F.isnull("pay_time"))}
-    creates = match_payments(events, deadline_seconds)
-    totals = window_counts(creates, [], to_millis("create_time"), windows, counts)
-    return totals.withColumn("timeout_rate", F.col("timeouts") / F.col("creates"))
-
-
 def find_outages(
     events: DataFrame, period_seconds: int = 30 * MINUTE, min_rate: float = 0.6
 ) -> DataFrame:
@@ -159,12 +151,10 @@ def live_timeout_rate(
     """Store each window's share of timed-out orders, once its last create's deadline has passed."""
     job = LiveJob(spark, checkpoint_path)
     windows = SlidingWindows(window_seconds, slide_seconds)
-    last_create_time = to_seconds(WINDOW_END) - 1
     pattern = Pattern(
-        find=lambda events: timeout_rates(events, windows, deadline_seconds),
-        settled_at=last_create_time + (deadline_seconds - 1),
-        look_back_seconds=window_seconds + deadline_seconds,
+        advance=lambda step: _settle_rates(step, windows, deadline_seconds),
         relevant=is_step(CREATE) | is_step(PAY),
+        state_columns="create_time bigint, creates bigint, timeouts bigint",
     )
     events = ORDER_EVENTS.read_stream(spark, input_path)
     follow_pattern(job, [events], pattern, output_path, delay_seconds=delay_seconds)
@@ -195,3 +185,30 @@ def stream_order_timeout_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rolling one-hour timeout rate that the live job stores; it jumps when payments fail."""
     recording = Recording(ORDER_EVENTS.load(spark, data_dir), "event_time")
     return read_table(spark, replay(live_timeout_rate, recording), TIMEOUT_RATE_SCHEMA)
+
+
+def _settle_rates(
+    step: Step, windows: SlidingWindows, deadline_seconds: int
+) -> tuple[DataFrame, DataFrame]:
+    """Settled creates are folded into one row per slide, which stays until its windows are done."""
+
+    def last_deadline(window_end_ms: Column | str) -> Column:
+        return to_seconds(window_end_ms) - 1 + (deadline_seconds - 1)
+
+    settled, still_open = settle_creates(step, deadline_seconds)
+    outcomes = settled.selectExpr(
+        "create_time", "1L AS creates", "bigint(pay_time IS NULL) AS timeouts"
+    )
+    sums = {name: F.sum(name) for name in ("creates", "timeouts")}
+    time_ms = to_millis("create_time")
+    slides = step.cached(
+        stack(outcomes, step.carried.where(present("creates")))
+        .groupBy(*windows.holding(time_ms))
+        .agg(F.min("create_time").alias("create_time"), *(s.alias(n) for n, s in sums.items()))
+    )
+
+    totals = window_counts(slides, [], time_ms, windows, sums)
+    rates = totals.withColumn("timeout_rate", F.col("timeouts") / F.col("creates"))
+    needed = slides.where(~step.has_passed(last_deadline(windows.end_ms(LAST_TICK))))
+    still_open = stack(still_open, needed.select(outcomes.columns))
+    return rates.where(step.passes(last_deadline(WINDOW_END))), still_open

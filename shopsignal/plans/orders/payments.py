@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from shopsignal.functions.conditions import present
 from shopsignal.functions.epoch import MINUTE
+from shopsignal.operators.joins import stack
 from shopsignal.operators.sequences import followed_by
+from shopsignal.streaming.patterns import Step
 
 # The values of the feed's event_type column. They match exactly.
 CREATE = "create"
@@ -41,3 +43,20 @@ def match_payments(events: DataFrame, deadline_seconds: int | None = DEADLINE_SE
         F.col("event_time").alias("create_time"),
         F.col("follow_time").alias("pay_time"),
     )
+
+
+def settle_creates(step: Step, deadline_seconds: int) -> tuple[DataFrame, DataFrame]:
+    """The creates that a step of a live job finds paid or overdue, and the records that stay open.
+
+    Those are the other creates, and the records that event time has not passed.
+    """
+    is_passed = step.has_passed("event_time")
+    creates = step.cached(match_payments(step.events.where(is_passed), deadline_seconds))
+    is_settled = present("pay_time") | step.has_passed(F.col("create_time") + deadline_seconds - 1)
+    waiting = creates.where(~is_settled).select("create_seq", "order_id", "create_time")
+    return creates.where(is_settled), stack(as_creates(waiting), step.events.where(~is_passed))
+
+
+def as_creates(creates: DataFrame) -> DataFrame:
+    """Order records, from three columns that give their ``seq``, order and time."""
+    return creates.toDF("seq", "order_id", "event_time").withColumn("event_type", F.lit(CREATE))

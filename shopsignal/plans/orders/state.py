@@ -9,7 +9,7 @@ from shopsignal.sources.sinks import replace_table
 from shopsignal.storage import child
 from shopsignal.streaming.job import LiveJob
 from shopsignal.streaming.replay import Recording, replay
-from shopsignal.streaming.tables import UpsertTable
+from shopsignal.streaming.tables import RETAINED_BATCHES, UpsertTable
 
 _STATE_SCHEMA = (
     "order_id bigint, first_create_time bigint, first_pay_time bigint, "
@@ -18,12 +18,17 @@ _STATE_SCHEMA = (
 
 
 def live_order_states(
-    spark: SparkSession, input_path: str, output_path: str, checkpoint_path: str
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    checkpoint_path: str,
+    *,
+    retained_batches: int = RETAINED_BATCHES,
 ) -> LiveJob:
     """Insert new orders into the state table and update known ones, micro-batch by micro-batch.
 
     No record is too late, and a late one never overwrites a newer state. Read the table with
-    :func:`read_order_states`.
+    :func:`read_order_states`. A read stays valid for ``retained_batches`` further batches.
     """
     job = LiveJob(spark, checkpoint_path)
     changes = order_steps(ORDER_EVENTS.read_stream(spark, input_path)).select(
@@ -33,13 +38,14 @@ def live_order_states(
         F.struct("event_time", "seq", "event_type").alias("last"),
         F.lit(1).cast("bigint").alias("event_count"),
     )
-    job.for_each_batch("states", changes, _state_table(output_path).upsert)
+    table = UpsertTable(output_path, _STATE_SCHEMA, _merge_states, retained_batches)
+    job.for_each_batch("states", changes, table.upsert)
     return job
 
 
 def read_order_states(spark: SparkSession, path: str) -> DataFrame:
     """One row per order from the table that :func:`live_order_states` keeps at ``path``."""
-    states = _state_table(path).read(spark)
+    states = UpsertTable(path, _STATE_SCHEMA, _merge_states).read(spark)
     return states.select(
         "order_id",
         "first_create_time",
@@ -61,10 +67,6 @@ def stream_order_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_order_states(spark, replay(live_order_states, recording))
 
 
-def _state_table(path: str) -> UpsertTable:
-    return UpsertTable(path, _STATE_SCHEMA, _merge_states)
-
-
 def _merge_states(states: DataFrame) -> DataFrame:
     return states.groupBy("order_id").agg(
         F.min("first_create_time").alias("first_create_time"),

@@ -13,15 +13,17 @@ from shopsignal.plans.orders.payments import (
     CREATE,
     DEADLINE_SECONDS,
     PAY,
+    as_creates,
     is_step,
     match_payments,
     order_steps,
+    settle_creates,
 )
 from shopsignal.sources.feeds import DETECTOR_SNAPSHOT, ORDER_EVENTS
 from shopsignal.sources.sinks import labelled_lines, read_table, replace_table
 from shopsignal.storage import child, scratch_folder
 from shopsignal.streaming.job import LiveJob
-from shopsignal.streaming.patterns import Pattern, follow_pattern
+from shopsignal.streaming.patterns import Pattern, Step, follow_pattern
 from shopsignal.streaming.replay import Recording, replay
 
 # The published labels, messages and text (order, message) of the two outcomes, spelling included.
@@ -108,9 +110,7 @@ def live_order_timeout(
     """
     job = LiveJob(spark, checkpoint_path)
     pattern = Pattern(
-        find=lambda events: order_outcomes(events, deadline_seconds),
-        settled_at=F.coalesce("pay_time", F.col("create_time") + (deadline_seconds - 1)),
-        look_back_seconds=deadline_seconds,
+        advance=lambda step: _settle(step, deadline_seconds),
         relevant=is_step(CREATE) | is_step(PAY),
     )
     follow_pattern(
@@ -139,8 +139,11 @@ def stream_order_timeout(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, child(output_path, "outcomes"), OUTCOME_SCHEMA)
 
 
+def _settle(step: Step, deadline_seconds: int) -> tuple[DataFrame, DataFrame]:
+    settled, still_open = settle_creates(step, deadline_seconds)
+    return label_outcomes(settled), still_open
+
+
 def _handed_over(spark: SparkSession, snapshot_path: str) -> DataFrame:
     pending = DETECTOR_SNAPSHOT.read(spark, snapshot_path).where(F.col("detector") == DETECTOR)
-    return pending.select(
-        "seq", F.col("entity_id").alias("order_id"), F.lit(CREATE).alias("event_type"), "event_time"
-    )
+    return as_creates(pending.select("seq", "entity_id", "event_time"))

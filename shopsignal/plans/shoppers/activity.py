@@ -87,7 +87,7 @@ def viewers_between(summaries: DataFrame, first: date, last: date) -> DataFrame:
 
 
 def rolling_viewers(summaries: DataFrame, days: int = 7) -> DataFrame:
-    """For each summary, the estimated viewers of its date and of the ``days`` that end with it."""
+    """Each category's estimated viewers on each date and in the ``days`` that end with it."""
     is_own_date = F.col("age") == 0
     return (
         summaries.withColumn("age", F.explode(F.lit(list(range(days)))))
@@ -101,10 +101,16 @@ def rolling_viewers(summaries: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
-def store_viewer_summaries(spark: SparkSession, input_path: str, output_path: str) -> None:
-    """Store a viewer summary per category and date, replacing only the dates in the input."""
+def store_viewer_summaries(
+    spark: SparkSession, input_path: str, output_path: str, delivery: str
+) -> None:
+    """Add the viewer summaries of one named delivery; loading it again replaces only its own.
+
+    Readers add up the views and unite the sketches of all deliveries, so late records count.
+    """
     summaries = daily_viewer_summaries(BEHAVIOR_EVENTS.read(spark, input_path))
-    replace_partitions(summaries.hint("rebalance", "event_date"), output_path, ["event_date"])
+    named = summaries.withColumn("delivery", F.lit(delivery)).hint("rebalance", "event_date")
+    replace_partitions(named, output_path, ["event_date", "delivery"])
 
 
 def behavior_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,5 +126,5 @@ def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_rolling_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's estimated daily and seven-day viewers, from stored daily summaries."""
     path = scratch_folder(spark, "viewer-summaries")
-    store_viewer_summaries(spark, BEHAVIOR_EVENTS.path(data_dir), path)
+    store_viewer_summaries(spark, BEHAVIOR_EVENTS.path(data_dir), path, delivery="history")
     return rolling_viewers(read_table(spark, path, VIEWER_SUMMARY_SCHEMA))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shopsignal.functions.conditions import present
 from shopsignal.functions.epoch import DAY, HOUR, MINUTE
+from shopsignal.operators.joins import stack
 from shopsignal.operators.ranking import top_counts
 from shopsignal.operators.sequences import EVENT_ORDER, followed_by
 from shopsignal.operators.timeline import Timeline, following, previous
@@ -17,7 +18,7 @@ from shopsignal.plans.shoppers.actions import BUY, CART, FAVOURITE, VIEW, is_act
 from shopsignal.sources.feeds import BEHAVIOR_EVENTS
 from shopsignal.sources.sinks import read_table
 from shopsignal.streaming.job import LiveJob
-from shopsignal.streaming.patterns import Pattern, follow_pattern
+from shopsignal.streaming.patterns import Pattern, Step, follow_pattern
 from shopsignal.streaming.replay import Recording, replay
 
 CART_DEADLINE_SECONDS = HOUR
@@ -135,12 +136,7 @@ def live_abandoned_carts(
 ) -> LiveJob:
     """Report each cart on the shopper stream once its deadline has passed without a buy."""
     job = LiveJob(spark, checkpoint_path)
-    pattern = Pattern(
-        find=lambda events: unbought_carts(events, deadline_seconds),
-        settled_at=F.col("cart_time") + (deadline_seconds - 1),
-        look_back_seconds=deadline_seconds,
-        relevant=is_action(CART, BUY),
-    )
+    pattern = Pattern(lambda step: _settle_carts(step, deadline_seconds), is_action(CART, BUY))
     events = BEHAVIOR_EVENTS.read_stream(spark, input_path)
     follow_pattern(job, [events], pattern, output_path, delay_seconds=delay_seconds)
     return job
@@ -172,6 +168,16 @@ def stream_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, replay(live_abandoned_carts, recording), ABANDONED_CART_SCHEMA)
 
 
+def _settle_carts(step: Step, deadline_seconds: int) -> tuple[DataFrame, DataFrame]:
+    """Only unbought carts that are not yet overdue stay open, and rows ahead of event time."""
+    is_passed = step.has_passed("event_time")
+    unbought = step.cached(unbought_carts(step.events.where(is_passed), deadline_seconds))
+    is_overdue = step.has_passed(F.col("cart_time") + (deadline_seconds - 1))
+    waiting = unbought.where(~is_overdue).toDF("seq", *_SHOPPER_AND_ITEM, "event_time")
+    still_open = stack(waiting.withColumn("behavior", F.lit(CART)), step.events.where(~is_passed))
+    return unbought.where(is_overdue), still_open
+
+
 def _steps(events: DataFrame, *kinds: str, carry: Sequence[str] = ()) -> DataFrame:
     complete = events.where(is_action(*kinds) & present(*_SHOPPER_AND_ITEM, "event_time"))
     return complete.select("seq", *_SHOPPER_AND_ITEM, "behavior", "event_time", *carry)

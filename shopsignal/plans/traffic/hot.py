@@ -4,11 +4,14 @@ Requests of every method count, and URLs are compared exactly. Both jobs write `
 ``quarantine`` below their output path. The backfill also writes the ``ranking`` table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopsignal.functions.epoch import MINUTE, wall_clock_text
 from shopsignal.functions.text import fill_in
-from shopsignal.operators.ranking import RANK, ranking_reports, top_counts
+from shopsignal.operators.ranking import RANK, ranking_reports
 from shopsignal.operators.windows import (
     MINUTE_BY_FIVE_SECONDS,
     WINDOW_END,
@@ -16,19 +19,12 @@ from shopsignal.operators.windows import (
     count_levels,
     top_per_window,
 )
+from shopsignal.plans.leaderboards import Leaderboard
 from shopsignal.plans.traffic.requests import DISORDER_SECONDS
 from shopsignal.sources.feeds import ACCESS_LINES
-from shopsignal.sources.lines import (
-    parse_access_lines,
-    read_lines,
-    rejected_lines,
-    set_aside_invalid,
-    stream_lines,
-    valid_rows,
-)
-from shopsignal.sources.sinks import read_table, replace_table
+from shopsignal.sources.lines import parse_access_lines, read_lines, stream_lines, valid_rows
+from shopsignal.sources.sinks import read_table
 from shopsignal.storage import child, scratch_folder
-from shopsignal.streaming.event_time import closed_windows, in_event_time
 from shopsignal.streaming.job import LiveJob
 from shopsignal.streaming.replay import Recording, replay
 
@@ -56,6 +52,11 @@ def url_reports(ranking: DataFrame, time_zone: str = "UTC") -> DataFrame:
     return ranking_reports(ranking, WINDOW_END, header, fill_in(REPORT_ENTRY, RANK, "url", "cnt"))
 
 
+def in_time_order(lines: DataFrame) -> Recording:
+    """Stored log lines, to be replayed so that none is late."""
+    return Recording(parse_access_lines(lines), "event_time_ms", as_text=True)
+
+
 def backfill_hot_urls(
     spark: SparkSession,
     input_path: str,
@@ -69,13 +70,9 @@ def backfill_hot_urls(
     fail_on_invalid: bool = False,
 ) -> None:
     """Rank the most requested URLs per window of stored log lines, replacing earlier output."""
-    windows = SlidingWindows(window_seconds, slide_seconds)
+    leaderboard = _leaderboard(top, window_seconds, slide_seconds, time_zone)
     parsed = parse_access_lines(read_lines(spark, input_path, input_format), time_zone=time_zone)
-    hits = set_aside_invalid(parsed, child(output_path, "quarantine"), fail_on_invalid)
-    ranking_path = child(output_path, "ranking")
-    replace_table(rank_urls(hits, windows, top), ranking_path)
-    ranking = read_table(spark, ranking_path, RANKING_SCHEMA)
-    replace_table(url_reports(ranking, time_zone), child(output_path, "reports"))
+    leaderboard.backfill(parsed, output_path, fail_on_invalid)
 
 
 def live_hot_urls(
@@ -99,16 +96,8 @@ def live_hot_urls(
     job = LiveJob(spark, checkpoint_path)
     lines = stream_lines(spark, input_path)
     parsed = parse_access_lines(lines, time_zone=time_zone, strict=fail_on_invalid)
-    if not fail_on_invalid:
-        job.append("quarantine", rejected_lines(parsed), child(output_path, "quarantine"))
-
-    hits = in_event_time(job, valid_rows(parsed), "event_time_ms", delay_seconds)
-    counts = closed_windows(hits, ["url"], SlidingWindows(window_seconds, slide_seconds))
-
-    def report(closed: DataFrame) -> DataFrame:
-        return url_reports(top_counts(closed, [WINDOW_END], "url", top), time_zone)
-
-    job.append_batches("reports", counts, report, child(output_path, "reports"))
+    leaderboard = _leaderboard(top, window_seconds, slide_seconds, time_zone)
+    leaderboard.follow(job, parsed, output_path, delay_seconds)
     return job
 
 
@@ -127,6 +116,10 @@ def hot_urls_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hot_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports that the live hot-URL job writes when stored lines reach it in time order."""
-    parsed = parse_access_lines(ACCESS_LINES.load(spark, data_dir))
-    output_path = replay(live_hot_urls, Recording(parsed, "event_time_ms", as_text=True))
+    output_path = replay(live_hot_urls, in_time_order(ACCESS_LINES.load(spark, data_dir)))
     return read_table(spark, child(output_path, "reports"), REPORT_SCHEMA)
+
+
+def _leaderboard(top: int, window_seconds: int, slide_seconds: int, time_zone: str) -> Leaderboard:
+    windows = SlidingWindows(window_seconds, slide_seconds)
+    return Leaderboard("url", F.lit(True), windows, top, partial(url_reports, time_zone=time_zone))

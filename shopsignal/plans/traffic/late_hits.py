@@ -33,6 +33,10 @@ ROUTED_HIT_SCHEMA = (
 _HIT_COLUMNS = ["seq", "url", "event_time_ms"]
 
 
+class OutOfTurnError(ValueError):
+    """A hit came for the first time after hits with a greater ``seq`` had been routed."""
+
+
 def rank_as_arrived(
     hits: DataFrame,
     windows: SlidingWindows = MINUTE_BY_FIVE_SECONDS,
@@ -89,8 +93,9 @@ def live_late_hits(
 ) -> LiveJob:
     """Send the request stream's hits to ``route=timely`` or, if they miss a window, ``route=late``.
 
-    Files must arrive in ``seq`` order. A ``seq`` that an earlier batch has passed is taken as a
-    record that was delivered again, and goes to ``route=repeated``.
+    A hit that an earlier batch has routed goes to ``route=repeated``. Files must arrive in ``seq``
+    order, because a hit's watermark depends on all hits before it: a new hit with a ``seq`` that
+    has been passed stops the job with :class:`OutOfTurnError`.
     """
     job = LiveJob(spark, checkpoint_path)
     windows = SlidingWindows(window_seconds, slide_seconds)
@@ -105,6 +110,7 @@ def live_late_hits(
         with cached(batch) as hits:
             routed = route_by_lateness(hits.where(is_new), windows, delay_seconds, clock_ms)
             repeated = hits.where(~is_new).withColumn("route", F.lit("repeated"))
+            _require_routed_before(repeated, output_path)
             append_batch(stack(routed, repeated), output_path, batch_id, split_by=["route"])
             greatest = stack(before, hits).agg(*(F.max(name).alias(name) for name in marks))
             progress.save(greatest, batch_id)
@@ -126,5 +132,15 @@ def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return routed.where(F.col("route") == "late").drop("route")
 
 
+def _require_routed_before(hits: DataFrame, output_path: str) -> None:
+    least, greatest = hits.agg(F.min("seq"), F.max("seq")).first()
+    if least is None:
+        return
+    routed = read_table(hits.sparkSession, output_path, "seq bigint")
+    nearby = routed.where(F.col("seq").between(least, greatest))
+    if unknown := hits.join(nearby, "seq", "left_anti").first():
+        raise OutOfTurnError(f"the hit with seq {unknown.seq} came after later ones were routed")
+
+
 def _first_open_window(windows: SlidingWindows) -> Column:
     return windows.first_ending_after(F.greatest("event_time_ms", F.col("watermark_ms") + 1))

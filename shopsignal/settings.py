@@ -9,9 +9,6 @@ from pyspark.sql import SparkSession
 # Rows of one key that an ordered scan gives to one task. By default it follows the input's size.
 SLICE_ROWS = "spark.shopsignal.sliceRows"
 
-# Input files that a live job takes into one micro-batch. By default it takes all that have arrived.
-FILES_PER_BATCH = "spark.shopsignal.filesPerBatch"
-
 _changing_settings = threading.RLock()
 
 

@@ -8,9 +8,8 @@ orders. Shopper actions and web requests can be delivered twice, as exact copies
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 
-from shopsignal.settings import FILES_PER_BATCH, positive_setting
+from shopsignal.sources.schemas import schema_difference
 from shopsignal.storage import child
 
 
@@ -38,23 +37,14 @@ class Feed:
         return spark.read.schema(self.schema).parquet(path)
 
     def read_checked(self, spark: SparkSession, path: str) -> DataFrame:
-        """Like :meth:`read`, but refuses files with missing, extra or retyped columns."""
-        records = self.read(spark, path)
-        expected = dict(records.dtypes)
-        found = dict(spark.read.option("mergeSchema", True).parquet(path).dtypes)
-        if found != expected:
-            raise SchemaMismatchError(f"{self.name} at {path}: expected {expected}, found {found}")
-        return records
+        """Like :meth:`read`, but refuses any file with missing, extra or retyped columns."""
+        if difference := schema_difference(spark, path, self.schema):
+            raise SchemaMismatchError(f"{self.name} must have {self.schema}, but {difference}")
+        return self.read(spark, path)
 
     def read_stream(self, spark: SparkSession, path: str) -> DataFrame:
         """The records of the files that appear in the folder ``path``."""
-        return file_stream(spark).schema(self.schema).parquet(path)
-
-
-def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A stream reader that honours the session's limit on files per micro-batch."""
-    limit = positive_setting(spark, FILES_PER_BATCH)
-    return spark.readStream.option("maxFilesPerTrigger", limit) if limit else spark.readStream
+        return spark.readStream.schema(self.schema).parquet(path)
 
 
 BEHAVIOR_LINES = Feed("behavior_lines", "seq bigint, line string")
@@ -77,6 +67,9 @@ ORDER_EVENTS = Feed(
 ACCOUNT_REVIEWS = Feed(
     "account_reviews", "review_id bigint, user_id bigint, compromised boolean, review_time bigint"
 )
+CLIENT_REVIEWS = Feed(
+    "client_reviews", "review_id bigint, ip string, robot boolean, review_time bigint"
+)
 DETECTOR_SNAPSHOT = Feed(
     "detector_snapshot", "detector string, seq bigint, entity_id bigint, event_time bigint"
 )

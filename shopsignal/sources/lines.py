@@ -16,7 +16,6 @@ from shopsignal.functions.epoch import (
     wall_clock_to_epoch,
 )
 from shopsignal.functions.text import fill_in
-from shopsignal.sources.feeds import file_stream
 from shopsignal.sources.sinks import replace_table
 
 # Any character up to U+0020 may pad a field of a shopper line. A no-break space is not padding.
@@ -44,7 +43,7 @@ def read_lines(spark: SparkSession, path: str, input_format: str = "text") -> Da
 
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     """The ``line`` column of the text files that appear in the folder ``path``."""
-    return file_stream(spark).text(path).select(F.col("value").alias("line"))
+    return spark.readStream.text(path).select(F.col("value").alias("line"))
 
 
 def parse_behavior_lines(lines: DataFrame, *, strict: bool = False) -> DataFrame:

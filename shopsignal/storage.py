@@ -5,6 +5,7 @@ Intermediate tables live under ``spark.checkpoint.dir``, so they outlast any exe
 
 import tempfile
 import uuid
+from pathlib import Path
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,10 +44,10 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The base names of the files that match a glob pattern."""
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob pattern."""
     file_system, location = _resolve(spark, pattern)
-    return [status.getPath().getName() for status in file_system.globStatus(location) or []]
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -115,7 +116,10 @@ def _shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not runs_on_one_machine(spark):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="shopsignal-"))
+        own_folder = Path(tempfile.mkdtemp(prefix="shopsignal-")).as_uri()
+        file_system, location = _resolve(spark, own_folder)
+        file_system.deleteOnExit(location)
+        context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 

@@ -1,26 +1,25 @@
 """Starting, catching up and finishing a live job."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from shopsignal.settings import (
-    FILES_PER_BATCH,
-    positive_setting,
-    runs_on_one_machine,
-    temporary_settings,
-)
-from shopsignal.sources.sinks import append_batch
-from shopsignal.storage import child, make_folder
+from shopsignal.settings import temporary_settings
+from shopsignal.sources.sinks import append_batch, replace_table
+from shopsignal.storage import child, make_folder, matching_paths, move
 
 # The first second of the year 3000: later than any window or deadline of a real event.
 END_OF_TIME = 32_503_680_000
 
+# Takes the rows and the number of a micro-batch.
+BatchHandler = Callable[[DataFrame, int], None]
+
 # Lets a query run one more micro-batch, to write the windows that the last one has closed.
-FLUSH_WITHOUT_NEW_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
+_FLUSH_WITHOUT_NEW_DATA = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
 
 _STREAM_DEFAULTS = {
     # Keeps state off the heap, and checkpoints only what a micro-batch has changed.
@@ -38,19 +37,16 @@ class LiveJob:
     """The streaming queries of one job, which keep their progress under one checkpoint folder.
 
     A job can be stopped at any moment. Built again with the same paths, it goes on where it
-    stopped, without losing or repeating results. ``defaults`` holds the Spark settings that its
-    queries get where the session does not say otherwise.
+    stopped, without losing or repeating results. Its ``listeners`` get each batch of results that
+    it publishes; after a failure they may get the last one again.
     """
 
     def __init__(self, spark: SparkSession, checkpoint_path: str):
         self.spark = spark
         self.checkpoint_path = checkpoint_path
-        self.defaults = dict(_STREAM_DEFAULTS)
-        if runs_on_one_machine(spark):
-            # Every state partition costs a commit per micro-batch, even if it is empty.
-            cores = spark.sparkContext.defaultParallelism
-            self.defaults["spark.sql.shuffle.partitions"] = str(cores)
+        self.listeners: list[BatchHandler] = []
         self._end_of_input_path = child(checkpoint_path, "end_of_input")
+        self._relays: dict[str, DataStreamWriter] = {}
         self._writers: dict[str, DataStreamWriter] = {}
 
     def end_of_input(self) -> DataFrame:
@@ -62,37 +58,65 @@ class LiveJob:
         marker = self.spark.readStream.text(self._end_of_input_path)
         return marker.select(F.col("value").cast("bigint").alias("event_time"))
 
+    def relay(
+        self,
+        name: str,
+        rows: DataFrame,
+        condense: Callable[[DataFrame, int], DataFrame],
+        schema: StructType | str,
+        set_aside: BatchHandler | None = None,
+    ) -> DataFrame:
+        """A stream of what ``condense`` makes of each micro-batch of ``rows`` and its number.
+
+        This puts a batch step, such as summing up a hot key, in front of a stateful one.
+        ``set_aside`` sees the condensed rows first, and may write some to a side output. They then
+        appear all at once, so no part of them can be overtaken by the watermark of another.
+        """
+        pending, ready = (child(self.checkpoint_path, f"{name}_{s}") for s in ("pending", "ready"))
+
+        def hand_on(batch: DataFrame, batch_id: int) -> None:
+            session, destination = batch.sparkSession, child(ready, str(batch_id))
+            if not matching_paths(session, destination):
+                replace_table(condense(batch, batch_id), pending)
+                if set_aside:
+                    set_aside(session.read.schema(schema).parquet(pending), batch_id)
+                move(session, pending, destination)
+
+        self._relays[name] = rows.writeStream.foreachBatch(hand_on)
+        return self.spark.readStream.schema(schema).parquet(child(ready, "*"))
+
     def append(self, name: str, rows: DataFrame, path: str, split_by: Sequence[str] = ()) -> None:
         """Add a query that appends a stream to a Parquet table, each row exactly once."""
         writer = rows.writeStream.format("parquet").option("path", path)
         self._writers[name] = writer.partitionBy(*split_by) if split_by else writer
 
     def append_batches(
-        self,
-        name: str,
-        rows: DataFrame,
-        finish: Callable[[DataFrame], DataFrame],
-        path: str,
-        output_mode: str = "append",
+        self, name: str, rows: DataFrame, finish: Callable[[DataFrame], DataFrame], path: str
     ) -> None:
         """Like :meth:`append`, with a last step that streams lack, applied to each micro-batch."""
         make_folder(self.spark, path)
-        self._writers[name] = rows.writeStream.outputMode(output_mode).foreachBatch(
-            lambda batch, batch_id: append_batch(finish(batch), path, batch_id)
-        )
+        self.for_each_batch(name, rows, lambda batch, n: self.publish(finish(batch), path, n))
 
-    def for_each_batch(
-        self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]
-    ) -> None:
+    def for_each_batch(self, name: str, rows: DataFrame, handle: BatchHandler) -> None:
         """Add a query that passes each micro-batch and its number to ``handle``.
 
         The last batch is handled again after a restart, so ``handle`` must be idempotent.
         """
         self._writers[name] = rows.writeStream.foreachBatch(handle)
 
+    def publish(
+        self, results: DataFrame, path: str, batch_id: int, split_by: Sequence[str] = ()
+    ) -> None:
+        """Add one micro-batch's results to a table, then pass them to the listeners."""
+        with cached(results) if self.listeners else nullcontext():
+            append_batch(results, path, batch_id, split_by)
+            for listener in self.listeners:
+                listener(results, batch_id)
+
     def start(self, trigger_seconds: int = 0) -> list[StreamingQuery]:
-        """Start the job in the background and return its queries."""
-        return self._start(processingTime=f"{trigger_seconds} seconds")
+        """Start the job in the background and return its queries, those that feed others first."""
+        trigger = f"{trigger_seconds} seconds"
+        return self._start(self._relays | self._writers, {}, processingTime=trigger)
 
     def run(self, trigger_seconds: int = 0) -> None:
         """Follow the input until the job is interrupted or fails."""
@@ -100,26 +124,27 @@ class LiveJob:
 
     def catch_up(self) -> None:
         """Process the files that have arrived, then stop. What is still open stays open."""
-        _await_all(self._start(availableNow=True))
+        for writers in (self._relays, self._writers):
+            _await_all(self._start(writers, {}, availableNow=True))
 
     def finish(self) -> None:
         """Process the rest of a bounded input, then close all open windows and deadlines.
 
         Afterwards event time is over for this checkpoint: any further row would be late.
         """
-        if positive_setting(self.spark, FILES_PER_BATCH):
-            # The end must not overtake files that wait for a later micro-batch.
-            self.catch_up()
+        _await_all(self._start(self._relays, {}, availableNow=True))
         marker = self.spark.range(1, numPartitions=1).select(F.lit(str(END_OF_TIME)))
         marker.write.mode("append").text(self._end_of_input_path)
-        _await_all(self._start({FLUSH_WITHOUT_NEW_DATA: "true"}, availableNow=True))
+        _await_all(self._start(self._writers, _FLUSH_WITHOUT_NEW_DATA, availableNow=True))
 
-    def _start(self, required: dict[str, str] | None = None, **trigger) -> list[StreamingQuery]:
+    def _start(
+        self, writers: Mapping[str, DataStreamWriter], required: Mapping[str, str], **trigger
+    ) -> list[StreamingQuery]:
         queries = []
         try:
             # A query copies the session's settings as it starts.
-            with temporary_settings(self.spark, self.defaults, required or {}):
-                for name, writer in self._writers.items():
+            with temporary_settings(self.spark, _STREAM_DEFAULTS, required):
+                for name, writer in writers.items():
                     writer = writer.option("checkpointLocation", child(self.checkpoint_path, name))
                     queries.append(writer.trigger(**trigger).start())
         except BaseException:

@@ -1,21 +1,23 @@
-"""Running a pattern over stored events on streams, with the same code and the same result.
+"""Running the patterns for stored events on streams, with the same code and the same result.
 
 A keyed state function would hand all rows of a hot key to one task, and a pattern without a key to
-one task altogether. Instead, each micro-batch is put together with the recent rows of the batches
-before it, and goes through the batch operators, which split hot keys. Results are written when
-event time has passed them, so each comes out exactly once and in its final form.
+one task altogether. Instead, each micro-batch is put together with what the one before it left
+open, and goes through the batch operators, which split hot keys. Results are written when event
+time has passed them, so each comes out exactly once and in its final form.
 """
 
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shopsignal.functions.conditions import present
+from shopsignal.functions.epoch import as_column
 from shopsignal.operators.joins import stack
-from shopsignal.sources.sinks import append_batch
 from shopsignal.storage import child
 from shopsignal.streaming.job import END_OF_TIME, LiveJob, cached
 from shopsignal.streaming.tables import CarriedRows
@@ -27,21 +29,70 @@ _CARRIED = "_carried"
 _BEGINNING_OF_TIME = -END_OF_TIME
 
 
+@dataclass(frozen=True)
+class Step:
+    """One micro-batch, in which the watermark moves from ``start`` to ``end``.
+
+    Every event before ``end`` is now known. None that ``arrived`` is before ``start``.
+    """
+
+    batch_id: int
+    arrived: DataFrame
+    carried: DataFrame
+    start: int
+    end: int
+    cleanup: ExitStack
+
+    @property
+    def events(self) -> DataFrame:
+        """The rows that arrived and those that the last step left open."""
+        return stack(self.arrived, self.carried)
+
+    def passes(self, second: Column | str) -> Column:
+        """Whether this is the step in which event time passes ``second``."""
+        return as_column(second).between(self.start, self.end - 1)
+
+    def has_passed(self, second: Column | str) -> Column:
+        """Whether event time is past ``second`` after this step."""
+        return as_column(second) < self.end
+
+    def cached(self, rows: DataFrame) -> DataFrame:
+        """``rows``, kept in the cache until the step is over."""
+        return self.cleanup.enter_context(cached(rows))
+
+
 @dataclass(frozen=True)
 class Pattern:
-    """A batch computation whose results each depend on a short stretch of event time.
+    """A computation that moves on with event time.
 
     Attributes:
-        find: turns events into results.
-        settled_at: for a result, the last event second that can still change it.
-        look_back_seconds: how long before ``settled_at`` an event can still matter to a result.
-        relevant: the events that ``find`` needs, if not all. The others only advance event time.
+        advance: gives the results that a step settles, and the rows that stay open after it.
+        relevant: the events that it needs, if not all. The others only advance event time.
+        state_columns: the schema of any columns that open rows have besides those of events.
     """
 
-    find: Callable[[DataFrame], DataFrame]
-    settled_at: Column
-    look_back_seconds: int
+    advance: Callable[[Step], tuple[DataFrame, DataFrame]]
     relevant: Column | None = None
+    state_columns: str = ""
+
+
+def looking_back(
+    find: Callable[[DataFrame], DataFrame],
+    settled_at: Column | str,
+    seconds: int,
+    relevant: Column | None = None,
+) -> Pattern:
+    """A pattern that repeats ``find`` over the last few ``seconds`` of events.
+
+    ``settled_at`` is the last event second that can change a result, and no event more than
+    ``seconds`` before that may matter to it.
+    """
+
+    def advance(step: Step) -> tuple[DataFrame, DataFrame]:
+        recent = step.events.where(~step.has_passed(F.col("event_time") + seconds))
+        return find(step.events).where(step.passes(settled_at)), recent
+
+    return Pattern(advance, relevant)
 
 
 def follow_pattern(
@@ -58,40 +109,40 @@ def follow_pattern(
 
     ``feeds`` are streams with an ``event_time`` in epoch seconds. The watermark stands
     ``delay_seconds`` behind the greatest time of the slowest feed, and rows that arrive behind it
-    are dropped and counted in the log. ``pending`` holds events of the first feed that a backfill
-    left unsettled.
+    are dropped and counted in the log. ``pending`` holds rows that a backfill left open.
     """
     bounded = (stack(feed.where(present("event_time")), job.end_of_input()) for feed in feeds)
     events = stack(*(feed.withColumn(_FEED, F.lit(number)) for number, feed in enumerate(bounded)))
-    recent = CarriedRows(
-        child(job.checkpoint_path, "recent_events"),
-        events.schema,
-        initial=None if pending is None else pending.withColumn(_FEED, F.lit(0)),
-    )
-    time = F.col("event_time")
+    more_fields = StructType.fromDDL(pattern.state_columns) if pattern.state_columns else []
+    schema = StructType([*events.schema, *more_fields])
+    open_rows = CarriedRows(child(job.checkpoint_path, "open_rows"), schema, pending)
+
+    time, is_carried = F.col("event_time"), F.col(_CARRIED)
     relevant = time < END_OF_TIME
     if pattern.relevant is not None:
         relevant &= pattern.relevant
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        carried = recent.before(batch.sparkSession, batch_id).withColumn(_CARRIED, F.lit(True))
-        with cached(stack(batch.withColumn(_CARRIED, F.lit(False)), carried)) as known:
+        session = batch.sparkSession
+        before = open_rows.before(session, batch_id).withColumn(_CARRIED, F.lit(True))
+        known = stack(batch.withColumn(_CARRIED, F.lit(False)), before)
+        with cached(known), ExitStack() as cleanup:
             clocks_before, clocks, oldest_arrival = _read_clocks(known, len(feeds))
-            watermark_before = min(clocks_before) - delay_seconds
-            watermark = min(clocks) - delay_seconds
-            is_late = ~F.col(_CARRIED) & (time < watermark_before)
-            if oldest_arrival < watermark_before:
-                _log.warning("batch %d drops %d late rows", batch_id, known.where(is_late).count())
-            timely = known.where(~is_late).drop(_CARRIED)
-
-            results = pattern.find(timely.where(relevant).drop(_FEED))
-            settled = results.where(pattern.settled_at.between(watermark_before, watermark - 1))
-            append_batch(settled, output_path, batch_id, split_by)
-
-            # Each feed's newest rows are carried too, since they are its clock.
-            needed = relevant & (time >= watermark - pattern.look_back_seconds)
-            newest = time == F.lit(clocks)[F.col(_FEED)]
-            recent.save(timely.where(needed | newest), batch_id)
+            start, end = min(clocks_before) - delay_seconds, min(clocks) - delay_seconds
+            if oldest_arrival < start:
+                late = known.where(~is_carried & (time < start)).count()
+                _log.warning("batch %d drops %d late rows", batch_id, late)
+
+            arrived = known.where(~is_carried & relevant & (time >= start)).drop(_CARRIED, _FEED)
+            carried = known.where(F.isnull(_FEED)).drop(_CARRIED, _FEED)
+            step = Step(batch_id, arrived, carried, start, end, cleanup)
+            settled, still_open = pattern.advance(step)
+            job.publish(settled, output_path, batch_id, split_by)
+
+            # One more row per feed holds its clock.
+            clock = F.posexplode(F.lit(clocks).cast("array<bigint>")).alias(_FEED, "event_time")
+            clock_rows = session.range(1, numPartitions=1).select(clock)
+            open_rows.save(stack(still_open, clock_rows).hint("rebalance"), batch_id)
 
     job.for_each_batch("pattern", events, handle)
 

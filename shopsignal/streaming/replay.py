@@ -8,12 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.storage import child, make_folder, move, scratch_folder
-from shopsignal.streaming.job import FLUSH_WITHOUT_NEW_DATA, LiveJob
-
-MAX_DELIVERIES = 100
-ROWS_PER_DELIVERY = 1_000_000_000
-
-_CHECKPOINT_CHECKSUMS = "spark.sql.streaming.checkpoint.fileChecksum.enabled"
+from shopsignal.streaming.job import LiveJob
 
 
 @dataclass(frozen=True)
@@ -44,19 +39,16 @@ class Recording:
         return parcels
 
 
-def split_into_deliveries(rows: DataFrame, position: str, at_least: int) -> list[Column]:
-    """Conditions that cut ``rows`` into successive ranges of ``position``, of about equal size.
+def split_into_deliveries(rows: DataFrame, position: str, count: int) -> list[Column]:
+    """``count`` conditions that cut ``rows`` into successive, about equal ranges of ``position``.
 
-    Every row meets exactly one of them; rows without a position meet the first. Large inputs get
-    more than ``at_least`` ranges, which limits what a job has to hold at a time.
+    Every row meets exactly one of them; rows without a position meet the first.
     """
-    fractions = [n / MAX_DELIVERIES for n in range(MAX_DELIVERIES)]
-    rough_quantiles = F.percentile_approx(position, fractions, accuracy=2 * MAX_DELIVERIES)
-    total, marks = rows.agg(F.count("*"), rough_quantiles).first()
-    count = min(max(at_least, total // ROWS_PER_DELIVERY), MAX_DELIVERIES)
-    starts = [marks[n * MAX_DELIVERIES // count] if marks else 0 for n in range(1, count)]
-    if not starts:
+    if count == 1:
         return [F.lit(True)]
+    fractions = [n / count for n in range(1, count)]
+    rough_quantiles = F.percentile_approx(position, fractions, accuracy=100 * count)
+    starts = rows.agg(rough_quantiles).first()[0] or [0] * len(fractions)
     value = F.col(position)
     middle = [(value >= start) & (value < end) for start, end in pairwise(starts)]
     return [value.isNull() | (value < starts[0]), *middle, value >= starts[-1]]
@@ -81,8 +73,6 @@ def replay(build_job: Callable[..., LiveJob], *recordings: Recording, deliveries
     output_path = child(folder, "output")
     input_paths = [child(inbox, "*") for inbox in parcels]
     job = build_job(spark, *input_paths, output_path, child(folder, "checkpoint"))
-    # Nobody waits for results in between, and nobody keeps the checkpoint.
-    job.defaults |= {FLUSH_WITHOUT_NEW_DATA: "false", _CHECKPOINT_CHECKSUMS: "false"}
 
     for number in range(len(parts)):
         if number > 0:

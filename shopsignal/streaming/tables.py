@@ -1,5 +1,6 @@
 """Parquet tables that one batch hands on to the next, and that are safe to write again."""
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,7 +10,9 @@ from pyspark.sql.types import StructType
 
 from shopsignal.operators.joins import stack
 from shopsignal.sources.sinks import replace_table
-from shopsignal.storage import child, matching_names, touch
+from shopsignal.storage import child, matching_paths, touch
+
+RETAINED_BATCHES = 120
 
 _APPLIED = "_applied_"
 
@@ -49,45 +52,58 @@ class UpsertTable:
     grouped into steps. Rewriting the table for each batch would cost more the longer a job runs, so
     it is kept as folders that hold 1, 2, 4, ... merged batches, like the digits of a binary number.
     After n batches a row has been rewritten at most log n times, and a read merges log n folders.
+
+    A merge never touches a folder that was part of the table within the last ``retained_batches``,
+    so a read stays valid for that long. Older folders are reused, which bounds their number.
     """
 
     path: str
     schema: str
     merge: Callable[[DataFrame], DataFrame]
+    retained_batches: int = RETAINED_BATCHES
 
     def batches_applied(self, spark: SparkSession) -> int:
         """How many batches the table holds. A batch counts once it is completely written."""
-        markers = matching_names(spark, child(self.path, "*", f"{_APPLIED}*"))
-        return max((int(name.removeprefix(_APPLIED)) for name in markers), default=0)
+        return max(self._folders(spark), default=0)
 
-    def read(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
-        """The current rows, or those from before the batch that is being applied."""
-        batches = self.batches_applied(spark) if before_batch is None else before_batch
-        return self.merge(self._folders(spark, batches))
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current rows."""
+        folders = self._folders(spark)
+        return self.merge(self._rows(spark, folders, 0, max(folders, default=0)))
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Apply batch number ``batch_id``, counted from 0. Repeating the last one does nothing."""
         spark = changes.sparkSession
-        applied = self.batches_applied(spark)
+        folders = self._folders(spark)
+        applied = max(folders, default=0)
         if batch_id == applied - 1:
             return
         if batch_id != applied:
             raise ValueError(f"{self.path} expects batch {applied}, not {batch_id}")
+
         total = applied + 1
         size = total & -total
-        merged = self.merge(changes.unionByName(self._folders(spark, size - 1)))
-        replace_table(merged, self._folder(size))
-        touch(spark, child(self._folder(size), f"{_APPLIED}{total}"))
-
-    def _folders(self, spark: SparkSession, batches: int) -> DataFrame:
-        """The rows of the folders whose sizes add up to ``batches``."""
-        sizes = [1 << digit for digit in range(batches.bit_length()) if batches >> digit & 1]
-        if not sizes:
+        turns = math.ceil((self.retained_batches + size) / (2 * size))
+        folder = child(self.path, f"batches_{size}_{total // (2 * size) % turns}")
+        absorbed = self._rows(spark, folders, total - size, applied)
+        replace_table(self.merge(changes.unionByName(absorbed)), folder)
+        touch(spark, child(folder, f"{_APPLIED}{total}"))
+
+    def _folders(self, spark: SparkSession) -> dict[int, str]:
+        """The complete folders, by how many batches the table held once each was written."""
+        markers = matching_paths(spark, child(self.path, "*", f"{_APPLIED}*"))
+        parts = (marker.rsplit(f"/{_APPLIED}", 1) for marker in markers)
+        return {int(total): folder for folder, total in parts}
+
+    def _rows(self, spark: SparkSession, folders: dict[int, str], after: int, to: int) -> DataFrame:
+        """The rows of the folders that together hold a range of batches."""
+        paths = []
+        while to > after:
+            paths.append(folders[to])
+            to -= to & -to
+        if not paths:
             return _empty(spark, StructType.fromDDL(self.schema))
-        return spark.read.schema(self.schema).parquet(*map(self._folder, sizes))
-
-    def _folder(self, size: int) -> str:
-        return child(self.path, f"batches_{size}")
+        return spark.read.schema(self.schema).parquet(*paths)
 
 
 def _empty(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -32,9 +32,12 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
 
 
 def write_feeds(folder: Path, feeds: Mapping[Feed, Sequence]) -> str:
-    folder.mkdir(exist_ok=True)
+    """Store each feed as two interleaved files, so that nothing can rely on the order of files."""
     for feed, rows in feeds.items():
-        pq.write_table(arrow_table(feed.schema, rows), feed.path(str(folder)))
+        files = Path(feed.path(str(folder)))
+        files.mkdir(parents=True)
+        for number in range(2):
+            pq.write_table(arrow_table(feed.schema, rows[number::2]), files / f"{number}.parquet")
     return str(folder)
 
 
@@ -65,7 +68,8 @@ def folders(*path: str) -> list[str]:
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            connection.sql(f"CREATE VIEW {path.stem} AS FROM '{path}'")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.sql(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return connection.sql(statement).to_arrow_table()
 
 

@@ -1,5 +1,6 @@
 """The backfill and loading jobs, run from the command line. All input is made up for the tests."""
 
+import re
 from datetime import date
 
 import pytest
@@ -7,7 +8,11 @@ import pytest
 from shopsignal import catalog
 from shopsignal.cli import build_parser, main
 from shopsignal.plans.items.late_views import StoredRanking
-from shopsignal.plans.shoppers.activity import VIEWER_SUMMARY_SCHEMA, viewers_between
+from shopsignal.plans.shoppers.activity import (
+    VIEWER_SUMMARY_SCHEMA,
+    rolling_viewers,
+    viewers_between,
+)
 from shopsignal.sources.feeds import (
     BEHAVIOR_EVENTS,
     LOGIN_EVENTS,
@@ -92,19 +97,49 @@ def test_typed_records_without_an_id_or_time_are_set_aside(spark, inbox, second_
         f"{ORDER_EVENTS.schema}, note string",
     ],
 )
-def test_typed_records_of_another_schema_are_refused(spark, inbox, second_inbox, output, schema):
-    inbox.add(LOGIN_EVENTS, [])
-    second_inbox.add(Feed("other", schema), [])
+@pytest.mark.parametrize(("sound_files", "row_count"), [(0, 0), (1, 0), (1, 1)])
+def test_typed_records_of_another_schema_are_refused(
+    spark, inbox, second_inbox, output, schema, sound_files, row_count
+):
+    inbox.add(LOGIN_EVENTS, [(1 - 2**63, None, None, "\U0010ffff", None)])
+    for _ in range(sound_files):
+        second_inbox.add(ORDER_EVENTS, orders("1c0"))
+    second_inbox.add(Feed("other", schema), [(1, *[None] * schema.count(","))] * row_count)
     with pytest.raises(SchemaMismatchError, match="order_events"):
         main(["load-typed-events", inbox.path, second_inbox.path, output])
     assert folders(output) == []
 
 
+def test_log_lines_are_loaded_on_the_clock_of_their_zone(spark, inbox, output):
+    inbox.add_lines([LOG_LINE, "too short"])
+    main(["load-access-lines", inbox.path, output, "--time-zone", "Pacific/Auckland"])
+    assert folders(output, "events") == ["event_date=2015-05-16"]
+    loaded = read_table(spark, f"{output}/events", "event_time_ms bigint, url string")
+    assert rows_of(loaded) == [(1_431_813_903_000, "/images/search.png")]
+    assert rows_of(spark.read.parquet(f"{output}/quarantine")) == [("too short", "short")]
+
+
+@pytest.mark.parametrize(
+    ("job", "options", "expected"),
+    [
+        ("login-fail", [], ["1,10,11", "3,30,20"]),
+        ("login-fail", ["--within-seconds", "3"], ["1,10,11", "1,11,13", "3,30,20"]),
+        ("login-fail-pattern", [], ["1,13,14"]),
+        ("login-fail-pattern", ["--per-user"], ["1,10,11"]),
+    ],
+)
+def test_login_backfills(spark, inbox, output, capsys, job, options, expected):
+    inbox.add(LOGIN_EVENTS, logins("1f10 2s10 1f11 1f13 2f14 3f30 3f20"))
+    main([f"backfill-{job}", inbox.path, output, *options])
+    main(["show", job, output])
+    assert re.findall(r"> Warning\(([\d,]+),login fail", capsys.readouterr().out) == expected
+
+
 def test_order_outcomes_go_to_two_outputs(spark, inbox, output, capsys):
     inbox.add(ORDER_EVENTS, orders("1c42 2c43 2o45 2p50 1p1120"))
     main(["backfill-order-timeout", inbox.path, output])
     assert folders(output, "outcomes") == ["label=payed", "label=timeout"]
-    main(["show", "order-outcomes", output])
+    main(["show", "order-timeout", output])
     assert capsys.readouterr().out.splitlines() == [
         "timeout> OrderResult(1,order time out)",
         "payed> OrderResult(2,order payed successfully)",
@@ -127,13 +162,15 @@ def test_alert_lines_get_one_text_folder_per_label(spark, inbox, second_inbox, o
     )
 
 
-def test_viewer_summaries_of_separate_runs_answer_any_range(spark, inbox, second_inbox, output):
+def test_viewer_summaries_of_overlapping_deliveries_add_up(spark, inbox, second_inbox, output):
     inbox.add(BEHAVIOR_EVENTS, actions("1v0 2v5 2v86400 3v86400"))
-    second_inbox.add(BEHAVIOR_EVENTS, actions("3v172800 4v172800"))
-    for source in (inbox, second_inbox, second_inbox):
-        main(["store-viewer-summaries", source.path, output])
+    second_inbox.add(BEHAVIOR_EVENTS, actions("3v172800 4v172800 2v86401"))
+    for source, name in ((inbox, "monday"), (second_inbox, "tuesday"), (second_inbox, "tuesday")):
+        main(["store-viewer-summaries", source.path, output, name])
     summaries = read_table(spark, output, VIEWER_SUMMARY_SCHEMA)
-    assert rows_of(viewers_between(summaries, date(1970, 1, 2), date(1970, 1, 3))) == [(1, 4, 3)]
+    assert rows_of(viewers_between(summaries, date(1970, 1, 2), date(1970, 1, 3))) == [(1, 5, 3)]
+    daily = sorted(rows_of(rolling_viewers(summaries)))
+    assert [row[2:] for row in daily] == [(2, 2, 2), (3, 2, 3), (2, 2, 4)]
 
 
 def test_stored_ranking_survives_repeats_and_a_stop_half_way(spark, inbox, output, monkeypatch):

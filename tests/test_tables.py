@@ -19,21 +19,20 @@ def totals(output):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("total").alias("total"))
 
-    return UpsertTable(output, SCHEMA, add_up)
+    return UpsertTable(output, SCHEMA, add_up, retained_batches=2)
 
 
-def test_upserts_accumulate_in_few_folders(spark, totals):
-    expected = Counter()
-    for batch_id in range(9):
+def test_upserts_accumulate_in_few_folders_and_reads_outlast_further_batches(spark, totals):
+    expected, reads = Counter(), []
+    for batch_id in range(11):
         changes = [(0, 1), (batch_id % 4, 10)]
-        before = bag(expected.items())
         for _ in range(2):
             totals.upsert(frame(spark, SCHEMA, changes), batch_id)
         for key, amount in changes:
             expected[key] += amount
-        assert bag(totals.read(spark)) == bag(expected.items())
-        assert bag(totals.read(spark, before_batch=batch_id)) == before
-    assert len(folders(totals.path)) == 4
+        reads.append((totals.read(spark), bag(expected.items())))
+        assert all(bag(read) == rows for read, rows in reads[-1 - totals.retained_batches :])
+    assert len(folders(totals.path)) == 5
 
 
 def test_a_batch_counts_only_once_it_is_complete(spark, totals, monkeypatch):
@@ -56,7 +55,7 @@ def test_a_batch_out_of_turn_is_refused(spark, totals):
 def test_deliveries_hold_every_row_once_and_in_order(spark, count):
     positions = [None, *[3] * 40, *range(5, 60)]
     rows = frame(spark, "position bigint", [(position,) for position in positions])
-    parts = split_into_deliveries(rows, "position", at_least=count)
+    parts = split_into_deliveries(rows, "position", count)
     assert len(parts) == count
     assert [row.position for part in parts for row in rows.where(part).collect()] == positions
 
@@ -66,6 +65,16 @@ def test_scratch_tables_lie_in_the_shared_folder(spark, tmp_path, monkeypatch):
     assert storage.scratch_folder(spark, "trial").startswith(f"{tmp_path}/trial-")
 
 
+def test_a_workspace_removes_its_own_tables_and_no_others(spark):
+    kept = storage.materialize(spark.range(3), "kept")
+    with storage.Workspace(spark, "trial") as work:
+        files = work.table(kept).inputFiles()
+        with pytest.raises(KeyError):
+            work.release(kept)
+    assert not any(storage.matching_paths(spark, file) for file in files)
+    assert kept.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(storage, "SHARED_FOLDER_SETTING", "spark.shopsignal.neverSet")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
