@@ -153,3 +153,20 @@ WITH RECURSIVE tried AS (
 SELECT user_id, ring_id, ring_users, ring_ips FROM members JOIN rings USING (ring_id)
 WHERE ring_users >= 2
 """
+
+ACCOUNT_LOCKOUTS = f"""
+WITH RECURSIVE pairs AS MATERIALIZED (
+    SELECT seq, user_id, event_time, prior.event_time AS first_time FROM ({_BY_USER_TIME})
+    WHERE warns),
+locks(lock_seq, user_id, lock_time) AS (
+    SELECT arg_min(seq, [event_time, seq]), user_id, min(event_time) FROM pairs GROUP BY user_id
+    UNION ALL
+    SELECT arg_min(seq, [event_time, seq]), user_id, min(event_time)
+    FROM locks JOIN pairs USING (user_id) WHERE first_time >= lock_time + 900 GROUP BY user_id)
+SELECT lock_seq, locks.user_id, lock_time, lock_time + 900 AS unlock_time,
+       count(seq) AS blocked_rows, count(seq) FILTER (event_type = 'fail') AS blocked_failures,
+       count(seq) FILTER (event_type = 'success') AS blocked_successes
+FROM locks LEFT JOIN login_events later ON later.user_id = locks.user_id
+    AND [event_time, seq] > [lock_time, lock_seq] AND event_time < lock_time + 900
+GROUP BY ALL
+"""
