@@ -197,6 +197,7 @@ def every_client_is_scored(result, data_dir):
 def filtered_ranking_counts_no_more_than_all_hits(result, data_dir):
     all_hits = {row[:2]: row[2] for row in rows_of(run_sql(data_dir, traffic.URL_WINDOW_COUNTS))}
     assert all(0 < count <= all_hits[url, end] for end, _, url, count in rows_of(result))
+    assert (result.num_rows > 0) == bool(all_hits)
 
 
 PROMISES = {

@@ -6,24 +6,32 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shopsignal.cli import main
-from shopsignal.console import TEXT_VIEWS
 from shopsignal.plans.alerts.detectors import store_detector_snapshot
+from shopsignal.plans.alerts.printing import TEXT_VIEWS, live_printed_results
 from shopsignal.plans.feeds.landing import live_behavior_dedup, live_line_landing
 from shopsignal.plans.items.hot import live_hot_items
 from shopsignal.plans.logins.adjacent_failures import live_login_fail_pattern
 from shopsignal.plans.logins.bursts import live_failure_bursts
+from shopsignal.plans.logins.campaigns import live_password_spraying
 from shopsignal.plans.logins.context import live_held_buys
+from shopsignal.plans.logins.lockouts import live_account_lockouts
 from shopsignal.plans.logins.repeated_failures import live_login_fail
+from shopsignal.plans.orders.payment_health import live_timeout_rate
 from shopsignal.plans.orders.state import live_order_states
 from shopsignal.plans.orders.timeouts import live_order_timeout
 from shopsignal.plans.shoppers.journeys import live_abandoned_carts
 from shopsignal.plans.shoppers.sessions import live_user_sessions
+from shopsignal.plans.traffic.hot import live_hot_urls
 from shopsignal.plans.traffic.late_hits import live_late_hits
-from shopsignal.plans.traffic.monitors import live_url_counts
-from shopsignal.settings import FILES_PER_BATCH
+from shopsignal.plans.traffic.monitors import (
+    VISITOR_SCHEMA,
+    live_rate_alerts,
+    live_url_counts,
+    live_visitor_counts,
+)
 from shopsignal.sources.feeds import ACCESS_EVENTS, BEHAVIOR_EVENTS, LOGIN_EVENTS, ORDER_EVENTS
 from shopsignal.sources.sinks import read_table
-from tests.helpers import configured, rows_of, write_feeds
+from tests.helpers import rows_of, write_feeds
 from tests.shorthand import actions, hits, logins, orders
 
 WARNING = "user_id bigint, first_fail_time bigint, last_fail_time bigint"
@@ -46,6 +54,27 @@ def written(spark, output):
     return lambda schema, table="": sorted(rows_of(read_table(spark, f"{output}/{table}", schema)))
 
 
+@pytest.fixture
+def open_rows(spark, checkpoint):
+    """Reads the rows that a pattern job's last batch left open, and that have the first column."""
+
+    def read(schema):
+        latest = max(Path(checkpoint, "open_rows").iterdir(), key=lambda f: f.stat().st_mtime_ns)
+        rows = rows_of(read_table(spark, str(latest), schema))
+        return sorted(row for row in rows if row[0] is not None)
+
+    return read
+
+
+def run_in_background(job) -> list[list]:
+    """Start a job, stop it once it is idle, and return the progress reports of each query."""
+    queries = job.start()
+    for query in queries:
+        query.processAllAvailable()
+        query.stop()
+    return [query.recentProgress for query in queries]
+
+
 def lose_last_commits(checkpoint: str) -> None:
     """Leave a job as if it had failed after writing its last batch, but before recording that."""
     for commits in Path(checkpoint).glob("*/commits"):
@@ -92,12 +121,71 @@ def test_url_counts_wait_a_minute_for_disorder(inbox, restart, written):
     assert counts_after(hits("/a", 3_000)) == [("/a", 10_000, 2)]
 
 
-def test_the_end_of_input_waits_for_held_back_files(spark, inbox, output, checkpoint, written):
-    for attempts in ("1f5", "1f5"):
+def test_hot_urls_wait_a_minute_and_read_each_file_once(inbox, restart, written, checkpoint):
+    def leaders_after(*lines):
+        inbox.add_lines(f"192.0.2.1 - - 01/01/1970:00:{line}" for line in lines)
+        restart(live_hot_urls, window_seconds=10, slide_seconds=10).catch_up()
+        return [report.splitlines()[1:] for (report,) in written("report string", "reports")]
+
+    assert leaders_after("00:01 +0000 GET /a", "01:09 +0000 GET /b", "00:02", "00:02") == []
+    closed = [["No1: url=/a 流量=2"]]
+    assert leaders_after("00:02 +0000 GET /a", "01:10 +0000 GET /b", "00:61 +0000 GET /") == closed
+    lose_last_commits(checkpoint)
+    assert leaders_after("00:03 +0000 GET /a") == closed
+    assert written("reason string", "quarantine") == [("bad_time",), ("short",), ("short",)]
+
+    source_logs = "".join(log.read_text() for log in Path(checkpoint).glob("*/sources/*/[0-9]"))
+    assert source_logs.count(inbox.path) == 3
+
+
+def test_rate_alerts_count_across_batches_until_the_window_closes(inbox, restart, written):
+    first, second = hits("/a", 1_000, 2_000), hits("/b", 9_999) + hits("/", 70_000, ip="other")
+    for rows, expected in ((first + hits("/", 0, 1, 69_999, ip="other"), []), (second, [10_000])):
+        inbox.add(ACCESS_EVENTS, rows)
+        restart(live_rate_alerts, window_seconds=10, slide_seconds=10, max_requests=2).catch_up()
+        assert written("ip string, window_end_ms bigint") == [("192.0.2.1", e) for e in expected]
+
+
+def test_a_visitor_of_two_batches_counts_once(inbox, restart, written, checkpoint):
+    later = hits("/", 2_000, 70_000) + hits("/", 3_000, ip="other")
+    for rows, expected in ((hits("/", 1_000, 69_999), []), (later, [(10_000, 3, 2)])):
+        inbox.add(ACCESS_EVENTS, rows)
+        restart(live_visitor_counts, window_seconds=10, slide_seconds=10).catch_up()
+        assert written(VISITOR_SCHEMA) == expected
+        lose_last_commits(checkpoint)
+
+
+def test_spraying_counts_distinct_accounts_across_batches(inbox, restart, written):
+    options = {"window_seconds": 10, "slide_seconds": 10, "min_accounts": 3}
+    for attempts, expected in (("1f0 2f1 1f2", []), ("3f9 1f10 1f11 2f12 9s20", [(10_000,)])):
         inbox.add(LOGIN_EVENTS, logins(attempts))
-    with configured(spark, {FILES_PER_BATCH: "1"}):
-        main(["live-login-fail-pattern", inbox.path, output, checkpoint, "--until", "end-of-input"])
-    assert written(WARNING, "warnings") == [(1, 5, 5)]
+        restart(live_password_spraying, **options).catch_up()
+        assert written("window_end_ms bigint") == expected
+
+
+def test_the_end_of_input_comes_after_all_files(spark, inbox, output, checkpoint, capsys):
+    for attempts in ("1f6", "1f5"):
+        inbox.add(LOGIN_EVENTS, logins(attempts))
+    paths = inbox.path, output, checkpoint
+    main(["live-login-fail-pattern", *paths, "--until", "end-of-input", "--print"])
+    assert capsys.readouterr().out == "Login Fail WithCep> Warning(1,5,6,login fail warning)\n"
+
+
+def test_a_small_batch_touches_only_its_own_users_of_a_large_state(
+    spark, inbox, restart, written, checkpoint
+):
+    inbox.add(LOGIN_EVENTS, logins(" ".join(f"{user}f100" for user in range(300)) + " 300s100"))
+    restart(live_login_fail).catch_up()
+
+    inbox.add(LOGIN_EVENTS, logins("0s900000 1f101"))
+    _, progress = run_in_background(restart(live_login_fail))
+    (store,) = (batch.stateOperators[0] for batch in progress if batch.numInputRows)
+    assert store.customMetrics["rocksdbGetCount"] < 10
+    assert store.customMetrics["rocksdbTotalBytesReadThroughIterator"] == 0
+    assert written(WARNING, "warnings") == [(1, 100, 101)]
+
+    state = spark.read.format("statestore").load(f"{checkpoint}/warnings")
+    assert sorted(row.user_id for row in state.select("key.*").collect()) == list(range(1, 300))
 
 
 def test_a_warning_comes_in_the_batch_of_the_second_failure(inbox, restart, written, checkpoint):
@@ -105,9 +193,7 @@ def test_a_warning_comes_in_the_batch_of_the_second_failure(inbox, restart, writ
     restart(live_login_fail).catch_up()
 
     inbox.add(LOGIN_EVENTS, logins("1f101 3f101"))
-    (query,) = restart(live_login_fail).start()
-    query.processAllAvailable()
-    query.stop()
+    run_in_background(restart(live_login_fail))
     assert written(WARNING, "warnings") == [(1, 100, 101)]
 
     lose_last_commits(checkpoint)
@@ -160,6 +246,45 @@ def test_silent_orders_time_out_exactly_at_their_deadline(inbox, restart, writte
     assert written(OUTCOME, "outcomes") == [*decided, (4, "timeout")]
 
 
+def test_settled_orders_leave_the_state(inbox, restart, open_rows):
+    inbox.add(ORDER_EVENTS, orders("1c0 2c500 2p600 3c700 4p800 9o850 5c900"))
+    restart(live_order_timeout).catch_up()
+    assert open_rows("order_id bigint, event_type string") == [(3, "create"), (5, "create")]
+
+
+def test_settled_carts_leave_the_state(inbox, restart, open_rows):
+    inbox.add(BEHAVIOR_EVENTS, actions("1c0 2c500 2b600 3c700 4b800 9v3600"))
+    restart(live_abandoned_carts).catch_up()
+    assert open_rows("user_id bigint, behavior string") == [(3, "cart")]
+
+
+def test_the_timeout_rate_holds_counts_per_slide(inbox, restart, written, open_rows, checkpoint):
+    def after(steps):
+        inbox.add(ORDER_EVENTS, orders(steps))
+        restart(live_timeout_rate, window_seconds=600, deadline_seconds=100).catch_up()
+        lose_last_commits(checkpoint)
+        assert open_rows("order_id bigint") == []
+        counts = "creates bigint, timeouts bigint"
+        return open_rows(counts), written(f"window_end_ms bigint, {counts}")
+
+    assert after("1c0 2c1 2p2 3c298 9o398") == ([(3, 2)], [])
+    assert after("4c398 4p398 9o399") == ([(1, 0), (3, 2)], [(300_000, 3, 2)])
+    assert after("9o699") == ([(1, 0)], [(300_000, 3, 2), (600_000, 4, 2)])
+
+
+def test_every_result_of_a_large_batch_is_printed(spark, inbox, output, checkpoint, capsys):
+    inbox.add(ORDER_EVENTS, orders(" ".join(f"{order}c0" for order in range(100)) + " 100c900"))
+    expected = [f"timeout> OrderResult({order},order time out)" for order in range(101)]
+
+    run_in_background(live_printed_results(spark, "order-timeout", inbox.path, output, checkpoint))
+    assert capsys.readouterr().out.splitlines() == expected[:100]
+    live_printed_results(spark, "order-timeout", inbox.path, output, checkpoint).finish()
+    assert capsys.readouterr().out.splitlines() == expected[100:]
+
+    TEXT_VIEWS["order-timeout"].follow(spark, output).catch_up()
+    assert capsys.readouterr().out.splitlines() == expected
+
+
 def test_detectors_go_on_from_a_snapshot(spark, tmp_path, inbox, second_inbox, output, written):
     history = {
         LOGIN_EVENTS: logins("1f10 2f10 2s10"),
@@ -182,7 +307,7 @@ def test_the_console_follows_a_job_from_before_its_first_result(
 ):
     inbox.add(ORDER_EVENTS, orders("1c0 2c0"))
     restart(live_order_timeout).catch_up()
-    console = TEXT_VIEWS["order-outcomes"].follow(spark, output, count=10)
+    console = TEXT_VIEWS["order-timeout"].follow(spark, output)
     for steps, expected in (
         ("1p5 9o6", "payed> OrderResult(1,order payed successfully)\n"),
         ("9o900", "timeout> OrderResult(2,order time out)\n"),
@@ -216,11 +341,44 @@ def test_a_pause_of_exactly_the_gap_keeps_a_session_open(inbox, restart, written
     assert sessions == [(1, 0, 1800), (2, 1800, 1800)]
 
 
-def test_copies_do_not_get_through_after_a_restart(inbox, restart, written):
-    for rows in ("1v0 1v50", "1v0 1v50 2v50"):
+def test_copies_do_not_get_through_and_overdue_records_are_kept(
+    inbox, restart, written, checkpoint
+):
+    for rows in ("1v0 1v40 1v50", "1v40 1v50 2v50 3v39 3v40"):
         inbox.add(BEHAVIOR_EVENTS, actions(rows))
-        restart(live_behavior_dedup, delay_seconds=0).catch_up()
-    assert written("user_id bigint, event_time bigint") == [(1, 0), (1, 50), (2, 50)]
+        restart(live_behavior_dedup, delay_seconds=10).catch_up()
+        lose_last_commits(checkpoint)
+    columns = "user_id bigint, event_time bigint"
+    assert written(columns, "actions") == [(1, 0), (1, 40), (1, 50), (2, 50), (3, 40)]
+    assert written(columns, "overdue") == [(3, 39)]
+
+
+def test_a_lock_is_announced_at_once_and_counted_when_it_ends(inbox, restart, written, checkpoint):
+    counts = "lock_time bigint, blocked_rows bigint, blocked_successes bigint"
+    for attempts, announced, ended in (
+        ("1f0 1f1 1s1 9s2", [(1,)], []),
+        ("1f900 1f901", [(1,)], [(1, 2, 1)]),
+        ("1f902 9s1802", [(1,), (902,)], [(1, 2, 1), (902, 0, 0)]),
+    ):
+        inbox.add(LOGIN_EVENTS, logins(attempts))
+        restart(live_account_lockouts).catch_up()
+        assert written("lock_time bigint", "locks") == announced
+        assert written(counts, "lockouts") == ended
+        lose_last_commits(checkpoint)
+
+
+def test_the_backlog_of_a_stream_that_runs_ahead_is_written_once(
+    spark, inbox, second_inbox, output, checkpoint, open_rows
+):
+    second_inbox.add(LOGIN_EVENTS, logins("1f10 1f10 1f10 9s11"))
+    waiting_files = []
+    for rows in ("1b100 2b5000", "3b9000"):
+        inbox.add(BEHAVIOR_EVENTS, actions(rows))
+        live_held_buys(spark, inbox.path, second_inbox.path, output, checkpoint).catch_up()
+        waiting_files.append(set(Path(checkpoint, "waiting").rglob("*.parquet")))
+        assert open_rows("user_id bigint, event_time bigint, fail_count bigint") == [(1, 10, 3)]
+    assert waiting_files[0] < waiting_files[1]
+    assert spark.read.parquet(f"{checkpoint}/waiting").count() == 3
 
 
 def test_buys_wait_for_a_login_stream_that_lags(
@@ -249,6 +407,15 @@ def test_the_watermark_for_late_hits_outlasts_a_restart(inbox, restart, written,
     ]
 
 
+def test_a_new_hit_out_of_turn_stops_the_late_hits_job(inbox, restart):
+    overtaken, newer = hits("/a", 1_000, 2_000)
+    inbox.add(ACCESS_EVENTS, [newer])
+    restart(live_late_hits).catch_up()
+    inbox.add(ACCESS_EVENTS, [overtaken])
+    with pytest.raises(StreamingQueryException, match=f"seq {overtaken[0]} came after later ones"):
+        restart(live_late_hits).catch_up()
+
+
 def test_a_repeated_batch_leaves_order_states_alone(spark, inbox, restart, output, checkpoint):
     for steps in ("1c10 1p20", "1o15 1c5 2c30", "2o30"):
         inbox.add(ORDER_EVENTS, orders(steps))

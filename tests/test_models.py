@@ -9,17 +9,24 @@ from shopsignal.plans.models.account_risk import account_risk_model, predict_acc
 from shopsignal.plans.models.cart_conversion import cart_conversion_model, predict_conversions
 from shopsignal.plans.models.order_timeouts import order_timeout_model, predict_timeouts
 from shopsignal.plans.models.recommendations import TasteModel, item_recommendations
-from shopsignal.plans.models.robots import score_clients, without_robots
+from shopsignal.plans.models.robots import (
+    hot_urls_without_robots,
+    robot_client_scores,
+    score_clients,
+    without_robots,
+)
 from shopsignal.plans.models.segments import segment_shoppers
 from shopsignal.plans.models.training import last_date_start
+from shopsignal.plans.traffic.sql import URL_WINDOW_COUNTS
 from shopsignal.sources.feeds import (
     ACCESS_EVENTS,
     ACCOUNT_REVIEWS,
     BEHAVIOR_EVENTS,
+    CLIENT_REVIEWS,
     LOGIN_EVENTS,
     ORDER_EVENTS,
 )
-from tests.helpers import bag, frame, rows_of, run_sql
+from tests.helpers import bag, frame, rows_of, run_sql, write_feeds
 from tests.promises import INTERACTIONS, area_under_roc
 from tests.shorthand import actions, hits
 
@@ -41,6 +48,23 @@ def test_order_model_tells_timeouts_apart(spark, large_dir):
     assert held_out_area(order_timeout_model(spark, large_dir), "timed_out", "probability") >= 0.6
 
 
+@pytest.mark.parametrize(
+    ("predict", "feed", "outcome", "least_area"),
+    [
+        (predict_conversions, BEHAVIOR_EVENTS, "bought", 0.65),
+        (predict_timeouts, ORDER_EVENTS, "timed_out", 0.6),
+    ],
+)
+def test_models_also_hold_with_an_earlier_cut_off(
+    spark, large_dir, tmp_path, record_property, predict, feed, outcome, least_area
+):
+    events = feed.load(spark, large_dir)
+    earlier = events.where(F.col("event_time") < last_date_start(events, "event_time") - 3 * 86_400)
+    area = held_out_area(predict(earlier, str(tmp_path / "model"), True), outcome, "probability")
+    record_property("area_under_roc", area)
+    assert area >= least_area
+
+
 def test_account_model_tells_takeovers_apart(spark, large_dir):
     held_out = account_risk_model(spark, large_dir).where("review_group = 'held_out'")
     assert held_out_area(held_out, "compromised", "risk") >= 0.8
@@ -140,3 +164,26 @@ def test_robots_stand_out_from_people_and_a_shared_gateway(spark):
     scores = score_clients(requests)
     assert {row.ip for row in scores.where("is_robot").collect()} == {"crawler", "flooder"}
     assert bag(without_robots(requests, scores).select(requests.columns)) == bag(people + gateway)
+
+
+def test_robot_scores_agree_with_the_reviews(spark, large_dir, record_property):
+    reviews = CLIENT_REVIEWS.load(spark, large_dir).where("robot IS NOT NULL")
+    reviewed = robot_client_scores(spark, large_dir).join(reviews, "ip")
+    area = held_out_area(reviewed, "robot", "robot_score")
+    record_property("area_under_roc", area)
+    assert area >= 0.8
+
+
+def test_the_ranking_without_robots_is_exactly_that_of_the_other_clients(
+    spark, sample_dir, tmp_path
+):
+    ranking = f"""
+    SELECT window_end_ms, row_number() OVER (PARTITION BY window_end_ms ORDER BY cnt DESC, url) AS n,
+           url, cnt
+    FROM ({URL_WINDOW_COUNTS}) QUALIFY n <= 5
+    """
+    robots = {row.ip for row in robot_client_scores(spark, sample_dir).where("is_robot").collect()}
+    others = [row for row in rows_of(ACCESS_EVENTS.load(spark, sample_dir)) if row[1] not in robots]
+    expected = bag(run_sql(write_feeds(tmp_path, {ACCESS_EVENTS: others}), ranking))
+    assert expected != bag(run_sql(sample_dir, ranking))
+    assert bag(hot_urls_without_robots(spark, sample_dir)) == expected

@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shopsignal import catalog
 from shopsignal.plans.alerts import sql as alerts
@@ -18,6 +19,8 @@ from shopsignal.plans.orders import sql as orders
 from shopsignal.plans.shoppers import sql as shoppers
 from shopsignal.plans.traffic import sql as traffic
 from shopsignal.settings import SLICE_ROWS
+from shopsignal.sources.sinks import replace_table
+from shopsignal.streaming import job
 from tests.helpers import bag, configured, physical_plan, run_sql
 from tests.promises import PROMISES
 
@@ -37,6 +40,8 @@ STATEMENTS = {
     "trending_items": items.TRENDING_ITEMS,
     "hot_item_streaks": items.HOT_ITEM_STREAKS,
     "hot_item_conversion": items.HOT_ITEM_CONVERSION,
+    "item_category_history": items.CATEGORY_VERSIONS,
+    "items_bought_together": items.BASKET_RULES,
     "hot_urls": traffic.HOT_URLS,
     "hot_urls_report": traffic.HOT_URL_REPORTS,
     "stream_hot_urls": traffic.HOT_URL_REPORTS,
@@ -63,6 +68,7 @@ STATEMENTS = {
     "stream_password_spraying": logins.SPRAYING_ADDRESSES,
     "alert_ip_requests": logins.REQUESTS_AROUND_WARNINGS,
     "stream_buys_after_failures": logins.HELD_BUYS,
+    "stream_account_lockouts": logins.ACCOUNT_LOCKOUTS,
     "login_fail": logins.USER_WARNINGS,
     "stream_login_fail": logins.USER_WARNINGS,
     "login_alert_incidents": logins.FAILURE_INCIDENTS,
@@ -79,6 +85,7 @@ STATEMENTS = {
     "stream_order_state_upsert": orders.ORDER_STATES,
     "order_timeout": orders.ORDER_OUTCOMES,
     "stream_order_timeout": orders.ORDER_OUTCOMES,
+    "stream_printed_results": alerts.PRINTED_RESULTS,
     "labelled_alert_sink": alerts.ALERT_LINES,
     "detector_state_snapshot": alerts.PENDING_EVENTS,
     "stream_line_quarantine": feeds.REJECTED_LINES,
@@ -107,7 +114,30 @@ def data_dir(request, spark):
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, data_dir):
+def plan_guard():
+    """Fails every write of a table, and every streaming query, that has an unscalable step."""
+    await_all = job._await_all
+
+    def guarded(write):
+        def checked_write(writer, path):
+            assert not UNSCALABLE_STEPS.search(physical_plan(writer._df))
+            write(writer, path)
+
+        return checked_write
+
+    def checked_await(queries):
+        await_all(queries)
+        assert not any(UNSCALABLE_STEPS.search(q._jsq.explainInternal(False)) for q in queries)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(job, "_await_all", checked_await)
+        for name in ("parquet", "text"):
+            patch.setattr(DataFrameWriter, name, guarded(getattr(DataFrameWriter, name)))
+        yield
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir, plan_guard):
     """The selected reports, computed side by side, since each leaves most cores idle."""
 
     def compute(name):
@@ -122,6 +152,11 @@ def results(request, spark, data_dir):
     pool.shutdown(cancel_futures=True)
 
 
+def test_the_plan_guard_sees_what_is_written(spark, plan_guard, output):
+    with pytest.raises(AssertionError):
+        replace_table(spark.range(2).crossJoin(spark.range(2).toDF("other")), output)
+
+
 def test_every_report_is_checked():
     assert sorted([*STATEMENTS, *PROMISES]) == sorted(REPORTS)
 
