@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.llm.batches import lists_of, offsets_of, run_sums, spans, unnested, with_computed
+from shopsignal.llm.lookups import join_few
 from shopsignal.llm.shared_keys import count_shared_keys
 from shopsignal.llm.signature_trees import join_sets
 from shopsignal.llm.words import GOLDEN, mixed, spaced_words, word_hashes
@@ -159,7 +160,7 @@ def _shingled(suspects: DataFrame, texts: DataFrame, settings: JoinSettings) ->
         offsets, shingles = shingle_sets(batch, settings.shingle_words)
         return [lists_of(offsets, shingles.view(np.int64))]
 
-    chosen = texts.join(suspects, "id").dropDuplicates(["id"])
+    chosen = join_few(texts, suspects, "id").dropDuplicates(["id"])
     shingled = with_computed(chosen, "text", "shingles array<bigint>", lambda: shingle)
     return shingled.select(*suspects.columns, F.explode("shingles").alias("shingle"))
 
