@@ -254,23 +254,26 @@ def _merge_split_groups(
 def _open_tiles(blocks: DataFrame, groups: DataFrame) -> DataFrame:
     """The pairs of blocks in which the prefixes of sets of different ``groups`` meet.
 
-    One of two different groups is not the largest at their shingle, so that one is never paired
-    with itself.
+    At each shingle, a block has a ``group`` only if all its sets there have the same. The blocks of
+    the commonest such group have nothing to learn from each other, and are never paired.
     """
+    only_group = F.when(F.min("group") == F.max("group"), F.min("group"))
     entries = (
         blocks.join(groups, "id")
-        .select(F.explode("prefix").alias("shingle"), "block", "group")
-        .distinct()
+        .withColumn("shingle", F.explode("prefix"))
+        .groupBy("shingle", "block")
+        .agg(only_group.alias("group"))
     )
     counts = entries.groupBy("shingle", "group").count().groupBy("shingle")
-    contested = counts.agg(
-        F.max(F.struct("count", "group"))["group"].alias("largest"), F.count("*").alias("groups")
+    shared = counts.agg(
+        F.max(F.struct(F.isnotnull("group"), "count", "group"))["group"].alias("commonest"),
+        F.sum("count").alias("blocks"),
     )
-    minor = look_up(entries, contested.where("groups > 1"), ["shingle"], "inner")
-    minor = minor.where("group <> largest").select("shingle", "block", "group")
+    minor = look_up(entries, shared.where("blocks > 1"), ["shingle"], "inner")
+    minor = minor.where("group IS NULL OR group <> commonest").select(entries.columns)
     return (
         look_up(entries, minor.toDF("shingle", "minor_block", "minor_group"), ["shingle"], "inner")
-        .where("group <> minor_group AND block <> minor_block")
+        .where("block <> minor_block AND (group = minor_group) IS NOT TRUE")
         .select(F.least("block", "minor_block"), F.greatest("block", "minor_block"))
         .toDF("one", "other")
         .distinct()
