@@ -44,8 +44,8 @@ def count_shared_keys(rows: DataFrame, make_keys: KeyMaker, total_keys: int) ->
 
     # Sorted rows are sliced alike when a lost task is run again, so its blocks are the same.
     blocks = rows.select("id", "source").sortWithinPartitions("id").mapInArrow(scatter, _BLOCKS)
-    counts = blocks.groupBy("bucket").applyInArrow(_count_bucket, "id bigint, shared bigint")
-    return counts.groupBy("id").agg(F.sum("shared").alias("shared"))
+    owners = blocks.groupBy("bucket").applyInArrow(_owners_of_shared_keys, "id bigint")
+    return owners.groupBy("id").agg(F.count("*").alias("shared"))
 
 
 def _blocks(keys: np.ndarray, owners: np.ndarray, buckets: int) -> pa.RecordBatch:
@@ -61,12 +61,11 @@ def _blocks(keys: np.ndarray, owners: np.ndarray, buckets: int) -> pa.RecordBatc
     return pa.record_batch([numbers, *lists], names=["bucket", "keys", "owners", "known"])
 
 
-def _count_bucket(blocks: pa.Table) -> pa.Table:
+def _owners_of_shared_keys(blocks: pa.Table) -> pa.Table:
     keys, owners, is_known = (
         unnested(blocks[name].combine_chunks())[1] for name in ("keys", "owners", "known")
     )
-    ids, counts = np.unique(owners[is_known | _repeats(keys)[0]], return_counts=True)
-    return pa.table({"id": ids, "shared": counts})
+    return pa.table({"id": owners[is_known | _repeats(keys)[0]]})
 
 
 def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
