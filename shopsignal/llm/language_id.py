@@ -228,7 +228,7 @@ def _logits(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarr
 
 
 def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The offsets and hash buckets of the character n-grams of each word, with a space each side."""
+    """The offsets and hash buckets of each word's character n-grams, with a space each side."""
     lengths = pc.utf8_length(words).to_numpy() + 2
     bounds = offsets_of(lengths)
     letters = utf8_of(words)[1].tobytes().decode().encode("utf-32-le")

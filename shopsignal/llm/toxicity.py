@@ -4,8 +4,8 @@
    prior. Words without significant evidence pool theirs by prefix, and all the rest share one
    slightly negative score.
 2. One scan over a text finds all its maximal-scoring segments.
-3. In clean text of ``n`` words, about ``K * n * exp(-decay * s)`` segments reach the score ``s``, so
-   the best one follows a Gumbel law. That expectation tells which segments are significant.
+3. In clean text of ``n`` words, about ``K * n * exp(-decay * s)`` segments reach the score ``s``,
+   so the best one follows a Gumbel law. That expectation tells which segments are significant.
 4. Their surprises add up to a document's evidence, which a logistic curve maps to a probability.
 
 See Monroe, Colaresi and Quinn, "Fightin' words", 2008; Ruzzo and Tompa, "A linear time algorithm

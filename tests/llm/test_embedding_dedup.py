@@ -37,11 +37,13 @@ def test_equal_to_brute_force_whatever_the_window_and_blocks(spark, tmp_path):
     assert max(expected["n_links"].to_pylist()) > 3 * PassSettings().window
 
     found = near_duplicate_embeddings(spark, str(tmp_path)).toArrow()
-    assert (found.column_names, found.schema.types) == (expected.column_names, expected.schema.types)
+    assert found.column_names == expected.column_names
+    assert found.schema.types == expected.schema.types
     assert bag(found) == bag(expected)
 
     embeddings = spark.read.parquet(str(tmp_path / "embeddings.parquet"))
-    assert bag(dedup_embeddings(embeddings, PassSettings(window=8, block_rows=100))) == bag(expected)
+    narrow = PassSettings(window=8, block_rows=100)
+    assert bag(dedup_embeddings(embeddings, narrow)) == bag(expected)
 
 
 def test_odd_rows(spark):

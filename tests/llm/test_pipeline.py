@@ -35,7 +35,8 @@ def planted_dir(spark, small_dir, tmp_path_factory):
         REWRAPPED: original.replace(" the ", "\nthe "),
     }
     rows = [(n, text, None, None, text and len(text)) for n, text in planted.items()]
-    return write_feeds(tmp_path_factory.mktemp("planted"), {DOCUMENTS: sample + rows, LABELS: labels})
+    tables = {DOCUMENTS: sample + rows, LABELS: labels}
+    return write_feeds(tmp_path_factory.mktemp("planted"), tables)
 
 
 @pytest.fixture(scope="module")
