@@ -47,9 +47,12 @@ class PieceModel:
 def read_piece_model(path: str) -> PieceModel:
     """Load a unigram or BPE model from a file on the submitting machine."""
     serialized = Path(path).read_bytes()
-    kind = ModelProto.FromString(serialized).trainer_spec.model_type
+    description = ModelProto.FromString(serialized)
+    kind = description.trainer_spec.model_type
     if kind not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE):
         raise ValueError(f"{path} is neither a unigram nor a BPE model")
+    if any(piece.type == piece.USER_DEFINED for piece in description.pieces):
+        raise ValueError(f"{path} has user-defined pieces, which override scores and merges")
     return PieceModel(serialized, follows_merges=kind == TrainerSpec.BPE)
 
 

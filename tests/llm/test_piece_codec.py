@@ -13,7 +13,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from shopsignal.llm import piece_codec, token_counts
 from shopsignal.llm.piece_codec import decode_pieces, encode_pieces
-from shopsignal.llm.piece_lattice import Lattice, PieceModel
+from shopsignal.llm.piece_lattice import Lattice, PieceModel, read_piece_model
 from shopsignal.llm.queries import document_token_counts, encoded_documents
 from shopsignal.llm.token_counts import PrefixTrie, count_tokens
 from tests.helpers import bag, rows_of, run_sql
@@ -80,6 +80,14 @@ def test_ties_go_to_the_longer_last_piece_and_unknown_characters_to_one_id():
     assert encode(model, ["aaa", "éxax"]) == [[1, 2], [0, 3, 0]]
 
 
+def test_a_model_with_user_defined_pieces_is_refused(tmp_path):
+    model = ModelProto.FromString(unigram_model({"a": -1}).serialized)
+    model.pieces.add(piece="<mask>", type=ModelProto.SentencePiece.USER_DEFINED)
+    (tmp_path / "model").write_bytes(model.SerializeToString())
+    with pytest.raises(ValueError, match="user-defined"):
+        read_piece_model(str(tmp_path / "model"))
+
+
 def test_the_trie_scores_each_prefix_once(piece_model, monkeypatch):
     lattice, scored = Lattice(piece_model), []
     extend = lattice.extend
