@@ -3,6 +3,10 @@
 Every stage takes the documents that the one before it kept, and its result is written as Parquet
 on shared storage, so a lost executor costs one stage at most. ``sf_dir`` is the folder that holds
 the ``documents`` and ``labels`` tables, from which the two filters learn.
+
+In every stage, texts are read whole however long they are, no rows give no rows, and columns beyond
+those of ``documents`` are ignored. Repeated rows all stay or all go. A null ``lang``, ``source`` or
+``n_chars`` is passed on, and a row with a null id is never taken for a duplicate.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +21,7 @@ from shopsignal.llm.packing import pack_pieces, token_pieces
 from shopsignal.llm.toxicity import score_toxicity, train_toxicity
 from shopsignal.storage import Workspace
 
-# What every stage but the last returns. Other columns of its input are left out.
+# What every stage but the last returns.
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
@@ -34,7 +38,10 @@ def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that repeat an earlier one, and drop the documents that this leaves blank."""
+    """Remove lines that repeat an earlier one, and drop the documents that this leaves blank.
+
+    Of equal lines, the first in the document with the least id stays. Null and empty texts stay.
+    """
     is_changed = F.col("n_removed") > 0
     n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("n_chars"))
     kept = dedup_lines(docs.select(COLUMNS)).where(~is_changed | F.col("text").rlike(r"\S"))
@@ -47,7 +54,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ``ids`` of every piece of every document, and its place in a sequence of 2,048."""
+    """The token ``ids`` of every piece of every document, and its place in a sequence of 2,048.
+
+    A null or empty text is one piece that holds just the end-of-document id.
+    """
     return pack_pieces(token_pieces(docs, read_byte_bpe(tokenizer_file(BYTE_BPE_FILE))))
 
 
@@ -61,10 +71,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``.
-
-    Rows that repeat an id share its fate in every stage, and no documents give no pieces.
-    """
+    """Apply all stages to the documents in ``sf_dir``."""
     *filters, (_, last_stage) = STAGES
     docs, written = DOCUMENTS.load(spark, sf_dir), []
     with Workspace(spark, "corpus-pipeline") as work:
