@@ -131,8 +131,8 @@ WITH marked AS (
     FROM (SELECT DISTINCT * FROM behavior_events)
     WHERE item_id IS NOT NULL AND category_id IS NOT NULL AND event_time IS NOT NULL),
 numbered AS (
-    SELECT *, count_if(starts) OVER (PARTITION BY item_id ORDER BY event_time, seq)::BIGINT AS number
-    FROM marked)
+    SELECT *, count_if(starts) OVER so_far::BIGINT AS number FROM marked
+    WINDOW so_far AS (PARTITION BY item_id ORDER BY event_time, seq))
 SELECT item_id, number AS version, category_id, min(event_time) AS valid_from,
        lead(min(event_time)) OVER (PARTITION BY item_id ORDER BY number) AS valid_to,
        count(*) AS event_count

@@ -12,7 +12,7 @@ from shopsignal.functions.epoch import HOUR, MINUTE, ceil_div, floor_div
 from shopsignal.operators.joins import look_up, stack
 from shopsignal.operators.spans import FIRST_TICK, LAST_TICK, cover_once, span, totals_at
 from shopsignal.plans.logins.adjacent_failures import quick_failure_pairs
-from shopsignal.plans.logins.attempts import is_failure, user_attempts
+from shopsignal.plans.logins.attempts import is_failure
 from shopsignal.plans.shoppers.actions import BUY, is_action
 from shopsignal.sources.feeds import ACCESS_EVENTS, BEHAVIOR_EVENTS, LOGIN_EVENTS
 from shopsignal.sources.sinks import append_batch, read_table

@@ -1,6 +1,5 @@
 """The library's tuning settings. They are read from the Spark session and never change a result."""
 
-import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -9,8 +8,6 @@ from pyspark.sql import SparkSession
 # Rows of one key that an ordered scan gives to one task. By default it follows the input's size.
 SLICE_ROWS = "spark.shopsignal.sliceRows"
 
-_changing_settings = threading.RLock()
-
 
 def positive_setting(spark: SparkSession, name: str) -> int | None:
     """The value of a whole-number setting, or None where it is unset."""
@@ -32,17 +29,16 @@ def temporary_settings(
     spark: SparkSession, defaults: Mapping[str, str], required: Mapping[str, str]
 ) -> Iterator[None]:
     """Apply ``required`` and those of ``defaults`` that the session leaves unset, then undo it."""
-    with _changing_settings:
-        before = {name: spark.conf.get(name, None) for name in (*defaults, *required)}
-        changes = {name: value for name, value in defaults.items() if before[name] is None}
-        changes.update(required)
-        try:
-            for name, value in changes.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name in changes:
-                if before[name] is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, before[name])
+    before = {name: spark.conf.get(name, None) for name in (*defaults, *required)}
+    changes = {name: value for name, value in defaults.items() if before[name] is None}
+    changes.update(required)
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name in changes:
+            if before[name] is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before[name])

@@ -38,6 +38,13 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"could not move {path} to {new_path}")
 
 
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Delete a folder that the caller itself has made in this application."""
+    file_system, location = _resolve(spark, own_folder)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, location = _resolve(spark, path)
@@ -83,9 +90,7 @@ class Workspace:
         return self
 
     def __exit__(self, *failure) -> None:
-        file_system, location = _resolve(self._spark, self._folder)
-        file_system.delete(location, True)
-        file_system.cancelDeleteOnExit(location)
+        remove(self._spark, self._folder)
 
     def table(self, rows: DataFrame) -> DataFrame:
         """Like :func:`materialize`, for a table that is needed only within the block."""
@@ -97,8 +102,7 @@ class Workspace:
     def release(self, *tables: DataFrame) -> None:
         """Remove tables of this workspace early, once nothing will read them again."""
         for table in tables:
-            file_system, location = _resolve(self._spark, self._paths.pop(table))
-            file_system.delete(location, True)
+            remove(self._spark, self._paths.pop(table))
 
 
 def _write_table(rows: DataFrame, path: str) -> DataFrame:

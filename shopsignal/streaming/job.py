@@ -1,5 +1,6 @@
 """Starting, catching up and finishing a live job."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
 
@@ -9,8 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from shopsignal.settings import temporary_settings
-from shopsignal.sources.sinks import append_batch, replace_table
-from shopsignal.storage import child, make_folder, matching_paths, move
+from shopsignal.sources.sinks import append_batch
+from shopsignal.storage import child, make_folder
+from shopsignal.streaming.relay import Relay
 
 # The first second of the year 3000: later than any window or deadline of a real event.
 END_OF_TIME = 32_503_680_000
@@ -32,6 +34,9 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# A query copies the session's settings as it starts, so jobs take turns at changing them.
+_starting = threading.Lock()
+
 
 class LiveJob:
     """The streaming queries of one job, which keep their progress under one checkpoint folder.
@@ -48,6 +53,7 @@ class LiveJob:
         self._end_of_input_path = child(checkpoint_path, "end_of_input")
         self._relays: dict[str, DataStreamWriter] = {}
         self._writers: dict[str, DataStreamWriter] = {}
+        self._relay_readers: list[StreamingQuery] = []
 
     def end_of_input(self) -> DataFrame:
         """A stream that stays empty until :meth:`finish`, then gives one last ``event_time``.
@@ -72,18 +78,17 @@ class LiveJob:
         ``set_aside`` sees the condensed rows first, and may write some to a side output. They then
         appear all at once, so no part of them can be overtaken by the watermark of another.
         """
-        pending, ready = (child(self.checkpoint_path, f"{name}_{s}") for s in ("pending", "ready"))
+        relay = Relay(child(self.checkpoint_path, f"{name}_relay"), schema)
 
         def hand_on(batch: DataFrame, batch_id: int) -> None:
-            session, destination = batch.sparkSession, child(ready, str(batch_id))
-            if not matching_paths(session, destination):
-                replace_table(condense(batch, batch_id), pending)
-                if set_aside:
-                    set_aside(session.read.schema(schema).parquet(pending), batch_id)
-                move(session, pending, destination)
+            if not relay.has(batch.sparkSession, batch_id):
+                with relay.adding(condense(batch, batch_id), batch_id) as condensed:
+                    if set_aside:
+                        set_aside(condensed, batch_id)
+                relay.release_read(batch.sparkSession, self._relay_readers)
 
         self._relays[name] = rows.writeStream.foreachBatch(hand_on)
-        return self.spark.readStream.schema(schema).parquet(child(ready, "*"))
+        return relay.read_stream(self.spark)
 
     def append(self, name: str, rows: DataFrame, path: str, split_by: Sequence[str] = ()) -> None:
         """Add a query that appends a stream to a Parquet table, each row exactly once."""
@@ -116,7 +121,9 @@ class LiveJob:
     def start(self, trigger_seconds: int = 0) -> list[StreamingQuery]:
         """Start the job in the background and return its queries, those that feed others first."""
         trigger = f"{trigger_seconds} seconds"
-        return self._start(self._relays | self._writers, {}, processingTime=trigger)
+        queries = self._start(self._relays | self._writers, {}, processingTime=trigger)
+        self._relay_readers = queries[len(self._relays) :]
+        return queries
 
     def run(self, trigger_seconds: int = 0) -> None:
         """Follow the input until the job is interrupted or fails."""
@@ -142,8 +149,7 @@ class LiveJob:
     ) -> list[StreamingQuery]:
         queries = []
         try:
-            # A query copies the session's settings as it starts.
-            with temporary_settings(self.spark, _STREAM_DEFAULTS, required):
+            with _starting, temporary_settings(self.spark, _STREAM_DEFAULTS, required):
                 for name, writer in writers.items():
                     writer = writer.option("checkpointLocation", child(self.checkpoint_path, name))
                     queries.append(writer.trigger(**trigger).start())

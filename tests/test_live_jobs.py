@@ -31,7 +31,8 @@ from shopsignal.plans.traffic.monitors import (
 )
 from shopsignal.sources.feeds import ACCESS_EVENTS, BEHAVIOR_EVENTS, LOGIN_EVENTS, ORDER_EVENTS
 from shopsignal.sources.sinks import read_table
-from tests.helpers import rows_of, write_feeds
+from shopsignal.streaming.job import LiveJob
+from tests.helpers import folders, rows_of, write_feeds
 from tests.shorthand import actions, hits, logins, orders
 
 WARNING = "user_id bigint, first_fail_time bigint, last_fail_time bigint"
@@ -104,6 +105,24 @@ def test_hot_items_close_on_any_valid_line_and_late_views_miss_closed_windows(
     assert written("reason string", "quarantine") == [("bad_time",)]
 
 
+def test_a_running_job_removes_relayed_batches_only_once_they_are_read(
+    spark, inbox, output, checkpoint, written
+):
+    job = LiveJob(spark, checkpoint)
+    steps = ORDER_EVENTS.read_stream(spark, inbox.path)
+    job.append("copy", job.relay("steps", steps, lambda batch, _: batch, steps.schema), output)
+    relay, reader = job.start()
+    for order in range(8):
+        inbox.add(ORDER_EVENTS, orders(f"{order}c0"))
+        relay.processAllAvailable()
+        if order >= 2:
+            reader.processAllAvailable()
+    relay.stop()
+    reader.stop()
+    assert written("order_id bigint") == [(order,) for order in range(8)]
+    assert "0" not in folders(checkpoint, "steps_relay", "ready")
+
+
 def test_hot_items_can_fail_on_an_invalid_line(inbox, restart):
     inbox.add_lines(["1,7,1,pv,101", "not,a,line"])
     with pytest.raises(StreamingQueryException, match=r"invalid line \(short\): not,a,line"):

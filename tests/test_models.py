@@ -178,8 +178,8 @@ def test_the_ranking_without_robots_is_exactly_that_of_the_other_clients(
     spark, sample_dir, tmp_path
 ):
     ranking = f"""
-    SELECT window_end_ms, row_number() OVER (PARTITION BY window_end_ms ORDER BY cnt DESC, url) AS n,
-           url, cnt
+    SELECT window_end_ms,
+           row_number() OVER (PARTITION BY window_end_ms ORDER BY cnt DESC, url) AS n, url, cnt
     FROM ({URL_WINDOW_COUNTS}) QUALIFY n <= 5
     """
     robots = {row.ip for row in robot_client_scores(spark, sample_dir).where("is_robot").collect()}
