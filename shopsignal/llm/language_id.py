@@ -89,9 +89,10 @@ def train_language_id(
     Spark draws ``max_documents`` documents by hash, cuts their whole texts into windows, and draws
     ``max_windows`` distinct ones of those, so boilerplate counts once. Only they are gathered.
 
-    The rejection threshold starts at one half. It rises until the calibrated chance of error of the
-    accepted held-back windows averages ``tolerated_error``, or until it rejects the share
-    ``tolerated_rejections`` of them. Without usable rows, every text is called undetermined.
+    The rejection threshold is set on the shortest held-back windows, so longer texts fare better.
+    From one half it rises until the calibrated chance of error of the accepted ones averages
+    ``tolerated_error``, or until it rejects the share ``tolerated_rejections`` of them. Without
+    usable rows, every text is called undetermined.
     """
     windows = _draw_windows(documents, max_documents, max_windows, seed).toArrow()
     names, labels = np.unique(windows["lang"].to_numpy(), return_inverse=True)
@@ -106,7 +107,8 @@ def train_language_id(
         return model
     logits, subwords = _logits(model, texts.filter(held_back))
     model = _with_temperature(model, logits, subwords, labels[held_back])
-    confidences = model.chances(logits, subwords).max(axis=1)
+    is_short = subwords <= np.quantile(subwords, 1 / WINDOW_SIZES)
+    confidences = model.chances(logits, subwords).max(axis=1)[is_short]
     return _with_threshold(model, confidences, tolerated_error, tolerated_rejections)
 
 
