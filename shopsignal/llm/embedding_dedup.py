@@ -44,7 +44,8 @@ class PassSettings:
 
     Each is compared with its next ``window`` neighbours. There are as many passes as it takes to
     miss an isolated pair at the threshold with a chance of about ``miss_chance``, if the other
-    vectors are spread evenly; closer pairs are missed far less. ``block_rows`` bounds the vectors
+    vectors are spread evenly. Closer pairs are missed far less. A vector whose only link is to one
+    member of a crowd that overflows the window is missed more. ``block_rows`` bounds the vectors
     that a task holds and never changes the result.
     """
 

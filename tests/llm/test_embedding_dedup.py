@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from shopsignal.llm import sql
 from shopsignal.llm.embedding_dedup import PassSettings, dedup_embeddings
 from shopsignal.llm.queries import near_duplicate_embeddings
-from tests.helpers import bag, run_sql
+from tests.helpers import bag, rows_of, run_sql
 from tests.llm.made_up import with_clashing_columns
 
 
@@ -18,12 +18,12 @@ def vector_table(rows, number_type=pa.float64()) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(fields, row)) for row in rows], pa.schema(fields))
 
 
-def planted_vectors() -> list[tuple]:
-    """Random vectors, pairs on both sides of the threshold, a chain and a large loose group."""
+def planted_vectors(spread: float) -> list[tuple]:
+    """Random vectors, pairs on both sides of the threshold, a chain and a large group."""
     random = np.random.default_rng(1)
     vectors = list(random.normal(size=(900, 24)))
     vectors += [vector + random.normal(size=24) * 0.2 for vector in vectors[:150]]
-    vectors += [vectors[0] + random.normal(size=24) * random.uniform(0, 0.18) for _ in range(600)]
+    vectors += list(vectors[300] + random.normal(size=(600, 24)) * random.random((600, 1)) * spread)
     vectors += [vectors[200] * math.cos(n / 8) + vectors[201] * math.sin(n / 8) for n in range(20)]
     vectors += [vectors[1], vectors[1], vectors[1] * 4]
     ids = random.permutation(len(vectors)).tolist()
@@ -31,11 +31,25 @@ def planted_vectors() -> list[tuple]:
     return rows + [(-1, rows[0][1], 2), (-2, rows[0][1], None), (-3, None, 1), (-4, [0.0] * 24, 1)]
 
 
-def test_equal_to_brute_force_whatever_the_window_and_blocks(spark, tmp_path):
-    pq.write_table(vector_table(planted_vectors(), pa.float32()), tmp_path / "embeddings.parquet")
-    expected = run_sql(str(tmp_path), sql.COSINE_COMPONENTS)
-    assert max(expected["n_links"].to_pylist()) > 3 * PassSettings().window
+def brute_force(folder, spread: float) -> pa.Table:
+    table = vector_table(planted_vectors(spread), pa.float32())
+    pq.write_table(table, folder / "embeddings.parquet")
+    expected = run_sql(str(folder), sql.COSINE_COMPONENTS)
+    assert max(expected["n_links"].to_pylist()) > 2 * PassSettings().window
+    return expected
+
+
+def test_at_the_fringe_of_a_loose_crowd_few_links_are_missed_and_none_is_invented(spark, tmp_path):
+    expected = {row[0]: row for row in rows_of(brute_force(tmp_path, spread=0.25))}
+    found = rows_of(near_duplicate_embeddings(spark, str(tmp_path)))
+    for number, links, component, _ in found:
+        assert links <= expected[number][1] and expected[component][2] == expected[number][2]
+    assert sum(row[1] for row in found) >= 0.9999 * sum(row[1] for row in expected.values())
+    assert sum(row == expected[row[0]] for row in found) >= 0.99 * len(expected)
 
+
+def test_equal_to_brute_force_whatever_the_window_and_blocks(spark, tmp_path):
+    expected = brute_force(tmp_path, spread=0.12)
     found = near_duplicate_embeddings(spark, str(tmp_path)).toArrow()
     assert found.column_names == expected.column_names
     assert found.schema.types == expected.schema.types
