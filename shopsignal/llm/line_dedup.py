@@ -223,8 +223,10 @@ def _near_copies(variants: DataFrame, suspects: DataFrame, max_edits: int) -> Da
 
 def _without_lines(documents: DataFrame, removed: DataFrame) -> DataFrame:
     rows = documents.select(carried(documents, "n_lines", "n_removed"), "doc_id")
+    # The lists grow with the corpus and take many times their file size in memory, so they are
+    # never broadcast. Hashing them spares the texts a sort.
     cut = (
-        rows.join(removed, "doc_id", "left")
+        rows.join(removed.hint("shuffle_hash"), "doc_id", "left")
         .withColumn("text", F.col("carried.text"))
         .select("carried", F.coalesce("removed", F.array()).alias("removed"), _split_lines())
     )
