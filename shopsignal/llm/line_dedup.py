@@ -21,6 +21,7 @@ from xxhash import xxh3_64_intdigest
 
 from shopsignal.llm.batches import Kernel, lists_of, offsets_of, unnested, with_computed
 from shopsignal.llm.columns import carried
+from shopsignal.llm.lookups import join_few
 from shopsignal.llm.shared_keys import count_shared_keys
 from shopsignal.llm.words import GOLDEN, mixed, spaced_words, word_hashes
 from shopsignal.operators.joins import look_up
@@ -53,7 +54,7 @@ def dedup_lines(documents: DataFrame, max_edits: int = 1, min_words: int = 8) ->
         described = with_computed(texts, "text", _LINES, partial(_describer, max_edits, min_words))
         lines = work.table(described.select("doc_id", F.inline("lines")))
         originals = work.table(_originals(lines))
-        suspects = work.table(_with_line_texts(_suspects(originals), texts))
+        suspects = work.table(_line_texts(work.table(_suspects(originals)), texts))
         near_copies = _near_copies(work.table(_variants(suspects, max_edits)), suspects, max_edits)
         removed = _exact_copies(lines, originals).union(near_copies)
         by_document = removed.groupBy("doc_id").agg(F.collect_set("line").alias("removed"))
@@ -133,19 +134,19 @@ def _exact_copies(lines: DataFrame, originals: DataFrame) -> DataFrame:
 
 
 def _suspects(originals: DataFrame) -> DataFrame:
-    """The first places of the distinct lines that share a segment."""
+    """The distinct lines that share a segment, as the lines ``wanted`` from each document."""
 
     def segment_keys(segments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         offsets, keys = unnested(segments)
         return offsets, keys.view(np.uint64)
 
     total = originals.agg(F.sum(F.size("source"))).first()[0] or 0
-    return originals.join(count_shared_keys(originals, segment_keys, total), "id").select("first.*")
+    sharing = originals.join(count_shared_keys(originals, segment_keys, total), "id")
+    return sharing.select("first.*").groupBy("doc_id").agg(F.collect_list("line").alias("wanted"))
 
 
-def _with_line_texts(places: DataFrame, texts: DataFrame) -> DataFrame:
-    wanted = places.groupBy("doc_id").agg(F.collect_list("line").alias("wanted"))
-    cut = texts.join(wanted, "doc_id").select("doc_id", "wanted", _split_lines())
+def _line_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    cut = join_few(texts, wanted, "doc_id").select("doc_id", "wanted", _split_lines())
     chosen = F.transform("wanted", lambda line: F.struct(line, F.get("lines", line)))
     found = cut.select("doc_id", F.inline(chosen).alias("line", "text"))
     return found.select(_place().alias("place"), "text").distinct()
