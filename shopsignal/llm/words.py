@@ -90,11 +90,19 @@ class WordMemo:
 
     def __call__(self, words: pa.Array) -> pa.Array:
         """The result for each of ``words``."""
-        known = len(self._words)
-        encoded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        results = pa.concat_arrays([self._results, self._compute(encoded.dictionary[known:])])
-        self._words, self._results = encoded.dictionary[: self._capacity], results[: self._capacity]
-        return results.take(encoded.indices[known:])
+        encoded = words.dictionary_encode()
+
+        # Hashing the slice's distinct words and probing with the remembered ones is the cheap way.
+        numbers = pc.index_in(self._words, encoded.dictionary)
+        places = np.full(len(encoded.dictionary), -1)
+        places[numbers.drop_null()] = np.flatnonzero(numbers.is_valid())
+        new_words = encoded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new_words))
+
+        results = pa.concat_arrays([self._results, self._compute(new_words)])
+        self._words = pa.concat_arrays([self._words, new_words])[: self._capacity]
+        self._results = results[: self._capacity]
+        return results.take(places[encoded.indices])
 
 
 def _runs(offsets: np.ndarray, data: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, pa.Array]:
