@@ -1,35 +1,36 @@
 """Byte-level BPE ids for slices of texts, asking the tokenizer once per distinct chunk.
 
-The byte-level pre-tokenizer always breaks where white space follows anything else, and where
-punctuation follows a letter. Texts are cut at those places, so the ids of a text are those of its
-chunks, and most chunks have been seen before.
+The byte-level pre-tokenizer always breaks where white space follows anything else, where a letter
+follows a lone line feed, and where punctuation follows a letter. Texts are cut at those places, so
+the ids of a text are those of its chunks, and most chunks have been seen before.
 """
 
 import json
-import re
+from itertools import pairwise
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from shopsignal.llm.batches import unnested
+from shopsignal.llm.batches import lists_of, unnested
 from shopsignal.llm.words import WordMemo, is_ascii_space, texts_of, utf8_of
 
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _IS_PUNCTUATION = np.isin(np.arange(256), list(b".,;:!?"))
 
 # Whether a byte is the one before last in some white space character beyond ASCII.
-_MAY_BE_WIDE_SPACE = np.isin(
-    np.arange(256), [chr(point).encode()[-2] for point in range(128, 0x3001) if chr(point).isspace()]
-)
+_WIDE_SPACES = [chr(point).encode() for point in range(128, 0x3001) if chr(point).isspace()]
+_MAY_BE_WIDE_SPACE = np.isin(np.arange(256), [space[-2] for space in _WIDE_SPACES])
 
 # Byte-level vocabularies write the bytes that do not print as the characters from U+0100 on.
-_UNPRINTED = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-_BYTE_ALPHABET = [256 + _UNPRINTED.index(b) if b in _UNPRINTED else b for b in range(256)]
+_IS_UNPRINTED = np.array([byte == ord(" ") or not chr(byte).isprintable() for byte in range(256)])
+_BYTE_ALPHABET = np.where(_IS_UNPRINTED, 255 + _IS_UNPRINTED.cumsum(), np.arange(256)).astype("<u2")
 
 # A chunk of Latin letters is a single pre-token, so it can go straight to the merges.
-_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+_LATIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
 
 
 def read_byte_bpe(path: str) -> str:
@@ -63,13 +64,17 @@ class ByteBpe:
         return id_offsets[chunk_offsets], ids
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
-        return pa.array(map(self._encode_chunk, chunks.to_pylist()), pa.list_(pa.uint32()))
-
-    def _encode_chunk(self, chunk: str) -> list[int]:
-        if _LATIN_WORD.fullmatch(chunk):
-            spelt = chunk.encode().decode("latin-1").translate(_BYTE_ALPHABET)
-            return [token.id for token in self._merge(spelt)]
-        return self._tokenizer.encode(chunk, add_special_tokens=False).ids
+        offsets, data = utf8_of(chunks)
+        spelt = _BYTE_ALPHABET[data].tobytes().decode("utf-16-le")
+        is_word = pc.match_substring_regex(chunks, _LATIN_WORD).to_numpy(zero_copy_only=False)
+        ids, id_offsets, id_of = [], [0], attrgetter("id")
+        for number, (start, end) in enumerate(pairwise(offsets.tolist())):
+            if is_word[number]:
+                ids += map(id_of, self._merge(spelt[start:end]))
+            else:
+                ids += self._tokenizer.encode(chunks[number].as_py(), add_special_tokens=False).ids
+            id_offsets.append(len(ids))
+        return lists_of(id_offsets, np.array(ids, np.uint32))
 
 
 def _chunks(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
@@ -78,6 +83,7 @@ def _chunks(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = ~is_space[:-1] & is_space[1:]
     is_cut[2:] &= ~_MAY_BE_WIDE_SPACE[data[:-1]]
+    is_cut[1:-1] |= is_cut[:-2] & (data[:-1] == ord("\n")) & _IS_LETTER[data[1:]]
     is_cut[1:-1] |= _IS_LETTER[data[:-1]] & _IS_PUNCTUATION[data[1:]]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
