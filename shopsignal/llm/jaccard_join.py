@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.llm.batches import lists_of, offsets_of, run_sums, spans, unnested, with_computed
@@ -77,7 +77,8 @@ def jaccard_components(
         inner = work.table(_join_blocks(blocks, None, settings, count_links))
         groups = inner if count_links else _merge_split_groups(blocks, inner, settings, work)
         settled = blocks.select("id", F.col("block").alias("group")) if count_links else groups
-        tiles = work.table(_open_tiles(blocks, settled))
+        visits = work.table(_visits(_open_pairs(blocks, settled), blocks, settings))
+        tiles = work.table(_in_tiles(visits))
         outer = work.table(_join_blocks(blocks, tiles, settings, count_links))
 
         by_class = classes.join(_components(groups, outer), "id", "left")
@@ -190,28 +191,30 @@ def _with_anchors(sets: DataFrame) -> DataFrame:
 
 def _in_blocks(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """Add the ``block``. The sets of one anchor are salted over as many ``parts`` as they need."""
-    by_sets = F.count("*") / settings.block_sets
-    by_shingles = F.sum(F.size("shingles")) / settings.block_shingles
-    parts = sets.groupBy("anchor").agg(F.ceil(F.greatest(by_sets, by_shingles)).alias("parts"))
+    parts = sets.groupBy("anchor").agg(F.ceil(_blocks_filled(settings)).alias("parts"))
     salted = look_up(sets, parts.where("parts > 1"), ["anchor"]).fillna({"parts": 1})
     return salted.withColumn("block", F.xxhash64("anchor", F.pmod(F.xxhash64("id"), "parts")))
 
 
+def _blocks_filled(settings: JoinSettings) -> Column:
+    return F.greatest(F.count("*") / settings.block_sets, F.sum("size") / settings.block_shingles)
+
+
 def _join_blocks(
     blocks: DataFrame, tiles: DataFrame | None, settings: JoinSettings, count_links: bool
 ) -> DataFrame:
-    """Join the ``one`` block of each tile with the ``other``, or else each block with itself.
+    """Join the ``host`` block of each tile with its other blocks, or else each block with itself.
 
     For each set of each tile this gives the least id of its ``group`` there, and its ``partners``.
     """
     if tiles is None:
-        tiled = blocks.withColumns({"one": F.col("block"), "other": F.col("block")})
+        tiled = blocks.withColumns({"host": F.col("block"), "tile": F.lit(0)})
     else:
-        tiled = blocks.join(tiles.withColumn("block", F.explode(F.array("one", "other"))), "block")
-    is_right = (F.col("block") != F.col("one")).alias("is_right")
+        tiled = blocks.join(tiles, "block")
+    is_right = (F.col("block") != F.col("host")).alias("is_right")
     return (
-        tiled.select("one", "other", is_right, "id", "size", "copies", "shingles")
-        .groupBy("one", "other")
+        tiled.select("host", "tile", is_right, "id", "size", "copies", "shingles")
+        .groupBy("host", "tile")
         .applyInArrow(
             lambda tile: _join_tile(tile, settings.percent, count_links),
             "id bigint, group bigint, partners bigint",
@@ -251,7 +254,7 @@ def _merge_split_groups(
     return groups
 
 
-def _open_tiles(blocks: DataFrame, groups: DataFrame) -> DataFrame:
+def _open_pairs(blocks: DataFrame, groups: DataFrame) -> DataFrame:
     """The pairs of blocks in which the prefixes of sets of different ``groups`` meet.
 
     At each shingle, a block has a ``group`` only if all its sets there have the same. The blocks of
@@ -280,6 +283,23 @@ def _open_tiles(blocks: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
+def _visits(pairs: DataFrame, blocks: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Of each pair, the fuller block is the ``host``, and the other ``block`` comes to it."""
+    fills = blocks.groupBy("block").agg(F.struct(_blocks_filled(settings).alias("fill"), "block"))
+    for side in pairs.columns:
+        pairs = look_up(pairs, fills.toDF(side, f"of_{side}"), [side], "inner")
+    host, guest = F.greatest("of_one", "of_other"), F.least("of_one", "of_other")
+    return pairs.select(host["block"], guest["block"], guest["fill"]).toDF("host", "block", "fill")
+
+
+def _in_tiles(visits: DataFrame) -> DataFrame:
+    """A host meets a block's worth of guests per ``tile``, and is not copied for each of them."""
+    counts = visits.groupBy("host").agg(F.ceil(F.sum("fill")).alias("tiles"))
+    tile = F.pmod(F.xxhash64("block"), "tiles").alias("tile")
+    both = F.explode(F.array("host", "block")).alias("block")
+    return look_up(visits, counts, ["host"], "inner").select("host", tile, both).distinct()
+
+
 def _components(groups: DataFrame, outer: DataFrame) -> DataFrame:
     """The ``component`` of each set, given its group and the links between blocks."""
     groups = groups.select("id", "group")
