@@ -6,15 +6,18 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from shopsignal.llm.columns import carried
 
-# The text bytes or list items that a kernel gets at once. A longer row is a slice by itself.
-SLICE_SIZE = 2**21
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2**21
+
+# The most text bytes or list items that a kernel gets at once. A longer row is a slice by itself.
+SLICE_SIZE = 2 * BATCH_BYTES
 
 # Takes a slice of a column and returns one array per result column, with a value for every row.
 Kernel = Callable[[pa.Array], list]
@@ -29,22 +32,37 @@ def with_computed(
     """
     schema = StructType.fromDDL(results)
     fields = list(to_arrow_type(schema))
+    prefer_small_batches(rows.sparkSession)
 
     @F.arrow_udf(schema)
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        # Workers are reused, and the last task's kernel may be a cycle that holds large arrays.
-        gc.collect()
         kernel = make_kernel()
         for batch in batches:
             for part in slices(batch):
                 arrays = map(_as_arrow, kernel(batch[part]), fields)
                 yield pa.StructArray.from_arrays(list(arrays), fields=fields)
 
+        # The worker outlives the task, and would otherwise keep all that the kernel has used.
+        del kernel
+        gc.collect()
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
     # Declaring it non-deterministic keeps the optimizer from running it again for a filter.
     result = compute.asNondeterministic()(source).alias("result")
     return rows.select(carried(rows, *schema.names), result).select("carried.*", "result.*")
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batch size, unless it has been chosen.
+
+    A batch exists several times over outside the JVM's heap, and with long texts the default size
+    adds up to more than an executor's usual allowance there.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
     """Runs of consecutive texts or lists that hold about ``size`` bytes or items."""
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopsignal.llm.batches import lists_of, slices, unnested
+from shopsignal.llm.batches import lists_of, prefer_small_batches, slices, unnested
 from shopsignal.llm.words import mixed
 
 KEYS_PER_BUCKET = 500_000
@@ -34,6 +34,7 @@ def count_shared_keys(rows: DataFrame, make_keys: KeyMaker, total_keys: int) ->
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(partitions, math.ceil(total_keys / KEYS_PER_BUCKET))
+    prefer_small_batches(rows.sparkSession)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
