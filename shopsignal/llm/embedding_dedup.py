@@ -6,13 +6,19 @@ Each vector is compared with a bounded window of its successors, and the verifie
 passes are united into components. See Charikar, "Similarity estimation techniques from rounding
 algorithms", 2002.
 
+The passes move one byte per coordinate, with the distance that this rounding has cost. By the
+triangle inequality that settles all pairs but those very near the threshold, and only their vectors
+are fetched in full.
+
 A window cannot hold a large group of copies, so the links within each component are then counted
 exactly. Vectors that are all close to their component's centre link without being compared.
 """
 
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +26,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsignal.llm.batches import Kernel, lists_of, unnested, with_computed
+from shopsignal.llm.batches import Kernel, lists_of, run_numbers, run_sums, unnested, with_computed
 from shopsignal.llm.forests import merge_groups
+from shopsignal.llm.lookups import join_few
 from shopsignal.operators.graphs.components import components_by_least_node
-from shopsignal.operators.joins import look_up
+from shopsignal.operators.joins import look_up, stack
 from shopsignal.operators.timeline import Timeline, sum_before
 from shopsignal.storage import Workspace, materialize
 
@@ -35,7 +42,13 @@ STRIP_ROWS = 64
 # Keeps rounding from admitting a vector to a core that it is just outside of.
 CORE_MARGIN = 1e-9
 
-_EDGES = "source bigint, target bigint"
+# Added to the distance between a vector and its bytes, to cover floating-point errors.
+ROUNDING_MARGIN = 1e-6
+
+# Two 64-bit hashes of its label and coordinates identify a vector.
+_DIGEST = ["high", "low"]
+
+_FINDINGS = "chunk bigint, rank bigint, pass int, id bigint, partner bigint, in_doubt boolean"
 
 
 @dataclass(frozen=True)
@@ -46,19 +59,22 @@ class PassSettings:
     miss an isolated pair at the threshold with a chance of about ``miss_chance``, if the other
     vectors are spread evenly. Closer pairs are missed far less. A vector whose only link is to one
     member of a crowd that overflows the window is missed more. ``block_rows`` bounds the vectors
-    that a task holds and never changes the result.
+    that a task holds, and ``passes_per_sort`` the disk in use. Neither changes the result.
     """
 
     threshold: float = 0.98
     window: int = 128
     miss_chance: float = 1e-4
     block_rows: int = 512
+    passes_per_sort: int = 4
     seed: int = 0
 
     def __post_init__(self):
         is_valid = 0 < self.threshold < 1 and 0 < self.miss_chance < 1
         if not is_valid or not 1 <= self.window <= self.block_rows:
             raise ValueError(f"chances must be between 0 and 1, and a window fit a block: {self}")
+        if self.passes_per_sort < 1:
+            raise ValueError(f"a sort must hold at least one pass: {self}")
 
     def passes(self, rows: int) -> int:
         """The passes needed among ``rows`` comparable vectors."""
@@ -77,28 +93,16 @@ def dedup_embeddings(embeddings: DataFrame, settings: PassSettings = PassSetting
     link with nothing. Equal vectors under different ids link. Rows with one id are copies and give
     one row; rows with a null id give none. Other columns are ignored.
     """
-    rows = embeddings.select(
-        F.col("vec_id").cast("bigint"),
-        F.col("label").cast("string"),
-        F.col("embedding").cast("array<double>"),
-    )
     with Workspace(embeddings.sparkSession, "embedding-dedup") as work:
-        members = work.table(_describe(rows.dropna(subset="vec_id").dropDuplicates(["vec_id"])))
-        classes = work.table(
-            members.where(F.isnotnull("space"))
-            .groupBy("digest")
-            .agg(
-                F.min("vec_id").alias("id"),
-                F.count("*").alias("copies"),
-                *(F.first(name).alias(name) for name in ("space", "unit")),
-            )
-        )
+        members, classes = _merge_copies(embeddings, work)
         components = components_by_least_node(_window_links(classes, settings, work))
-        linked = work.table(classes.join(components.withColumnRenamed("node", "id"), "id"))
-        counted = classes.join(_count_partners(linked, settings, work), "id", "left")
+        linked = classes.join(components.withColumnRenamed("node", "id"), "id")
+        units = with_computed(linked, "vector", "unit array<double>", lambda: _normalize)
+        reaches = _count_partners(work.table(units.drop("vector")), settings, work)
+        counted = classes.join(reaches, "id", "left")
 
         component_id = F.coalesce("component", "id", "vec_id")
-        result = members.join(counted, "digest", "left").select(
+        result = members.join(counted, _DIGEST, "left").select(
             "vec_id",
             F.expr("coalesce(reach, copies, 1) - 1").alias("n_links"),
             component_id.alias("component_id"),
@@ -107,39 +111,104 @@ def dedup_embeddings(embeddings: DataFrame, settings: PassSettings = PassSetting
         return materialize(result, "embedding-components")
 
 
-def _describe(rows: DataFrame) -> DataFrame:
-    """Each vector as a ``unit`` vector of a ``space``, or with neither if it cannot link."""
+def _merge_copies(embeddings: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """The digest of every ``vec_id``, and one row for each class of equal vectors that can link.
+
+    A class has an ``id``, its number of ``copies``, its ``vector`` and the ``space`` it links in.
+    """
+    is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
+    rows = embeddings.select(
+        F.col("vec_id").cast("bigint"),
+        F.col("label").cast("string"),
+        F.col("embedding").cast("array<float>" if is_single else "array<double>").alias("vector"),
+    )
+    is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
+    can_link = is_finite & F.exists("vector", lambda value: value != 0)
+    space = F.when(can_link, F.concat(F.array_size("vector"), F.lit(":"), "label"))
+    owner = F.coalesce("space", F.col("vec_id").cast("string"))
+    described = work.table(
+        rows.dropna(subset="vec_id")
+        .dropDuplicates(["vec_id"])
+        .select("vec_id", "vector", space.alias("space"))
+        .withColumns({name: F.xxhash64(F.lit(name), owner, "vector") for name in _DIGEST})
+    )
+    members = work.table(described.select("vec_id", *_DIGEST))
+    classes = work.table(
+        described.where(F.isnotnull("space"))
+        .groupBy(_DIGEST)
+        .agg(
+            F.min("vec_id").alias("id"),
+            F.count("*").alias("copies"),
+            *(F.first(name).alias(name) for name in ("space", "vector")),
+        )
+    )
+    work.release(described)
+    return members, classes
+
+
+def _units(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets and coordinates of vectors that can link, each scaled to length one."""
+    offsets, values = unnested(vectors)
+    scaled = _by_largest(values.astype(np.float64), offsets)
+    return offsets, scaled / np.sqrt(run_sums(scaled**2, offsets))[run_numbers(offsets)]
 
-    def normalize(vectors: pa.Array) -> list:
-        offsets, values = unnested(vectors)
-        return [[_unit(vector) for vector in np.split(values, offsets[1:-1])]]
 
-    units = with_computed(rows, "embedding", "unit array<double>", lambda: normalize)
-    space = F.concat(F.array_size("unit"), F.lit(":"), "label")
-    content = F.coalesce(F.concat(space, F.to_json("unit")), F.col("vec_id").cast("string"))
-    digest = F.unhex(F.sha2(content, 256))
-    return units.select("vec_id", space.alias("space"), "unit", digest.alias("digest"))
+def _by_largest(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    return values / np.maximum.reduceat(np.abs(values), offsets[:-1])[run_numbers(offsets)]
 
 
-def _unit(vector: np.ndarray) -> np.ndarray | None:
-    scale = np.abs(vector).max(initial=0)
-    if not 0 < scale < np.inf:
-        return None
-    scaled = vector / scale
-    return scaled / math.sqrt(scaled @ scaled)
+def _unit_matrix(vectors: pa.Array) -> np.ndarray:
+    return _units(vectors)[1].reshape(len(vectors), -1)
 
 
-def _window_links(classes: DataFrame, settings: PassSettings, work: Workspace) -> DataFrame:
-    """Edges that connect whatever the windows of any pass connect.
+def _normalize(vectors: pa.Array) -> list:
+    return [lists_of(*_units(vectors))]
 
-    All passes are one sort, which is cut into chunks. Each chunk also gets the first window of the
-    next, so no comparison depends on where the cuts fall.
-    """
+
+def _round_to_bytes(vectors: pa.Array) -> list:
+    """Vectors of bytes in nearly the same directions, and how far apart the unit vectors are."""
+    offsets, exact = _units(vectors)
+    rounded = lists_of(offsets, np.rint(_by_largest(exact, offsets) * 127).astype(np.int8))
+    errors = np.sqrt(run_sums((exact - _units(rounded)[1]) ** 2, offsets))
+    return [rounded, np.float32(errors + ROUNDING_MARGIN)]
+
+
+def _window_links(classes: DataFrame, settings: PassSettings, work: Workspace) -> DataFrame:
+    """Edges that connect whatever the windows of any pass connect."""
     largest = classes.groupBy("space").count().agg(F.max("count")).first()[0] or 0
-    signer = partial(_signer, settings.passes(largest), settings.seed)
-    signed = with_computed(classes, "unit", "signatures array<bigint>", signer)
+    exact = classes.select("id", "space", "vector", F.lit(0.0).alias("error"))
+    as_bytes = "vector array<tinyint>, error float"
+    rounded = work.table(with_computed(exact, "vector", as_bytes, lambda: _round_to_bytes))
+
+    def compare(rows: DataFrame) -> DataFrame:
+        chunks = rows.select("chunk", "rank", "pass", *exact.columns).groupBy("chunk")
+        return chunks.applyInArrow(lambda chunk: _compare_windows(chunk, settings), _FINDINGS)
+
+    edges = []
+    for passes in batched(range(settings.passes(largest)), settings.passes_per_sort):
+        with Workspace(classes.sparkSession, "projection-passes") as sort:
+            found = sort.table(compare(_in_chunks(classes, rounded, passes, settings, sort)))
+            settled = compare(join_few(exact, found.where("in_doubt"), "id"))
+            links = stack(found, settled).where("id <> partner").select("id", "partner")
+            edges.append(work.table(links.toDF("source", "target").distinct()))
+    work.release(rounded)
+    return stack(*edges)
+
+
+def _in_chunks(
+    classes: DataFrame,
+    rounded: DataFrame,
+    passes: Sequence[int],
+    settings: PassSettings,
+    work: Workspace,
+) -> DataFrame:
+    """The ``rounded`` vectors once per pass, with their ``rank`` in one sort and its ``chunk``.
+
+    Each chunk also gets the first window of the next, so no comparison depends on the cuts.
+    """
+    signer = partial(_signer, passes, settings.seed)
     entries = work.table(
-        signed.select(
+        with_computed(classes, "vector", "signatures array<bigint>", signer).select(
             "id",
             F.xxhash64("space").alias("space_hash"),
             F.posexplode("signatures").alias("pass", "signature"),
@@ -147,52 +216,67 @@ def _window_links(classes: DataFrame, settings: PassSettings, work: Workspace) -
     )
     in_order = Timeline.of(entries, [], ["pass", "space_hash", "signature", "id"])
     home, behind = (f"(rank - {back}) DIV {settings.block_rows}" for back in (0, settings.window))
-    return (
-        in_order.scan(rank=sum_before(F.lit(1)))
-        .rows.join(classes, "id")
-        .selectExpr(f"explode(sequence({behind}, {home})) AS chunk", "rank", "id", "space", "unit")
-        .groupBy("chunk")
-        .applyInArrow(lambda chunk: _compare_windows(chunk, settings), _EDGES)
-    )
+    ranked = in_order.scan(rank=sum_before(F.lit(1))).rows.join(rounded, "id")
+    return ranked.withColumn("chunk", F.expr(f"explode(sequence({behind}, {home}))"))
 
 
-def _signer(passes: int, seed: int) -> Kernel:
+def _signer(passes: Sequence[int], seed: int) -> Kernel:
     place_values = 2 ** np.arange(SIGNATURE_BITS)[::-1]
 
-    def sign(units: pa.Array) -> list:
-        lengths = pc.list_value_length(units).to_numpy()
-        signatures = np.zeros((len(units), passes), np.int64)
+    def sign(vectors: pa.Array) -> list:
+        lengths = pc.list_value_length(vectors).to_numpy()
+        signatures = np.zeros((len(vectors), len(passes)), np.int64)
         for length in np.unique(lengths):
-            vectors = _matrix(units.filter(lengths == length))
-            for number in range(passes):
+            units = _unit_matrix(vectors.filter(lengths == length))
+            for place, number in enumerate(passes):
                 random = np.random.default_rng([seed, number])
                 directions = random.normal(size=(length, SIGNATURE_BITS))
-                signatures[lengths == length, number] = (vectors @ directions > 0) @ place_values
-        return [lists_of(np.arange(len(units) + 1) * passes, signatures.ravel())]
+                signatures[lengths == length, place] = (units @ directions > 0) @ place_values
+        return [lists_of(np.arange(len(vectors) + 1) * len(passes), signatures.ravel())]
 
     return sign
 
 
-def _matrix(units: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(units).to_numpy().reshape(len(units), -1)
-
-
 def _compare_windows(chunk: pa.Table, settings: PassSettings) -> pa.Table:
+    """The rows that are surely connected with a ``partner``, or are ``in_doubt``.
+
+    A row is in doubt if its ``error`` leaves a link open that would connect it with further rows.
+    """
     chunk = chunk.sort_by("rank")
-    ids, spaces = chunk["id"].to_numpy(), chunk["space"].to_numpy()
-    groups = np.arange(len(ids))
-    borders = [0, *(np.flatnonzero(spaces[1:] != spaces[:-1]) + 1), len(ids)]
-    for first, end in zip(borders, borders[1:]):
-        vectors = _matrix(chunk["unit"][first:end])
-        for start in range(0, len(vectors), STRIP_ROWS):
-            reached = vectors[start : start + STRIP_ROWS + settings.window]
-            is_close = reached[:STRIP_ROWS] @ reached.T >= settings.threshold
-            is_close = np.tril(np.triu(is_close, 1), settings.window)
-            for row in np.flatnonzero(is_close.any(axis=1)):
-                partners = np.flatnonzero(is_close[row])
-                merge_groups(groups, first + start + row, first + start + partners)
-    is_linked = ids != ids[groups]
-    return pa.table({"source": ids[is_linked], "target": ids[groups][is_linked]})
+    groups, open_pairs = np.arange(len(chunk)), []
+    for ones, others, is_sure in _close_pairs(chunk, settings):
+        rows, starts = np.unique(ones[is_sure], return_index=True)
+        for row, partners in zip(rows, np.split(others[is_sure], starts[1:])):
+            merge_groups(groups, row, partners)
+        open_pairs.append(np.stack([ones, others])[:, ~is_sure])
+
+    pairs, in_doubt = np.hstack(open_pairs), np.zeros(len(chunk), bool)
+    in_doubt[pairs[:, groups[pairs[0]] != groups[pairs[1]]]] = True
+    ids = chunk["id"].to_numpy()
+    places = {name: chunk[name] for name in ("chunk", "rank", "pass", "id")}
+    findings = pa.table({**places, "partner": ids[groups], "in_doubt": in_doubt})
+    return findings.filter(in_doubt | (ids != ids[groups]))
+
+
+def _close_pairs(chunk: pa.Table, settings: PassSettings) -> Iterator[tuple[np.ndarray, ...]]:
+    """By strip, the pairs of sorted rows within a window that may link, and whether they must."""
+    ranks, passes, spaces, errors = (
+        chunk[name].to_numpy() for name in ("rank", "pass", "space", "error")
+    )
+    link_distance = math.sqrt(2 - 2 * settings.threshold)
+    is_border = (spaces[1:] != spaces[:-1]) | (passes[1:] != passes[:-1])
+    for first, end in pairwise([0, *(np.flatnonzero(is_border) + 1), len(chunk)]):
+        units = _unit_matrix(chunk["vector"][first:end].combine_chunks())
+        # The most that the cosine of a pair at the threshold can be off.
+        slack = 2 * float(errors[first:end].max())
+        doubt = slack * (link_distance + slack / 2)
+        for start in range(first, end, STRIP_ROWS):
+            reached = units[start - first :][: STRIP_ROWS + settings.window]
+            cosines = reached[:STRIP_ROWS] @ reached.T
+            ones, others = np.nonzero(np.triu(cosines >= settings.threshold - doubt, 1))
+            in_window = ranks[start + others] - ranks[start + ones] <= settings.window
+            ones, others = ones[in_window], others[in_window]
+            yield start + ones, start + others, cosines[ones, others] >= settings.threshold + doubt
 
 
 def _count_partners(linked: DataFrame, settings: PassSettings, work: Workspace) -> DataFrame:
@@ -243,8 +327,8 @@ def _dot(one: str, other: str) -> Column:
 
 
 def _count_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    vectors, copies = _matrix(tile["unit"]), tile["copies"].to_numpy()
-    blocks, met = tile["block"].to_numpy(), tile["met"].to_numpy()
+    vectors = pc.list_flatten(tile["unit"]).to_numpy().reshape(len(tile), -1)
+    copies, blocks, met = (tile[name].to_numpy() for name in ("copies", "block", "met"))
     one, other = blocks == blocks[0], blocks == met[0]
     is_close = vectors[one] @ vectors[other].T >= threshold
     reach = np.zeros(len(vectors), np.int64)

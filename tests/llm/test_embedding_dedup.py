@@ -1,6 +1,7 @@
 """Embedding dedup against the cosines of all pairs."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +61,27 @@ def test_equal_to_brute_force_whatever_the_window_and_blocks(spark, tmp_path):
     assert bag(dedup_embeddings(embeddings, narrow)) == bag(expected)
 
 
+def test_pairs_too_near_the_threshold_for_bytes_are_settled_exactly(spark):
+    random, rows, expected = np.random.default_rng(2), [], []
+    for pair, excess in enumerate([1e-12, -1e-12, 1e-5, -1e-5, 1e-3, -1e-3] * 30):
+        one, across = np.linalg.qr(random.normal(size=(48, 2))).Q.T
+        cosine = PassSettings().threshold + excess
+        other = one * cosine + across * math.sqrt(1 - cosine**2)
+        first, second, links = 2 * pair, 2 * pair + 1, int(excess > 0)
+        rows += [(first, one.tolist(), pair % 5), (second, other.tolist(), pair % 5)]
+        expected += [(first, links, first, True), (second, links, second - links, not links)]
+    assert bag(dedup_embeddings(spark.createDataFrame(vector_table(rows)))) == bag(expected)
+
+
+def test_blocks_and_passes_per_sort_do_not_change_which_links_are_found(spark):
+    embeddings = spark.createDataFrame(vector_table(planted_vectors(spread=0.25)))
+    sparse = PassSettings(window=1, miss_chance=0.2)
+    cut_finely = replace(sparse, block_rows=100, passes_per_sort=2)
+    assert sparse.passes(embeddings.count()) == 3
+    at_once, in_turns = (dedup_embeddings(embeddings, one) for one in (sparse, cut_finely))
+    assert bag(at_once) == bag(in_turns)
+
+
 def test_odd_rows(spark):
     long_vector = list(range(20_000))
     cases = [
