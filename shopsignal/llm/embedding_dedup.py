@@ -10,6 +10,10 @@ The passes move one byte per coordinate, with the distance that this rounding ha
 triangle inequality that settles all pairs but those very near the threshold, and only their vectors
 are fetched in full.
 
+A crowd of similar vectors fills the windows and hides the pairs in it. So each pass also measures,
+for every vector, the chance that a partner lay outside its window. Vectors that are still likely to
+have missed one get further passes, or are all compared with each other if that moves fewer rows.
+
 A window cannot hold a large group of copies, so the links within each component are then counted
 exactly. Vectors that are all close to their component's centre link without being compared.
 """
@@ -39,6 +43,9 @@ SIGNATURE_BITS = 62
 # The rows of a chunk whose windows are compared in one matrix product.
 STRIP_ROWS = 64
 
+# The coordinates in a block of crowded vectors. A task holds two such blocks.
+CROWD_BLOCK_VALUES = 2**19
+
 # Keeps rounding from admitting a vector to a core that it is just outside of.
 CORE_MARGIN = 1e-9
 
@@ -50,16 +57,19 @@ _DIGEST = ["high", "low"]
 
 _FINDINGS = "chunk bigint, rank bigint, pass int, id bigint, partner bigint, in_doubt boolean"
 
+_NORMAL_POINTS = np.linspace(0, 8, 801)
+_NORMAL_CDF = np.array([math.erfc(-point / math.sqrt(2)) / 2 for point in _NORMAL_POINTS])
+
 
 @dataclass(frozen=True)
 class PassSettings:
     """Vectors link if their cosine is at least ``threshold``.
 
     Each is compared with its next ``window`` neighbours. There are as many passes as it takes to
-    miss an isolated pair at the threshold with a chance of about ``miss_chance``, if the other
-    vectors are spread evenly. Closer pairs are missed far less. A vector whose only link is to one
-    member of a crowd that overflows the window is missed more. ``block_rows`` bounds the vectors
-    that a task holds, and ``passes_per_sort`` the disk in use. Neither changes the result.
+    miss a pair at the threshold with a chance of about ``miss_chance`` at most, however crowded its
+    surroundings are. Closer pairs are missed far less. ``block_rows`` bounds the vectors that a
+    task holds in a pass or a count, and ``passes_per_sort`` the disk in use. Neither changes the
+    result.
     """
 
     threshold: float = 0.98
@@ -77,7 +87,7 @@ class PassSettings:
             raise ValueError(f"a sort must hold at least one pass: {self}")
 
     def passes(self, rows: int) -> int:
-        """The passes needed among ``rows`` comparable vectors."""
+        """The passes needed among ``rows`` comparable vectors that are spread evenly."""
         deciding_bits = 1 + math.log2(max(1, rows / self.window))
         found = (1 - math.acos(self.threshold) / math.pi) ** deciding_bits
         return math.ceil(math.log(self.miss_chance) / math.log1p(-found))
@@ -95,7 +105,10 @@ def dedup_embeddings(embeddings: DataFrame, settings: PassSettings = PassSetting
     """
     with Workspace(embeddings.sparkSession, "embedding-dedup") as work:
         members, classes = _merge_copies(embeddings, work)
-        components = components_by_least_node(_window_links(classes, settings, work))
+        links, crowded = _search_by_passes(classes, settings, work)
+        components = components_by_least_node(links)
+        if bridges := _crowd_links(crowded, components, settings, work):
+            components = components_by_least_node(stack(links, *bridges))
         linked = classes.join(components.withColumnRenamed("node", "id"), "id")
         units = with_computed(linked, "vector", "unit array<double>", lambda: _normalize)
         reaches = _count_partners(work.table(units.drop("vector")), settings, work)
@@ -173,26 +186,85 @@ def _round_to_bytes(vectors: pa.Array) -> list:
     return [rounded, np.float32(errors + ROUNDING_MARGIN)]
 
 
-def _window_links(classes: DataFrame, settings: PassSettings, work: Workspace) -> DataFrame:
-    """Edges that connect whatever the windows of any pass connect."""
-    largest = classes.groupBy("space").count().agg(F.max("count")).first()[0] or 0
+def _search_by_passes(
+    classes: DataFrame, settings: PassSettings, work: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """The edges that passes find, and the classes that must still be compared with each other.
+
+    A class leaves the passes once its measured chance to have missed a partner is small enough.
+    That covers its pairs from both ends, so those that stay need only meet each other.
+    """
+    target, done = math.log(settings.miss_chance), 0
+    searched, edges, crowds = classes.withColumn("log_miss", F.lit(0.0)), [], []
+    while (largest := _largest_space(searched)) or not done:
+        passes = range(done, done + settings.passes(largest))
+        links, misses = _window_links(searched.drop("log_miss"), passes, settings, work)
+        edges.append(links)
+        done = passes.stop
+
+        totals = _total_misses(stack(searched.select("id", "log_miss"), misses))
+        unsettled = totals.where(F.col("log_miss") > target).join(
+            classes.select("id", "space", _block_share().alias("share")), "id"
+        )
+        unsettled = work.table(unsettled)
+        # A row is moved once per block if all are compared, and otherwise once per pass.
+        gain_per_pass = F.avg("log_miss") / done
+        choices = unsettled.groupBy("space").agg(
+            (F.sum("share") * gain_per_pass < target).alias("passes_pay")
+        )
+        chosen = look_up(unsettled, choices, ["space"], "inner")
+        searched = classes.join(chosen.where("passes_pay").select("id", "log_miss"), "id")
+        crowds.append(chosen.where("NOT passes_pay").select("id"))
+    return stack(*edges), classes.join(stack(*crowds), "id")
+
+
+def _largest_space(classes: DataFrame) -> int:
+    return classes.groupBy("space").count().agg(F.max("count")).first()[0] or 0
+
+
+def _block_share() -> Column:
+    return F.array_size("vector") / CROWD_BLOCK_VALUES
+
+
+def _total_misses(misses: DataFrame) -> DataFrame:
+    return misses.groupBy("id").agg(F.sum("log_miss").alias("log_miss"))
+
+
+def _window_links(
+    classes: DataFrame, numbers: range, settings: PassSettings, work: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """Edges that connect what the windows of these passes connect, and terms of ``log_miss``."""
     exact = classes.select("id", "space", "vector", F.lit(0.0).alias("error"))
     as_bytes = "vector array<tinyint>, error float"
     rounded = work.table(with_computed(exact, "vector", as_bytes, lambda: _round_to_bytes))
 
-    def compare(rows: DataFrame) -> DataFrame:
-        chunks = rows.select("chunk", "rank", "pass", *exact.columns).groupBy("chunk")
-        return chunks.applyInArrow(lambda chunk: _compare_windows(chunk, settings), _FINDINGS)
+    def chunks(rows: DataFrame, *more: str):
+        return rows.select("chunk", "rank", "pass", *exact.columns, *more).groupBy("chunk")
 
-    edges = []
-    for passes in batched(range(settings.passes(largest)), settings.passes_per_sort):
+    def compare(chunk: pa.Table) -> pa.Table:
+        return _compare_windows(chunk.sort_by("rank"), settings)
+
+    def compare_and_measure(chunk: pa.Table) -> pa.Table:
+        chunk = chunk.sort_by("rank")
+        log_miss = pa.array(_log_misses(chunk, settings), pa.float32())
+        return _compare_windows(chunk, settings).append_column("log_miss", log_miss)
+
+    edges, misses = [], []
+    for passes in batched(numbers, settings.passes_per_sort):
         with Workspace(classes.sparkSession, "projection-passes") as sort:
-            found = sort.table(compare(_in_chunks(classes, rounded, passes, settings, sort)))
-            settled = compare(join_few(exact, found.where("in_doubt"), "id"))
-            links = stack(found, settled).where("id <> partner").select("id", "partner")
+            signed = chunks(_in_chunks(classes, rounded, passes, settings, sort), "signature")
+            found = signed.applyInArrow(compare_and_measure, f"{_FINDINGS}, log_miss float")
+            found = sort.table(found)
+            findings = found.drop("log_miss")
+            doubted = chunks(join_few(exact, findings.where("in_doubt"), "id"))
+            settled = doubted.applyInArrow(compare, _FINDINGS)
+            links = stack(findings, settled).where("id <> partner").select("id", "partner")
             edges.append(work.table(links.toDF("source", "target").distinct()))
+            # A row near a cut sees one end of its window in each of two chunks.
+            by_pass = found.groupBy("id", "pass").agg(F.max("log_miss").alias("log_miss"))
+            misses.append(work.table(_total_misses(by_pass)))
     work.release(rounded)
-    return stack(*edges)
+    return stack(*edges), stack(*misses)
 
 
 def _in_chunks(
@@ -208,11 +280,13 @@ def _in_chunks(
     """
     signer = partial(_signer, passes, settings.seed)
     entries = work.table(
-        with_computed(classes, "vector", "signatures array<bigint>", signer).select(
+        with_computed(classes, "vector", "signatures array<bigint>", signer)
+        .select(
             "id",
             F.xxhash64("space").alias("space_hash"),
             F.posexplode("signatures").alias("pass", "signature"),
         )
+        .withColumn("pass", F.lit(list(passes))[F.col("pass")])
     )
     in_order = Timeline.of(entries, [], ["pass", "space_hash", "signature", "id"])
     home, behind = (f"(rank - {back}) DIV {settings.block_rows}" for back in (0, settings.window))
@@ -229,20 +303,55 @@ def _signer(passes: Sequence[int], seed: int) -> Kernel:
         for length in np.unique(lengths):
             units = _unit_matrix(vectors.filter(lengths == length))
             for place, number in enumerate(passes):
-                random = np.random.default_rng([seed, number])
-                directions = random.normal(size=(length, SIGNATURE_BITS))
+                directions = _directions(seed, number, length)
                 signatures[lengths == length, place] = (units @ directions > 0) @ place_values
         return [lists_of(np.arange(len(vectors) + 1) * len(passes), signatures.ravel())]
 
     return sign
 
 
+def _directions(seed: int, number: int, length: int) -> np.ndarray:
+    return np.random.default_rng([seed, number]).normal(size=(length, SIGNATURE_BITS))
+
+
+def _runs(chunk: pa.Table) -> Iterator[tuple[int, int, np.ndarray]]:
+    """The bounds and unit vectors of each run of sorted rows with one pass and one space."""
+    passes, spaces = (chunk[name].to_numpy() for name in ("pass", "space"))
+    is_border = (spaces[1:] != spaces[:-1]) | (passes[1:] != passes[:-1])
+    for first, end in pairwise([0, *(np.flatnonzero(is_border) + 1), len(chunk)]):
+        yield first, end, _unit_matrix(chunk["vector"][first:end].combine_chunks())
+
+
+def _log_misses(chunk: pa.Table, settings: PassSettings) -> np.ndarray:
+    """For each sorted row, the log of the chance that its window misses a partner at the threshold.
+
+    A partner is inside if it shares more leading signs with the row than the rows a window away do.
+    Its projection is the row's, shrunk, plus normal noise, which gives the chance of each sign.
+    """
+    signatures, window = chunk["signature"].to_numpy(), settings.window
+    steepness = 1 / math.tan(math.acos(settings.threshold))
+    place_values = 2 ** np.arange(SIGNATURE_BITS)
+    found = np.zeros(len(chunk))
+    for first, end, units in _runs(chunk):
+        run, needed = signatures[first:end], np.zeros(end - first, int)
+        differing = np.searchsorted(place_values, run[window:] ^ run[:-window], "right")
+        deciding_bits = SIGNATURE_BITS - differing + 1
+        needed[window:] = deciding_bits
+        needed[:-window] = np.maximum(needed[:-window], deciding_bits)
+
+        directions = _directions(settings.seed, chunk["pass"][first].as_py(), units.shape[1])
+        margins = np.abs(units @ directions[:, : needed.max()]) * steepness
+        agrees = np.interp(margins, _NORMAL_POINTS, _NORMAL_CDF)
+        is_needed = np.arange(agrees.shape[1]) < needed[:, None]
+        found[first:end] = agrees.prod(axis=1, where=is_needed) * (needed <= SIGNATURE_BITS)
+    return np.log(np.maximum(1 - found, np.finfo(float).tiny))
+
+
 def _compare_windows(chunk: pa.Table, settings: PassSettings) -> pa.Table:
-    """The rows that are surely connected with a ``partner``, or are ``in_doubt``.
+    """Each sorted row's surely connected ``partner``, or itself, and whether it is ``in_doubt``.
 
     A row is in doubt if its ``error`` leaves a link open that would connect it with further rows.
     """
-    chunk = chunk.sort_by("rank")
     groups, open_pairs = np.arange(len(chunk)), []
     for ones, others, is_sure in _close_pairs(chunk, settings):
         rows, starts = np.unique(ones[is_sure], return_index=True)
@@ -254,19 +363,14 @@ def _compare_windows(chunk: pa.Table, settings: PassSettings) -> pa.Table:
     in_doubt[pairs[:, groups[pairs[0]] != groups[pairs[1]]]] = True
     ids = chunk["id"].to_numpy()
     places = {name: chunk[name] for name in ("chunk", "rank", "pass", "id")}
-    findings = pa.table({**places, "partner": ids[groups], "in_doubt": in_doubt})
-    return findings.filter(in_doubt | (ids != ids[groups]))
+    return pa.table({**places, "partner": ids[groups], "in_doubt": in_doubt})
 
 
 def _close_pairs(chunk: pa.Table, settings: PassSettings) -> Iterator[tuple[np.ndarray, ...]]:
     """By strip, the pairs of sorted rows within a window that may link, and whether they must."""
-    ranks, passes, spaces, errors = (
-        chunk[name].to_numpy() for name in ("rank", "pass", "space", "error")
-    )
+    ranks, errors = (chunk[name].to_numpy() for name in ("rank", "error"))
     link_distance = math.sqrt(2 - 2 * settings.threshold)
-    is_border = (spaces[1:] != spaces[:-1]) | (passes[1:] != passes[:-1])
-    for first, end in pairwise([0, *(np.flatnonzero(is_border) + 1), len(chunk)]):
-        units = _unit_matrix(chunk["vector"][first:end].combine_chunks())
+    for first, end, units in _runs(chunk):
         # The most that the cosine of a pair at the threshold can be off.
         slack = 2 * float(errors[first:end].max())
         doubt = slack * (link_distance + slack / 2)
@@ -279,6 +383,90 @@ def _close_pairs(chunk: pa.Table, settings: PassSettings) -> Iterator[tuple[np.n
             yield start + ones, start + others, cosines[ones, others] >= settings.threshold + doubt
 
 
+def _crowd_links(
+    crowded: DataFrame, components: DataFrame, settings: PassSettings, work: Workspace
+) -> list[DataFrame]:
+    """Tables of edges that join all components between which ``crowded`` classes have a link.
+
+    The classes are salted into blocks, which meet in tiles. A large component has blocks of its
+    own, which need not meet each other. The tiles take turns, to bound the disk in use.
+    """
+    known = crowded.join(components.withColumnRenamed("node", "id"), "id", "left")
+    component = F.coalesce("component", "id").alias("component")
+    known = work.table(known.select("id", "space", "vector", component))
+    if known.isEmpty():
+        return []
+
+    blocks = F.sum(_block_share()).alias("blocks")
+    large = known.groupBy("component").agg(blocks).where("blocks >= 0.25")
+    owners = large.select("component", F.col("component").cast("string").alias("owner"))
+    owned = look_up(known, owners, ["component"], "left").fillna({"owner": ""})
+    sizes = owned.groupBy("space", "owner").agg(blocks)
+    block = F.expr("concat_ws(':', owner, pmod(xxhash64(id), ceil(blocks)), space)")
+    dealt = look_up(owned, sizes, ["space", "owner"], "inner").withColumn("block", block)
+    dealt = work.table(dealt)
+    work.release(known)
+
+    sides = work.table(_tile_sides(dealt, settings.threshold, work))
+    copies = sides.agg(F.try_divide(F.count("*"), F.count_distinct("block"))).first()[0] or 0
+    turns, edges = math.ceil(copies / settings.passes_per_sort), []
+    for turn in range(turns):
+        links = (
+            dealt.join(sides.where(F.pmod(F.xxhash64("tile"), F.lit(turns)) == turn), "block")
+            .select("tile", "is_first", "component", "vector")
+            .groupBy("tile")
+            .applyInArrow(
+                lambda tile: _link_tile(tile, settings.threshold), "source bigint, target bigint"
+            )
+        )
+        edges.append(work.table(links.distinct()))
+    work.release(dealt)
+    return [links for links in edges if not links.isEmpty()]
+
+
+def _tile_sides(dealt: DataFrame, threshold: float, work: Workspace) -> DataFrame:
+    """The one or two blocks of each ``tile``. Blocks too far apart for any link form none."""
+    ball = "space string, owner string, block string, centre array<double>, radius double"
+    balls = work.table(dealt.groupBy("block").applyInArrow(_enclose, ball))
+    apart = F.zip_with("a.centre", "b.centre", lambda a, b: (a - b) * (a - b))
+    distance = F.sqrt(F.aggregate(apart, F.lit(0.0), lambda total, square: total + square))
+    reach = F.expr("a.radius + b.radius") + math.sqrt(2 - 2 * threshold) + ROUNDING_MARGIN
+    tiles = (
+        balls.alias("a")
+        .join(balls.alias("b"), "space")
+        .where("a.block <= b.block AND (a.owner = '' OR a.owner <> b.owner)")
+        .where(distance <= reach)
+        .select(F.array_distinct(F.array("a.block", "b.block")).alias("blocks"))
+    )
+    return (
+        work.table(tiles.withColumn("tile", F.monotonically_increasing_id()))
+        .select("tile", F.posexplode("blocks").alias("side", "block"))
+        .selectExpr("tile", "block", "side = 0 AS is_first")
+    )
+
+
+def _enclose(block: pa.Table) -> pa.Table:
+    units = _unit_matrix(block["vector"].combine_chunks())
+    centre = units.mean(axis=0)
+    radius = np.linalg.norm(units - centre, axis=1).max()
+    names = {name: block[name][:1] for name in ("space", "owner", "block")}
+    return pa.table({**names, "centre": [centre], "radius": [radius]})
+
+
+def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
+    """Edges between components for all links between two blocks, or within a single one."""
+    units, is_first = _unit_matrix(tile["vector"].combine_chunks()), tile["is_first"].to_numpy()
+    is_second = is_first if is_first.all() else ~is_first
+    names, places = np.unique(tile["component"].to_numpy(), return_inverse=True)
+    ones, others = units[is_first], np.ascontiguousarray(units[is_second].T)
+    one_places, other_places, groups = places[is_first], places[is_second], np.arange(len(names))
+    for start in range(0, len(ones), STRIP_ROWS):
+        is_close = ones[start : start + STRIP_ROWS] @ others >= threshold
+        for row in np.flatnonzero(is_close.any(axis=1)):
+            merge_groups(groups, one_places[start + row], other_places[is_close[row]])
+    return pa.table({"source": names, "target": names[groups]}).filter(names != names[groups])
+
+
 def _count_partners(linked: DataFrame, settings: PassSettings, work: Workspace) -> DataFrame:
     """Each class's ``component`` and ``reach``: the vectors that it links with, its own included.
 

@@ -6,8 +6,9 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
-from shopsignal.llm import sql
+from shopsignal.llm import embedding_dedup, sql
 from shopsignal.llm.embedding_dedup import PassSettings, dedup_embeddings
 from shopsignal.llm.queries import near_duplicate_embeddings
 from tests.helpers import bag, rows_of, run_sql
@@ -61,6 +62,22 @@ def test_equal_to_brute_force_whatever_the_window_and_blocks(spark, tmp_path):
     assert bag(dedup_embeddings(embeddings, narrow)) == bag(expected)
 
 
+@pytest.mark.parametrize("block_values", [2**14, 2**9], ids=["by tiles", "by further passes"])
+def test_pairs_in_a_crowd_that_fills_the_windows_are_found(spark, monkeypatch, block_values):
+    monkeypatch.setattr(embedding_dedup, "CROWD_BLOCK_VALUES", block_values)
+    random = np.random.default_rng(3)
+    crowd = 3 + random.normal(size=(1_500, 64))
+    vectors = np.vstack([crowd, crowd[:200] + 0.55 * random.normal(size=(200, 64))])
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (units @ units.T >= PassSettings().threshold).sum(axis=1) - 1
+    assert links.sum() > 300
+
+    table = vector_table((n, vector.tolist(), 1) for n, vector in enumerate(vectors))
+    narrow = PassSettings(window=2, passes_per_sort=32)
+    found = dedup_embeddings(spark.createDataFrame(table), narrow)
+    assert bag(found.select("vec_id", "n_links")) == bag(enumerate(links.tolist()))
+
+
 def test_pairs_too_near_the_threshold_for_bytes_are_settled_exactly(spark):
     random, rows, expected = np.random.default_rng(2), [], []
     for pair, excess in enumerate([1e-12, -1e-12, 1e-5, -1e-5, 1e-3, -1e-3] * 30):
