@@ -6,9 +6,14 @@ weights. Every length has a price, a knapsack table finds the dearest pattern, s
 is used, and the prices of its lengths shrink by a factor. See Plotkin, Shmoys and Tardos, "Fast
 approximation algorithms for fractional packing and covering problems", 1995.
 
+One such sweep covers all items but never revises a choice. Unless it is already near a lower bound,
+uses and prices are then corrected against each other, by factors, while the knapsack supplies new
+patterns. That goes on until the prices prove the plan to be near the optimum.
+
 The work depends on the capacity and not on the number of items.
 """
 
+import warnings
 from collections import Counter
 from collections.abc import Iterator
 
@@ -29,24 +34,164 @@ START_POWER = 1.03
 # A knapsack table is reused for as long as it yields patterns within this share of its best one.
 TOLERANCE = 0.002
 
+# The program is solved once a plan is within this share, plus one sequence, of a lower bound.
+GAP = 0.002
+
+# The corrections between two knapsack tables. The product of their rates must stay below 1.
+CORRECTIONS = 100
+USE_RATE = 3.0
+PRICE_RATE = 0.16
+
+# The rates are halved whenever this many tables do not narrow the gap, down to the slowest pace.
+PATIENCE = 40
+SLOWEST_PACE = 1 / 64
+
+# The most that the new patterns of one table together cover of a length's items.
+ENTRY_SHARE = 0.01
+
+# A pattern is dropped if it covers less than this share of each of its lengths and is shrinking.
+EXIT_SHARE = 1e-4
+
 
 def plan_sequences(counts: np.ndarray) -> Counter[Pattern]:
     """How many sequences follow each pattern, so that they hold exactly the counted items.
 
     ``counts[n]`` is the number of items of length ``n``, and the greatest index is the capacity.
-    The fractional solution is rounded down, and what that leaves over is placed by best fit.
+    A fractional solution is rounded down, and what that leaves over is placed by best fit. The
+    result is never worse than best fit alone.
+    """
+    plans = (_rounded(uses, counts) for uses in (*fractional_plans(counts), {}))
+    return min(plans, key=Counter.total)
+
+
+def fractional_plans(counts: np.ndarray) -> Iterator[dict[Pattern, float]]:
+    """Solutions of the configuration linear program. The last is the nearest to the optimum."""
+    uses = _sweep(counts)
+    yield uses
+    bound = _size_bound(counts)
+    if not _is_near(sum(uses.values()), bound):
+        yield _revised(uses, counts, bound)
+
+
+def _is_near(sequences: float, bound: float) -> bool:
+    return sequences <= (1 + GAP) * bound + 1
+
+
+def _size_bound(counts: np.ndarray) -> float:
+    """The sequences that the items fill, if those that leave less than some room count as full.
+
+    Items shorter than that room then count as nothing.
     """
+    capacity = len(counts) - 1
+    filled = np.arange(capacity + 1) / capacity * counts
+    gains = ((counts - filled)[::-1] - filled)[: (capacity + 1) // 2]
+    return filled.sum() + gains.cumsum().max()
+
+
+def _rounded(uses: dict[Pattern, float], counts: np.ndarray) -> Counter[Pattern]:
     plan: Counter[Pattern] = Counter()
     left_over = counts.copy()
-    for pattern, uses in fractional_plan(counts).items():
-        if uses >= 1:
-            plan[pattern] = int(uses)
-            np.subtract.at(left_over, list(pattern), int(uses))
+    for pattern, amount in uses.items():
+        available = (left_over[length] // copies for length, copies in Counter(pattern).items())
+        if sequences := int(min(amount, *available)):
+            plan[pattern] = sequences
+            np.subtract.at(left_over, list(pattern), sequences)
     return _fill_by_best_fit(plan, left_over)
 
 
-def fractional_plan(counts: np.ndarray) -> dict[Pattern, float]:
-    """An approximate solution of the configuration linear program."""
+def _revised(uses: dict[Pattern, float], counts: np.ndarray, bound: float) -> dict[Pattern, float]:
+    """Uses that are near the optimum even if what they leave uncovered gets sequences of its own.
+
+    No plan is smaller than the price of all items divided by that of the dearest pattern.
+    """
+    capacity, lengths = len(counts) - 1, np.flatnonzero(counts)
+    demand, prices = counts[lengths].astype(float), np.full(capacity + 1, -np.inf)
+    prices[lengths] = lengths / capacity
+    best, fewest, pace = uses, sum(uses.values()), 1.0
+    while pace >= SLOWEST_PACE:
+        gap = fewest - bound
+        for _ in range(PATIENCE):
+            uses, prices[lengths], held = _corrected(uses, prices[lengths], lengths, demand, pace)
+            prices[lengths] = np.minimum(prices[lengths], 1 / (capacity // lengths))
+            best_within = _knapsack(prices)
+            bound = max(bound, prices[lengths] @ demand / best_within[-1])
+            extra = (np.maximum(demand - held, 0) / (capacity // lengths)).sum()
+            if (sequences := sum(uses.values()) + extra) < fewest:
+                best, fewest = uses, sequences
+            if _is_near(fewest, bound):
+                return best
+            uses = _renewed(uses, counts, prices, best_within)
+        if fewest - bound > 0.99 * gap:
+            pace /= 2
+    warnings.warn(f"packing stalled at {fewest:.0f} sequences; at least {bound:.0f} are needed")
+    return best
+
+
+def _renewed(
+    uses: dict[Pattern, float], counts: np.ndarray, prices: np.ndarray, best_within: np.ndarray
+) -> dict[Pattern, float]:
+    """``uses`` without the patterns that have faded, and with a little of each that pays."""
+    least, price = (EXIT_SHARE * counts).tolist(), prices.tolist()
+    kept = {
+        pattern: amount
+        for pattern, amount in uses.items()
+        if any(amount * len(pattern) > least[n] for n in pattern)
+        or sum(price[n] for n in pattern) > 1
+    }
+    paying = sorted(set(_paying_patterns(prices, best_within)))
+    wanted = Counter(length for pattern in paying for length in pattern)
+    for pattern in paying:
+        start = ENTRY_SHARE * min(counts[length] / wanted[length] for length in set(pattern))
+        kept[pattern] = max(kept.get(pattern, 0.0), start)
+    return kept
+
+
+def _corrected(
+    uses: dict[Pattern, float],
+    prices: np.ndarray,
+    lengths: np.ndarray,
+    demand: np.ndarray,
+    pace: float,
+) -> tuple[dict[Pattern, float], np.ndarray, np.ndarray]:
+    """Better uses and prices, and the items of each of ``lengths`` that those uses cover.
+
+    A pattern grows if it is worth more than a sequence, and a price if its length is not covered.
+    The two tend to circle the optimum, so each step takes its factors from a trial step, and the
+    result is the mean of all steps.
+    """
+    patterns = np.repeat(np.arange(len(uses)), list(map(len, uses)))
+    items = np.searchsorted(lengths, [length for pattern in uses for length in pattern])
+    amounts = np.array(list(uses.values()))
+
+    def step(seen_amounts: np.ndarray, seen_prices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        worth = np.bincount(patterns, seen_prices[items])
+        cover = np.bincount(items, seen_amounts[patterns], len(lengths)) / demand
+        return (
+            amounts * (worth**USE_RATE).clip(1 / 3, 3) ** pace,
+            prices / np.maximum(cover, 1 / 3) ** (pace * PRICE_RATE),
+        )
+
+    amount_sums, price_sums = np.zeros(len(amounts)), np.zeros(len(prices))
+    for _ in range(CORRECTIONS):
+        amounts, prices = step(*step(amounts, prices))
+        amount_sums += amounts
+        price_sums += prices
+    amounts, prices = amount_sums / CORRECTIONS, price_sums / CORRECTIONS
+    return dict(zip(uses, amounts)), prices, np.bincount(items, amounts[patterns], len(lengths))
+
+
+def _paying_patterns(prices: np.ndarray, best_within: np.ndarray) -> Iterator[Pattern]:
+    """For each length, the dearest pattern that holds it, if that is worth more than a sequence."""
+    fillings: list[Pattern] = []
+    for room in range(len(prices)):
+        length = int((prices[: room + 1] + best_within[room::-1]).argmax())
+        fillings.append((length, *fillings[room - length]) if length else ())
+    for length in np.flatnonzero(prices + best_within[::-1] > 1).tolist():
+        yield tuple(sorted((length, *fillings[-1 - length]), reverse=True))
+
+
+def _sweep(counts: np.ndarray) -> dict[Pattern, float]:
+    """A first solution, which covers the items with the patterns that are dearest at the time."""
     capacity = len(counts) - 1
     uncovered = counts.astype(float)
     prices = np.where(counts > 0, (np.arange(capacity + 1) / capacity) ** START_POWER, -np.inf)

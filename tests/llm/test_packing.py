@@ -89,6 +89,17 @@ def test_the_program_beats_best_fit_decreasing_where_that_is_weak():
     assert plan_sequences(counts).total() <= 9_010
 
 
+def test_a_pattern_that_is_fullest_but_strands_longer_pieces_is_given_up():
+    counts = np.bincount([1_100, 680], minlength=2_049) * 30_000
+    assert plan_sequences(counts).total() == 30_000
+
+
+def test_the_program_is_solved_where_both_one_sweep_and_best_fit_are_weak():
+    # The best is 60,000 sequences: 1,100 + 680 and 960 + 544 + 544, half of them each.
+    counts = np.bincount([1_100, 680, 960, 544, 544], minlength=2_049) * 30_000
+    assert plan_sequences(counts).total() <= 60_130
+
+
 def test_a_long_tailed_histogram_is_packed_almost_perfectly():
     lengths = np.random.default_rng(1).lognormal(4.5, 1, 100_000).astype(int) % 256 + 1
     assert plan_sequences(np.bincount(lengths)).total() <= 1.001 * lengths.sum() / 256
