@@ -94,16 +94,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in eight shards of nearly equal bytes, with a checksum of its text."""
-    digests = DOCUMENTS.load(spark, data_dir).select(
+    documents = DOCUMENTS.load(spark, data_dir).select("doc_id", "text")
+    return assign_shards(documents, SHARDS).select(
         "doc_id",
         text_size().alias("size"),
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
-        F.xxhash64("text").alias("text_hash"),
-    )
-    return assign_shards(digests, SHARDS, key="text_hash", size=F.col("size")).select(
-        "doc_id",
-        "size",
-        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

@@ -69,3 +69,10 @@ def test_the_query_describes_every_document(spark, sample_dir):
     expected = ((n, len(text) + 1, zlib.crc32(text), "bytes") for n, text in texts.items())
     assert bag(row[:4] for row in found) == bag(expected)
     assert_gapless(row[4:6] for row in found)
+
+
+def test_the_query_takes_its_checksums_from_the_sharded_texts(spark, small_dir):
+    after_shuffle, before_shuffle = physical_plan(document_shards(spark, small_dir)).split(
+        "Exchange hashpartitioning", 1
+    )
+    assert "crc32(" in after_shuffle and "crc32(" not in before_shuffle
