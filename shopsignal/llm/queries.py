@@ -89,7 +89,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum."""
     tokenizer = read_byte_bpe(tokenizer_file(BYTE_BPE_FILE))
     pieces = token_pieces(DOCUMENTS.load(spark, data_dir), tokenizer)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    packed = pack_pieces(pieces)
+    return packed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

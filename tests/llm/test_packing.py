@@ -17,7 +17,7 @@ from shopsignal.llm.corpus import tokenizer_file
 from shopsignal.llm.packing import assemble_sequences, pack_pieces, token_pieces
 from shopsignal.llm.packing_plan import plan_sequences
 from shopsignal.llm.queries import packed_pieces
-from tests.helpers import bag, frame, rows_of, run_sql
+from tests.helpers import bag, frame, physical_plan, rows_of, run_sql
 from tests.llm.made_up import (
     ODD_TEXTS,
     documents,
@@ -137,3 +137,10 @@ def test_the_query_packs_every_token_of_the_sample(spark, small_dir, library_ids
     assert bag(row[:5] for row in found) == bag(expected)
     sequences = count_sequences([(*row[5:], row[3]) for row in found], 2048)
     assert sequences <= sum(row[3] for row in expected) / 2048 + 2
+
+
+def test_the_query_takes_its_checksums_from_the_packed_ids(spark, small_dir):
+    after_shuffle, before_shuffle = physical_plan(packed_pieces(spark, small_dir)).split(
+        "Exchange hashpartitioning", 1
+    )
+    assert "crc32(" in after_shuffle and "crc32(" not in before_shuffle
