@@ -9,7 +9,7 @@ from shopsignal.sources.sinks import replace_table
 from shopsignal.storage import child
 from shopsignal.streaming.job import LiveJob
 from shopsignal.streaming.replay import Recording, replay
-from shopsignal.streaming.tables import RETAINED_BATCHES, UpsertTable
+from shopsignal.streaming.tables import UpsertTable
 
 _STATE_SCHEMA = (
     "order_id bigint, first_create_time bigint, first_pay_time bigint, "
@@ -18,17 +18,12 @@ _STATE_SCHEMA = (
 
 
 def live_order_states(
-    spark: SparkSession,
-    input_path: str,
-    output_path: str,
-    checkpoint_path: str,
-    *,
-    retained_batches: int = RETAINED_BATCHES,
+    spark: SparkSession, input_path: str, output_path: str, checkpoint_path: str
 ) -> LiveJob:
     """Insert new orders into the state table and update known ones, micro-batch by micro-batch.
 
     No record is too late, and a late one never overwrites a newer state. Read the table with
-    :func:`read_order_states`. A read stays valid for ``retained_batches`` further batches.
+    :func:`read_order_states`. A read stays valid while the job goes on.
     """
     job = LiveJob(spark, checkpoint_path)
     changes = order_steps(ORDER_EVENTS.read_stream(spark, input_path)).select(
@@ -38,7 +33,7 @@ def live_order_states(
         F.struct("event_time", "seq", "event_type").alias("last"),
         F.lit(1).cast("bigint").alias("event_count"),
     )
-    table = UpsertTable(output_path, _STATE_SCHEMA, _merge_states, retained_batches)
+    table = UpsertTable(output_path, _STATE_SCHEMA, _merge_states)
     job.for_each_batch("states", changes, table.upsert)
     return job
 

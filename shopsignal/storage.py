@@ -45,12 +45,6 @@ def remove(spark: SparkSession, own_folder: str) -> None:
     file_system.cancelDeleteOnExit(location)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
-    file_system, location = _resolve(spark, path)
-    file_system.create(location).close()
-
-
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern."""
     file_system, location = _resolve(spark, pattern)

@@ -1,6 +1,5 @@
 """Parquet tables that one batch hands on to the next, and that are safe to write again."""
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,11 +9,9 @@ from pyspark.sql.types import StructType
 
 from shopsignal.operators.joins import stack
 from shopsignal.sources.sinks import replace_table
-from shopsignal.storage import child, matching_paths, touch
+from shopsignal.storage import child, matching_paths
 
-RETAINED_BATCHES = 120
-
-_APPLIED = "_applied_"
+_BATCH = "batch_id="
 
 
 @dataclass(frozen=True)
@@ -49,61 +46,39 @@ class UpsertTable:
     """A table with one row per key, into which numbered batches insert and update rows.
 
     ``merge`` reduces any rows of ``schema`` to one per key, and must not depend on how they are
-    grouped into steps. Rewriting the table for each batch would cost more the longer a job runs, so
-    it is kept as folders that hold 1, 2, 4, ... merged batches, like the digits of a binary number.
-    After n batches a row has been rewritten at most log n times, and a read merges log n folders.
-
-    A merge never touches a folder that was part of the table within the last ``retained_batches``,
-    so a read stays valid for that long. Older folders are reused, which bounds their number.
+    grouped into steps. Each batch is added as a plain Parquet folder, and a read merges them all.
+    A complete folder is never written again, so a read stays valid whatever batches follow.
     """
 
     path: str
     schema: str
     merge: Callable[[DataFrame], DataFrame]
-    retained_batches: int = RETAINED_BATCHES
 
     def batches_applied(self, spark: SparkSession) -> int:
-        """How many batches the table holds. A batch counts once it is completely written."""
-        return max(self._folders(spark), default=0)
+        """How many batches the table holds. A batch counts once Spark has committed its folder."""
+        markers = matching_paths(spark, child(self.path, "batch*", "_SUCCESS"))
+        if not all(marker.split("/")[-2].startswith(_BATCH) for marker in markers):
+            raise ValueError(f"{self.path} has an older layout; build the table in a new folder")
+        return len(markers)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows."""
-        folders = self._folders(spark)
-        return self.merge(self._rows(spark, folders, 0, max(folders, default=0)))
+        folders = [self._folder(batch_id) for batch_id in range(self.batches_applied(spark))]
+        if not folders:
+            return self.merge(_empty(spark, StructType.fromDDL(self.schema)))
+        return self.merge(spark.read.schema(self.schema).parquet(*folders))
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Apply batch number ``batch_id``, counted from 0. Repeating the last one does nothing."""
-        spark = changes.sparkSession
-        folders = self._folders(spark)
-        applied = max(folders, default=0)
+        applied = self.batches_applied(changes.sparkSession)
         if batch_id == applied - 1:
             return
         if batch_id != applied:
             raise ValueError(f"{self.path} expects batch {applied}, not {batch_id}")
+        replace_table(self.merge(changes), self._folder(batch_id))
 
-        total = applied + 1
-        size = total & -total
-        turns = math.ceil((self.retained_batches + size) / (2 * size))
-        folder = child(self.path, f"batches_{size}_{total // (2 * size) % turns}")
-        absorbed = self._rows(spark, folders, total - size, applied)
-        replace_table(self.merge(changes.unionByName(absorbed)), folder)
-        touch(spark, child(folder, f"{_APPLIED}{total}"))
-
-    def _folders(self, spark: SparkSession) -> dict[int, str]:
-        """The complete folders, by how many batches the table held once each was written."""
-        markers = matching_paths(spark, child(self.path, "*", f"{_APPLIED}*"))
-        parts = (marker.rsplit(f"/{_APPLIED}", 1) for marker in markers)
-        return {int(total): folder for folder, total in parts}
-
-    def _rows(self, spark: SparkSession, folders: dict[int, str], after: int, to: int) -> DataFrame:
-        """The rows of the folders that together hold a range of batches."""
-        paths = []
-        while to > after:
-            paths.append(folders[to])
-            to -= to & -to
-        if not paths:
-            return _empty(spark, StructType.fromDDL(self.schema))
-        return spark.read.schema(self.schema).parquet(*paths)
+    def _folder(self, batch_id: int) -> str:
+        return child(self.path, f"{_BATCH}{batch_id}")
 
 
 def _empty(spark: SparkSession, schema: StructType) -> DataFrame:

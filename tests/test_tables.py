@@ -6,10 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopsignal import storage
-from shopsignal.streaming import tables
 from shopsignal.streaming.replay import split_into_deliveries
 from shopsignal.streaming.tables import UpsertTable
-from tests.helpers import bag, folders, frame, rows_of
+from tests.helpers import bag, configured, folders, frame, rows_of
 
 SCHEMA = "key bigint, total bigint"
 
@@ -19,10 +18,10 @@ def totals(output):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("total").alias("total"))
 
-    return UpsertTable(output, SCHEMA, add_up, retained_batches=2)
+    return UpsertTable(output, SCHEMA, add_up)
 
 
-def test_upserts_accumulate_in_few_folders_and_reads_outlast_further_batches(spark, totals):
+def test_upserts_accumulate_and_reads_outlast_all_further_batches(spark, totals):
     expected, reads = Counter(), []
     for batch_id in range(11):
         changes = [(0, 1), (batch_id % 4, 10)]
@@ -31,15 +30,26 @@ def test_upserts_accumulate_in_few_folders_and_reads_outlast_further_batches(spa
         for key, amount in changes:
             expected[key] += amount
         reads.append((totals.read(spark), bag(expected.items())))
-        assert all(bag(read) == rows for read, rows in reads[-1 - totals.retained_batches :])
-    assert len(folders(totals.path)) == 5
+        assert all(bag(read) == rows for read, rows in reads)
+    assert len(folders(totals.path)) == 11
 
 
-def test_a_batch_counts_only_once_it_is_complete(spark, totals, monkeypatch):
+def test_the_folder_is_plain_parquet_that_holds_each_change_once(spark, totals):
+    for batch_id in range(3):
+        totals.upsert(frame(spark, SCHEMA, [(1, 1), (1, 10)]), batch_id)
+    assert rows_of(totals.merge(spark.read.parquet(totals.path))) == [(1, 33)]
+
+
+def test_a_table_of_merged_levels_is_refused(spark, totals):
+    frame(spark, SCHEMA, [(1, 1)]).write.parquet(f"{totals.path}/batches_1_0")
+    with pytest.raises(ValueError, match="older layout"):
+        totals.read(spark)
+
+
+def test_a_batch_counts_only_once_it_is_complete(spark, totals):
     changes = frame(spark, SCHEMA, [(1, 1)])
     totals.upsert(changes, 0)
-    with monkeypatch.context() as patch:
-        patch.setattr(tables, "touch", lambda *_: None)
+    with configured(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
         totals.upsert(changes, 1)
     assert rows_of(totals.read(spark)) == [(1, 1)]
     totals.upsert(changes, 1)
