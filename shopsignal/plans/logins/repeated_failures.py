@@ -7,6 +7,7 @@ warnings. An older failure that arrives next always warns, with its times revers
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,11 @@ MESSAGE = "login fail"
 LABEL = "loginFail"
 DETECTOR = "login"
 
+# Spark calls Python once per key of its state, so users share this many keys. A checkpoint
+# depends on the number.
+STATE_GROUPS = 4_096
+
+_END_COLUMNS = ["user_id", "batch", "seq", "event_time", "failed", "is_first"]
 _CONDENSED_SCHEMA = (
     "user_id bigint, batch bigint, seq bigint, event_time bigint, failed boolean, "
     "first_fail_time bigint, is_first boolean, is_last boolean"
@@ -82,7 +88,8 @@ def live_login_fail(
 
     Each micro-batch is first matched by itself, with hot users split, and reduced to its pairs and
     each user's first and last attempt. Only those two go to Spark's state store, which holds a user
-    just while their last attempt is a failure. So a batch's cost does not depend on the history.
+    just while their last attempt is a failure. Users are held in groups by a hash of their id, and
+    a batch touches only the groups of its own users.
     """
     job = LiveJob(spark, checkpoint_path)
 
@@ -155,24 +162,32 @@ def _pairs_across_batches(condensed: DataFrame) -> DataFrame:
     """The failures that open a user's batch after another closed their previous one."""
     pair = condensed.select("user_id", "seq", "event_time", "first_fail_time").schema
 
-    def remember(user: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
-        last_failure = state.getOption
-        ends = sorted(end.tolist() for chunk in chunks for end in chunk["end"])
-        for _, seq, event_time, failed, is_first in ends:
-            if is_first and failed and last_failure:
-                yield pd.DataFrame([(*user, seq, event_time, *last_failure)], columns=pair.names)
-            last_failure = (event_time,) if failed else None
-        if last_failure:
-            state.update(last_failure)
+    def remember(_group: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+        # A remembered failure stands as the last attempt of a batch before all others.
+        held = [(user, -1, 0, time, 1, 0) for user, time in zip(*state.getOption or ())]
+        arrived = [chunk[_END_COLUMNS].to_numpy(np.int64) for chunk in chunks]
+        ends = np.vstack([np.array(held, np.int64).reshape(-1, len(_END_COLUMNS)), *arrived])
+        by_user_batch_and_seq = np.lexsort(ends.T[2::-1])
+        user, _, seq, time, failed, is_first = ends[by_user_batch_and_seq].T
+
+        same_user = user[1:] == user[:-1]
+        second = 1 + np.flatnonzero(same_user & is_first[1:] & failed[1:] & failed[:-1])
+        pending = np.flatnonzero(np.append(~same_user, True) & failed)
+        if len(pending):
+            state.update((user[pending].tolist(), time[pending].tolist()))
         elif state.exists:
             state.remove()
-
-    end = F.expr("array(batch, seq, event_time, bigint(failed), bigint(is_first)) AS end")
-    by_user = condensed.where("is_first OR is_last").select("user_id", end).groupBy("user_id")
-    return by_user.applyInPandasWithState(
+        if len(second):
+            pairs = np.column_stack([user[second], seq[second], time[second], time[second - 1]])
+            yield pd.DataFrame(pairs, columns=pair.names)
+
+    group = F.pmod(F.xxhash64("user_id"), F.lit(STATE_GROUPS)).alias("user_group")
+    numbers = (F.col(name).cast("bigint") for name in _END_COLUMNS)
+    by_group = condensed.where("is_first OR is_last").select(group, *numbers).groupBy("user_group")
+    return by_group.applyInPandasWithState(
         remember,
         outputStructType=pair,
-        stateStructType="fail_time bigint",
+        stateStructType="user_ids array<bigint>, fail_times array<bigint>",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )

@@ -15,7 +15,7 @@ from shopsignal.plans.logins.bursts import live_failure_bursts
 from shopsignal.plans.logins.campaigns import live_password_spraying
 from shopsignal.plans.logins.context import live_held_buys
 from shopsignal.plans.logins.lockouts import live_account_lockouts
-from shopsignal.plans.logins.repeated_failures import live_login_fail
+from shopsignal.plans.logins.repeated_failures import STATE_GROUPS, live_login_fail
 from shopsignal.plans.orders.payment_health import live_timeout_rate
 from shopsignal.plans.orders.state import live_order_states
 from shopsignal.plans.orders.timeouts import live_order_timeout
@@ -204,7 +204,8 @@ def test_a_small_batch_touches_only_its_own_users_of_a_large_state(
     assert written(WARNING, "warnings") == [(1, 100, 101)]
 
     state = spark.read.format("statestore").load(f"{checkpoint}/warnings")
-    assert sorted(row.user_id for row in state.select("key.*").collect()) == list(range(1, 300))
+    held = state.selectExpr("explode_outer(value.groupState.user_ids) AS user_id")
+    assert sorted(row.user_id for row in held.collect()) == list(range(1, 300))
 
 
 def test_a_warning_comes_in_the_batch_of_the_second_failure(inbox, restart, written, checkpoint):
@@ -454,3 +455,21 @@ def test_every_line_lands_exactly_once(spark, inbox, second_inbox, output, check
     assert written("event_time_ms bigint", "behavior") == [(5_000,), (90_000_000,)]
     assert written("event_time_ms bigint", "access") == [(7_000,)] * 2
     assert written("feed string, line string", "quarantine") == [("behavior", "")] * 2
+
+
+def test_many_users_share_a_bounded_number_of_state_keys(
+    spark, inbox, restart, written, checkpoint
+):
+    users = [2**62 + number for number in range(STATE_GROUPS + 500)]
+    reset, quick, slow = users[:100], users[100:200], users[200:300]
+    later = {"s100": reset, "f101": reset[:50] + quick, "f102": slow}
+    for batch in ({"f100": users}, later):
+        attempts = (f"{user}{attempt}" for attempt, some in batch.items() for user in some)
+        inbox.add(LOGIN_EVENTS, logins(" ".join(attempts)))
+        restart(live_login_fail).catch_up()
+    assert written(WARNING, "warnings") == [(user, 100, 101) for user in quick]
+
+    state = spark.read.format("statestore").load(f"{checkpoint}/warnings")
+    assert state.count() <= STATE_GROUPS
+    held = rows_of(state.selectExpr("explode_outer(value.groupState.user_ids)"))
+    assert sorted(held) == [(user,) for user in users[:50] + users[100:]]
