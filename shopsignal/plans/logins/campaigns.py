@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.functions.conditions import present
+from shopsignal.functions.conditions import present, sum_if
 from shopsignal.functions.epoch import MINUTE, to_millis
 from shopsignal.operators.graphs.components import connected_components
 from shopsignal.operators.joins import look_up, stack
@@ -16,13 +16,13 @@ from shopsignal.operators.windows import (
     distinct_member_spans,
     each_window,
 )
-from shopsignal.plans.logins.attempts import is_failure, is_success, user_attempts
+from shopsignal.plans.logins.attempts import is_failure, is_success
 from shopsignal.sources.feeds import LOGIN_EVENTS
 from shopsignal.sources.sinks import read_table
 from shopsignal.storage import materialize
-from shopsignal.streaming.event_time import closed_windows, in_event_time
 from shopsignal.streaming.job import LiveJob
 from shopsignal.streaming.replay import Recording, replay
+from shopsignal.streaming.summaries import TIME, follow_windows
 
 MIN_SPRAYED_ACCOUNTS = 10
 TEN_MINUTES_BY_ONE = SlidingWindows(10 * MINUTE, MINUTE)
@@ -67,18 +67,8 @@ def spraying_addresses(
     min_accounts: int = MIN_SPRAYED_ACCOUNTS,
 ) -> DataFrame:
     """The addresses and windows of stored logins with failures on ``min_accounts`` accounts."""
-    attempts = user_attempts(logins).where(present("ip"))
-    time_ms = to_millis("event_time")
-    account_spans = distinct_member_spans(
-        attempts.where(is_failure()), ["ip"], "user_id", time_ms, windows, count_as="failed_users"
-    )
-    attempt_spans = attempts.groupBy("ip", *windows.holding(time_ms)).agg(
-        F.count_if(is_failure()).alias("fail_count"),
-        F.count_if(is_success()).alias("success_count"),
-    )
-    amounts = ["failed_users", "fail_count", "success_count"]
-    levels = span_levels(stack(account_spans, attempt_spans), ["ip"], amounts)
-    return each_window(levels.where(F.col("failed_users") >= min_accounts), windows)
+    attempts = _address_attempts(logins).where(present("ip")).withColumn("cnt", F.lit(1))
+    return _addresses_failing_on(min_accounts, windows, attempts)
 
 
 def live_password_spraying(
@@ -94,17 +84,14 @@ def live_password_spraying(
 ) -> LiveJob:
     """Flag addresses that fail on at least ``min_accounts`` accounts in a window, as it closes.
 
-    State is one row per address and failed account, so the distinct count is exact and a busy
-    address is spread over all tasks. An address's successes share one more row.
+    State is one count per address, failed account and open slide, so the distinct count is exact
+    and a busy address is spread over all tasks. An address's successes share one more count.
     """
     job = LiveJob(spark, checkpoint_path)
-    logins = LOGIN_EVENTS.read_stream(spark, input_path)
-    counted = present("ip", "user_id") & (is_failure() | is_success())
-    attempts = in_event_time(job, logins, to_millis("event_time"), delay_seconds, counted)
-    attempts = attempts.withColumn("failed_user", F.when(is_failure(), F.col("user_id")))
-    windows = SlidingWindows(window_seconds, slide_seconds)
-    counts = closed_windows(attempts, ["ip", "failed_user"], windows)
-    job.append_batches("alerts", counts, partial(_addresses_failing_on, min_accounts), output_path)
+    attempts = _address_attempts(LOGIN_EVENTS.read_stream(spark, input_path))
+    keys, windows = ["ip", "failed_user"], SlidingWindows(window_seconds, slide_seconds)
+    alerts = partial(_addresses_failing_on, min_accounts, windows)
+    follow_windows(job, "alerts", attempts, keys, windows, alerts, output_path, delay_seconds)
     return job
 
 
@@ -124,11 +111,26 @@ def stream_password_spraying(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, replay(live_password_spraying, recording), SPRAYING_SCHEMA)
 
 
-def _addresses_failing_on(min_accounts: int, counts: DataFrame) -> DataFrame:
-    fail_count = F.sum(F.when(present("failed_user"), F.col("cnt")))
-    addresses = counts.groupBy("ip", WINDOW_END).agg(
-        F.count("failed_user").alias("failed_users"),
-        fail_count.alias("fail_count"),
-        (F.sum("cnt") - fail_count).alias("success_count"),
+def _address_attempts(logins: DataFrame) -> DataFrame:
+    """Each login's time. Those that count have an ``ip``, and failures a ``failed_user`` too."""
+    counts = present("user_id") & (is_failure() | is_success())
+    return logins.where(present("event_time")).select(
+        F.when(counts, F.col("ip")).alias("ip"),
+        F.when(is_failure(), F.col("user_id")).alias("failed_user"),
+        to_millis("event_time").alias(TIME),
     )
-    return addresses.where(F.col("failed_users") >= min_accounts)
+
+
+def _addresses_failing_on(
+    min_accounts: int, windows: SlidingWindows, tallies: DataFrame
+) -> DataFrame:
+    failed = present("failed_user")
+    account_spans = distinct_member_spans(
+        tallies.where(failed), ["ip"], "failed_user", TIME, windows, count_as="failed_users"
+    )
+    attempt_spans = tallies.groupBy("ip", *windows.holding(TIME)).agg(
+        sum_if(failed, "cnt").alias("fail_count"), sum_if(~failed, "cnt").alias("success_count")
+    )
+    amounts = ["failed_users", "fail_count", "success_count"]
+    levels = span_levels(stack(account_spans, attempt_spans), ["ip"], amounts)
+    return each_window(levels.where(F.col("failed_users") >= min_accounts), windows)

@@ -473,3 +473,16 @@ def test_many_users_share_a_bounded_number_of_state_keys(
     assert state.count() <= STATE_GROUPS
     held = rows_of(state.selectExpr("explode_outer(value.groupState.user_ids)"))
     assert sorted(held) == [(user,) for user in users[:50] + users[100:]]
+
+
+def test_spraying_holds_one_count_per_open_slide(inbox, restart, written, open_rows, checkpoint):
+    options = {"window_seconds": 30, "slide_seconds": 10, "min_accounts": 2}
+    for attempts in ("1f0 1f11 1f12 9s20", "1f13 2f5 2f14 9s30"):
+        inbox.add(LOGIN_EVENTS, logins(attempts))
+        restart(live_password_spraying, **options).catch_up()
+        lose_last_commits(checkpoint)
+    assert open_rows("failed_user bigint, cnt bigint") == [(1, 3), (2, 1)]
+
+    restart(live_password_spraying, **options).finish()
+    counts = "window_end_ms bigint, failed_users bigint, fail_count bigint, success_count bigint"
+    assert written(counts) == [(30_000, 2, 6, 1), (40_000, 2, 4, 2)]
