@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from shopsignal.functions.conditions import present
 from shopsignal.functions.epoch import HOUR, MINUTE
 from shopsignal.functions.sketches import distinct_estimate
-from shopsignal.operators.windows import WINDOW_END, SlidingWindows
+from shopsignal.operators.spans import FIRST_TICK, LAST_TICK
+from shopsignal.operators.windows import WINDOW_END, SlidingWindows, count_levels, window_counts
 from shopsignal.plans.traffic.requests import DISORDER_SECONDS, url_hits
 from shopsignal.sources.feeds import ACCESS_EVENTS
 from shopsignal.sources.sinks import read_table
 from shopsignal.streaming.event_time import closed_windows, in_event_time
 from shopsignal.streaming.job import LiveJob
 from shopsignal.streaming.replay import Recording, replay
+from shopsignal.streaming.summaries import TIME, follow_windows, summed
 
 URL_COUNT_SCHEMA = "url string, window_end_ms bigint, cnt bigint"
 RATE_ALERT_SCHEMA = (
@@ -40,9 +42,9 @@ def live_url_counts(
     """Count every URL's hits per window of the request stream."""
     job = LiveJob(spark, checkpoint_path)
     hits = url_hits(ACCESS_EVENTS.read_stream(spark, input_path))
-    hits = in_event_time(job, hits, "event_time_ms", delay_seconds)
-    counts = closed_windows(hits, ["url"], SlidingWindows(window_seconds, slide_seconds))
-    job.append("counts", counts, output_path)
+    windows = SlidingWindows(window_seconds, slide_seconds)
+    counts = partial(window_counts, keys=["url"], time_ms=TIME, windows=windows, counts=summed())
+    follow_windows(job, "counts", hits, ["url"], windows, counts, output_path, delay_seconds)
     return job
 
 
@@ -59,13 +61,13 @@ def live_rate_alerts(
 ) -> LiveJob:
     """Flag clients with more than ``max_requests`` in a window, with the URL they hit most.
 
-    State is kept per client and URL, so a crawler's many URLs are spread over all tasks.
+    State is kept per client, URL and open slide, so a crawler's many URLs are spread over all tasks.
     """
     job = LiveJob(spark, checkpoint_path)
     hits = url_hits(ACCESS_EVENTS.read_stream(spark, input_path)).where(present("ip"))
-    hits = in_event_time(job, hits, "event_time_ms", delay_seconds)
-    counts = closed_windows(hits, ["ip", "url"], SlidingWindows(window_seconds, slide_seconds))
-    job.append_batches("alerts", counts, partial(_clients_over, max_requests), output_path)
+    windows = SlidingWindows(window_seconds, slide_seconds)
+    alerts = partial(_clients_over, max_requests, windows)
+    follow_windows(job, "alerts", hits, ["ip", "url"], windows, alerts, output_path, delay_seconds)
     return job
 
 
@@ -109,7 +111,16 @@ def stream_approx_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, output_path, VISITOR_SCHEMA)
 
 
-def _clients_over(max_requests: int, url_counts: DataFrame) -> DataFrame:
+def _clients_over(max_requests: int, windows: SlidingWindows, tallies: DataFrame) -> DataFrame:
+    """Clients' totals come first, so URLs are unrolled only for the slides of an alert's window."""
+    totals = count_levels(tallies, ["ip"], TIME, windows, summed())
+    last_slide = windows.last_starting_by(windows.end_ms(LAST_TICK) - 1)
+    slide = F.explode(F.sequence(FIRST_TICK, last_slide)).alias("slide")
+    busy = totals.where(F.col("cnt") > max_requests).select("ip", slide).distinct()
+    in_slides = tallies.withColumn("slide", windows.last_starting_by(TIME))
+    alerted = in_slides.join(busy, ["ip", "slide"], "left_semi")
+
+    url_counts = window_counts(alerted, ["ip", "url"], TIME, windows, summed())
     most_hit_first = F.struct(-F.col("cnt"), "url")
     clients = url_counts.groupBy("ip", WINDOW_END).agg(
         F.sum("cnt").alias("cnt"),

@@ -486,3 +486,16 @@ def test_spraying_holds_one_count_per_open_slide(inbox, restart, written, open_r
     restart(live_password_spraying, **options).finish()
     counts = "window_end_ms bigint, failed_users bigint, fail_count bigint, success_count bigint"
     assert written(counts) == [(30_000, 2, 6, 1), (40_000, 2, 4, 2)]
+
+
+def test_rate_alerts_hold_one_count_per_open_slide(inbox, restart, written, open_rows):
+    options = {"window_seconds": 7, "slide_seconds": 3, "max_requests": 3}
+    for rows in (hits("/b", 0) + hits("/a", 1), hits("/b", 2)):
+        inbox.add(ACCESS_EVENTS, rows)
+        restart(live_rate_alerts, **options).catch_up()
+    assert open_rows("url string, cnt bigint") == [("/a", 1), ("/b", 2)]
+
+    inbox.add(ACCESS_EVENTS, hits("/a", 6_999) + hits("/b", 7_000))
+    restart(live_rate_alerts, **options).finish()
+    alerts = written("window_end_ms bigint, cnt bigint, top_url string, top_url_cnt bigint")
+    assert alerts == [(7_000, 4, "/a", 2)]
