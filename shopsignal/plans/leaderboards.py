@@ -11,13 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.functions.conditions import present
-from shopsignal.operators.ranking import top_counts
-from shopsignal.operators.windows import WINDOW_END, SlidingWindows, count_levels, top_per_window
+from shopsignal.operators.windows import SlidingWindows, count_levels, top_per_window
 from shopsignal.sources.lines import rejected_lines, set_aside_invalid, valid_rows
 from shopsignal.sources.sinks import append_batch, replace_table
 from shopsignal.storage import Workspace, child, make_folder
-from shopsignal.streaming.event_time import closed_windows, in_event_time
 from shopsignal.streaming.job import LiveJob
+from shopsignal.streaming.summaries import closing_windows, follow_summaries, summed
 
 
 @dataclass(frozen=True)
@@ -36,33 +35,30 @@ class Leaderboard:
         with Workspace(spark, "leaderboard") as work:
             tally = work.table(self._tally(parsed))
             valid = set_aside_invalid(tally, child(output_path, "quarantine"), fail_on_invalid)
-            counted = valid.where(present(self.key))
-            levels = count_levels(counted, [self.key], "event_time_ms", self.windows, _summed())
-            ranking = top_per_window(levels, self.windows, self.key, self.top)
+            ranking = self._rank(valid.where(present(self.key)))
             replace_table(ranking, ranking_path)
         stored = spark.read.schema(ranking.schema).parquet(ranking_path)
         replace_table(self.as_reports(stored), child(output_path, "reports"))
 
     def follow(self, job: LiveJob, parsed: DataFrame, output_path: str, delay_seconds: int) -> None:
-        """Add the queries that append to ``quarantine`` and, as windows close, to ``reports``."""
+        """Add the query that appends to ``quarantine`` and, as windows close, to ``reports``."""
         quarantine_path = child(output_path, "quarantine")
         make_folder(job.spark, quarantine_path)
-        tallies = job.relay(
-            "tally",
-            parsed,
-            lambda batch, _: self._tally(batch),
-            self._tally(parsed).schema,
-            lambda tally, number: append_batch(rejected_lines(tally), quarantine_path, number),
-        )
-        timed = in_event_time(
-            job, valid_rows(tallies), "event_time_ms", delay_seconds, present(self.key)
-        )
-        job.append_batches(
-            "reports",
-            closed_windows(timed, [self.key], self.windows, _summed()),
-            lambda closed: self.as_reports(top_counts(closed, [WINDOW_END], self.key, self.top)),
-            child(output_path, "reports"),
-        )
+
+        def screen(tally: DataFrame, batch_id: int) -> DataFrame:
+            append_batch(rejected_lines(tally), quarantine_path, batch_id)
+            return valid_rows(tally)
+
+        def reports(tally: DataFrame) -> DataFrame:
+            return self.as_reports(self._rank(tally))
+
+        settle = closing_windows([self.key], self.windows, reports)
+        path = child(output_path, "reports")
+        follow_summaries(job, "reports", parsed, self._tally, settle, path, delay_seconds, screen)
+
+    def _rank(self, tally: DataFrame) -> DataFrame:
+        levels = count_levels(tally, [self.key], "event_time_ms", self.windows, summed())
+        return top_per_window(levels, self.windows, self.key, self.top)
 
     def _tally(self, parsed: DataFrame) -> DataFrame:
         """The ``cnt`` and the latest time of the lines that have the same key and windows.
@@ -82,7 +78,3 @@ class Leaderboard:
             F.max("event_time_ms").alias("event_time_ms"), F.count("*").alias("cnt")
         )
         return tally.select(*groups, "event_time_ms", "cnt")
-
-
-def _summed() -> dict[str, Column]:
-    return {"cnt": F.sum("cnt")}

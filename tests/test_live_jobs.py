@@ -499,3 +499,10 @@ def test_rate_alerts_hold_one_count_per_open_slide(inbox, restart, written, open
     restart(live_rate_alerts, **options).finish()
     alerts = written("window_end_ms bigint, cnt bigint, top_url string, top_url_cnt bigint")
     assert alerts == [(7_000, 4, "/a", 2)]
+
+
+def test_hot_items_hold_only_open_slides(inbox, restart, written, open_rows):
+    inbox.add_lines(["1,6,1,pv,0", "1,7,1,pv,3600", "2,7,1,pv,3601", "1,8,99999999999,pv,90000"])
+    restart(live_hot_items).catch_up()
+    assert open_rows("item_id bigint, cnt bigint") == [(7, 2)]
+    assert written("window_end_ms bigint", "reports") == [(n * 300_000,) for n in range(1, 13)]
