@@ -506,3 +506,13 @@ def test_hot_items_hold_only_open_slides(inbox, restart, written, open_rows):
     restart(live_hot_items).catch_up()
     assert open_rows("item_id bigint, cnt bigint") == [(7, 2)]
     assert written("window_end_ms bigint", "reports") == [(n * 300_000,) for n in range(1, 13)]
+
+
+def test_windows_that_close_within_a_batch_are_printed_without_being_held(
+    spark, inbox, output, checkpoint, open_rows, capsys
+):
+    inbox.add_lines(["1,7,1,pv,0", "1,7,1,buy,3600"])
+    live_printed_results(spark, "hot-items", inbox.path, output, checkpoint).catch_up()
+    reports = (f"transStream> 时间：{n * 300_000}\n1:商品ID=7浏览量=1\n\n" for n in range(1, 13))
+    assert capsys.readouterr().out == "".join(reports)
+    assert open_rows("item_id bigint") == []
