@@ -516,3 +516,20 @@ def test_windows_that_close_within_a_batch_are_printed_without_being_held(
     reports = (f"transStream> 时间：{n * 300_000}\n1:商品ID=7浏览量=1\n\n" for n in range(1, 13))
     assert capsys.readouterr().out == "".join(reports)
     assert open_rows("item_id bigint") == []
+
+
+def test_hot_urls_hold_only_open_slides(inbox, restart, open_rows):
+    times = ("00:00", "02:00", "02:04")
+    inbox.add_lines(f"192.0.2.1 - - 01/01/1970:00:{time} +0000 GET /a" for time in times)
+    restart(live_hot_urls).catch_up()
+    assert open_rows("url string, cnt bigint") == [("/a", 2)]
+
+
+def test_a_longer_delay_does_not_reopen_url_windows(inbox, restart, written, open_rows):
+    for times, delay in (((0, 60_000), 0), ((1, 60_001), 60)):
+        inbox.add(ACCESS_EVENTS, hits("/a", *times))
+        restart(live_url_counts, delay_seconds=delay).catch_up()
+    assert open_rows("url string, cnt bigint") == [("/a", 2)]
+    restart(live_url_counts).finish()
+    expected = [(n * 5_000, 1 if n <= 12 else 2) for n in range(1, 25)]
+    assert written("window_end_ms bigint, cnt bigint") == expected
