@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shopsignal.functions.epoch import as_column, floor_div
 from shopsignal.operators.joins import look_up, stack
+from shopsignal.operators.sizing import tasks_for_files
 
 FIRST_TICK = "first_tick"
 LAST_TICK = "last_tick"
@@ -38,12 +39,15 @@ def span_levels(spans: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -
 
     Stretches in which all sums are 0 are left out. ``spans`` should be aggregated already, to a few
     rows per key and first tick. Keys are cut into blocks of ticks, so a group's size is bounded
-    however hot its key is.
+    however hot its key is. The number of tasks grows with the files that the spans come from.
     """
+    groups, tasks = [*keys, _BLOCK], tasks_for_files(spans)
+    pieces = _cut_into_blocks(spans, _TICKS_PER_BLOCK)
+
     # Shuffling the spans, rather than their edges, moves half as many rows.
-    pieces = _cut_into_blocks(spans, _TICKS_PER_BLOCK).repartition(*keys, _BLOCK)
-    edges = _edges(pieces, [*keys, _BLOCK], amounts)
-    in_order = Window.partitionBy(*keys, _BLOCK).orderBy(_TICK)
+    pieces = pieces.repartition(tasks, *groups) if tasks else pieces.repartition(*groups)
+    edges = _edges(pieces, groups, amounts)
+    in_order = Window.partitionBy(*groups).orderBy(_TICK)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     levels = edges.select(
         *keys,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shopsignal.functions.epoch import HOUR, MINUTE, as_column, floor_div
 from shopsignal.operators.ranking import RANK, top_n
+from shopsignal.operators.sizing import in_small_tasks
 from shopsignal.operators.spans import FIRST_TICK, LAST_TICK, cover_once, span, span_levels
 
 WINDOW_END = "window_end_ms"
@@ -97,11 +98,14 @@ def top_per_window(
 
     A level that ``n`` others beat over the very same windows has a place in none of them, so only
     the others are unrolled. ``within`` names columns that each get a ranking of their own.
+
+    The ranking of a large input is computed at once, so that all steps up to it get small tasks.
     """
     order = [F.desc(by), key]
     contenders = top_n(levels, [*within, FIRST_TICK, LAST_TICK], order, n).drop(RANK)
     ranking = top_n(each_window(contenders, windows), [*within, WINDOW_END], order, n)
-    return ranking.select(WINDOW_END, RANK, *levels.drop(FIRST_TICK, LAST_TICK).columns)
+    places = ranking.select(WINDOW_END, RANK, *levels.drop(FIRST_TICK, LAST_TICK).columns)
+    return in_small_tasks(places, "ranking")
 
 
 def distinct_member_spans(

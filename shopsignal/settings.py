@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 # Rows of one key that an ordered scan gives to one task. By default it follows the input's size.
 SLICE_ROWS = "spark.shopsignal.sliceRows"
 
+# Input rows that one task of a large sort or aggregation gets, roughly.
+TASK_ROWS = "spark.shopsignal.taskRows"
+
 
 def positive_setting(spark: SparkSession, name: str) -> int | None:
     """The value of a whole-number setting, or None where it is unset."""

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from pathlib import Path
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,6 +52,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the files from which ``rows`` is computed; 0 if it does not come from files."""
+    files = (_resolve(rows.sparkSession, unquote(uri)) for uri in rows.inputFiles())
+    return sum(file_system.getFileStatus(location).getLen() for file_system, location in files)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder on shared storage, which is removed when the application ends."""
     path = child(_shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")

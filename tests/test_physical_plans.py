@@ -1,18 +1,20 @@
 """The properties of plans that matter at scale."""
 
 import re
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from shopsignal.operators.joins import look_up
 from shopsignal.plans.items.hot import rank_items
-from shopsignal.plans.items.rankings import item_window_counts, page_views
+from shopsignal.plans.items.rankings import hot_items_by_viewers, item_window_counts, page_views
 from shopsignal.plans.logins.adjacent_failures import pattern_warnings
 from shopsignal.plans.logins.triage import login_alert_incidents
 from shopsignal.plans.traffic.visits import landing_page_visits
-from shopsignal.sources.feeds import LOGIN_EVENTS
-from tests.helpers import configured, executed_plan, physical_plan
+from shopsignal.settings import TASK_ROWS
+from shopsignal.sources.feeds import BEHAVIOR_EVENTS, LOGIN_EVENTS
+from tests.helpers import bag, configured, executed_plan, physical_plan, write_feeds
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, odd_dir):
@@ -60,3 +62,29 @@ def test_a_hot_key_is_split_when_it_is_looked_up_in_an_aggregate(spark):
     rows = numbers.selectExpr("if(id % 3 = 0, 0, id) AS key", "hash(id)")
     with configured(spark, small_thresholds):
         assert "skew=true" in executed_plan(look_up(rows, rows.groupBy("key").count(), ["key"]))
+
+
+@pytest.fixture(scope="module")
+def views_dir(tmp_path_factory) -> str:
+    views = [(n, n % 31, n % 97, n // 700, "pv", n * 7) for n in range(2_000)]
+    return write_feeds(tmp_path_factory.mktemp("views") / "100% made up", {BEHAVIOR_EVENTS: views})
+
+
+def assert_tasks_grow_with_the_input(spark, report, data_dir):
+    """With less room per task, a report has more tasks than cores and gives the same rows."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    usual, wanted = bag(report(spark, data_dir)), 2 * context.defaultParallelism
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        with configured(spark, {TASK_ROWS: str(2_000 // wanted)}):
+            assert usual and bag(report(spark, data_dir)) == usual
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) >= wanted
+
+
+def test_ranking_by_viewers_takes_more_tasks_for_more_input(spark, views_dir):
+    assert_tasks_grow_with_the_input(spark, hot_items_by_viewers, views_dir)
