@@ -31,36 +31,37 @@ class Slicing:
     """Rows with the added column ``SLICE``, which is null for the keys that fit one slice.
 
     Rows that tie in the sort order share a slice. ``has_hot_ties`` tells whether one such group
-    would fill a slice by itself.
+    would fill a slice by itself. ``total`` is the number of rows that were sliced.
     """
 
     rows: DataFrame
     has_hot_keys: bool
     has_hot_ties: bool
+    total: int
 
 
 def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slicing:
     """Number the slices of each hot key in ``order``. This counts and samples ``rows`` at once."""
     key_hash = F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
     position = F.array(key_hash, *(F.col(name).cast("bigint") for name in order))
-    sample, per_slice = _sample_positions(rows, position)
+    total = rows.count()
+    sample, per_slice = _sample_positions(rows, position, total)
     cuts = [
         cut
         for _, of_one_key in groupby(sorted(sample), key=lambda sampled: sampled[0])
         for cut in list(of_one_key)[per_slice::per_slice]
     ]
     if not cuts:
-        return Slicing(rows.withColumn(SLICE, F.lit(None).cast("int")), False, False)
+        return Slicing(rows.withColumn(SLICE, F.lit(None).cast("int")), False, False, total)
     cuts = cuts[:: math.ceil(len(cuts) / MAX_CUTS)]
     has_hot_ties = max(Counter(sample).values()) > per_slice
     if_hot = F.when(is_one_of("_key", {cut[0] for cut in cuts}), position)
     sliced = with_range_number(rows.withColumn("_key", key_hash), SLICE, if_hot, cuts)
-    return Slicing(sliced.drop("_key"), True, has_hot_ties)
+    return Slicing(sliced.drop("_key"), True, has_hot_ties, total)
 
 
-def _sample_positions(rows: DataFrame, position: Column) -> tuple[list[Position], int]:
+def _sample_positions(rows: DataFrame, position: Column, total: int) -> tuple[list[Position], int]:
     """A sample of bounded size, and how many of its positions stand for one slice."""
-    total = rows.count()
     # Growing with the square root balances the size of a slice against the number of slices.
     by_default = max(MIN_SLICE_ROWS, 4 * math.isqrt(total))
     wanted = positive_setting(rows.sparkSession, SLICE_ROWS) or by_default

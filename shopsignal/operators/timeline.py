@@ -5,7 +5,8 @@ stalls on a crawler or a service account, and on any scan that has no key at all
 :class:`Timeline` gives exactly the same answers with bounded tasks:
 
 1. Hot keys are cut into consecutive slices; see :mod:`shopsignal.operators.slicing`.
-2. The window function runs per key and slice. This is the only shuffle of the rows.
+2. The window function runs per key and slice. This is the only shuffle of the rows, and its number
+   of tasks grows with theirs.
 3. What a slice needs to know of the others is one pre-aggregated row per slice, which is merged in.
 """
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, NumericType, StructType
 
 from shopsignal.functions.epoch import as_column
+from shopsignal.operators.sizing import tasks_for
 from shopsignal.operators.slicing import SLICE, Slicing, slice_hot_keys
 from shopsignal.storage import materialize
 
@@ -86,6 +88,7 @@ class Timeline:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     stored_hot_rows: DataFrame | None = None
+    is_spread: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
@@ -120,7 +123,7 @@ class Timeline:
 
     def scan(self, **scans: Scan) -> "Timeline":
         """Add one column per scan. Successive calls share one shuffle."""
-        return self._scan(scans, self._other_slices(scans))
+        return self._spread()._scan(scans, self._other_slices(scans))
 
     def scan_distinct(self, **scans: Scan) -> "Timeline":
         """Like :meth:`scan`, but copies of a row become one first.
@@ -132,10 +135,21 @@ class Timeline:
             return self._changed(lambda rows: rows.distinct()).scan(**scans)
         position = F.struct(*self.order)
         in_order = next(iter(scans.values())).in_order([*self.keys, SLICE], self.order)
-        marked = self.with_columns(_is_copy=F.lag(position).over(in_order).eqNullSafe(position))
+        is_copy = F.lag(position).over(in_order).eqNullSafe(position)
+        marked = self._spread().with_columns(_is_copy=is_copy)
         distinct = marked._changed(lambda rows: rows.where("NOT _is_copy").drop("_is_copy"))
         return distinct._scan(scans, self._other_slices(scans))
 
+    def _spread(self) -> "Timeline":
+        """Deal the slices out to enough tasks, if the session's own would sort too many rows."""
+        tasks = tasks_for(self.slicing.rows.sparkSession, self.slicing.total)
+        if self.is_spread or tasks is None:
+            return self
+        # Without hot keys the slice is a constant, which the optimizer takes out of the window.
+        groups = [*self.keys, SLICE] if self.slicing.has_hot_keys else self.keys
+        spread = self._changed(lambda rows: rows.repartition(tasks, *groups))
+        return replace(spread, is_spread=True)
+
     def _scan(self, scans: dict[str, Scan], other_slices: DataFrame | None) -> "Timeline":
         groups = [*self.keys, SLICE]
         near = {name: s.over_passed(s.value, groups, self.order) for name, s in scans.items()}

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopsignal.operators.joins import look_up
+from shopsignal.plans.items.catalogue import item_category_history
 from shopsignal.plans.items.hot import rank_items
 from shopsignal.plans.items.rankings import hot_items_by_viewers, item_window_counts, page_views
 from shopsignal.plans.logins.adjacent_failures import pattern_warnings
@@ -88,3 +89,15 @@ def assert_tasks_grow_with_the_input(spark, report, data_dir):
 
 def test_ranking_by_viewers_takes_more_tasks_for_more_input(spark, views_dir):
     assert_tasks_grow_with_the_input(spark, hot_items_by_viewers, views_dir)
+
+
+def test_chained_scans_share_one_shuffle_that_grows_with_the_input(spark, views_dir):
+    assert_tasks_grow_with_the_input(spark, item_category_history, views_dir)
+    with configured(spark, {TASK_ROWS: "100"}):
+        plan = physical_plan(item_category_history(spark, views_dir))
+    assert plan.count("REPARTITION_BY_NUM") == 1
+    assert "ENSURE_REQUIREMENTS" not in plan[plan.index("Window") :]
+
+
+def test_scans_of_hot_keys_give_the_same_rows_in_more_tasks(spark, views_dir, tiny_slices):
+    assert_tasks_grow_with_the_input(spark, item_category_history, views_dir)
