@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from shopsignal.operators.joins import look_up
 from shopsignal.plans.items.catalogue import item_category_history
 from shopsignal.plans.items.hot import rank_items
-from shopsignal.plans.items.rankings import hot_items_by_viewers, item_window_counts, page_views
+from shopsignal.plans.items.rankings import (
+    hot_items_by_viewers,
+    item_window_counts,
+    page_views,
+    trending_items,
+)
 from shopsignal.plans.logins.adjacent_failures import pattern_warnings
 from shopsignal.plans.logins.triage import login_alert_incidents
 from shopsignal.plans.traffic.visits import landing_page_visits
@@ -101,3 +106,8 @@ def test_chained_scans_share_one_shuffle_that_grows_with_the_input(spark, views_
 
 def test_scans_of_hot_keys_give_the_same_rows_in_more_tasks(spark, views_dir, tiny_slices):
     assert_tasks_grow_with_the_input(spark, item_category_history, views_dir)
+
+
+@pytest.mark.parametrize("report", [trending_items, item_window_counts])
+def test_running_sums_take_more_tasks_for_more_input(spark, views_dir, report):
+    assert_tasks_grow_with_the_input(spark, report, views_dir)
