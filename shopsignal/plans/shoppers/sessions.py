@@ -1,18 +1,21 @@
 """Shopper sessions: runs of a user's actions without a long pause."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignal.functions.conditions import present
-from shopsignal.functions.epoch import MINUTE, floor_div, to_millis
-from shopsignal.operators.timeline import Timeline, previous, sum_before
+from shopsignal.functions.epoch import MINUTE, floor_div, to_millis, to_seconds
+from shopsignal.operators.sizing import small_tasks
+from shopsignal.operators.timeline import Timeline, max_before, sum_before
 from shopsignal.plans.shoppers.actions import BUY, VIEW, is_action
 from shopsignal.sources.feeds import BEHAVIOR_EVENTS
 from shopsignal.sources.sinks import read_table
 from shopsignal.storage import materialize
-from shopsignal.streaming.event_time import EVENT_TIMESTAMP, in_event_time
 from shopsignal.streaming.job import LiveJob
 from shopsignal.streaming.replay import Recording, replay
+from shopsignal.streaming.summaries import TIME, Progress, follow_summaries
 
 MAX_GAP_SECONDS = 30 * MINUTE
 SESSION_SCHEMA = (
@@ -27,28 +30,8 @@ def cut_into_sessions(events: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS)
     No session ends inside a period as long as the gap, so each user's periods are summarised first
     and only those are put in order.
     """
-    periods = (
-        events.where(present("user_id", "event_time"))
-        .groupBy("user_id", floor_div("event_time", max_gap_seconds).alias("period"))
-        .agg(*_summary())
-    )
-    pause = F.col("start_time") - F.col("before.end_time")
-    numbered = (
-        Timeline.of(materialize(periods, "active-periods"), ["user_id"], ["period"])
-        .scan(before=previous("end_time"))
-        .with_columns(pauses=F.when(pause > max_gap_seconds, 1).otherwise(0))
-        .scan(earlier_pauses=sum_before("pauses"))
-        .rows
-    )
-    return (
-        numbered.groupBy("user_id", (F.col("earlier_pauses") + F.col("pauses")).alias("session"))
-        .agg(
-            F.min("start_time").alias("start_time"),
-            F.max("end_time").alias("end_time"),
-            *(F.sum(name).alias(name) for name in ("event_count", "views", "buys")),
-        )
-        .drop("session")
-    )
+    periods = _periods(max_gap_seconds, events.where(present("user_id", "event_time"))).drop(TIME)
+    return _joined(materialize(periods, "active-periods"), ["period"], max_gap_seconds)
 
 
 def live_user_sessions(
@@ -62,17 +45,19 @@ def live_user_sessions(
 ) -> LiveJob:
     """Summarise each shopper session once its user has paused for more than ``max_gap_seconds``.
 
-    Every task merges its own rows into partial sessions before the shuffle, so a crawler that never
-    pauses costs one row per task and one row of state.
+    Each micro-batch is summarised per user and period, as stored records are, and joined with the
+    sessions that are still open. A crawler that never pauses costs one row of state. Records that
+    arrive more than the gap behind the watermark are dropped, unless their period has a later one.
     """
     job = LiveJob(spark, checkpoint_path)
     events = BEHAVIOR_EVENTS.read_stream(spark, input_path)
-    sessions = (
-        in_event_time(job, events, to_millis("event_time"), delay_seconds, present("user_id"))
-        .groupBy("user_id", F.session_window(EVENT_TIMESTAMP, f"{max_gap_seconds} seconds"))
-        .agg(*_summary())
-    )
-    job.append("sessions", sessions.drop("session_window"), output_path)
+    timed = events.select("user_id", "behavior", to_millis("event_time").alias(TIME))
+
+    def periods(batch: DataFrame) -> DataFrame:
+        return _periods(max_gap_seconds, batch.withColumn("event_time", to_seconds(TIME)))
+
+    settle = partial(_closing_sessions, max_gap_seconds)
+    follow_summaries(job, "sessions", timed, periods, settle, output_path, delay_seconds)
     return job
 
 
@@ -87,6 +72,44 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, replay(live_user_sessions, recording), SESSION_SCHEMA)
 
 
+def _periods(max_gap_seconds: int, events: DataFrame) -> DataFrame:
+    periods = events.groupBy("user_id", floor_div("event_time", max_gap_seconds).alias("period"))
+    return periods.agg(*_summary()).withColumn(TIME, to_millis("end_time"))
+
+
+def _joined(parts: DataFrame, order: list[str], max_gap_seconds: int) -> DataFrame:
+    """Sessions from summaries of their parts, which ``order`` sorts by start. Parts may overlap."""
+    pause = F.col("start_time") - F.col("active_until")
+    numbered = (
+        Timeline.of(parts, ["user_id"], order)
+        .scan(active_until=max_before("end_time"))
+        .with_columns(pauses=F.when(pause > max_gap_seconds, 1).otherwise(0))
+        .scan(earlier_pauses=sum_before("pauses"))
+        .rows
+    )
+    return (
+        numbered.groupBy("user_id", (F.col("earlier_pauses") + F.col("pauses")).alias("session"))
+        .agg(
+            F.min("start_time").alias("start_time"),
+            F.max("end_time").alias("end_time"),
+            *(F.sum(name).alias(name) for name in ("event_count", "views", "buys")),
+        )
+        .drop("session")
+    )
+
+
+def _closing_sessions(max_gap_seconds: int, batch: Progress) -> tuple[DataFrame, DataFrame]:
+    closing_ms = to_millis(F.col("end_time") + max_gap_seconds) + 1
+    parts = batch.summaries.where(present("user_id") & batch.was_open(closing_ms))
+
+    # An open session has no period, which orders it against a new part with the same start.
+    parts = parts.withColumn("is_carried", F.isnull("period").cast("int"))
+    with small_tasks(parts):
+        sessions = batch.work.table(_joined(parts, ["start_time", "is_carried"], max_gap_seconds))
+    is_open = batch.stays_open(closing_ms)
+    return sessions.where(~is_open), sessions.where(is_open)
+
+
 def _summary() -> list[Column]:
     return [
         F.min("event_time").alias("start_time"),

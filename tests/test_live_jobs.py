@@ -533,3 +533,17 @@ def test_a_longer_delay_does_not_reopen_url_windows(inbox, restart, written, ope
     restart(live_url_counts).finish()
     expected = [(n * 5_000, 1 if n <= 12 else 2) for n in range(1, 25)]
     assert written("window_end_ms bigint, cnt bigint") == expected
+
+
+def test_disordered_actions_join_the_open_sessions(
+    inbox, restart, written, open_rows, checkpoint, tiny_slices
+):
+    options = {"max_gap_seconds": 10, "delay_seconds": 50}
+    for rows in ("1v100 1v110 1v120 1v140 2v0", "1v100 1v101 1b130 2v5"):
+        inbox.add(BEHAVIOR_EVENTS, actions(rows))
+        restart(live_user_sessions, **options).catch_up()
+        lose_last_commits(checkpoint)
+    columns = "user_id bigint, start_time bigint, end_time bigint, event_count bigint, buys bigint"
+    assert open_rows(columns) == [(1, 100, 140, 7, 1)]
+    restart(live_user_sessions, **options).finish()
+    assert written(columns) == [(1, 100, 140, 7, 1), (2, 0, 0, 1, 0)]
