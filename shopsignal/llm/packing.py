@@ -19,6 +19,7 @@ from shopsignal.llm.byte_bpe import ByteBpe
 from shopsignal.llm.columns import carried
 from shopsignal.llm.packing_plan import Pattern, plan_sequences
 from shopsignal.operators.timeline import Timeline, sum_before
+from shopsignal.settings import temporary_settings
 from shopsignal.storage import materialize
 
 BYTES_PER_ID = 4
@@ -26,6 +27,10 @@ BYTES_PER_ID = 4
 # This bounds the histogram and the plan, which is broadcast: it has a few patterns per length.
 MAX_CAPACITY = 32_768
 
+# Token ids are mostly zero bytes and a few frequent values. Spark's default codec only finds
+# repeats, so it leaves them larger than the text that they stand for.
+_COMPACT_STORAGE = {"spark.sql.parquet.compression.codec": "zstd"}
+
 _PLACE_COLUMNS = ("length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset")
 
 
@@ -72,7 +77,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         F.xxhash64("doc_id", "piece").alias("turn"),
         F.monotonically_increasing_id().alias("tie"),
     )
-    items = materialize(items, "packing-pieces")
+    with temporary_settings(pieces.sparkSession, _COMPACT_STORAGE, {}):
+        items = materialize(items, "packing-pieces")
     places = _places(pieces.sparkSession, plan_sequences(_histogram(items, capacity)))
 
     ranked = Timeline.of(items, ["length"], ["turn", "tie"]).scan(rank=sum_before(F.lit(1))).rows

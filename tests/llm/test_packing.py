@@ -17,6 +17,7 @@ from shopsignal.llm.corpus import tokenizer_file
 from shopsignal.llm.packing import assemble_sequences, pack_pieces, token_pieces
 from shopsignal.llm.packing_plan import plan_sequences
 from shopsignal.llm.queries import packed_pieces
+from shopsignal.storage import stored_bytes
 from tests.helpers import bag, frame, physical_plan, rows_of, run_sql
 from tests.llm.made_up import (
     ODD_TEXTS,
@@ -144,3 +145,13 @@ def test_the_query_takes_its_checksums_from_the_packed_ids(spark, small_dir):
         "Exchange hashpartitioning", 1
     )
     assert "crc32(" in after_shuffle and "crc32(" not in before_shuffle
+
+
+def test_stored_pieces_take_about_half_the_bytes_of_their_ids(spark):
+    # Made-up ids, as unevenly used as those of a vocabulary.
+    ids = (50_000 ** np.random.default_rng(0).random((200, 2_048))).astype("<u4")
+    texts = [row.tobytes() for row in ids]
+    pieces = spark.createDataFrame(pa.table({"doc_id": range(len(texts)), "ids": texts}))
+    packed = pack_pieces(pieces.coalesce(1).selectExpr("*", "0 AS piece", "2048 AS length"))
+    assert bag(packed.select("doc_id", "ids")) == bag(enumerate(texts))
+    assert 0 < stored_bytes(packed) < 0.52 * ids.nbytes
