@@ -6,12 +6,16 @@ outgoing edges need no special care in that form, because what they lose would b
 Plain iteration creeps on graphs with small closed loops. So each pass of a few steps starts from a
 blend of the last passes' results, with the weights that best cancel their changes. See Walker and
 Ni, "Anderson acceleration for fixed-point iterations", SIAM J. Numer. Anal., 2011.
+
+Nodes are dealt into blocks, and the links from one block to another are packed into arrays. A step
+is then one shuffle, of what each block sends to each other, already summed per receiving node.
 """
 
 import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from shopsignal.operators.joins import stack
@@ -21,6 +25,10 @@ from shopsignal.storage import Workspace, materialize
 _STEPS_PER_PASS = 6
 _PASSES_BLENDED = 4
 
+_EDGES_PER_BLOCK = 250_000
+_PLACE = ["block", "slot"]
+_INFLOW_SCHEMA = "block bigint, groups bigint, slots array<int>, amounts array<double>"
+
 
 def pagerank(
     edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, hub_edges: int = 20_000
@@ -39,14 +47,14 @@ def pagerank(
         nodes = work.table(_numbered_nodes(edges, hub_edges))
         links = work.table(_links(edges, nodes, damping))
         scores = _iterate(nodes, links, damping, tolerance, work)
-        return materialize(nodes.join(scores, "id").select("node", "score"), "pagerank")
+        return materialize(nodes.join(scores, _PLACE).select("node", "score"), "pagerank")
 
 
 def _iterate(
     nodes: DataFrame, links: DataFrame, damping: float, tolerance: float, work: Workspace
 ) -> DataFrame:
     nothing = F.array().cast("array<double>")
-    history = nodes.select("id", "groups", nothing.alias("masses"), nothing.alias("changes"))
+    history = nodes.select(*_PLACE, "groups", nothing.alias("masses"), nothing.alias("changes"))
     start, least_change, written = F.lit(1.0), math.inf, []
     while True:
         history = work.table(_take_pass(history, start, links))
@@ -54,7 +62,7 @@ def _iterate(
         written = [history]
         progress, latest = _measure(history), F.col("masses")[0]
         if progress.total_mass is None or progress.greatest_relative_change <= tolerance:
-            return history.select("id", (latest / F.lit(progress.total_mass)).alias("score"))
+            return history.select(*_PLACE, (latest / F.lit(progress.total_mass)).alias("score"))
 
         # Plain passes always converge, so fall back on them whenever a blend has not helped.
         is_on_course = progress.total_change < damping * least_change
@@ -63,55 +71,80 @@ def _iterate(
 
 
 def _numbered_nodes(edges: DataFrame, hub_edges: int) -> DataFrame:
-    """Each node with a compact ``id``, its outgoing weight and its number of edge ``groups``."""
+    """Each node with a ``block``, a ``slot`` in it, its outgoing weight and its edge ``groups``."""
     ends = stack(
         edges.select(F.col("source").alias("node"), "weight"),
         edges.select(F.col("target").alias("node")),
     )
     groups = F.floor(F.count("weight") / hub_edges) + 1
     nodes = ends.groupBy("node").agg(F.sum("weight").alias("out_weight"), groups.alias("groups"))
-    return nodes.withColumn("id", F.monotonically_increasing_id())
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    blocks = max(cores, math.ceil(edges.count() / _EDGES_PER_BLOCK))
+    dealt = nodes.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(blocks)))
+    in_block = Window.partitionBy("block").orderBy("node")
+    return dealt.withColumn("slot", F.row_number().over(in_block))
 
 
 def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """Edges between ids with the ``share`` of mass that they pass on.
+    """The edges from each block and group to each block, with the ``shares`` of mass they pass on.
 
-    Each node also links to itself with no share, so that a step keeps nodes that nothing leads to.
+    Their arrays are sorted by receiver.
     """
-    targets = nodes.select("node", "id", "groups").toDF("target", "to", "to_groups")
-    outgoing = (
+    targets = nodes.select("node", *_PLACE, "groups").toDF("target", "to_block", "to", "to_groups")
+    group = F.pmod(F.xxhash64("to_block", "to"), "groups").alias("group")
+    share = (damping * F.col("weight") / F.col("out_weight")).alias("share")
+    return (
         edges.join(nodes.withColumnRenamed("node", "source"), "source")
         .join(targets, "target")
-        .select(
-            "id",
-            F.pmod(F.xxhash64("to"), "groups").alias("group"),
-            "to",
-            "to_groups",
-            (damping * F.col("weight") / F.col("out_weight")).alias("share"),
-        )
+        .groupBy("block", group, "to_block", "to_groups")
+        .agg(F.sort_array(F.collect_list(F.struct("to", "slot", share))).alias("links"))
+        .selectExpr("*", "links.slot AS senders", "links.to AS receivers", "links.share AS shares")
+        .drop("links")
     )
-    return outgoing.union(nodes.select("id", F.lit(0), "id", "groups", F.lit(0.0)))
 
 
-def _take_pass(history: DataFrame, start: Column, links: DataFrame) -> DataFrame:
-    """Iterate from ``start``, and put the result first in ``masses`` and ``changes``."""
+def _take_step(inflows: DataFrame, links: DataFrame) -> DataFrame:
+    """What flows into the nodes next, if each has a mass of 1 plus its ``inflows``."""
+
+    def send(received: pa.Table, outgoing: pa.Table) -> pa.Table:
+        def flat(table: pa.Table, name: str) -> np.ndarray:
+            return table[name].combine_chunks().flatten().to_numpy()
+
+        senders, receivers = flat(outgoing, "senders"), flat(outgoing, "receivers")
+        size = senders.max(initial=0) + 1
+        mass = 1 + np.bincount(flat(received, "slots"), flat(received, "amounts"), size)
+
+        row = outgoing["receivers"].combine_chunks().value_parent_indices().to_numpy()
+        firsts = np.flatnonzero(np.diff(row, prepend=-1) | np.diff(receivers, prepend=-1))
+        amounts = np.add.reduceat(mass[senders] * flat(outgoing, "shares"), firsts)
+        offsets = pa.array(np.searchsorted(row[firsts], np.arange(len(outgoing) + 1)), pa.int32())
+        sent = [pa.ListArray.from_arrays(offsets, part) for part in (receivers[firsts], amounts)]
+        columns = [outgoing["to_block"], outgoing["to_groups"], *sent]
+        return pa.table(columns, names=["block", "groups", "slots", "amounts"])
+
     group = F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group")
-    receiver = F.col("to").alias("id"), F.col("to_groups").alias("groups")
-    mass = (F.sum(F.col("share") * F.col("mass")) + 1).alias("mass")
+    by_group = inflows.select("block", group, "slots", "amounts").groupBy("block", "group")
+    return by_group.cogroup(links.groupBy("block", "group")).applyInArrow(send, _INFLOW_SCHEMA)
+
 
-    masses = history.select("id", "groups", start.alias("mass"))
+def _take_pass(history: DataFrame, start: Column, links: DataFrame) -> DataFrame:
+    """Iterate from ``start``, and put the result first in ``masses`` and ``changes``."""
+    inflows = (
+        history.groupBy("block", "groups")
+        .agg(F.collect_list(F.struct("slot", (start - 1).alias("amount"))).alias("nodes"))
+        .selectExpr("block", "groups", "nodes.slot AS slots", "nodes.amount AS amounts")
+    )
     for _ in range(_STEPS_PER_PASS):
-        senders = masses.select("id", group, "mass")
-        masses = links.join(senders, ["id", "group"]).groupBy(*receiver).agg(mass)
+        inflows = _take_step(inflows, links)
+    unpacked = inflows.select("block", F.inline(F.arrays_zip("slots", "amounts")))
+    totals = unpacked.toDF(*_PLACE, "amount").groupBy(_PLACE).agg(F.sum("amount").alias("inflow"))
+    mass = 1 + F.coalesce("inflow", F.lit(0.0))
 
     def remember(value: Column, name: str) -> Column:
         return F.slice(F.array_prepend(name, value), 1, _PASSES_BLENDED).alias(name)
 
-    return history.join(masses, ["id", "groups"]).select(
-        "id",
-        "groups",
-        remember(F.col("mass"), "masses"),
-        remember(F.col("mass") - start, "changes"),
+    return history.join(totals, _PLACE, "left").select(
+        *_PLACE, "groups", remember(mass, "masses"), remember(mass - start, "changes")
     )
 
 

@@ -10,7 +10,7 @@ import pytest
 from shopsignal import storage
 from shopsignal.operators.graphs import components, distances
 from shopsignal.operators.graphs.pagerank import pagerank
-from tests.helpers import frame, rows_of
+from tests.helpers import configured, frame, physical_plan, rows_of
 from tests.promises import exact_pagerank
 
 EDGES = "source bigint, target bigint"
@@ -85,3 +85,18 @@ def test_pagerank_with_a_split_hub_closed_loops_and_dead_ends(spark, tables_writ
     edges = [(source, target, 1 + target % 3) for source, target in links]
     scores = pagerank(frame(spark, f"{EDGES}, weight bigint", edges), damping=0.9, hub_edges=4)
     assert dict(rows_of(scores)) == pytest.approx(exact_pagerank(edges, 0.9), rel=1e-6)
+
+
+def test_a_pagerank_step_shuffles_packed_blocks_rather_than_joining_edges(spark, monkeypatch):
+    plans, write_table = [], storage._write_table
+
+    def recording(rows, path):
+        plans.append(physical_plan(rows))
+        return write_table(rows, path)
+
+    monkeypatch.setattr(storage, "_write_table", recording)
+    edges = [(source, target, 1 + source) for source in range(20) for target in range(20, 30)]
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        scores = pagerank(frame(spark, f"{EDGES}, weight bigint", edges))
+    assert dict(rows_of(scores)) == pytest.approx(exact_pagerank(edges, 0.85), rel=1e-9)
+    assert max(plan.count("Join") for plan in plans) <= 2
