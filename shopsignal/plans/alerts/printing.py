@@ -1,9 +1,11 @@
 """The results of the five main jobs, as the labelled text that people follow them by."""
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,7 +119,14 @@ def stream_printed_results(spark: SparkSession, data_dir: str) -> DataFrame:
         "login-fail-pattern": Recording(logins, "event_time"),
         "order-timeout": Recording(ORDER_EVENTS.load(spark, data_dir), "event_time"),
     }
-    return stack(*(_printed(spark, name, recording) for name, recording in recordings.items()))
+
+    # Side by side, each job uses the cores that the others leave idle while they plan and commit.
+    with ThreadPoolExecutor(len(recordings)) as pool:
+        runs = [
+            pool.submit(inheritable_thread_target(spark)(_printed), spark, name, recording)
+            for name, recording in recordings.items()
+        ]
+    return stack(*(run.result() for run in runs))
 
 
 def _printed(spark: SparkSession, job_name: str, recording: Recording) -> DataFrame:

@@ -20,7 +20,13 @@ from shopsignal.operators.windows import (
 from shopsignal.plans.leaderboards import Leaderboard
 from shopsignal.plans.shoppers.actions import VIEW, is_action
 from shopsignal.sources.feeds import BEHAVIOR_LINES
-from shopsignal.sources.lines import parse_behavior_lines, read_lines, stream_lines, valid_rows
+from shopsignal.sources.lines import (
+    behavior_time_order,
+    parse_behavior_lines,
+    read_lines,
+    stream_lines,
+    valid_rows,
+)
 from shopsignal.sources.sinks import read_table
 from shopsignal.storage import child, scratch_folder
 from shopsignal.streaming.job import LiveJob
@@ -55,7 +61,8 @@ def item_reports(ranking: DataFrame) -> DataFrame:
 
 def in_time_order(lines: DataFrame) -> Recording:
     """Stored shopper lines, to be replayed so that none is late."""
-    return Recording(parse_behavior_lines(lines), "event_time_ms", as_text=True)
+    ordered = lines.select("line", behavior_time_order(F.col("line")).alias("time_order"))
+    return Recording(ordered, "time_order", as_text=True)
 
 
 def backfill_hot_items(

@@ -22,7 +22,13 @@ from shopsignal.operators.windows import (
 from shopsignal.plans.leaderboards import Leaderboard
 from shopsignal.plans.traffic.requests import DISORDER_SECONDS
 from shopsignal.sources.feeds import ACCESS_LINES
-from shopsignal.sources.lines import parse_access_lines, read_lines, stream_lines, valid_rows
+from shopsignal.sources.lines import (
+    access_time_order,
+    parse_access_lines,
+    read_lines,
+    stream_lines,
+    valid_rows,
+)
 from shopsignal.sources.sinks import read_table
 from shopsignal.storage import child, scratch_folder
 from shopsignal.streaming.job import LiveJob
@@ -54,7 +60,8 @@ def url_reports(ranking: DataFrame, time_zone: str = "UTC") -> DataFrame:
 
 def in_time_order(lines: DataFrame) -> Recording:
     """Stored log lines, to be replayed so that none is late."""
-    return Recording(parse_access_lines(lines), "event_time_ms", as_text=True)
+    ordered = lines.select("line", access_time_order(F.col("line")).alias("time_order"))
+    return Recording(ordered, "time_order", as_text=True)
 
 
 def backfill_hot_urls(

@@ -113,6 +113,18 @@ def parse_access_lines(
     return _with_verdict(typed, reason, columns, strict)
 
 
+def behavior_time_order(line: Column) -> Column:
+    """A number that orders valid shopper lines by time. Other lines get any number, or null."""
+    return _field(line, ",", 5).try_cast("bigint")
+
+
+def access_time_order(line: Column) -> Column:
+    """A number that orders valid log lines by written time. Other lines get any number, or null."""
+    text = _field(line, " ", 4)
+    month_to_second = (text.substr(position, 2) for position in (4, 1, 12, 15, 18))
+    return F.concat(text.substr(7, 4), *month_to_second).try_cast("bigint")
+
+
 def offset_seconds(utc_offset: Column) -> Column:
     """The seconds by which an offset such as ``-0330`` is ahead of UTC; 0 if it is unreadable."""
     size = _two_digits(utc_offset, 2) * HOUR + _two_digits(utc_offset, 4) * MINUTE
@@ -146,6 +158,10 @@ def set_aside_invalid(parsed: DataFrame, quarantine_path: str, fail_on_invalid:
     return valid_rows(parsed)
 
 
+def _field(line: Column, separator: str, number: int) -> Column:
+    return F.substring_index(F.substring_index(line, separator, number), separator, -1)
+
+
 def _two_digits(text: Column, position: int) -> Column:
     return text.substr(position, 2).try_cast("bigint")
 

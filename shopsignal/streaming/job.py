@@ -30,6 +30,8 @@ _STREAM_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A cached micro-batch is dropped too soon to repay the time that compressing it takes.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 # A query copies the session's settings as it starts, so jobs take turns at changing them.
