@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.functions.conditions import present
+from shopsignal.operators.contenders import contenders
 from shopsignal.operators.windows import SlidingWindows, count_levels, top_per_window
 from shopsignal.sources.lines import rejected_lines, set_aside_invalid, valid_rows
 from shopsignal.sources.sinks import append_batch, replace_table
@@ -57,7 +58,8 @@ class Leaderboard:
         follow_summaries(job, "reports", parsed, self._tally, settle, path, delay_seconds, screen)
 
     def _rank(self, tally: DataFrame) -> DataFrame:
-        levels = count_levels(tally, [self.key], "event_time_ms", self.windows, summed())
+        in_reach = contenders(tally, self.key, "event_time_ms", self.windows, self.top)
+        levels = count_levels(in_reach, [self.key], "event_time_ms", self.windows, summed())
         return top_per_window(levels, self.windows, self.key, self.top)
 
     def _tally(self, parsed: DataFrame) -> DataFrame:
