stream_printed_results: stop rereading each micro-batch

Symptom: The login detector read every batch of logins four times, and both leaderboards read every batch's tally five times.
Evidence: The detector's ordered scan counts, samples, summarises and shuffles its input, each time from the files. One tally scan only found the newest time, and the filter for open slides could not reach Parquet.
Fix: Cache the detector's four columns for the length of a batch, take the newest time while the tally is written, and pick open slides by a plain time bound. The other windowed live jobs share the last two.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1967 -> 1460 s, shuffle 1.63 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 13.61 -> 8.36 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 4714 -> 4455 s, shuffle 8.34 -> 8.34 GB, spill 0.00 -> 0.00 GB, read 80.56 -> 49.39 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1570 -> 2141 s, shuffle 1.62 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 13.06 -> 8.35 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -17,7 +17,7 @@ from shopsignal.sources.lines import rejected_lines, set_aside_invalid, valid_ro
 from shopsignal.sources.sinks import append_batch, replace_table
 from shopsignal.storage import Workspace, child, make_folder
 from shopsignal.streaming.job import LiveJob
-from shopsignal.streaming.summaries import closing_windows, follow_summaries, summed
+from shopsignal.streaming.summaries import TIME, closing_windows, follow_summaries, summed
 
 
 @dataclass(frozen=True)
@@ -46,6 +46,10 @@ class Leaderboard:
         quarantine_path = child(output_path, "quarantine")
         make_folder(job.spark, quarantine_path)
 
+        def summarize(lines: DataFrame) -> DataFrame:
+            # An invalid line can still have a readable time, which must not close any window.
+            return self._tally(lines).withColumn(TIME, F.when(F.isnull("reason"), F.col(TIME)))
+
         def screen(tally: DataFrame, batch_id: int) -> DataFrame:
             append_batch(rejected_lines(tally), quarantine_path, batch_id)
             return valid_rows(tally)
@@ -55,7 +59,7 @@ class Leaderboard:
 
         settle = closing_windows([self.key], self.windows, reports)
         path = child(output_path, "reports")
-        follow_summaries(job, "reports", parsed, self._tally, settle, path, delay_seconds, screen)
+        follow_summaries(job, "reports", parsed, summarize, settle, path, delay_seconds, screen)
 
     def _rank(self, tally: DataFrame) -> DataFrame:
         in_reach = contenders(tally, self.key, "event_time_ms", self.windows, self.top)

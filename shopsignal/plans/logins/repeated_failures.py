@@ -100,7 +100,7 @@ def live_login_fail(
         return _pairs_and_ends(batch, within_seconds).withColumn("batch", F.expr(f"{batch_id}L"))
 
     attempts = _attempts(LOGIN_EVENTS.read_stream(spark, input_path))
-    condensed = job.relay("attempts", attempts, condense, _CONDENSED_SCHEMA)
+    condensed = job.relay("attempts", attempts, condense, _CONDENSED_SCHEMA, cache_batch=True)
     pairs = stack(condensed.where(present("first_fail_time")), _pairs_across_batches(condensed))
 
     def warnings(found: DataFrame) -> DataFrame:

@@ -71,18 +71,24 @@ class LiveJob:
         condense: Callable[[DataFrame, int], DataFrame],
         schema: StructType | str,
         set_aside: BatchHandler | None = None,
+        *,
+        cache_batch: bool = False,
     ) -> DataFrame:
         """A stream of what ``condense`` makes of each micro-batch of ``rows`` and its number.
 
         This puts a batch step, such as summing up a hot key, in front of a stateful one.
         ``set_aside`` sees the condensed rows first, and may write some to a side output. They then
         appear all at once, so no part of them can be overtaken by the watermark of another.
+        ``cache_batch`` suits a ``condense`` that would otherwise read the batch's files repeatedly.
         """
         relay = Relay(child(self.checkpoint_path, f"{name}_relay"), schema)
 
         def hand_on(batch: DataFrame, batch_id: int) -> None:
             if not relay.has(batch.sparkSession, batch_id):
-                with relay.adding(condense(batch, batch_id), batch_id) as condensed:
+                with (
+                    cached(batch) if cache_batch else nullcontext(),
+                    relay.adding(condense(batch, batch_id), batch_id) as condensed,
+                ):
                     if set_aside:
                         set_aside(condensed, batch_id)
                 relay.release_read(batch.sparkSession, self._relay_readers)

@@ -8,7 +8,7 @@ slide, closed windows come from the batch operators, and only what is still open
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shopsignal.functions.conditions import present
@@ -66,20 +66,25 @@ def follow_summaries(
     watermark stands ``delay_seconds`` behind the greatest of all. Rows that are null otherwise,
     such as the end of input, must get a summary too, and ``settle`` must skip those. ``screen``
     gets a batch's summaries and number first, may write some aside, and returns the others.
+    Those that it sets aside must have no time, or they would move the watermark.
     """
     events = stack(rows, job.end_of_input().select(to_millis("event_time").alias(TIME)))
     schema = summarize(events).withColumn(_WATERMARK, F.col(TIME)).schema
     open_rows = CarriedRows(child(job.checkpoint_path, "open_rows"), schema)
-    start = F.coalesce(F.max(_WATERMARK), F.lit(_BEGINNING_OF_TIME_MS))
-    end = F.greatest(start, F.max(TIME) - delay_seconds * 1000)
+
+    def watermarks(carried: DataFrame, newest_arrival_ms: int | None) -> tuple[int, int]:
+        start = F.coalesce(F.max(_WATERMARK), F.lit(_BEGINNING_OF_TIME_MS))
+        newest = F.greatest(F.max(TIME), F.lit(newest_arrival_ms))
+        return tuple(carried.agg(start, F.greatest(start, newest - delay_seconds * 1000)).first())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         carried = open_rows.before(session, batch_id)
         with Workspace(session, "summaries") as work:
-            arrived = work.table(summarize(batch))
+            seen = Observation()
+            arrived = work.table(summarize(batch).observe(seen, F.max(TIME).alias(TIME)))
             known = stack(screen(arrived, batch_id) if screen else arrived, carried)
-            progress = Progress(known.drop(_WATERMARK), *known.agg(start, end).first(), work)
+            progress = Progress(known.drop(_WATERMARK), *watermarks(carried, seen.get[TIME]), work)
             closed, still_open = settle(progress)
             job.publish(closed, output_path, batch_id)
 
@@ -130,7 +135,10 @@ def closing_windows(
         tallies = batch.summaries.where(present(keys[0])).select(*keys, TIME, "cnt")
         results = report(tallies.where(batch.was_open(last_end) & ~batch.stays_open(first_end)))
         closed = results.where(batch.was_open(WINDOW_END) & ~batch.stays_open(WINDOW_END))
-        recent = tallies.where(batch.stays_open(last_end))
+
+        # A plain bound on the time reaches the scan, which then skips pages of closed slides.
+        first_open = windows.first_ending_after(F.lit(batch.end_ms).cast("bigint"))
+        recent = tallies.where(F.col(TIME) >= to_millis(first_open * windows.slide_seconds))
         return closed, _per_slide(recent, keys, windows, F.sum("cnt"))
 
     return settle

@@ -2,7 +2,7 @@
 
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -94,6 +94,25 @@ def executed_plan(result: DataFrame) -> str:
     return physical_plan(result).split("== Initial Plan ==")[0]
 
 
+def work_done(spark: SparkSession, action: Callable[[], None]) -> Counter:
+    """What the stages of an action read and shuffle. A cache counts in bytes, hardly in rows."""
+    context = spark._jsc.sc()
+
+    def next_job() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.dagScheduler().numTotalJobs()
+
+    first_job = next_job()
+    action()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first_job, next_job()))
+    work = Counter()
+    for stage in map(context.statusStore().lastStageAttempt, {n for j in jobs for n in j.stageIds}):
+        work["rows_read"] += stage.inputRecords()
+        work["bytes_read"] += stage.inputBytes()
+        work["rows_shuffled"] += stage.shuffleWriteRecords()
+    return work
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]):
     before = {name: spark.conf.get(name, None) for name in settings}
