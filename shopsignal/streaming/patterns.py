stream_abandoned_carts: cache only the rows that a pattern needs

Symptom: Each micro-batch was cached whole and scanned nine times, although carts and buys are a tenth of it.
Evidence: Views were kept only to read the feed's clock from them, and a step's events were a union of two scans of that cache. On 3,535,000 actions the plans held 26 cache scans and tasks read 1,499 MB.
Fix: Take the clocks and the count of late rows during the one pass over the batch, cache only the relevant rows, and read a step's events in one scan. All pattern jobs share this, and their checkpoints keep their layout.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 401 -> 350 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 16.13 -> 1.73 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 870 -> 772 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 89.25 -> 10.40 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 400 -> 452 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 19.46 -> 1.88 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,20 +34,17 @@ class Step:
     """One micro-batch, in which the watermark moves from ``start`` to ``end``.
 
     Every event before ``end`` is now known. None that ``arrived`` is before ``start``.
+    ``events`` has the rows that arrived and those ``carried`` from the last step, in one scan.
     """
 
     batch_id: int
+    events: DataFrame
     arrived: DataFrame
     carried: DataFrame
     start: int
     end: int
     cleanup: ExitStack
 
-    @property
-    def events(self) -> DataFrame:
-        """The rows that arrived and those that the last step left open."""
-        return stack(self.arrived, self.carried)
-
     def passes(self, second: Column | str) -> Column:
         """Whether this is the step in which event time passes ``second``."""
         return as_column(second).between(self.start, self.end - 1)
@@ -125,17 +122,26 @@ def follow_pattern(
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         before = open_rows.before(session, batch_id).withColumn(_CARRIED, F.lit(True))
-        known = stack(batch.withColumn(_CARRIED, F.lit(False)), before)
+        clocks_before = _read_clocks(before)
+        start = min(clocks_before.values(), default=_BEGINNING_OF_TIME) - delay_seconds
+
+        # Every row moves its feed's clock in passing, so only the relevant ones need to be kept.
+        seen = Observation()
+        moved = (_clock(n, clocks_before.get(n)).alias(f"clock_{n}") for n in range(len(feeds)))
+        observed = batch.observe(seen, F.count_if(time < start).alias("late"), *moved)
+        timely = observed.where(relevant & (time >= start)).withColumn(_CARRIED, F.lit(False))
+        known = stack(timely, before.where(F.isnull(_FEED))).drop(_FEED)
         with cached(known), ExitStack() as cleanup:
-            clocks_before, clocks, oldest_arrival = _read_clocks(known, len(feeds))
-            start, end = min(clocks_before) - delay_seconds, min(clocks) - delay_seconds
-            if oldest_arrival < start:
-                late = known.where(~is_carried & (time < start)).count()
+            # The one pass over the batch, which fills both the cache and the observation.
+            known.write.format("noop").mode("append").save()
+            clocks = [seen.get[f"clock_{n}"] for n in range(len(feeds))]
+            end = min(clocks) - delay_seconds
+            if late := seen.get["late"]:
                 _log.warning("batch %d drops %d late rows", batch_id, late)
 
-            arrived = known.where(~is_carried & relevant & (time >= start)).drop(_CARRIED, _FEED)
-            carried = known.where(F.isnull(_FEED)).drop(_CARRIED, _FEED)
-            step = Step(batch_id, arrived, carried, start, end, cleanup)
+            arrived = known.where(~is_carried).drop(_CARRIED)
+            carried = known.where(is_carried).drop(_CARRIED)
+            step = Step(batch_id, known.drop(_CARRIED), arrived, carried, start, end, cleanup)
             settled, still_open = pattern.advance(step)
             job.publish(settled, output_path, batch_id, split_by)
 
@@ -147,15 +153,12 @@ def follow_pattern(
     job.for_each_batch("pattern", events, handle)
 
 
-def _read_clocks(known: DataFrame, feed_count: int) -> tuple[list[int], list[int], int]:
-    """Each feed's greatest event time before a micro-batch and with it, and the batch's least."""
+def _read_clocks(open_rows: DataFrame) -> dict[int, int]:
+    """Each feed's greatest event time as the last micro-batch saved it; empty for the first."""
+    return dict(open_rows.where(present(_FEED)).select(_FEED, "event_time").collect())
 
-    def clocks(among: Column) -> Column:
-        greatest = (
-            F.max(F.when(among & (F.col(_FEED) == feed), F.col("event_time")))
-            for feed in range(feed_count)
-        )
-        return F.array(*(F.coalesce(time, F.lit(_BEGINNING_OF_TIME)) for time in greatest))
 
-    oldest = F.coalesce(F.min(F.when(~F.col(_CARRIED), F.col("event_time"))), F.lit(END_OF_TIME))
-    return tuple(known.agg(clocks(F.col(_CARRIED)), clocks(F.lit(True)), oldest).first())
+def _clock(feed: int, before: int | None) -> Column:
+    """Aggregate: a feed's greatest event time, in a micro-batch or ``before`` it."""
+    newest = F.max(F.when(F.col(_FEED) == feed, F.col("event_time")))
+    return F.coalesce(F.greatest(newest, F.lit(before)), F.lit(_BEGINNING_OF_TIME))

@@ -6,11 +6,12 @@ All input is made up for the tests, the broken lines included.
 import pytest
 
 from shopsignal.plans.alerts.printing import live_printed_results
+from shopsignal.plans.shoppers.journeys import live_abandoned_carts
 from shopsignal.plans.traffic.monitors import live_url_counts
-from shopsignal.sources.feeds import ACCESS_EVENTS, LOGIN_EVENTS
+from shopsignal.sources.feeds import ACCESS_EVENTS, BEHAVIOR_EVENTS, LOGIN_EVENTS
 from shopsignal.sources.sinks import read_table
 from tests.helpers import rows_of, work_done
-from tests.shorthand import hits, logins
+from tests.shorthand import actions, hits, logins
 
 ROWS = 2_000
 
@@ -67,3 +68,27 @@ def test_a_shorter_delay_counts_from_the_newest_open_slide(spark, inbox, paths,
         options = {"window_seconds": 7, "slide_seconds": 3, "delay_seconds": delay}
         live_url_counts(spark, *paths, **options).catch_up()
     assert written("window_end_ms bigint, cnt bigint") == [(1_000, 2), (4_000, 2)]
+
+
+def test_views_move_the_clock_of_carts_without_being_scanned_again(spark, inbox, paths, written):
+    views = actions("9v3600 " * 10 * ROWS)
+    inbox.add(BEHAVIOR_EVENTS, actions("1c0 2c0 2b5") + views)
+    work = work_done(spark, live_abandoned_carts(spark, *paths).catch_up)
+    assert written("user_id bigint") == [(1,)]
+    assert work["rows_read"] < 1.1 * len(views)
+    assert work["bytes_read"] < 40 * len(views)
+
+
+def test_carts_outlast_empty_batches_and_time_out_on_incomplete_rows(spark, inbox, paths, written):
+    cart = (2, 1, 7, None, "cart", 10)
+    partial = [(3, None, 7, 1, "cart", 10), (4, 2, None, 1, "cart", 10), (5, 1, 7, 1, "buy", None)]
+    late = (6, 3, 7, 1, "cart", 9)
+    for rows, expected in (
+        ([(1, 9, 7, 1, "pv", 10)], []),
+        ([cart, cart, *partial, late], []),
+        ([], []),
+        ([(7, None, None, None, None, 3_610)], [(2,)]),
+    ):
+        inbox.add(BEHAVIOR_EVENTS, rows)
+        live_abandoned_carts(spark, *paths).catch_up()
+        assert written("cart_seq bigint") == expected
