stream_buys_after_failures: scan only where due rows can be

Symptom: Each micro-batch was scanned once for new failures and again for carried counts, and the job read back the rows that it had just put aside for later.
Evidence: The failure counts came from a union of two filters on one cache, and the waiting folders were listed after the write. On 4,545,000 input rows the plans held 20 cache scans and 25 Parquet scans.
Fix: Take due events and carried counts with one filter, and list the waiting folders before the batch adds its own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 582 -> 446 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 15.30 -> 2.12 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 1498 -> 1270 s, shuffle 1.58 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 86.33 -> 12.63 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 483 -> 517 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 15.27 -> 2.09 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -96,9 +96,9 @@ def live_held_buys(
     def advance(step: Step) -> tuple[DataFrame, DataFrame]:
         due = _due_events(step, child(checkpoint_path, "waiting"))
         failures = step.cached(
-            stack(due.where(is_failure()).withColumn("fail_count", F.lit(1)), step.carried)
+            due.where(is_failure() | present("fail_count"))
             .groupBy("user_id", "event_time")
-            .agg(F.sum("fail_count").alias("fail_count"))
+            .agg(F.sum(F.coalesce("fail_count", F.lit(1))).alias("fail_count"))
         )
         buys = due.where(is_action(BUY))
         recent = failures.where(~step.has_passed(F.col("event_time") + (within_seconds - 1)))
@@ -130,15 +130,20 @@ def stream_buys_after_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _due_events(step: Step, waiting_path: str) -> DataFrame:
-    """The events that a step passes. Later ones are put aside, in one folder per hour."""
+    """The events that a step passes, and the failure counts carried into it.
+
+    Later events are put aside, in one folder per hour.
+    """
+    session, is_due = step.events.sparkSession, step.passes("event_time")
+    # Listed first, because nothing is due in the folders that this step adds.
+    folders = matching_paths(session, child(waiting_path, "hour=*"))
     early = step.arrived.where(~step.has_passed("event_time"))
     by_hour = early.withColumn("hour", floor_div("event_time", HOUR))
     append_batch(by_hour, waiting_path, step.batch_id, split_by=["hour"])
 
-    session, events = early.sparkSession, step.arrived
+    events = step.events.where(is_due | present("fail_count"))
     hours = range(step.start // HOUR, (step.end - 1) // HOUR + 1) if step.start < step.end else ()
-    folders = matching_paths(session, child(waiting_path, "hour=*"))
     if reached := [folder for folder in folders if int(folder.rpartition("=")[2]) in hours]:
         reader = session.read.schema(early.schema).option("recursiveFileLookup", True)
-        events = stack(events, reader.parquet(*reached))
-    return events.where(step.passes("event_time"))
+        events = stack(events, reader.parquet(*reached).where(is_due))
+    return events

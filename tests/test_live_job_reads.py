@@ -6,11 +6,12 @@ All input is made up for the tests, the broken lines included.
 import pytest
 
 from shopsignal.plans.alerts.printing import live_printed_results
+from shopsignal.plans.logins.context import live_held_buys
 from shopsignal.plans.shoppers.journeys import live_abandoned_carts
 from shopsignal.plans.traffic.monitors import live_url_counts
 from shopsignal.sources.feeds import ACCESS_EVENTS, BEHAVIOR_EVENTS, LOGIN_EVENTS
 from shopsignal.sources.sinks import read_table
-from tests.helpers import rows_of, work_done
+from tests.helpers import bag, rows_of, work_done
 from tests.shorthand import actions, hits, logins
 
 ROWS = 2_000
@@ -92,3 +93,33 @@ def test_carts_outlast_empty_batches_and_time_out_on_incomplete_rows(spark, inbo
         inbox.add(BEHAVIOR_EVENTS, rows)
         live_abandoned_carts(spark, *paths).catch_up()
         assert written("cart_seq bigint") == expected
+
+
+def test_held_buys_scan_failures_once_and_not_the_rows_just_put_aside(
+    spark, inbox, second_inbox, paths, written
+):
+    second_inbox.add(BEHAVIOR_EVENTS, actions("1b12 1b100"))
+    inbox.add(LOGIN_EVENTS, logins("1f10 1f10 1f50"))
+    job, plans = live_held_buys(spark, second_inbox.path, *paths), []
+    job.listeners.append(lambda held, _: plans.append(str(held._jdf.queryExecution().analyzed())))
+    job.catch_up()
+    # One scan for the failures, one for the buys and one for the seconds that have any.
+    assert plans[0].count("LogicalRDD") == 3
+    assert "parquet" not in plans[0]
+
+    job.finish()
+    held = written("buy_time bigint, fail_count bigint, last_fail_time bigint")
+    assert held == [(12, 2, 10), (100, 3, 50)]
+
+
+def test_odd_buys_stay_apart_from_failures_of_their_second(
+    spark, inbox, second_inbox, paths, output
+):
+    seq_user_item = [(1, 1, None), (1, 1, None), (1, 1, 7), (None, 1, None), (2, None, 7)]
+    second_inbox.add(BEHAVIOR_EVENTS, [(*buy, 1, "buy", 10) for buy in seq_user_item])
+    attempts = [(1, "fail", 10), (1, "fail", 10), (1, None, 10), (1, "fail", None)]
+    attempts += [(None, "fail", 10)] * 2
+    inbox.add(LOGIN_EVENTS, [(n, user, None, *rest) for n, (user, *rest) in enumerate(attempts)])
+    live_held_buys(spark, second_inbox.path, *paths).finish()
+    held = read_table(spark, output, "buy_seq bigint, item_id bigint, fail_count bigint")
+    assert bag(held) == bag([(1, None, 2), (1, 7, 2), (None, None, 2)])
