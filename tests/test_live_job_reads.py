@@ -38,12 +38,12 @@ def test_a_tally_is_not_read_for_its_newest_time_or_for_closed_slides(spark, inb
     inbox.add_lines([*(f"1,{item},1,pv,0" for item in range(ROWS)), "1,7,1,buy,3600"])
     work = work_done(spark, live_printed_results(spark, "hot-items", *paths).catch_up)
     assert capsys.readouterr().out.count("transStream>") == 12
-    assert work["rows_read"] < 5.1 * ROWS
+    assert work["rows_read"] < 4.1 * ROWS
 
     inbox.add_lines(f"1,{item},1,pv,0" for item in range(ROWS))
     late_work = work_done(spark, live_printed_results(spark, "hot-items", *paths).catch_up)
     assert capsys.readouterr().out == ""
-    assert late_work["rows_read"] < 4.1 * ROWS
+    assert late_work["rows_read"] < 3.1 * ROWS
 
 
 def test_batches_without_a_valid_line_close_no_window(spark, inbox, paths, capsys):
